@@ -295,6 +295,11 @@ def talent_rivals(spark: SparkSession, data_dir: str, company: str = DEFAULT_COM
     return rivals.talent_rivals(silver_rows(spark, data_dir), company)
 
 
+def company_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each company, the five others with the most similar hiring profile."""
+    return rivals.company_peers(silver_rows(spark, data_dir))
+
+
 def approx_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct companies and titles per domain, monthly and of all time."""
     summaries = sketches.store_breadth_summaries(Lakehouse.temporary(spark), silver_rows(spark, data_dir))

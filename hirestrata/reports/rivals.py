@@ -7,11 +7,25 @@ from pyspark.sql import functions as F
 
 from hirestrata.operators.joins import join_null_safe
 from hirestrata.operators.linear import iterate_linear
+from hirestrata.operators.neighbours import nearest_neighbours
 from hirestrata.scratch import materialize
 
 MARKET = ("capability_domain", "seniority", "city")
 RETURN_CHANCE = 0.15
 WALK_LENGTH = 10
+PEERS = 5
+PEER_TOLERANCE = 0.04
+
+
+def company_peers(silver: DataFrame, count: int = PEERS, tolerance: float = PEER_TOLERANCE) -> DataFrame:
+    """For each company, those whose postings per domain and seniority are most alike, by cosine similarity."""
+    role = F.concat_ws("/", "capability_domain", "seniority").alias("role")
+    counts = materialize(silver.groupBy("company_clean", role).count())
+    roles = sorted(row.role for row in counts.select("role").distinct().collect())
+    profiles = counts.groupBy("company_clean").agg(F.map_from_entries(F.collect_list(F.struct("role", "count"))))
+    vector = F.transform(F.lit(roles).cast("array<string>"), lambda name: F.zeroifnull(F.col("profile")[name]))
+    points = profiles.toDF("id", "profile").select("id", vector.cast("array<double>").alias("vector"))
+    return nearest_neighbours(points, count, tolerance).toDF("company_clean", "peer_rank", "peer", "similarity")
 
 
 def talent_rivals(silver: DataFrame, company: str, walk_length: int = WALK_LENGTH) -> DataFrame:
