@@ -19,3 +19,7 @@ def expand(statement: str) -> str:
 def sql_twin(name: str) -> str:
     """The statement called `name`, with everything that it builds on filled in."""
     return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def has_twin(name: str) -> bool:
+    return name in _FILES
