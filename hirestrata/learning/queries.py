@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirestrata.learning import forecast, roles, salary, segments, themes, titles
-from hirestrata.plans.queries import gold_rows, silver_rows
+from hirestrata.plans.trials import gold_rows, silver_rows
 from hirestrata.sources.inputs import read_input
 
 HELD_OUT_FROM = "2026-01-01"

@@ -70,16 +70,19 @@ def publish(lake: Lakehouse, silver: DataFrame | None = None) -> GoldReport:
 
     Other months keep their rows, so an empty result changes nothing.
     """
-    return _replace_months(lake, tech_mix(_stored_tech_postings(lake) if silver is None else silver))
+    return _replace_months(lake, tech_mix(_postings(lake, silver)))
 
 
-def refresh_months(lake: Lakehouse, months: Iterable[Month]) -> GoldReport:
-    """Recompute `months` from the stored Silver table, reading no others. A month without postings is emptied."""
+def refresh_months(lake: Lakehouse, months: Iterable[Month], silver: DataFrame | None = None) -> GoldReport:
+    """Recompute `months` from the stored Silver table, or from `silver`, and read no other month.
+
+    A month that has no postings any more is emptied.
+    """
     months = list(months)
     if not months:
         return GoldReport(rows=0, companies=0, postings=0, months=[])
-    silver = _stored_tech_postings(lake).where(is_one_of("year_month", months))
-    return _replace_months(lake, tech_mix(silver), also_empty=months)
+    in_months = _postings(lake, silver).where(is_one_of("year_month", months))
+    return _replace_months(lake, tech_mix(in_months), also_empty=months)
 
 
 def touched_months(new_silver: DataFrame) -> list[Month]:
@@ -87,8 +90,9 @@ def touched_months(new_silver: DataFrame) -> list[Month]:
     return [row.year_month for row in new_silver.where(is_tech()).select("year_month").distinct().collect()]
 
 
-def _stored_tech_postings(lake: Lakehouse) -> DataFrame:
-    return lake.silver.read().where(is_tech())
+def _postings(lake: Lakehouse, silver: DataFrame | None) -> DataFrame:
+    """On stored rows the filter reaches the Parquet reader; on rows yet to be labelled it would label them twice."""
+    return lake.silver.read().where(is_tech()) if silver is None else silver
 
 
 def _replace_months(lake: Lakehouse, gold: DataFrame, also_empty: Iterable[Month] = ()) -> GoldReport:

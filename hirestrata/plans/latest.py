@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirestrata.functions.times import year_month_of
 from hirestrata.operators.dedup import keep_first
 from hirestrata.operators.joins import rows_with_keys, rows_without_keys
+from hirestrata.plans.bronze import clean_batch
 from hirestrata.schemas import BRONZE, TEXT, record
 from hirestrata.scratch import cached
 from hirestrata.sources.lakehouse import Lakehouse
@@ -33,6 +34,11 @@ def start_from(lake: Lakehouse, bronze: DataFrame) -> None:
     latest_table(lake).replace_all(latest.withColumns(marks).select(*LATEST.names))
 
 
+def merge_batch(lake: Lakehouse, batch: DataFrame, merge_id: str) -> None:
+    """Clean a flat extraction and merge it into the latest versions."""
+    merge(lake, clean_batch(batch), merge_id)
+
+
 def merge(lake: Lakehouse, postings: DataFrame, merge_id: str) -> None:
     """Insert unknown ids and replace known ones by a strictly later extraction. `postings` has each id once."""
     table = latest_table(lake)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from hirestrata.functions.times import year_month_of
 from hirestrata.plans import bronze, gold, silver
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.landing import read_landing
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +23,14 @@ class StageReport:
     rows_written: int
 
 
-def run(lake: Lakehouse, landing_folder: str, tracked: DataFrame, run_name: str) -> list[StageReport]:
-    """Run the three stages in order. They hand over through the stored tables, and an error stops the run.
+def run(lake: Lakehouse, pages: DataFrame, tracked: DataFrame, run_name: str) -> list[StageReport]:
+    """Take newly landed `pages` through Bronze and Silver to the published Gold table.
 
-    To resume a stopped run, call this again with the same `run_name`. Bronze and Silver each store a run as one
-    load under that name and skip it once it is finished; publishing Gold twice gives the same table.
+    The stages hand over through the stored tables, and an error stops the run. To resume it, call this again with
+    the same `run_name`. Bronze and Silver each store a run as one load under that name and skip it once it is
+    finished; publishing Gold twice gives the same table.
     """
-    ingested = bronze.ingest(lake, read_landing(lake.spark, landing_folder), tracked, run_name)
+    ingested = bronze.ingest(lake, pages, tracked, run_name)
     refined = silver.run_incremental(lake, run_name)
     published = gold.publish(lake)
     stages = [

@@ -6,57 +6,16 @@ and returns what the job stored. Where a job has earlier runs to build on, histo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestrata.plans import backfill, bronze, extract, gold, latest, medallion, reclassify, silver
+from hirestrata.plans.trials import SILVER_LABELS, gold_inputs, landed_pages, run_number, silver_rows, trial_lakehouse
 from hirestrata.schemas import BRONZE, SILVER
-from hirestrata.scratch import materialize, new_folder
 from hirestrata.sources import pages
-from hirestrata.sources.inputs import input_path, read_as_delivered, read_input
+from hirestrata.sources.inputs import read_as_delivered, read_input
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.landing import land_pages, read_landing
-from hirestrata.sources.tables import LOAD_ID, is_one_of
-
-# A Silver row in short: its id and stamp, and what Silver derives.
-SILVER_LABELS = (
-    "job_id",
-    "extracted_at",
-    "title_clean",
-    "company_clean",
-    "city",
-    "year_month",
-    "seniority",
-    "is_remote",
-    "capability_domain",
-)
-
-
-def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as a plan over `raw_job_postings`, so that a report reads only the columns it needs."""
-    return silver.refine(read_input(spark, data_dir, "raw_job_postings"))
-
-
-def gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as a plan over `raw_job_postings`."""
-    return gold.tech_mix(silver_rows(spark, data_dir))
-
-
-def trial_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """A temporary lakehouse whose Bronze starts as `raw_job_postings`."""
-    return Lakehouse.temporary(spark, bronze_archive=input_path(data_dir, "raw_job_postings"))
-
-
-def trial_landing(spark: SparkSession, data_dir: str) -> str:
-    """A temporary landing folder that holds `api_pages`."""
-    folder = new_folder(spark, "landing")
-    land_pages(read_input(spark, data_dir, "api_pages"), folder)
-    return folder
-
-
-def run_number(first_load: str) -> Column:
-    """`run_no` of stored Silver rows: 1 for those of `first_load` and 2 for later ones."""
-    return F.when(F.col(LOAD_ID) == first_load, 1).otherwise(2).alias("run_no")
+from hirestrata.sources.tables import is_one_of
 
 
 def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +25,7 @@ def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a whole landing folder, quarantine the unreadable pages, and tell each page's state and postings."""
-    landed = pages.parse_pages(read_landing(spark, trial_landing(spark, data_dir)), pages.ID_ONLY)
+    landed = pages.parse_pages(landed_pages(spark, data_dir), pages.ID_ONLY)
     bronze.quarantine_pages(Lakehouse.temporary(spark), landed, "landing")
     return pages.page_inventory(landed)
 
@@ -74,8 +33,7 @@ def read_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed responses of all tracked companies; return the rows appended to Bronze."""
     lake = trial_lakehouse(spark, data_dir)
-    landed = read_landing(spark, trial_landing(spark, data_dir))
-    bronze.ingest(lake, landed, read_input(spark, data_dir, "tracked_companies"), "ingest")
+    bronze.ingest(lake, landed_pages(spark, data_dir), read_input(spark, data_dir, "tracked_companies"), "ingest")
     return lake.bronze.read_load("ingest").select(*BRONZE.names)
 
 
@@ -133,7 +91,7 @@ def posting_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge `posting_batch` into the latest versions of Bronze's postings; return each with its outcome."""
     lake = Lakehouse.temporary(spark)
     latest.start_from(lake, read_input(spark, data_dir, "raw_job_postings"))
-    latest.merge(lake, bronze.clean_batch(read_input(spark, data_dir, "posting_batch")), "batch")
+    latest.merge_batch(lake, read_input(spark, data_dir, "posting_batch"), "batch")
     return latest.with_outcomes(lake, "batch")
 
 
@@ -147,7 +105,7 @@ def gold_company_tech_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_replace_months(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-15") -> DataFrame:
     """Publish Gold as of `cutoff`, then republish the months still open at that time; return the table."""
     lake = Lakehouse.temporary(spark)
-    postings = materialize(silver_rows(spark, data_dir).select("extracted_at", *gold.GRAIN))
+    postings = gold_inputs(spark, data_dir)
     gold.publish(lake, silver.as_of(postings, cutoff))
     gold.publish(lake, postings.where(F.col("year_month").isNull() | (F.col("year_month") >= cutoff[:7])))
     return lake.gold.read()
@@ -155,11 +113,11 @@ def gold_replace_months(spark: SparkSession, data_dir: str, cutoff: str = "2026-
 
 def gold_refresh_touched_months(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-17") -> DataFrame:
     """Publish Gold as of `cutoff`, then refresh the months that later postings touch; return those months."""
-    lake = trial_lakehouse(spark, data_dir)
-    silver.rebuild(lake)
-    gold.publish(lake, silver.as_of(lake.silver.read(), cutoff))
-    months = gold.touched_months(lake.silver.read().where(silver.extracted_after(cutoff)))
-    gold.refresh_months(lake, months)
+    lake = Lakehouse.temporary(spark)
+    postings = gold_inputs(spark, data_dir)
+    gold.publish(lake, silver.as_of(postings, cutoff))
+    months = gold.touched_months(postings.where(silver.extracted_after(cutoff)))
+    gold.refresh_months(lake, months, postings)
     return lake.gold.read().where(is_one_of("year_month", months))
 
 
@@ -182,5 +140,5 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the history, then do one scheduled run over the landed responses; return the Gold table."""
     lake = trial_lakehouse(spark, data_dir)
     medallion.reprocess(lake)
-    medallion.run(lake, trial_landing(spark, data_dir), read_input(spark, data_dir, "tracked_companies"), "scheduled")
+    medallion.run(lake, landed_pages(spark, data_dir), read_input(spark, data_dir, "tracked_companies"), "scheduled")
     return lake.gold.read()

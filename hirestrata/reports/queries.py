@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirestrata.plans import gold, silver
-from hirestrata.plans.queries import gold_rows, silver_rows
+from hirestrata.plans.trials import gold_inputs, gold_rows, silver_rows
 from hirestrata.reports import (
     derivations,
     employers,
@@ -124,7 +124,7 @@ def domain_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_restatements(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01") -> DataFrame:
     """How postings fetched after `cutoff` have changed the months that had ended by then."""
-    postings = materialize(silver_rows(spark, data_dir).select("extracted_at", *gold.GRAIN))
+    postings = gold_inputs(spark, data_dir)
     return trends.restatements(gold.tech_mix(silver.as_of(postings, cutoff)), gold.tech_mix(postings), cutoff[:7])
 
 

@@ -9,12 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestrata.operators.ranking import top_per_group
+from hirestrata.sources.lakehouse import LAYERS, Lakehouse
 
 
 def total_jobs() -> Column:
     return F.sum("job_count").alias("total_jobs")
 
 
+def sql(lake: Lakehouse, statement: str) -> DataFrame:
+    """Answer a question in Spark SQL, in which `{bronze}`, `{silver}` and `{gold}` stand for the stored tables."""
+    return lake.spark.sql(statement, **{layer: getattr(lake, layer).read() for layer in LAYERS})
+
+
 def primary_focus(gold: DataFrame, month: str) -> DataFrame:
     """Each company's leading tech domain in a month, most postings first. Tied domains each get a row."""
     return (

@@ -13,6 +13,9 @@ from hirestrata import schemas
 from hirestrata.scratch import new_folder
 from hirestrata.sources.tables import LOAD_ID, Table
 
+DEFAULT_NAME = "hiring"
+LAYERS = ("bronze", "silver", "gold")
+
 
 class Lakehouse:
     """Tables stored in `root`/<layer>/<table> and known to the catalog as `name`_<layer>.<table>.
@@ -21,7 +24,7 @@ class Lakehouse:
     Bronze and are read in place, so taking over a large history copies nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "hiring", bronze_archive: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str = DEFAULT_NAME, bronze_archive: str | None = None):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"{name!r} cannot start a namespace; use lower-case letters, digits and underscores.")
         self.spark = spark

@@ -71,6 +71,9 @@ class Table:
         self._locations: dict[Partition, str] = {}
         self._open()
 
+    def __repr__(self) -> str:
+        return f"Table({self.name} in {self.folder})"
+
     def read(self, origin: bool = False) -> DataFrame:
         """All rows: the declared columns first, then any that deliveries have added. See `with_origin`."""
         parts = [self._spark.table(self.name)]

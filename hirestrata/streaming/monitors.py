@@ -82,23 +82,23 @@ def start_hiring_bursts(lake: Lakehouse, postings: DataFrame, every: str | None
 
     def store(delivery: DataFrame, load_id: str) -> None:
         parts = session_slots(delivery, ["company_clean"], ["created"], QUIET_DAYS)
-        if load_id in _burst_parts(lake).loads():
+        if load_id in burst_parts(lake).loads():
             # Stream state advances only as the delivery is read, so a repeated delivery must be read as well.
             delivery.write.format("noop").mode("append").save()
-        _burst_parts(lake).append(parts, load_id)
+        burst_parts(lake).append(parts, load_id)
 
     return deliveries.start(lake, "hiring-bursts", events, store, every)
 
 
 def hiring_bursts(lake: Lakehouse) -> DataFrame:
     """Each company's runs of postings that no quiet week interrupts, as streamed so far."""
-    bursts = merge_slots(_burst_parts(lake).read(), ["company_clean"], "created", QUIET_DAYS)
+    bursts = merge_slots(burst_parts(lake).read(), ["company_clean"], "created", QUIET_DAYS)
     return bursts.selectExpr(
         "company_clean", "first.created AS burst_start", "last.created AS burst_end", "events AS postings"
     )
 
 
-def _burst_parts(lake: Lakehouse) -> Table:
+def burst_parts(lake: Lakehouse) -> Table:
     return lake.table("gold", "hiring_burst_parts", _BURST_PART, [LOAD_ID])
 
 

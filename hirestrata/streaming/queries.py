@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestrata.plans.queries import SILVER_LABELS, trial_lakehouse
+from hirestrata.plans.trials import SILVER_LABELS, trial_lakehouse
 from hirestrata.schemas import BRONZE
 from hirestrata.sources.inputs import stream_input
 from hirestrata.sources.lakehouse import Lakehouse

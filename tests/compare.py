@@ -44,6 +44,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def values(rows: DataFrame, column: str) -> list:
+    """The values of one column in order, nulls last."""
+    return sorted((row[0] for row in rows.select(column).collect()), key=lambda value: (value is None, value))
+
+
 def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

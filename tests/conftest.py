@@ -11,6 +11,9 @@ from hirestrata.session import build_session
 from hirestrata.sources.lakehouse import Lakehouse
 from tests.odd_tables import odd_tables, write_tables
 
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SHORT_JOBS_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

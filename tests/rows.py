@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hirestrata.schemas import BRONZE, PAGE
+from hirestrata.schemas import BRONZE, PAGE, TRACKED_COMPANIES
 from hirestrata.sources.inputs import small_frame
 
 at = datetime.fromisoformat
@@ -43,7 +43,9 @@ def postings(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, list(rows), BRONZE)
 
 
-def page(body: str | list | None, page_no: int = 1, searched: str = "Acme", run: int = 1, status: int | None = 200) -> dict:
+def page(
+    body: str | list | None, page_no: int = 1, searched: str = "Acme", run: int = 1, status: int | None = 200
+) -> dict:
     """A landed response. A list stands for a body with those results."""
     return {
         "run_id": run,
@@ -57,3 +59,12 @@ def page(body: str | list | None, page_no: int = 1, searched: str = "Acme", run:
 
 def pages(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, list(rows), PAGE)
+
+
+def entry(job_id: object, title: str = "Data Engineer", created: str | None = "2026-01-05T08:00:00Z") -> dict:
+    """One entry of a response's results."""
+    return {"id": job_id, "title": title, "created": created}
+
+
+def tracked(spark: SparkSession, *names: str) -> DataFrame:
+    return frame(spark, list(enumerate(names)), TRACKED_COMPANIES)

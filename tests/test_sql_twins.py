@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
-from hirestrata.plans import queries as jobs
-from hirestrata.reports import queries as reports
+from hirestrata.commands import QUERIES
 from hirestrata.sql_twins import has_twin, sql_twin
-from hirestrata.streaming import queries as streams
 from tests.compare import assert_matches_sql
 
-QUERIES = {
-    name: query
-    for module in (jobs, reports, streams)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if has_twin(name)
-}
-
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", list(filter(has_twin, QUERIES)))
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_query_matches_its_twin(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
