@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hirestrata.operators.joins import rows_with_keys
+from hirestrata.operators.joins import BROADCAST_LIMIT_BYTES, keys_fit_broadcast
 from hirestrata.operators.ranking import top_per_group
 
 
@@ -18,7 +19,15 @@ def keep_first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Co
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
-def absent_from(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of `batch` whose `key` is null or not in `stored`. Only the key column of `stored` is read."""
-    known = rows_with_keys(stored.select(key), batch, key).distinct()
+def absent_from(batch: DataFrame, stored: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """The rows of `batch` whose `key` is null or not in `stored`. Only the key column of `stored` is read.
+
+    If the batch's keys fit in `limit` bytes, so do those of them that are stored, and no row of either side is
+    shuffled but those keys. Otherwise the batch is joined with the table's distinct keys.
+    """
+    known = stored.select(key)
+    if keys_fit_broadcast(batch, key, limit):
+        known = F.broadcast(known.join(F.broadcast(batch.select(key)), key, "left_semi").distinct())
+    else:
+        known = known.distinct().hint("merge")
     return batch.join(known, key, "left_anti")

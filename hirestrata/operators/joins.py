@@ -23,22 +23,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose `key`, null included, occurs in `batch`. See `measured_keys`."""
-    return join_null_safe(stored, measured_keys(batch, key), [key], "left_semi")
+def keys_fit_broadcast(batch: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure whether a hash table of the text column `key` takes at most `limit` bytes.
 
-
-def rows_without_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows that `rows_with_keys` leaves out."""
-    return join_null_safe(stored, measured_keys(batch, key), [key], "left_anti")
+    This runs a job, so `batch` should be cached or stored. It pays off before a join with a large table, because
+    adaptive execution would learn the size only after it had begun to shuffle that table.
+    """
+    size = batch.selectExpr(f"sum(coalesce(octet_length({key}), 0) + {HASH_ENTRY_BYTES})").first()[0]
+    return (size or 0) <= limit
 
 
-def measured_keys(batch: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """The text column `key` of a cached or stored batch, with the join strategy that its size allows.
+def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """The rows of a large table whose `key`, null included, occurs in `batch`.
 
-    Keys that fit in `limit` bytes are broadcast, so the table they are joined with is only scanned; beyond
-    that both sides are shuffled. Adaptive execution would learn the size only after shuffling the table.
+    Keys that fit in `limit` bytes are broadcast, so the table is only scanned. Beyond that both sides are shuffled.
     """
+    return join_null_safe(stored, _measured_keys(batch, key, limit), [key], "left_semi")
+
+
+def rows_without_keys(stored: DataFrame, batch: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """The rows that `rows_with_keys` leaves out."""
+    return join_null_safe(stored, _measured_keys(batch, key, limit), [key], "left_anti")
+
+
+def _measured_keys(batch: DataFrame, key: str, limit: int) -> DataFrame:
+    """The keys with the join strategy that their size allows. Before a shuffle, the copies of a hot key are merged."""
     keys = batch.select(key)
-    size = keys.agg(F.sum(F.coalesce(F.octet_length(key), F.lit(0)) + HASH_ENTRY_BYTES)).first()[0] or 0
-    return keys.hint("broadcast" if size <= limit else "merge")
+    return F.broadcast(keys) if keys_fit_broadcast(keys, key, limit) else keys.distinct().hint("merge")

@@ -13,9 +13,19 @@ from hirestrata.functions.values import nullify_nan
 from hirestrata.operators.dedup import absent_from, keep_first
 from hirestrata.operators.joins import join_null_safe
 from hirestrata.schemas import BATCH, BRONZE, PAGE, TEXT, record, require_schema
-from hirestrata.scratch import cached
+from hirestrata.scratch import cached, materialize
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.pages import UNREADABLE_STATES, distinct_pages, flatten, follow_paging, used_pages
+from hirestrata.sources.pages import (
+    ID_ONLY,
+    PAGE_KEY,
+    distinct_pages,
+    flatten,
+    follow_paging,
+    is_unreadable,
+    parse_pages,
+    used_pages,
+    with_entry_counts,
+)
 from hirestrata.sources.tables import LOAD_ID, Table
 
 log = logging.getLogger(__name__)
@@ -90,8 +100,19 @@ def page_quarantine(lake: Lakehouse) -> Table:
 
 def quarantine_pages(lake: Lakehouse, parsed_pages: DataFrame, load_id: str) -> None:
     """Set the unreadable responses aside, so that they can be inspected and fetched again."""
-    unreadable = parsed_pages.where(F.col("page_state").isin(*UNREADABLE_STATES))
-    page_quarantine(lake).append(distinct_pages(unreadable.select(*QUARANTINED_PAGE.names)), load_id)
+    unreadable = parsed_pages.where(is_unreadable()).select(*QUARANTINED_PAGE.names)
+    page_quarantine(lake).append(distinct_pages(unreadable), load_id)
+
+
+def inspect_pages(lake: Lakehouse, pages: DataFrame, load_id: str) -> DataFrame:
+    """Quarantine the unreadable responses, and list every page with its state, postings and missing ids.
+
+    The bodies are parsed once, and only the unreadable ones are carried beyond that step.
+    """
+    counted = with_entry_counts(parse_pages(pages, ID_ONLY))
+    inspected = materialize(counted.withColumn("body", F.when(is_unreadable(), F.col("body"))))
+    quarantine_pages(lake, inspected, load_id)
+    return inspected.select(*PAGE_KEY, "page_state", "postings", "missing_ids").distinct()
 
 
 def _append(lake: Lakehouse, offered: DataFrame, new: DataFrame, load_id: str) -> LoadReport:

@@ -25,9 +25,7 @@ def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a whole landing folder, quarantine the unreadable pages, and tell each page's state and postings."""
-    landed = pages.parse_pages(landed_pages(spark, data_dir), pages.ID_ONLY)
-    bronze.quarantine_pages(Lakehouse.temporary(spark), landed, "landing")
-    return pages.page_inventory(landed)
+    return bronze.inspect_pages(Lakehouse.temporary(spark), landed_pages(spark, data_dir), "landing")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

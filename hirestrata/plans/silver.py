@@ -17,7 +17,7 @@ from hirestrata.operators.joins import join_null_safe, rows_with_keys
 from hirestrata.schemas import BRONZE, TEXT, record, require_schema
 from hirestrata.scratch import cached, materialize
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.tables import LOAD_ID, Table
+from hirestrata.sources.tables import LOAD_ID, Table, is_one_of
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 FIRST_MARK = datetime(2000, 1, 1)
 
 FULL_LOAD = "full"
+ROWS_THAT_FILL_MONTHLY_FILES = 500_000
 REJECT = record(BRONZE, reason=TEXT)
 
 
@@ -90,10 +91,17 @@ def high_water_mark(lake: Lakehouse) -> datetime:
 
 
 def rebuild(lake: Lakehouse) -> SilverReport:
-    """Process all of Bronze and make the result the whole of Silver."""
+    """Process all of Bronze and make the result the whole of Silver.
+
+    Removing repeats spreads the rows evenly over the tasks. Where that gives each task enough rows to fill a file
+    for every month, they are written from there, and a large history is shuffled only once.
+    """
     bronze = lake.bronze.read()
-    lake.silver.replace_all(stamped(refine(bronze)).withColumn(LOAD_ID, F.lit(FULL_LOAD)))
-    return _report(lake, FULL_LOAD, FIRST_MARK, bronze.count())
+    rows_read = bronze.count()
+    rows_per_task = rows_read / int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
+    postings = stamped(refine(bronze)).withColumn(LOAD_ID, F.lit(FULL_LOAD))
+    lake.silver.replace_all(postings, rebalance=rows_per_task < ROWS_THAT_FILL_MONTHLY_FILES)
+    return _report(lake, FULL_LOAD, FIRST_MARK, rows_read)
 
 
 def run_incremental(lake: Lakehouse, load_id: str, delivery: DataFrame | None = None) -> SilverReport:
@@ -106,14 +114,27 @@ def run_incremental(lake: Lakehouse, load_id: str, delivery: DataFrame | None =
     if load_id in lake.silver.loads():
         log.info("Silver load %s was finished before; nothing is appended again.", load_id)
         return SilverReport(mark)
-    bronze = lake.bronze.read() if delivery is None else delivery
-    bronze = require_schema(bronze.toDF(*map(str.lower, bronze.columns)), BRONZE)
-    rows_read = bronze.where(extracted_after(mark)).count()
+    if delivery is None:
+        new, rows_read = bronze_after(lake, mark)
+    else:
+        new = require_schema(delivery.toDF(*map(str.lower, delivery.columns)), BRONZE).where(extracted_after(mark))
+        rows_read = new.count()
     if rows_read:
-        lake.silver.append(stamped(refine(bronze, mark)), load_id)
+        lake.silver.append(stamped(refine(new, mark)), load_id)
     return _report(lake, load_id, mark, rows_read)
 
 
+def bronze_after(lake: Lakehouse, mark: datetime) -> tuple[DataFrame, int]:
+    """The Bronze rows extracted after `mark`, and their number.
+
+    Spark does not skip Parquet row groups by a `timestamp_ntz` filter. So the rows are counted per load from their
+    stamps alone, and only the loads that have any are then read in full.
+    """
+    new = lake.bronze.read().where(extracted_after(mark))
+    per_load = dict(new.groupBy(LOAD_ID).count().collect())
+    return new.where(is_one_of(LOAD_ID, per_load)), sum(per_load.values())
+
+
 def catch_up(lake: Lakehouse, load_id: str) -> SilverReport:
     """Append every posting that Silver lacks, including late rows that lie below the high-water mark.
 

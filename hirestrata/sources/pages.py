@@ -15,7 +15,6 @@ SEARCH_KEY = ("run_id", "company_name_searched")
 PAGE_KEY = (*SEARCH_KEY, "page_no")
 PAGES_PER_SEARCH = 10
 FIRST_ERROR_STATUS = 400
-UNREADABLE_STATES = ("failed", "malformed")
 
 # Parsing just the id lets the JSON reader skip over the long texts of an entry.
 ID_ONLY = record(id=TEXT)
@@ -48,15 +47,16 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return keep_first(pages, PAGE_KEY, ["fetched_at"])
 
 
-def page_inventory(parsed_pages: DataFrame) -> DataFrame:
-    """One row per page with its state, its postings and how many of those lack an id."""
+def with_entry_counts(parsed_pages: DataFrame) -> DataFrame:
+    """Replace each page's `results` by their number, `postings`, and by `missing_ids`, those without an id."""
     without_id = F.filter("results", lambda entry: entry["id"].isNull())
-    return parsed_pages.select(
-        *PAGE_KEY,
-        "page_state",
-        F.array_size("results").cast("long").alias("postings"),
-        F.array_size(without_id).cast("long").alias("missing_ids"),
-    ).distinct()
+    sizes = {"postings": F.array_size("results").cast("long"), "missing_ids": F.array_size(without_id).cast("long")}
+    return parsed_pages.withColumns(sizes).drop("results")
+
+
+def is_unreadable() -> Column:
+    """Whether a parsed page is failed or malformed, and so worth fetching again."""
+    return F.col("page_state").isin("failed", "malformed")
 
 
 def follow_paging(pages: DataFrame, entry: StructType = RESULT_ENTRY) -> DataFrame:

@@ -98,6 +98,7 @@ class Table:
         return {partition[position] for partition in self._locations}
 
     def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one append."""
         return self.read().where(F.col(LOAD_ID) == load_id)
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
@@ -111,19 +112,26 @@ class Table:
         if _plain(load_id) not in self.loads():
             self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
 
-    def replace_all(self, rows: DataFrame) -> None:
-        self.replace_partitions(rows, also_empty=self.partitions())
+    def replace_all(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make `rows` the whole table."""
+        self.replace_partitions(rows, self.partitions(), rebalance)
 
-    def replace_partitions(self, rows: DataFrame, also_empty: Iterable[Partition] = ()) -> list[Partition]:
-        """Replace each partition that `rows` reach or that is in `also_empty`, and return them all."""
+    def replace_partitions(
+        self, rows: DataFrame, also_empty: Iterable[Partition] = (), rebalance: bool = True
+    ) -> list[Partition]:
+        """Replace each partition that `rows` reach or that is in `also_empty`, and return them all.
+
+        Rebalancing costs a shuffle and gives files of even size: it splits a huge partition over many tasks and
+        gathers a small one in a single file.
+        """
         rows = self._fit(rows)
-        attempts = self._files.find(self.folder, "write-*")
-        write = f"write-{int(attempts[-1].removeprefix('write-')) + 1 if attempts else 1:09d}"
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        write = self._next_write()
         for partition in also_empty:
             self._files.make_folder(f"{self.folder}/{write}/{self._partition_path(partition)}")
-        # Rebalancing gives files of even size: it splits a huge partition and merges the tasks of a small one.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.option(_MARK_SUCCESS, "true").mode("append").parquet(f"{self.folder}/{write}")
+        writer = rows.write.partitionBy(*self.partition_by).option(_MARK_SUCCESS, "true")
+        writer.mode("append").parquet(f"{self.folder}/{write}")
         written = self._written_by(write)
         self._publish(written, registered=set(self._locations))
         return list(written)
@@ -185,6 +193,11 @@ class Table:
             self._spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_column_list(new)})")
         return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in absent.items()})
 
+    def _next_write(self) -> str:
+        attempts = self._files.find(self.folder, "write-*")
+        number = int(attempts[-1].removeprefix("write-")) + 1 if attempts else 1
+        return f"write-{number:09d}"
+
     def _written_by(self, write: str) -> dict[Partition, str]:
         """The partitions in a write's folder, each with its location."""
         folder = f"{self.folder}/{write}"

@@ -86,11 +86,14 @@ def absorb(lake: Lakehouse, delivery: DataFrame, load_id: str) -> set[gold.Month
 
 def _earliest_copies(lake: Lakehouse, corrections: Table, delivery: DataFrame, load_id: str) -> DataFrame:
     """The delivered rows that are their id's earliest so far, each with the partition of the row it displaces."""
+    firsts = silver.first_copies(delivery)
+    if not lake.silver.partitions() and not corrections.partitions():
+        return firsts.withColumns(dict.fromkeys(["stored_load", "stored_month"], F.lit(None).cast(TEXT)))
     stored = lake.silver.read().selectExpr(
         "job_id", "extracted_at AS known_at", f"{LOAD_ID} AS stored_load", "year_month AS stored_month"
     )
     blocked = corrections.read().where(F.col("blocks") & (F.col(LOAD_ID) != load_id))
     seen = stored.unionByName(blocked.selectExpr("job_id", "extracted_at AS known_at"), allowMissingColumns=True)
     known = keep_first(rows_with_keys(seen, delivery, "job_id"), ["job_id"], ["known_at"])
-    compared = join_null_safe(silver.first_copies(delivery), known, ["job_id"], "left")
+    compared = join_null_safe(firsts, known, ["job_id"], "left")
     return compared.where("known_at IS NULL OR extracted_at < known_at")

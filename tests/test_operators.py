@@ -31,13 +31,14 @@ def chance():
     return random.Random(7)
 
 
-def test_null_is_one_key_within_a_batch_but_always_new_to_a_table(spark):
+@pytest.mark.parametrize("limit", [BROADCAST_LIMIT_BYTES, 0])
+def test_null_is_one_key_within_a_batch_but_always_new_to_a_table(spark, limit):
     batch = frame(spark, list(zip(["a", None, "b", None, "a"], range(5))), "key string, place int")
     stored = frame(spark, [("a",), ("a",), (None,), ("c",)], "key string")
     assert values(keep_first(batch, ["key"], ["place"]), "place") == [0, 1, 2]
-    assert values(absent_from(batch, stored, "key"), "place") == [1, 2, 3]
-    assert values(rows_with_keys(stored, batch, "key"), "key") == ["a", "a", None]
-    assert values(rows_without_keys(stored, batch, "key"), "key") == ["c"]
+    assert values(absent_from(batch, stored, "key", limit), "place") == [1, 2, 3]
+    assert values(rows_with_keys(stored, batch, "key", limit), "key") == ["a", "a", None]
+    assert values(rows_without_keys(stored, batch, "key", limit), "key") == ["c"]
 
 
 def test_dense_ranks(spark, chance):

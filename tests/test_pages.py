@@ -10,7 +10,7 @@ from urllib.error import HTTPError
 from hirestrata.reports.extraction import paging_cutoff
 from hirestrata.sources import search
 from hirestrata.sources.landing import land_pages, read_landing
-from hirestrata.sources.pages import flatten, page_inventory, parse_pages
+from hirestrata.sources.pages import flatten, parse_pages, with_entry_counts
 from tests.compare import assert_same_rows
 from tests.rows import at, entry, page, pages, tracked
 
@@ -31,7 +31,7 @@ def test_page_states(spark):
         *((200, body, "empty", 0, 0) for body in ("{}", '{"results": []}', '{"results": "x"}', good.title())),
     ]
     landed = pages(spark, *(page(body, number, status=status) for number, (status, body, *_) in enumerate(cases)))
-    inventory = page_inventory(parse_pages(landed)).select("page_no", "page_state", "postings", "missing_ids")
+    inventory = with_entry_counts(parse_pages(landed)).select("page_no", "page_state", "postings", "missing_ids")
     assert_same_rows(inventory, [(number, *case[2:]) for number, case in enumerate(cases)])
 
 
