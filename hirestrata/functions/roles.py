@@ -49,11 +49,17 @@ FRENCH_WORDS = {
 }
 
 _ACCENTED, _PLAIN = "àâäçéèêëîïôöùûü", "aaaceeeeiioouuu"
-# Bracketed remarks, and requisition codes: words with three digits in a row.
-_ASIDES = r"\([^()]*\)|\[[^\[\]]*\]|\b\w*\d{3}\w*"
+# A requisition code is a word with three digits in a row.
+_CODE = r"\b\w*\d{3}\w*"
+_BRACKETED_REMARK = r"\([^()]*\)|\[[^\[\]]*\]"
 _SEPARATOR = r"[,|:;]|\h[-–—]\h"
 
 
+def title_words(title: Column | str) -> Column:
+    """A title's words in lower case, without requisition codes, from which a model has nothing to learn."""
+    return words_of(F.regexp_replace(F.lower(title), _CODE, " "))
+
+
 def title_parts(title: Column | str) -> Column:
     """The parts of a title between its commas and dashes, each as an array of telling words in English.
 
@@ -66,7 +72,7 @@ def title_parts(title: Column | str) -> Column:
     def telling_words(part: Column) -> Column:
         return F.transform(F.array_except(words_of(part), fillers), lambda word: F.coalesce(in_english[word], word))
 
-    plain = F.regexp_replace(F.translate(F.lower(title), _ACCENTED, _PLAIN), _ASIDES, " ")
+    plain = F.regexp_replace(F.translate(F.lower(title), _ACCENTED, _PLAIN), f"{_BRACKETED_REMARK}|{_CODE}", " ")
     return F.filter(F.transform(F.split(plain, _SEPARATOR), telling_words), lambda words: F.array_size(words) > 0)
 
 

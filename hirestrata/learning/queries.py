@@ -26,8 +26,7 @@ def learn_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting's estimated yearly pay, beside the stated one."""
-    estimates, _ = salary.estimate_pay(silver_rows(spark, data_dir), HELD_OUT_FROM)
-    return estimates
+    return salary.estimate_pay(silver_rows(spark, data_dir), HELD_OUT_FROM)
 
 
 def forecast_company_hiring(spark: SparkSession, data_dir: str, last_known: str = "2025-11") -> DataFrame:
@@ -51,7 +50,5 @@ def canonical_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _label_all_titles(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    labelled = read_input(spark, data_dir, "title_labels")
-    model, _ = titles.train_and_score(labelled, label, HELD_OUT_FROM)
-    posted = read_input(spark, data_dir, "raw_job_postings")
-    return model.predict(posted.select("job_title").union(labelled.select("job_title")).dropna().distinct())
+    bronze, labelled = read_input(spark, data_dir, "raw_job_postings"), read_input(spark, data_dir, "title_labels")
+    return titles.label_titles(bronze, labelled, label, HELD_OUT_FROM)

@@ -87,7 +87,7 @@ def _nearest(rare: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     A role is looked up under its rarest word only, so common words such as 'engineer' bring no crowd of candidates.
     """
-    role_words = catalogue.select("role", "rows", F.split("key", " ").alias("needs")).withColumn("word", F.explode("needs"))
+    role_words = catalogue.selectExpr("role", "rows", "split(key, ' ') AS needs").withColumn("word", F.explode("needs"))
     counted = join_null_safe(role_words, role_words.groupBy("word").count(), ["word"])
     anchors = keep_first(counted, ["needs"], ["count", "word"])
     contained = (

@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirestrata.functions.text import words_of
+from hirestrata.functions.roles import title_words
 from hirestrata.functions.times import utc_time
 from hirestrata.functions.values import yearly_pay
 from hirestrata.learning.training import in_fixed_order
@@ -51,7 +51,9 @@ class PayModel:
 def train(paid: DataFrame) -> PayModel:
     """Fit a model of `stated_pay`."""
     log_pay = F.log("stated_pay")
-    count, mean, deviation = paid.agg(F.count("*"), F.round(F.avg(log_pay), 6), F.round(F.stddev_pop(log_pay), 6)).first()
+    # Rounding hides the order in which the tasks' sums were added up, so that reruns agree.
+    moments = F.round(F.avg(log_pay), 6), F.round(F.stddev_pop(log_pay), 6)
+    count, mean, deviation = paid.agg(F.count("*"), *moments).first()
     if not deviation:
         return PayModel(mean, mean)
     bounds = PayModel(mean - PLAUSIBLE_DEVIATIONS * deviation, mean + PLAUSIBLE_DEVIATIONS * deviation)
@@ -64,24 +66,25 @@ def train(paid: DataFrame) -> PayModel:
         return PayModel(bounds.lowest, bounds.highest, regression.fit(arranged))
 
 
-def estimate_pay(silver: DataFrame, held_out_from: datetime | str) -> tuple[DataFrame, float | None]:
-    """Each posting's `stated_pay` and `estimated_pay`, and the median absolute error on the held-out postings.
+def estimate_pay(silver: DataFrame, held_out_from: datetime | str) -> DataFrame:
+    """Each posting's `stated_pay`, if it has any, and its `estimated_pay`.
 
-    The model learns from the postings created before `held_out_from`; the later ones only measure it.
+    The model learns from the postings created before `held_out_from`. The later ones only measure it, and their
+    median absolute error is logged.
     """
-    postings = materialize(silver.select("job_id", "created", "title_clean", *CATEGORIES, yearly_pay().alias("stated_pay")))
+    stated = yearly_pay().alias("stated_pay")
+    postings = materialize(silver.select("job_id", "created", "title_clean", *CATEGORIES, stated))
     paid = postings.where("stated_pay IS NOT NULL")
     is_earlier = F.col("created") < utc_time(held_out_from)
     model = train(paid.where(is_earlier))
     held_out = model.estimate(paid.where(~is_earlier))
     error = held_out.agg(F.expr("percentile_approx(abs(estimated_pay - stated_pay), 0.5)")).first()[0]
     log.info("Median absolute error on held-out pay: %s", error)
-    return model.estimate(postings).select("job_id", "stated_pay", "estimated_pay"), error
+    return model.estimate(postings).select("job_id", "stated_pay", "estimated_pay")
 
 
 def _with_features(postings: DataFrame, size: int) -> DataFrame:
-    """Hashing bounds the model however many companies, cities and words there are. Requisition codes are left out."""
+    """Hashing bounds the model however many companies, cities and words there are."""
     categories = F.array(*(F.expr(f"concat_ws('=', '{name}', {name})") for name in CATEGORIES))
-    words = words_of(F.regexp_replace("title_clean", r"\w*\d{3}\w*", ""))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
-    return hashing.transform(postings.withColumn("terms", F.concat(categories, words)))
+    return hashing.transform(postings.withColumn("terms", F.concat(categories, title_words("title_clean"))))

@@ -34,7 +34,9 @@ def segment_companies(gold: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return companies.withColumn("segment", F.lit(0))
 
     features = array_to_vector(F.col("mix"))
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=MOST_ITERATIONS, tol=SETTLED_DISTANCE)
+    k_means = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", maxIter=MOST_ITERATIONS, tol=SETTLED_DISTANCE
+    )
     with in_fixed_order(companies.groupBy("mix").count().withColumn("features", features), count, ["mix"]) as mixes:
         models = [k_means.setSeed(SEED + start).fit(mixes) for start in range(STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)

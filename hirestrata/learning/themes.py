@@ -7,9 +7,12 @@ its postings, the roles are clustered, and each cluster is compared with the dom
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestrata.functions.roles import title_parts
@@ -21,7 +24,12 @@ from hirestrata.operators.joins import join_null_safe
 from hirestrata.operators.ranking import share_within, top_per_group
 from hirestrata.scratch import materialize
 
-THEMES = 10
+# More clusters are fitted than there will be themes, and those at least this similar are then merged.
+CLUSTERS = 32
+SAME_THEME_SIMILARITY = 0.5
+# A theme has several roles and at least this share of the clustered postings. All else goes to the theme REST.
+SMALLEST_THEME_SHARE = 0.02
+REST = 0
 LISTED_WORDS = 8
 DIMENSIONS = 1024
 # A word is typical of a group that uses it this many times as often as all postings do, and by so many standard
@@ -34,36 +42,40 @@ SAME_DOMAIN_SIMILARITY = 0.5
 KEYWORD_PRECISION = 0.8
 
 
-def discover_themes(silver: DataFrame, themes: int = THEMES) -> DataFrame:
-    """One row per theme, with what to do about it.
+def discover_themes(silver: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+    """One row per theme among the unclassified postings, with what to do about it.
 
     `proposed_domain` is the `closest_domain` if the theme reads like it; otherwise it is a new name and `is_new` is
     true. `keywords` are title words to build rules from, `description_terms` what the postings ask for, and
-    `top_roles` the most common roles, each as a comma-separated list.
+    `top_roles` the most common roles, each as a comma-separated list. Themes are numbered from 1 by size, and
+    the postings that fit none stay 'other' in theme 0.
     """
     counts = materialize(_word_counts(silver))
     is_other = F.col("capability_domain") == DEFAULT_CAPABILITY
-    unclassified = counts.where(is_other & (F.col("role") != ""))
-    usual = materialize(_rates(counts.withColumn("everything", F.lit(0)), "everything").selectExpr("word", "rate AS usual"))
-
-    assigned = _cluster(_profiles(unclassified, "role", usual), themes)
-    themed = materialize(join_null_safe(unclassified, assigned, ["role"]))
-    theme_profiles = materialize(_profiles(themed, "theme", usual))
+    unclassified = counts.where(is_other)
+    overall = _rates(counts.withColumn("everything", F.lit(0)), "everything")
+    usual = materialize(overall.selectExpr("word", "rate AS usual"))
+
+    assigned = _sizeable(_cluster(_profiles(unclassified.where("role IS NOT NULL"), "role", usual), clusters))
+    themed = materialize(join_null_safe(unclassified, assigned, ["role"], "left").fillna(REST, ["theme"]))
+    is_theme = F.col("theme") != REST
+    theme_profiles = materialize(_profiles(themed.where(is_theme), "theme", usual))
     domain_profiles = _profiles(counts.where(~is_other), "capability_domain", usual)
 
     roles = themed.where("word IS NULL").select("theme", "role", "postings")
     summary = roles.groupBy("theme").agg(F.sum("postings").alias("postings"), F.count("*").alias("roles"))
     for part in (
         _closest_domain(theme_profiles, domain_profiles),
-        _listed(_title_keywords(roles), "word", "postings", "keywords"),
+        _listed(_title_keywords(roles).where(is_theme), "word", "postings", "keywords"),
         _listed(theme_profiles, "word", "weight", "description_terms"),
         _listed(roles, "role", "postings", "top_roles"),
     ):
         summary = summary.join(part, "theme", "left")
-    is_new = F.coalesce(F.col("similarity") < SAME_DOMAIN_SIMILARITY, F.lit(True))
+    is_new = is_theme & F.coalesce(F.col("similarity") < SAME_DOMAIN_SIMILARITY, F.lit(True))
     new_name = F.regexp_replace(F.substring_index(F.coalesce("keywords", "top_roles"), ", ", 2), ",? ", "_")
-    proposal = F.when(is_new, new_name).otherwise(F.col("closest_domain"))
-    return summary.select("theme", proposal.alias("proposed_domain"), is_new.alias("is_new"), *summary.columns[1:])
+    proposal = F.when(is_new, new_name).when(is_theme, F.col("closest_domain")).otherwise(DEFAULT_CAPABILITY)
+    verdict = proposal.alias("proposed_domain"), is_new.alias("is_new")
+    return summary.select("theme", *verdict, *summary.columns[1:]).orderBy("theme")
 
 
 def _word_counts(silver: DataFrame) -> DataFrame:
@@ -71,7 +83,8 @@ def _word_counts(silver: DataFrame) -> DataFrame:
 
     Words that only repeat the posting's title or company say nothing of their own, and are left out.
     """
-    role = F.when(F.col("capability_domain") == DEFAULT_CAPABILITY, F.array_join(F.get(title_parts("job_title"), 0), " "))
+    first_part = F.array_join(F.get(title_parts("job_title"), 0), " ")
+    role = F.when(F.col("capability_domain") == DEFAULT_CAPABILITY, first_part)
     echoed = words_of(F.lower(F.concat_ws(" ", "job_title", "company_name_searched", "company")))
     own_words = F.array_except(words_of(F.lower(F.concat_ws("", "description"))), echoed)
     return (
@@ -86,7 +99,8 @@ def _rates(counts: DataFrame, group: str) -> DataFrame:
     """For each group and word: the `postings` with the word, the group's `size`, and their quotient `rate`."""
     totals = counts.groupBy(group, "word").agg(F.sum("postings").alias("postings"))
     sizes = totals.where("word IS NULL").select(group, F.col("postings").alias("size"))
-    return join_null_safe(totals.where("word IS NOT NULL"), sizes, [group]).withColumn("rate", F.expr("postings / size"))
+    sized = join_null_safe(totals.where("word IS NOT NULL"), sizes, [group])
+    return sized.withColumn("rate", F.expr("postings / size"))
 
 
 def _profiles(counts: DataFrame, group: str, usual: DataFrame) -> DataFrame:
@@ -97,12 +111,12 @@ def _profiles(counts: DataFrame, group: str, usual: DataFrame) -> DataFrame:
         & (F.col("rate") >= F.col("usual") * TYPICAL_LIFT)
         & (excess >= F.expr("sqrt(usual * (1 - usual) / size)") * TYPICAL_DEVIATIONS)
     )
-    weight = excess * F.log(F.col("rate") / F.col("usual"))
-    return _rates(counts, group).join(usual, "word").where(typical).select(group, "size", "word", weight.alias("weight"))
+    weight = (excess * F.log(F.col("rate") / F.col("usual"))).alias("weight")
+    return _rates(counts, group).join(usual, "word").where(typical).select(group, "size", "word", weight)
 
 
-def _cluster(role_profiles: DataFrame, themes: int) -> DataFrame:
-    """Each role with its `theme`, by spherical k-means on hashed profiles. A role weighs as much as its postings."""
+def _cluster(role_profiles: DataFrame, clusters: int) -> DataFrame:
+    """Each role with its `group`, by spherical k-means on hashed profiles. A role weighs as much as its postings."""
     slot = F.pmod(F.xxhash64("word"), F.lit(DIMENSIONS)).alias("slot")
     vectors = (
         role_profiles.groupBy("role", "size", slot)
@@ -114,10 +128,38 @@ def _cluster(role_profiles: DataFrame, themes: int) -> DataFrame:
     vectors = materialize(vectors).withColumn("features", array_to_vector(dense))
     count = vectors.count()
     if not count:
-        return vectors.select("role", F.lit(0).alias("theme"))
-    k_means = KMeans(k=themes, distanceMeasure="cosine", weightCol="size", predictionCol="theme", seed=SEED)
+        return vectors.select("role", "size", F.lit(0).alias("group"))
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", weightCol="size", seed=SEED)
     with in_fixed_order(vectors, count, ["role"]) as arranged:
-        return k_means.fit(arranged).transform(vectors).select("role", "theme")
+        model = k_means.fit(arranged)
+    group = F.get(F.lit(_merged(np.array(model.clusterCenters()))), F.col("prediction"))
+    return materialize(model.transform(vectors).select("role", "size", group.alias("group")))
+
+
+def _merged(centres: np.ndarray) -> list[int]:
+    """Each cluster's group. The two groups with the most similar centres, on average, merge while they are alike."""
+    similarities = centres @ centres.T
+    groups = [[cluster] for cluster in range(len(centres))]
+    while len(groups) > 1:
+        one, other = max(combinations(groups, 2), key=lambda pair: similarities[np.ix_(*pair)].mean())
+        if similarities[np.ix_(one, other)].mean() < SAME_THEME_SIMILARITY:
+            break
+        groups.remove(other)
+        one.extend(other)
+    group_of = {cluster: number for number, group in enumerate(groups) for cluster in group}
+    return [group_of[cluster] for cluster in range(len(centres))]
+
+
+def _sizeable(grouped_roles: DataFrame) -> DataFrame:
+    """The roles whose group is large enough to be a `theme`. The windows see one row per group."""
+    themes = (
+        grouped_roles.groupBy("group")
+        .agg(F.sum("size").alias("postings"), F.count("*").alias("roles"))
+        .withColumn("share", share_within("postings"))
+        .where((F.col("roles") > 1) & (F.col("share") >= SMALLEST_THEME_SHARE))
+        .withColumn("theme", F.row_number().over(Window.orderBy(F.desc("postings"), "group")))
+    )
+    return grouped_roles.join(themes, "group").select("role", "theme")
 
 
 def _closest_domain(theme_profiles: DataFrame, domain_profiles: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirestrata.functions.text import words_of
+from hirestrata.functions.roles import title_words
 from hirestrata.functions.times import utc_time
 from hirestrata.learning.training import in_fixed_order
 
@@ -40,7 +40,7 @@ class TitleModel:
             return rows.withColumns(
                 {"predicted": F.lit(label).cast("string"), "confidence": F.lit(confidence).cast("double")}
             )
-        return self.fitted.transform(_with_terms(rows)).select(
+        return self.fitted.transform(_with_terms(rows.withColumn("words", title_words("job_title")))).select(
             *rows.columns,
             F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias("predicted"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
@@ -59,17 +59,19 @@ def train(labelled: DataFrame, label: str) -> TitleModel:
     if len(labels) < 2:
         return TitleModel(labels)
     label_no = (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label")
-    examples = labelled.groupBy(F.lower("job_title").alias("job_title"), label_no).count()
+    examples = labelled.groupBy(title_words("job_title").alias("words"), label_no).count()
     count = sum(per_label.values())
     steps = [
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
         LogisticRegression(weightCol="count", regParam=PENALTY / count, standardization=False, maxIter=MOST_ITERATIONS),
     ]
-    with in_fixed_order(_with_terms(examples), count, ["job_title", "label"]) as arranged:
+    with in_fixed_order(_with_terms(examples), count, ["words", "label"]) as arranged:
         return TitleModel(labels, Pipeline(stages=steps).fit(arranged))
 
 
-def train_and_score(title_labels: DataFrame, label: str, held_out_from: datetime | str) -> tuple[TitleModel, float | None]:
+def train_and_score(
+    title_labels: DataFrame, label: str, held_out_from: datetime | str
+) -> tuple[TitleModel, float | None]:
     """Train on the labels given before `held_out_from`; return the model and its accuracy on the later ones."""
     usable = title_labels.dropna(subset=["job_title", label])
     is_earlier = F.col("labelled_at") < utc_time(held_out_from)
@@ -79,9 +81,18 @@ def train_and_score(title_labels: DataFrame, label: str, held_out_from: datetime
     return model, accuracy
 
 
+def label_titles(bronze: DataFrame, title_labels: DataFrame, label: str, held_out_from: datetime | str) -> DataFrame:
+    """Learn the column `label` of hand-labelled titles, and predict it for each distinct title of both inputs."""
+    model, _ = train_and_score(title_labels, label, held_out_from)
+    return model.predict(bronze.select("job_title").union(title_labels.select("job_title")).dropna().distinct())
+
+
 def _with_terms(rows: DataFrame) -> DataFrame:
-    """Pieces of words carry what was learnt over to other spellings and languages. Every title has the term '^'."""
+    """Add the `terms` that `words` give: the words, their pairs, their pieces, and '^', which every title has.
+
+    Pieces of words carry what was learnt over to other spellings and languages.
+    """
     pairs = "zip_with(array_prepend(words, '^'), array_append(words, '$'), (one, next) -> concat(one, ' ', next))"
     pieces = f"regexp_extract_all(concat('<', array_join(words, '> <'), '>'), '(?=([^ ]{{{PIECE_LENGTH}}}))')"
-    terms = F.expr(f"concat(array('^'), transform(words, word -> concat('=', word)), {pairs}, {pieces})")
-    return rows.withColumn("words", words_of(F.lower("job_title"))).withColumn("terms", terms).drop("words")
+    terms = f"concat(array('^'), transform(words, word -> concat('=', word)), {pairs}, {pieces})"
+    return rows.withColumn("terms", F.expr(terms))

@@ -13,7 +13,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestrata.operators.joins import join_null_safe
@@ -22,6 +22,8 @@ from hirestrata.scratch import materialize
 
 MOST_CELLS = 32_768
 BLOCK_ROWS = 4096
+# Cells are not made smaller on average than this part of a block; smaller ones cost more to ship than to search.
+CELLS_PER_BLOCK = 8
 AUDITED_POINTS = 1000
 AUDIT_PASS_SHARE = 0.99
 
@@ -30,21 +32,23 @@ def nearest_neighbours(points: DataFrame, count: int, tolerance: float, block_ro
     """For each point (`id` as text, non-zero `vector`), `count` others as `rank`, `neighbour` and `similarity`.
 
     Similarities are true ones. For about 99% of the points, that of every rank is within `tolerance` of the best.
+    Points that fit in one block of `block_rows` are searched exactly.
     """
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
-    unit = points.withColumn("length", length).select("id", F.expr("transform(vector, part -> part / length) AS vector"))
-    unit = materialize(unit)
-    # Of many points in one direction, any count + 1 make neighbours as good as all, and one can search for all.
-    indexed = materialize(top_per_group(unit, ["vector"], ["id"], count + 1, "copy"))
+    # A point finds itself too.
+    wanted = count + 1
+    unit = materialize(points.select("id", _of_length_one("vector").alias("vector")))
+    # Of many points in one direction, any `wanted` make neighbours as good as all, and one can search for all.
+    indexed = materialize(top_per_group(unit, ["vector"], ["id"], wanted, "copy"))
     searchers = indexed.where("copy = 1").drop("copy")
 
-    cells = min(math.isqrt(searchers.count()) + 1, MOST_CELLS)
-    centres = [row.vector for row in _sample(searchers, cells, "centres").collect()]
-    index = _Index(indexed.drop("copy"), points.sparkSession.sparkContext.broadcast(np.array(centres)), block_rows)
-    probes = _probes_needed(index, _sample(unit, AUDITED_POINTS, "audit"), count + 1, tolerance)
+    index = _Index(indexed.drop("copy"), _centres(searchers, block_rows), block_rows)
+    probes = index.cells
+    if probes > CELLS_PER_BLOCK:
+        audited = _sample(unit, AUDITED_POINTS, "audit")
+        probes = max(_probes_needed(index, audited, wanted, tolerance), index.cells_sure_to_hold(wanted))
 
     best_first = [F.desc("similarity"), "neighbour"]
-    found = top_per_group(index.search(searchers, probes, count + 1), ["id"], best_first, count + 1, "place")
+    found = top_per_group(index.search(searchers, probes, wanted), ["id"], best_first, wanted, "place")
     lists = found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "similarity"))))
     others = F.slice(F.filter("best", lambda other: other["neighbour"] != F.col("id")), 1, count)
     return (
@@ -63,12 +67,20 @@ class _Index:
         self._block_rows = block_rows
         self._filed = materialize(self._routed(points, probes=1).drop("probe"))
 
+    def cells_sure_to_hold(self, count: int) -> int:
+        """How many cells hold `count` points between them, even if they are the emptiest ones."""
+        sizes = np.zeros(self.cells, dtype=np.int64)
+        for cell, size in self._filed.groupBy("cell").count().collect():
+            sizes[cell] = size
+        return int(np.searchsorted(np.cumsum(np.sort(sizes)), count)) + 1
+
     def search(self, searchers: DataFrame, probes: int, count: int) -> DataFrame:
         """For each searcher, the best `count` of every block in its nearest `probes` cells.
 
         Both sides of a crowded cell are cut into parts, so that a task multiplies two blocks of bounded size.
         """
         asking = materialize(self._routed(searchers, probes))
+        # One row per cell, so `MOST_CELLS` at most.
         grid = F.broadcast(self._parts(asking, "rows").join(self._parts(self._filed, "columns"), "cell"))
 
         def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -110,6 +122,20 @@ class _Index:
         return points.select("id", "vector", F.posexplode(nearest_cells("vector")).alias("probe", "cell"))
 
 
+def _of_length_one(vector: str) -> Column:
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda part: part / F.sqrt(squares))
+
+    return F.aggregate(vector, F.lit(0.0), lambda squares, part: squares + part * part, scaled)
+
+
+def _centres(points: DataFrame, block_rows: int) -> Broadcast:
+    count = points.count()
+    cells = min(math.isqrt(count) + 1, math.ceil(count * CELLS_PER_BLOCK / block_rows), MOST_CELLS)
+    centres = [row.vector for row in _sample(points, cells, "centres").collect()]
+    return points.sparkSession.sparkContext.broadcast(np.array(centres))
+
+
 def _sample(points: DataFrame, size: int, purpose: str) -> DataFrame:
     """The same `size` points on every run, however the rows are partitioned."""
     return points.orderBy(F.xxhash64(F.lit(purpose), "id"), "id").limit(size)

@@ -76,7 +76,8 @@ def _across_hours(runs: DataFrame, key: str) -> DataFrame:
     ).where(F.col("end_row") > F.col("size") + 1)
 
     own_versions = F.col("runs") - F.col("continues")
-    opening = F.when(F.col("continues") == 1, F.col("first.next")).otherwise(F.struct("first.at", F.lit(1).alias("row")))
+    first_row = F.struct("first.at", F.lit(1).alias("row"))
+    opening = F.when(F.col("continues") == 1, F.col("first.next")).otherwise(first_row)
     start = F.when(own_versions > 0, opening.withField("row", opening["row"] + F.col("rows_before")))
     later_hours = whole_key.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     return hours.select(

@@ -21,10 +21,9 @@ def company_peers(silver: DataFrame, count: int = PEERS, tolerance: float = PEER
     """For each company, those whose postings per domain and seniority are most alike, by cosine similarity."""
     role = F.concat_ws("/", "capability_domain", "seniority").alias("role")
     counts = materialize(silver.groupBy("company_clean", role).count())
-    roles = sorted(row.role for row in counts.select("role").distinct().collect())
-    profiles = counts.groupBy("company_clean").agg(F.map_from_entries(F.collect_list(F.struct("role", "count"))))
-    vector = F.transform(F.lit(roles).cast("array<string>"), lambda name: F.zeroifnull(F.col("profile")[name]))
-    points = profiles.toDF("id", "profile").select("id", vector.cast("array<double>").alias("vector"))
+    profiles = counts.groupBy("company_clean").pivot("role").sum("count")
+    vector = F.array(*(F.zeroifnull(f"`{name}`") for name in profiles.columns[1:])).cast("array<double>")
+    points = profiles.select(F.col("company_clean").alias("id"), vector.alias("vector"))
     return nearest_neighbours(points, count, tolerance).toDF("company_clean", "peer_rank", "peer", "similarity")
 
 

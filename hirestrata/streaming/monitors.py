@@ -42,8 +42,12 @@ def start_sliding_demand(lake: Lakehouse, postings: DataFrame, every: str | None
     in_periods = labelled.withColumn("period", F.window("created", PERIOD, PERIOD_STEP, TO_MONDAY)).selectExpr(
         "period.start AS period_start", "capability_domain", "job_id"
     )
-    counts = in_periods.dropDuplicates().groupBy("period_start", "capability_domain").agg(F.count("*").alias("postings"))
-    counts = counts.withColumn("period_end", F.expr(f"period_start + INTERVAL {PERIOD}"))
+    counts = (
+        in_periods.dropDuplicates()
+        .groupBy("period_start", "capability_domain")
+        .agg(F.count("*").alias("postings"))
+        .withColumn("period_end", F.expr(f"period_start + INTERVAL {PERIOD}"))
+    )
     return _keep_table(lake, "sliding-demand", counts, sliding_demand(lake), every)
 
 

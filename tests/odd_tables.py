@@ -26,9 +26,10 @@ EMPLOYERS = [
     LONG_NAME.replace("Very", "Vry") + "s", LONG_NAME[3:],
 ]
 TITLES = [
-    None, "", "QA", "abc", "😀😀😀", "    ", "nan", "Director, Data", "Sr. Developer", "Sr Developer", "SR. CLOUD ENGINEER",
-    "Network Planner (non-remote)", "Security Guard", "Analyste en SÉCURITÉ", "Head of Q++ Product", "Retail Sales",
-    "IT Analyst", "Nurse", "Senior Nurse", "Support Manager", "データ分析担当", "ai²ai ai", "Tester " + "x" * 1200 + " lead",
+    None, "", "QA", "abc", "😀😀😀", "    ", "nan", "Director, Data", "Sr. Developer", "Sr Developer",
+    "SR. CLOUD ENGINEER", "Network Planner (non-remote)", "Security Guard", "Analyste en SÉCURITÉ",
+    "Head of Q++ Product", "Retail Sales", "IT Analyst", "Nurse", "Senior Nurse", "Support Manager", "データ分析担当",
+    "ai²ai ai", "Tester " + "x" * 1200 + " lead",
 ]
 LOCATIONS = [None, "", ",North", " Dunfleet , East", "Dunfleet", "dunfleet", "\tYalmere,", "REMOTE, Norvessia", "NAN"]
 DESCRIPTIONS = [
@@ -167,7 +168,8 @@ def _entry(chance: random.Random) -> object:
 
 def _pages(chance: random.Random) -> list[dict]:
     rows = []
-    for run_id, start in enumerate(["2026-03-08 01:55", "2026-03-27 06:00", "2026-03-27 23:50", "2026-04-03", "2026-04-10"]):
+    starts = ["2026-03-08 01:55", "2026-03-27 06:00", "2026-03-27 23:50", "2026-04-03", "2026-04-10"]
+    for run_id, start in enumerate(starts):
         clock = at(start)
         for name in chance.sample(sorted(set(SEARCHED)), 12):
             last = chance.choice([1, 2, 2, 3, 4, 13])

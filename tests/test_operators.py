@@ -9,6 +9,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hirestrata.operators.components import connected_components
 from hirestrata.operators.dedup import absent_from, keep_first
@@ -165,9 +166,20 @@ def test_linear_steps(spark, chance, broadcast_limit):
     assert_same_rows(iterate_linear(matrix, start, list(steps), broadcast_limit), vector.items())
 
 
+def numbered_points(spark, vectors):
+    rows = [(str(number), vector.tolist()) for number, vector in enumerate(vectors)]
+    return frame(spark, rows, "id string, vector array<double>")
+
+
+def test_a_point_in_a_lonely_cell_still_gets_all_its_neighbours(spark):
+    vectors = np.random.default_rng(2).random((600, 12)) ** 8
+    found = nearest_neighbours(numbered_points(spark, vectors), count=9, tolerance=1, block_rows=64)
+    assert_same_rows(found.groupBy("id").agg(F.count_distinct("neighbour")), [(str(id), 9) for id in range(600)])
+
+
 def test_neighbours_are_exact_without_tolerance(spark):
     vectors = np.vstack([np.random.default_rng(1).random((40, 4)), np.ones((20, 4))])
-    points = frame(spark, [(str(id), row.tolist()) for id, row in enumerate(vectors)], "id string, vector array<double>")
+    points = numbered_points(spark, vectors)
     found = nearest_neighbours(points, count=3, tolerance=0, block_rows=8).collect()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 2 * np.eye(len(units))
