@@ -18,18 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirestrata.commands import GROUPS
-from hirestrata.schemas import BRONZE
+from hirestrata.schemas import BRONZE, SKILL_TERMS, TITLE_RULES, TRACKED_COMPANIES
 from hirestrata.session import build_session
+from hirestrata.sources.inputs import read_csv_list
 from hirestrata.sources.lakehouse import DEFAULT_NAME, LAYERS, Lakehouse
 from hirestrata.sources.landing import read_landing, stream_landing
 
 SHOWN_ROWS = 20
 OUTPUT_FORMATS = ("parquet", "csv", "json")
+# The parameters that also take a CSV file, with its columns.
+CSV_LISTS = {"tracked": TRACKED_COMPANIES, "rules": TITLE_RULES, "skill_terms": SKILL_TERMS}
 # The defaults would trim names and escape quotes in a way that spreadsheets and dashboards do not read.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print or write what it returns."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hirestrata").setLevel(logging.INFO)
@@ -45,6 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each function in `GROUPS`."""
     parser = argparse.ArgumentParser("hirestrata", description="Hiring signals from job postings, on Apache Spark.")
     groups = parser.add_subparsers(dest="group", required=True)
     for group, (summary, functions) in GROUPS.items():
@@ -78,6 +83,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 
 def _option_of(parameter: Parameter) -> dict:
     option = {"required": True} if parameter.default is Parameter.empty else {"default": parameter.default}
+    if parameter.name in CSV_LISTS:
+        return option | {"metavar": "PATH", "help": f"Parquet or .csv: {', '.join(CSV_LISTS[parameter.name].names)}"}
     if _is_frame(parameter):
         return option | {"metavar": "PATH", "help": "landing folder" if parameter.name == "pages" else "Parquet files"}
     if get_origin(parameter.annotation) is Iterable:
@@ -102,6 +109,8 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
 
 def _read(spark: SparkSession, name: str, path: str, options: argparse.Namespace) -> DataFrame:
     as_stream = options.group == "stream"
+    if name in CSV_LISTS and path.endswith(".csv"):
+        return read_csv_list(spark, path, CSV_LISTS[name])
     if name != "pages":
         return spark.readStream.schema(BRONZE).parquet(path) if as_stream else spark.read.parquet(path)
     pages = stream_landing(spark, path) if as_stream else read_landing(spark, path)

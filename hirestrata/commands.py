@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from hirestrata.learning import forecast, roles, segments, themes
+from hirestrata.learning import forecast, roles, salary, segments, themes, titles
 from hirestrata.learning import queries as model_queries
 from hirestrata.plans import backfill, bronze, extract, gold, latest, medallion, reclassify, silver
 from hirestrata.plans import queries as job_queries
@@ -38,6 +38,7 @@ JOBS = {
     "fetch": search.fetch_run,
     "run": medallion.run,
     "reprocess": medallion.reprocess,
+    "inspect_pages": bronze.inspect_pages,
     "bronze_ingest": bronze.ingest,
     "bronze_load_batch": bronze.load_batch,
     "silver_incremental": silver.run_incremental,
@@ -51,6 +52,7 @@ JOBS = {
     "gold_refresh": gold.refresh_months,
     "gold_roll_out": reclassify.roll_out,
     "dashboard_extract": extract.refresh_extract,
+    "breadth_summaries": sketches.store_breadth_summaries,
 }
 
 STREAMS = {
@@ -80,6 +82,7 @@ REPORTS = _by_name(
     trends.new_capability_entries,
     trends.company_specialization,
     trends.domain_concentration,
+    trends.restatements,
     workforce.company_scorecard,
     workforce.seniority_mix,
     workforce.remote_share_trend,
@@ -97,16 +100,20 @@ REPORTS = _by_name(
     employers.employer_name_groups,
     history.posting_versions,
     history.repost_chains,
+    history.vacancy_tech_mix,
+    history.month_completeness,
     silver.domain_breakdown,
     derivations.title_seniorities,
     derivations.title_capabilities,
     derivations.company_spellings,
     derivations.cities_and_remote,
+    reclassify.built_in_rules,
     rules.rule_change_impact,
     rules.keyword_audit,
     rules.rule_accuracy,
     rules.unclassified_title_words,
     extraction.paging_cutoff,
+    extraction.searches_to_retry,
     extraction.ingest_run_metrics,
     extraction.extraction_profile,
     extraction.tracked_company_coverage,
@@ -114,10 +121,16 @@ REPORTS = _by_name(
     extraction.search_overlap,
     quality.batch_column_profile,
     quality.bronze_validation,
+    quality.reconcile,
     medallion.layer_census,
+    medallion.unused_folders,
+    backfill.run_log,
+    sketches.market_breadth,
     sketches.salary_quantiles,
     sketches.frequent_titles,
     monitors.hiring_bursts,
+    titles.label_titles,
+    salary.estimate_pay,
     forecast.forecast_hiring,
     segments.segment_companies,
     themes.discover_themes,

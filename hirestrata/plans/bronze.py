@@ -41,11 +41,14 @@ class LoadReport:
     skipped: int
 
 
+def search_list(tracked: DataFrame) -> DataFrame:
+    """Each tracked name once, with its first place in the list."""
+    return tracked.groupBy("company_name").agg(F.min("company_seq").alias("company_seq"))
+
+
 def tracked_postings(pages: DataFrame, tracked: DataFrame) -> DataFrame:
     """The postings on the used pages of tracked searches, with the name's first place in the search list."""
-    places = tracked.groupBy(F.col("company_name").alias("company_name_searched")).agg(
-        F.min("company_seq").alias("company_seq")
-    )
+    places = search_list(tracked).withColumnRenamed("company_name", "company_name_searched")
     searches = join_null_safe(follow_paging(pages), places, ["company_name_searched"])
     return flatten(used_pages(searches), "company_seq")
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from hirestrata.functions.times import year_month_of
 from hirestrata.plans import bronze, gold, silver
-from hirestrata.sources.lakehouse import Lakehouse
+from hirestrata.schemas import TEXT, record
+from hirestrata.sources.inputs import small_frame
+from hirestrata.sources.lakehouse import LAYERS, Lakehouse
 
 log = logging.getLogger(__name__)
 
@@ -58,3 +60,9 @@ def layer_census(lake: Lakehouse) -> DataFrame:
         "gold": lake.gold.read().groupBy("year_month").agg(rows, F.sum("job_count").alias("postings")),
     }
     return reduce(DataFrame.union, (counts.select(F.lit(name).alias("layer"), "*") for name, counts in layers.items()))
+
+
+def unused_folders(lake: Lakehouse) -> DataFrame:
+    """The folders of failed or replaced writes in the three layers, for a retention policy to clear away."""
+    folders = [(layer, folder) for layer in LAYERS for folder in getattr(lake, layer).unused_folders()]
+    return small_frame(lake.spark, folders, record(layer=TEXT, folder=TEXT))

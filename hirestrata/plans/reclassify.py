@@ -6,12 +6,14 @@ matching rule with the lowest id wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestrata.functions.titles import DEFAULT_CAPABILITY, DEFAULT_SENIORITY
+from hirestrata.functions.titles import CAPABILITY_RULES, DEFAULT_CAPABILITY, DEFAULT_SENIORITY, SENIORITY_RULES
 from hirestrata.operators.terms import with_term_tags
 from hirestrata.plans import gold, silver
+from hirestrata.schemas import TITLE_RULES
+from hirestrata.sources.inputs import small_frame
 from hirestrata.sources.lakehouse import Lakehouse
 
 # Each rule set, with the Silver column that it fills and the label for titles that no rule matches.
@@ -21,6 +23,17 @@ RULE_SETS = {
 }
 
 
+def built_in_rules(spark: SparkSession) -> DataFrame:
+    """The built-in keywords as a rule list that gives the same labels: the starting point for a better one."""
+    rules = [
+        (rule_set, keyword, False, label)
+        for rule_set, labels in {"capability": CAPABILITY_RULES, "seniority": SENIORITY_RULES}.items()
+        for label, keywords in labels
+        for keyword in keywords
+    ]
+    return small_frame(spark, [(rule_id, *rule) for rule_id, rule in enumerate(rules, start=1)], TITLE_RULES)
+
+
 def known_rules(rules: DataFrame) -> DataFrame:
     """The rules of the known sets, with the lower-cased keyword as `term`."""
     return rules.where(F.col("rule_set").isin(*RULE_SETS)).withColumn("term", F.lower("keyword"))

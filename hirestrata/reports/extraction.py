@@ -10,7 +10,7 @@ from hirestrata.operators.dedup import keep_first
 from hirestrata.operators.joins import join_null_safe
 from hirestrata.operators.overlap import shared_items
 from hirestrata.operators.ranking import top_overall
-from hirestrata.plans.bronze import first_sightings, new_sightings, tracked_postings
+from hirestrata.plans.bronze import first_sightings, new_sightings, search_list, tracked_postings
 from hirestrata.scratch import materialize
 from hirestrata.sources.pages import ID_ONLY, PAGE_KEY, SEARCH_KEY, follow_paging, parse_pages
 
@@ -27,6 +27,21 @@ def paging_cutoff(pages: DataFrame) -> DataFrame:
     )
 
 
+def searches_to_retry(pages: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The tracked names whose latest search broke off or that were never searched, as a list to fetch again.
+
+    A broken search loses its later pages without a trace in Bronze, and looks like a company that hires less.
+    """
+    is_whole = F.col("stop_reason").isin("empty", "limit")
+    latest = paging_cutoff(pages).groupBy(F.col(SEARCHED).alias("company_name")).agg(
+        F.max_by("stop_reason", "run_id").alias("stop_reason"),
+        F.max("run_id").alias("last_run_id"),
+        F.max(F.when(is_whole, F.col("run_id"))).alias("last_whole_run_id"),
+    )
+    names = search_list(tracked).join(latest, "company_name", "left")
+    return names.fillna({"stop_reason": "unsearched"}).where(~is_whole)
+
+
 def ingest_run_metrics(pages: DataFrame, tracked: DataFrame, bronze: DataFrame) -> DataFrame:
     """What ingesting `pages` into `bronze` does in each run: postings fetched, repeated, skipped and loaded."""
     fetched = materialize(tracked_postings(pages, tracked).select(*PAGE_KEY, "result_no", "company_seq", "job_id"))
@@ -62,12 +77,12 @@ def extraction_profile(batch: DataFrame, count: int = 10) -> DataFrame:
 
 def tracked_company_coverage(tracked: DataFrame, bronze: DataFrame) -> DataFrame:
     """The search list against Bronze: names that are 'covered', 'silent' (no rows) or 'untracked' (not listed)."""
-    listed = tracked.groupBy("company_name").agg(F.min("company_seq").alias("company_seq"))
     stored = bronze.groupBy(F.col(SEARCHED).alias("company_name")).agg(
         F.count_distinct("job_id").alias("postings"), F.max("extracted_at").alias("last_extracted_at")
     )
     coverage = F.when(F.isnull("company_seq"), "untracked").when(F.isnull("postings"), "silent").otherwise("covered")
-    return listed.join(stored, "company_name", "full").withColumn("coverage", coverage).fillna(0, ["postings"])
+    names = search_list(tracked).join(stored, "company_name", "full")
+    return names.withColumn("coverage", coverage).fillna(0, ["postings"])
 
 
 def listing_churn(pages: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
-"""The life of single postings: edits and reposts."""
+"""The life of single postings: edits, reposts and late arrival."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from hirestrata.operators.sessions import sessions
 from hirestrata.operators.versions import version_history
+from hirestrata.plans.gold import GRAIN, tech_mix
 
 VERSIONED_COLUMNS = ("job_title", "location", "salary_min", "salary_max")
 VACANCY = ("company_clean", "title_clean", "city")
 REPOST_GAP_DAYS = 30
+_CAN_BE_CHAINED = "job_id IS NOT NULL AND created IS NOT NULL"
 
 
 def posting_versions(bronze: DataFrame) -> DataFrame:
@@ -19,8 +22,7 @@ def posting_versions(bronze: DataFrame) -> DataFrame:
 
 def repost_chains(silver: DataFrame, gap_days: int = REPOST_GAP_DAYS) -> DataFrame:
     """Vacancies advertised again under a new id within `gap_days`, which inflate a company's hiring signal."""
-    dated = silver.where("job_id IS NOT NULL AND created IS NOT NULL")
-    chains = sessions(dated, VACANCY, ["created", "job_id"], gap_days).where("events > 1")
+    chains = sessions(silver.where(_CAN_BE_CHAINED), VACANCY, ["created", "job_id"], gap_days).where("events > 1")
     return chains.selectExpr(
         "first.job_id AS first_job_id",
         "last.job_id AS last_job_id",
@@ -29,3 +31,41 @@ def repost_chains(silver: DataFrame, gap_days: int = REPOST_GAP_DAYS) -> DataFra
         "last.created AS last_created",
         "events AS postings",
     )
+
+
+def vacancy_tech_mix(silver: DataFrame, gap_days: int = REPOST_GAP_DAYS) -> DataFrame:
+    """Gold's figures with each chain of reposts counted once, in the month of its first posting."""
+    keys = [*VACANCY, "capability_domain"]
+    chains = sessions(silver.where(_CAN_BE_CHAINED), keys, ["created", "year_month"], gap_days)
+    unchained = silver.where(f"NOT ({_CAN_BE_CHAINED})").select(*GRAIN)
+    return tech_mix(chains.withColumn("year_month", F.col("first.year_month")).select(*GRAIN).union(unchained))
+
+
+def month_completeness(silver: DataFrame) -> DataFrame:
+    """The share of each month's postings that has been fetched so far, and how many to expect in the end.
+
+    Postings arrive up to months after they were created, so recent months always look like a decline. This is the
+    chain-ladder estimate of that gap: of the postings that older months had by a given `day` after their start, a
+    certain share came on that very day, and a month that has not reached the day yet is taken to lack the same
+    share. All windows come after the aggregate and are bounded by the calendar.
+    """
+    fetched_on = F.to_date("extracted_at").alias("fetched_on")
+    cells = silver.where("created IS NOT NULL").groupBy("year_month", fetched_on).agg(F.count("*").alias("postings"))
+    month_start = F.to_date(F.concat("year_month", F.lit("-01")))
+    postings = F.sum("postings").alias("postings")
+    arrivals = cells.groupBy(F.datediff("fetched_on", month_start).alias("day")).agg(postings)
+    months = cells.groupBy("year_month").agg(postings, F.max("fetched_on").alias("fetched_on"))
+    reached = F.datediff(F.max("fetched_on").over(Window.partitionBy()), month_start)
+    timeline = arrivals.unionByName(months.withColumn("day", reached), allowMissingColumns=True)
+
+    # Along the timeline, postings join on the day of their arrival and leave once their month is not that old.
+    is_arrival = F.col("year_month").isNull()
+    change = F.when(is_arrival, F.col("postings")).otherwise(-F.col("postings"))
+    comparable = F.sum(change).over(Window.orderBy("day", F.asc_nulls_first("year_month")))
+    later_days = Window.orderBy(F.desc("day"), F.desc_nulls_last("year_month"))
+    return (
+        timeline.withColumn("came_earlier", F.when(is_arrival, 1 - F.col("postings") / comparable).otherwise(1.0))
+        .select("year_month", "postings", F.product("came_earlier").over(later_days).alias("completeness"))
+        .where(~is_arrival)
+        .withColumn("expected_postings", F.try_divide("postings", "completeness"))
+    )

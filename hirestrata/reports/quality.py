@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from hirestrata.functions.times import year_month_of
 from hirestrata.functions.titles import has_usable_title, is_tech
 from hirestrata.functions.values import is_finite, is_nan_text
+from hirestrata.plans.silver import rejects
 from hirestrata.schemas import BATCH, BRONZE, DOUBLE, TEXT, require_schema
+from hirestrata.sources.inputs import small_frame
+from hirestrata.sources.lakehouse import Lakehouse
 
 # The search service cuts a description off at this many characters.
 DESCRIPTION_LIMIT = 500
@@ -25,6 +28,8 @@ def batch_column_profile(batch: DataFrame) -> DataFrame:
     # A number's text is unique to its value once adding zero has turned -0.0 into 0.0, and NaN reads 'NaN'.
     as_text = batch.select(*texts, *((F.col(name) + 0.0).cast(TEXT).alias(name) for name in numbers))
     values = as_text.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    # Counting no nulls for every column gives each its row even if the batch is empty.
+    values = values.union(small_frame(batch.sparkSession, [(name, None, 0) for name in as_text.columns], values.schema))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -53,7 +58,8 @@ def bronze_validation(bronze: DataFrame) -> DataFrame:
         "cut_description": F.length("description") >= DESCRIPTION_LIMIT,
     }
     ids = require_schema(bronze, BRONZE).groupBy("job_id")
-    per_id = ids.agg(F.count("*").alias("copies"), *(F.count_if(fails).alias(name) for name, fails in row_checks.items()))
+    failures = (F.count_if(fails).alias(name) for name, fails in row_checks.items())
+    per_id = ids.agg(F.count("*").alias("copies"), *failures)
     totals = per_id.agg(
         F.sum("copies").alias("total_rows"),
         F.expr("sum(copies) FILTER (WHERE copies > 1 AND job_id IS NOT NULL) AS repeated_id"),
@@ -63,12 +69,12 @@ def bronze_validation(bronze: DataFrame) -> DataFrame:
     return checks.selectExpr("check_name", "failing_rows", "total_rows", "failing_rows = 0 AS passed")
 
 
-def layer_reconciliation(bronze: DataFrame, rejects: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+def layer_reconciliation(bronze: DataFrame, dropped: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Where each month's Bronze rows went. Each layer is counted by itself; computing the result fails on a gap."""
     month = year_month_of("created").alias("year_month")
     layers = [
         bronze.groupBy(month).agg(F.count("*").alias("bronze_rows")),
-        rejects.groupBy(month).agg(F.count("*").alias("dropped_rows")),
+        dropped.groupBy(month).agg(F.count("*").alias("dropped_rows")),
         silver.groupBy("year_month").agg(
             F.count("*").alias("silver_rows"), F.count_if(~is_tech()).alias("non_tech_rows")
         ),
@@ -82,3 +88,9 @@ def layer_reconciliation(bronze: DataFrame, rejects: DataFrame, silver: DataFram
     adds_up = F.expr("bronze_rows = dropped_rows + silver_rows AND silver_rows = non_tech_rows + gold_jobs")
     complaint = F.concat(F.lit("The layers do not add up: "), F.to_json(F.struct(*months.columns)))
     return months.where(F.assert_true(adds_up, complaint).isNull())
+
+
+def reconcile(lake: Lakehouse) -> DataFrame:
+    """Account for every stored Bronze row, and fail if Silver or Gold differs from what reprocessing would count."""
+    dropped = rejects(lake.bronze.read(origin=True))
+    return layer_reconciliation(lake.bronze.read(), dropped, lake.silver.read(), lake.gold.read())

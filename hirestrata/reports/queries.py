@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirestrata.plans import gold, silver
+from hirestrata.plans import gold, reclassify, silver
 from hirestrata.plans.trials import gold_inputs, gold_rows, silver_rows
 from hirestrata.reports import (
     derivations,
@@ -188,6 +188,11 @@ def keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.keyword_audit(silver_rows(spark, data_dir), read_input(spark, data_dir, "title_rules"))
 
 
+def built_in_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the built-in keywords are live, shadowed or unused, and how often they hit inside longer words."""
+    return rules.keyword_audit(silver_rows(spark, data_dir), reclassify.built_in_rules(spark))
+
+
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in rules and `title_rules`, scored against `title_labels`."""
     return rules.rule_accuracy(read_input(spark, data_dir, "title_labels"), read_input(spark, data_dir, "title_rules"))
@@ -223,6 +228,11 @@ def paging_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.paging_cutoff(_pages(spark, data_dir))
 
 
+def searches_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked companies whose latest search broke off, or that have not been searched."""
+    return extraction.searches_to_retry(_pages(spark, data_dir), _tracked(spark, data_dir))
+
+
 def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings fetched, repeated, skipped and loaded per extraction run."""
     return extraction.ingest_run_metrics(_pages(spark, data_dir), _tracked(spark, data_dir), _bronze(spark, data_dir))
@@ -275,6 +285,16 @@ def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.repost_chains(silver_rows(spark, data_dir))
 
 
+def vacancy_tech_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's tech mix with a reposted vacancy counted once."""
+    return history.vacancy_tech_mix(silver_rows(spark, data_dir))
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's postings has been fetched so far, judging by how late older ones came."""
+    return history.month_completeness(silver_rows(spark, data_dir))
+
+
 def employer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a company's postings name another employer."""
     return employers.employer_mismatch(silver_rows(spark, data_dir))
@@ -302,8 +322,9 @@ def company_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct companies and titles per domain, monthly and of all time."""
-    summaries = sketches.store_breadth_summaries(Lakehouse.temporary(spark), silver_rows(spark, data_dir))
-    return sketches.market_breadth(summaries.read())
+    lake = Lakehouse.temporary(spark)
+    sketches.store_breadth_summaries(lake, silver_rows(spark, data_dir))
+    return sketches.market_breadth(lake)
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,23 +29,28 @@ BREADTH_SUMMARY = record(
 )
 
 
-def store_breadth_summaries(lake: Lakehouse, silver: DataFrame) -> Table:
+def breadth_summaries(lake: Lakehouse) -> Table:
+    """One row of sketches per domain and month."""
+    return lake.table("gold", "breadth_summaries", BREADTH_SUMMARY, ["year_month"])
+
+
+def store_breadth_summaries(lake: Lakehouse, silver: DataFrame) -> None:
     """Store HyperLogLog sketches of the companies and titles per domain, replacing the months that `silver` has."""
     summaries = silver.groupBy("capability_domain", "year_month").agg(
         F.count("*").alias("postings"),
         F.hll_sketch_agg(F.xxhash64("company_clean"), REGISTER_BITS).alias("companies"),
         F.hll_sketch_agg(F.xxhash64("title_clean"), REGISTER_BITS).alias("titles"),
     )
-    table = lake.table("gold", "breadth_summaries", BREADTH_SUMMARY, ["year_month"])
-    table.replace_partitions(summaries)
-    return table
+    breadth_summaries(lake).replace_partitions(summaries)
 
 
-def market_breadth(summaries: DataFrame) -> DataFrame:
+def market_breadth(lake: Lakehouse) -> DataFrame:
     """Distinct companies and titles per domain, for each month and for 'all' time, from stored summaries alone."""
     periods = F.array(F.coalesce("year_month", F.lit("undated")), F.lit("all"))
     return (
-        summaries.withColumn("period", F.explode(periods))
+        breadth_summaries(lake)
+        .read()
+        .withColumn("period", F.explode(periods))
         .groupBy("capability_domain", "period")
         .agg(
             F.sum("postings").alias("postings"),

@@ -7,10 +7,11 @@ WITH cells AS (
         FROM posting_batch
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 )
-SELECT column_name, count(*) AS total_rows, count(*) - count(value) AS null_rows,
+SELECT column_name, count(is_real) AS total_rows, count(is_real) - count(value) AS null_rows,
     count(*) FILTER (lower(value) = 'nan') AS nan_rows,
     count(*) FILTER (trim(value, ' ') = '') AS blank_rows,
     count(DISTINCT value) FILTER (is_real) AS distinct_values,
     (max(length(value)) FILTER (is_real AND column_name NOT LIKE 'salary%'))::INT AS max_length
-FROM cells
+FROM (DESCRIBE posting_batch) LEFT JOIN cells USING (column_name)
+WHERE column_type IN ('VARCHAR', 'DOUBLE')
 GROUP BY column_name

@@ -36,6 +36,11 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def read_csv_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A list that people edit by hand, such as the tracked companies. A wrong header or value stops the job."""
+    return spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """The files of an input table as a stream with the declared schema. `options` go to the file source."""
     # A stream cannot start from a single file, but it can from a pattern, which fits a file and a folder alike.

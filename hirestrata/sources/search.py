@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
@@ -32,9 +33,11 @@ def fetch_run(
 ) -> None:
     """Search for every tracked company and add the responses to a landing folder.
 
-    In `url`, `{company}` stands for the searched name and `{page}` for the page number.
+    In `url`, `{company}` stands for the searched name and `{page}` for the page number. `$NAME` stands for an
+    environment variable, which keeps the service's key off the command line.
     """
-    land_pages(fetch_pages(tracked, http_request(url), run_id, parallel_searches), landing)
+    request = http_request(os.path.expandvars(url))
+    land_pages(fetch_pages(tracked, request, run_id, parallel_searches), landing)
 
 
 def fetch_pages(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -43,3 +43,9 @@ def restarted(lake: Lakehouse, same_catalog: bool = True) -> Lakehouse:
 def data_files(table: Table) -> set[Path]:
     """Every Parquet file in the table's folder, in use or not."""
     return set(Path(urlparse(table.folder).path).rglob("*.parquet"))
+
+
+def corrupt(files: Iterable[Path]) -> None:
+    """Make any job fail that reads one of the files."""
+    for file in files:
+        file.write_bytes(b"corrupted for the test" * 1000)

@@ -9,7 +9,7 @@ from hirestrata.plans import backfill, latest, silver
 from hirestrata.schemas import SILVER
 from hirestrata.sources.lakehouse import Lakehouse
 from tests.compare import assert_same_rows, values
-from tests.faults import data_files, restarted, stop_while_publishing
+from tests.faults import corrupt, data_files, restarted, stop_while_publishing
 from tests.rows import at, posting, postings
 
 MIXED = [
@@ -68,8 +68,7 @@ def test_the_mark_misses_late_rows_and_catching_up_finds_them(spark, lake):
 
 def test_an_unreadable_table_is_no_first_run(spark, lake):
     silver.run_incremental(lake, "first", postings(spark, posting("a")))
-    for file in data_files(lake.silver):
-        file.write_bytes(b"corrupted for the test" * 1000)
+    corrupt(data_files(lake.silver))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         silver.run_incremental(lake, "second", postings(spark, posting("a")))
     assert lake.silver.loads() == {"first"}
