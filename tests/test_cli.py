@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
 from hirestrata import cli
-from hirestrata.commands import GROUPS
+from hirestrata.commands import GROUPS, QUERIES
 from hirestrata.plans import reclassify
 from hirestrata.schemas import TITLE_RULES, TRACKED_COMPANIES
 from hirestrata.sources.inputs import read_csv_list
@@ -42,6 +44,11 @@ def test_every_command_explains_itself(capsys):
             assert f"hirestrata {group} {name}" in capsys.readouterr().out
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|.*\|.*\|$", catalogue, re.MULTILINE)) == set(QUERIES)
+
+
 def test_from_the_search_service_to_an_answer(hirestrata, in_lake, tmp_path, monkeypatch):
     (tmp_path / "Acme, Inc-1.json").write_text(json.dumps({"results": [entry(1), entry(2), entry(3, "Nurse")]}))
     (tmp_path / "tracked.csv").write_text('company_seq,company_name\n1,"Acme, Inc"\n')
