@@ -28,6 +28,16 @@ def parse_iso_time(text: Column | str) -> Column:
     return F.convert_timezone(F.when(zone != "", zone).otherwise("Z"), F.lit("Z"), local_time)
 
 
+def seconds_of(time: Column) -> Column:
+    """A time as seconds since 1970, with their fraction."""
+    return (time - utc_time("1970-01-01")).cast("decimal(19, 6)")
+
+
+def week_start_of(time: Column | str) -> Column:
+    """Midnight on the Monday of a time's week."""
+    return F.date_sub(F.to_date(time), F.weekday(time)).cast("timestamp_ntz")
+
+
 def year_month_of(time: Column | str) -> Column:
     """The month of a time as 'yyyy-MM', which sorts in calendar order."""
     return F.substring(F.to_date(time).cast("string"), 1, 7)

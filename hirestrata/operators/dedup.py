@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,20 @@ def keep_first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Co
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeated rows within each Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` sends every copy of a row to one task. After this step that task gets one copy
+    per batch of some ten thousand rows, however many there were.
+    """
+
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_in_batch, rows.schema)
+
+
 def absent_from(batch: DataFrame, stored: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The rows of `batch` whose `key` is null or not in `stored`. Only the key column of `stored` is read.
 

@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestrata.operators.joins import join_null_safe
-
-# A bucket spans about a ten-thousandth of the size of its values.
-_BUCKETS_PER_E_FOLD = 10_000
+from hirestrata.operators.slices import with_slices
 
 
 def exact_quantiles(
@@ -18,27 +16,27 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group, with a column for each named quantile of the finite numbers in `value`.
 
-    `counts` has one row per group and value, with the number of its `copies`. Null values are ignored.
+    `counts` has one row per group and value, with the number of its `copies`. It is read several times, so it
+    should be stored. Null values are ignored.
 
     Quantile q lies at position q * (n - 1) of the sorted values and is interpolated linearly. Spark's own
-    `percentile` would gather each group in one task. Here a histogram tells which narrow buckets hold the wanted
-    positions, and only the distinct values in those buckets are sorted.
+    `percentile` would gather each group in one task. Here a histogram tells which narrow slices hold the wanted
+    positions, and only the distinct values in those slices are sorted.
     """
     number = F.col(value)
-    bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BUCKETS_PER_E_FOLD)
-    counts = counts.where(number.isNotNull()).withColumn("bucket", bucket)
+    counts = with_slices(counts.where(number.isNotNull()), number)
 
     group = Window.partitionBy(*keys)
-    histogram = counts.groupBy(*keys, "bucket").agg(F.sum(copies).alias("size"))
+    histogram = counts.groupBy(*keys, "slice").agg(F.sum(copies).alias("size"))
     histogram = histogram.withColumns(
-        {"bucket_start": F.sum("size").over(group.orderBy("bucket")) - F.col("size"), "n": F.sum("size").over(group)}
+        {"slice_start": F.sum("size").over(group.orderBy("slice")) - F.col("size"), "n": F.sum("size").over(group)}
     )
     positions = {name: (F.col("n") - 1) * quantile for name, quantile in quantiles.items()}
-    start, end = F.col("bucket_start"), F.col("bucket_start") + F.col("size")
+    start, end = F.col("slice_start"), F.col("slice_start") + F.col("size")
     wanted = histogram.where(F.exists(F.array(*positions.values()), lambda at: (at > start - 1) & (at < end)))
 
-    up_to_here = F.sum(copies).over(Window.partitionBy(*keys, "bucket").orderBy(value))
-    placed = join_null_safe(counts, wanted, [*keys, "bucket"]).withColumn("last_position", start + up_to_here - 1)
+    up_to_here = F.sum(copies).over(Window.partitionBy(*keys, "slice").orderBy(value))
+    placed = join_null_safe(counts, wanted, [*keys, "slice"]).withColumn("last_position", start + up_to_here - 1)
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("last_position") >= position, number))

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirestrata.functions.times import seconds_of
 from hirestrata.operators.joins import join_null_safe
+from hirestrata.operators.slices import with_slices
 
 
 def version_history(sightings: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
@@ -16,12 +18,12 @@ def version_history(sightings: DataFrame, key: str, time: str, tracked: Sequence
     A version starts wherever a tracked value differs from the key's previous sighting. Sightings of a key at the
     same time must be copies, and count once.
 
-    A hot key's sightings never meet in one task. Each hour of a key is scanned on its own, and only one summary
-    row per hour is put in order to carry the numbering across the hours.
+    A hot key's sightings never meet in one task. Time is cut into slices of equally many sightings, each slice of a
+    key is scanned on its own, and only one summary row per slice is put in order to carry the numbering across.
     """
-    distinct = sightings.select(key, F.col(time).alias("at"), F.struct(*tracked).alias("state")).distinct()
-    runs = _runs_within_hours(distinct, key)
-    placed = join_null_safe(runs, _across_hours(runs, key), [key, "hour"], "left").fillna(
+    states = sightings.select(key, F.col(time).alias("at"), F.struct(*tracked).alias("state"))
+    runs = _runs_within_slices(with_slices(states, seconds_of(F.col("at"))).distinct(), key)
+    placed = join_null_safe(runs, _across_slices(runs, key), [key, "slice"], "left").fillna(
         0, ["rows_before", "versions_before", "continues"]
     )
     row_of_next = F.coalesce(F.col("rows_before") + F.col("next.row"), "later.row", "end_row", F.col("rows") + 1)
@@ -35,39 +37,37 @@ def version_history(sightings: DataFrame, key: str, time: str, tracked: Sequence
     )
 
 
-def _runs_within_hours(sightings: DataFrame, key: str) -> DataFrame:
-    """The sightings that start a run of equal states in their hour, with their place and that of the `next` run."""
-    hour = Window.partitionBy(key, "hour")
-    in_order = hour.orderBy("at")
+def _runs_within_slices(sightings: DataFrame, key: str) -> DataFrame:
+    """The sightings that start a run of equal states in their slice, with their place and that of the `next` run."""
+    one_slice = Window.partitionBy(key, "slice")
+    in_order = one_slice.orderBy("at")
+    places = {
+        "row": F.row_number().over(in_order),
+        "rows": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "changed": ~F.col("state").eqNullSafe(F.lag("state").over(in_order)),
+    }
     return (
-        sightings.withColumn("hour", F.unix_date(F.to_date("at")) * 24 + F.hour("at"))
-        .withColumns(
-            {
-                "row": F.row_number().over(in_order),
-                "rows": F.count("*").over(hour),
-                "changed": ~F.col("state").eqNullSafe(F.lag("state").over(in_order)),
-            }
-        )
+        sightings.withColumns(places)
         .where("changed")
         .withColumns({"run": F.row_number().over(in_order), "next": F.lead(F.struct("at", "row")).over(in_order)})
     )
 
 
-def _across_hours(runs: DataFrame, key: str) -> DataFrame:
-    """What an hour must know of its key's other hours. Keys with one hour, which most are, get no row.
+def _across_slices(runs: DataFrame, key: str) -> DataFrame:
+    """What a slice must know of its key's other slices. Keys within one slice, which most are, get no row.
 
-    `continues` is 1 if the hour's first run only continues the version before it, and `later` is the first
-    version to start after the hour.
+    `continues` is 1 if the slice's first run only continues the version before it, and `later` is the first
+    version to start after the slice.
     """
-    hours = runs.groupBy(key, "hour").agg(
+    slices = runs.groupBy(key, "slice").agg(
         F.max("rows").alias("size"),
         F.count("*").alias("runs"),
         F.min(F.struct("at", "state", "next")).alias("first"),
         F.max_by("state", "at").alias("last_state"),
     )
     whole_key = Window.partitionBy(key)
-    forwards = whole_key.orderBy("hour")
-    hours = hours.withColumns(
+    forwards = whole_key.orderBy("slice")
+    slices = slices.withColumns(
         {
             "end_row": F.sum("size").over(whole_key) + 1,
             "rows_before": F.sum("size").over(forwards) - F.col("size"),
@@ -79,13 +79,13 @@ def _across_hours(runs: DataFrame, key: str) -> DataFrame:
     first_row = F.struct("first.at", F.lit(1).alias("row"))
     opening = F.when(F.col("continues") == 1, F.col("first.next")).otherwise(first_row)
     start = F.when(own_versions > 0, opening.withField("row", opening["row"] + F.col("rows_before")))
-    later_hours = whole_key.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    return hours.select(
+    later_slices = whole_key.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    return slices.select(
         key,
-        "hour",
+        "slice",
         "end_row",
         "rows_before",
         "continues",
         (F.sum(own_versions).over(forwards) - own_versions).alias("versions_before"),
-        F.min(start).over(later_hours).alias("later"),
+        F.min(start).over(later_slices).alias("later"),
     )

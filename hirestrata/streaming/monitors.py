@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirestrata.functions.text import standard_company
+from hirestrata.functions.times import week_start_of
 from hirestrata.functions.titles import capability_of, has_usable_title
+from hirestrata.operators.dedup import thin_copies
 from hirestrata.operators.sessions import merge_slots, session_slots
 from hirestrata.schemas import LONG, TEXT, UTC_TIME, record
 from hirestrata.sources.lakehouse import Lakehouse
@@ -38,8 +40,9 @@ _BURST_PART = record(company_clean=TEXT, slot=LONG, first=_EVENT, last=_EVENT, e
 def start_sliding_demand(lake: Lakehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count distinct postings per capability domain over four-week periods that start every Monday."""
     usable = _identified_and_dated(postings).where(has_usable_title()).withColumn("title_clean", F.lower("job_title"))
-    labelled = usable.select("job_id", "created", capability_of("title_clean").alias("capability_domain"))
-    in_periods = labelled.withColumn("period", F.window("created", PERIOD, PERIOD_STEP, TO_MONDAY)).selectExpr(
+    domain = capability_of("title_clean").alias("capability_domain")
+    weekly = thin_copies(usable.select("job_id", week_start_of("created").alias("week"), domain))
+    in_periods = weekly.withColumn("period", F.window("week", PERIOD, PERIOD_STEP, TO_MONDAY)).selectExpr(
         "period.start AS period_start", "capability_domain", "job_id"
     )
     counts = (
@@ -52,6 +55,7 @@ def start_sliding_demand(lake: Lakehouse, postings: DataFrame, every: str | None
 
 
 def sliding_demand(lake: Lakehouse) -> Table:
+    """The counts that `start_sliding_demand` keeps current."""
     return lake.table("gold", "sliding_demand", SLIDING_DEMAND)
 
 
@@ -59,7 +63,8 @@ def start_fetch_health(lake: Lakehouse, pages: DataFrame, every: str | None = No
     """Count failed, malformed, empty and good responses, and their postings, per ten minutes of fetching."""
     states = parse_pages(pages, ID_ONLY).select(*PAGE_KEY, "fetched_at", "page_state", F.size("results").alias("size"))
     counts = (
-        states.dropDuplicates(list(PAGE_KEY))
+        thin_copies(states)
+        .dropDuplicates(list(PAGE_KEY))
         .groupBy(F.window("fetched_at", HEALTH_INTERVAL))
         .agg(
             F.count("*").alias("responses"),
@@ -72,6 +77,7 @@ def start_fetch_health(lake: Lakehouse, pages: DataFrame, every: str | None = No
 
 
 def fetch_health(lake: Lakehouse) -> Table:
+    """The counts that `start_fetch_health` keeps current."""
     return lake.table("bronze", "fetch_health", FETCH_HEALTH)
 
 
@@ -82,7 +88,7 @@ def start_hiring_bursts(lake: Lakehouse, postings: DataFrame, every: str | None
     before the shuffle, and a late posting simply adds a part.
     """
     company = standard_company("company_name_searched").alias("company_clean")
-    events = _identified_and_dated(postings).select(company, "job_id", "created").dropDuplicates()
+    events = thin_copies(_identified_and_dated(postings).select(company, "job_id", "created")).dropDuplicates()
 
     def store(delivery: DataFrame, load_id: str) -> None:
         parts = session_slots(delivery, ["company_clean"], ["created"], QUIET_DAYS)
@@ -103,6 +109,7 @@ def hiring_bursts(lake: Lakehouse) -> DataFrame:
 
 
 def burst_parts(lake: Lakehouse) -> Table:
+    """Each delivery's new postings per company and week."""
     return lake.table("gold", "hiring_burst_parts", _BURST_PART, [LOAD_ID])
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirestrata.operators.components import connected_components
-from hirestrata.operators.dedup import absent_from, keep_first
+from hirestrata.operators.dedup import absent_from, keep_first, thin_copies
 from hirestrata.operators.edit_distance import LONGEST_BY_VARIANTS, near_pairs
 from hirestrata.operators.joins import BROADCAST_LIMIT_BYTES, rows_with_keys, rows_without_keys
 from hirestrata.operators.linear import iterate_linear
@@ -21,6 +21,7 @@ from hirestrata.operators.overlap import shared_items
 from hirestrata.operators.quantiles import exact_quantiles
 from hirestrata.operators.ranking import with_dense_rank
 from hirestrata.operators.sessions import sessions
+from hirestrata.operators.slices import with_slices
 from hirestrata.operators.terms import MOST_COMPILED_TERMS, with_term_tags
 from hirestrata.operators.versions import version_history
 from tests.compare import assert_same_rows, values
@@ -42,6 +43,19 @@ def test_null_is_one_key_within_a_batch_but_always_new_to_a_table(spark, limit):
     assert values(rows_without_keys(stored, batch, "key", limit), "key") == ["c"]
 
 
+def test_thinning_leaves_few_copies_and_loses_no_row(spark):
+    rows = spark.range(0, 60_000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, string(id)) AS key", "1 AS other")
+    copies, others = thin_copies(rows).selectExpr("count_if(key IS NULL)", "count(DISTINCT key)").first()
+    assert 1 <= copies <= 6 and others == 40_000
+
+
+def test_slices_are_ordered_and_even_where_numbers_crowd(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 5e4 + id / 1e9, id * id - 1e6) AS x")
+    slices = with_slices(rows, F.col("x")).groupBy("slice").agg(F.count("*"), F.min("x"), F.max("x")).collect()
+    _, sizes, lows, highs = zip(*sorted(slices))
+    assert max(sizes) < 1000 and all(high < low for high, low in zip(highs, lows[1:]))
+
+
 def test_dense_ranks(spark, chance):
     rows = [(chance.choice(["a", "b", None]), chance.randrange(1, 30)) for _ in range(60)]
     expected = [(key, count, 1 + len({c for k, c in rows if k == key and c > count})) for key, count in rows]
@@ -114,7 +128,7 @@ def test_sessions_break_only_beyond_the_gap(spark, chance):
     assert_same_rows(found.select("key", "first.time", "last.time", "events"), expected)
 
 
-def test_versions_carry_over_from_hour_to_hour(spark, chance):
+def test_versions_carry_over_from_slice_to_slice(spark, chance):
     sightings, expected = [], []
     for key, count in [("hot", 300), ("few", 4), ("once", 1)]:
         times = [at("2026-03-07 22:00") + timedelta(minutes=step) for step in sorted(chance.sample(range(3000), count))]
