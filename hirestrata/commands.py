@@ -50,6 +50,7 @@ JOBS = {
     "latest_merge": latest.merge_batch,
     "gold_publish": gold.publish,
     "gold_refresh": gold.refresh_months,
+    "gold_refresh_load": gold.refresh_load,
     "gold_roll_out": reclassify.roll_out,
     "dashboard_extract": extract.refresh_extract,
     "breadth_summaries": sketches.store_breadth_summaries,

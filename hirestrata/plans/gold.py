@@ -85,6 +85,11 @@ def refresh_months(lake: Lakehouse, months: Iterable[Month], silver: DataFrame |
     return _replace_months(lake, tech_mix(in_months), also_empty=months)
 
 
+def refresh_load(lake: Lakehouse, load_id: str) -> GoldReport:
+    """Recompute only the months into which the tech postings of one Silver load fall."""
+    return refresh_months(lake, touched_months(lake.silver.read_load(load_id)))
+
+
 def touched_months(new_silver: DataFrame) -> list[Month]:
     """The months whose Gold figures the given Silver rows change."""
     return [row.year_month for row in new_silver.where(is_tech()).select("year_month").distinct().collect()]

@@ -5,7 +5,7 @@ table's partitions pointed at it, with `ALTER TABLE`. A failed write is therefor
 in one step even on an object store, and a job may read the very partitions that it replaces. No file is ever
 overwritten or removed; `Table.unused_folders` tells a retention policy what can go.
 
-A table has one writer at a time.
+A table has one writer at a time, and after an error that writer opens the table anew.
 """
 
 from __future__ import annotations
@@ -69,6 +69,7 @@ class Table:
         self.partition_by = tuple(partition_by)
         self._declared = record(schema, **dict.fromkeys(self.partition_by, TEXT))
         self._locations: dict[Partition, str] = {}
+        self._published = ""
         self._open()
 
     def __repr__(self) -> str:
@@ -133,7 +134,8 @@ class Table:
         writer = rows.write.partitionBy(*self.partition_by).option(_MARK_SUCCESS, "true")
         writer.mode("append").parquet(f"{self.folder}/{write}")
         written = self._written_by(write)
-        self._publish(written, registered=set(self._locations))
+        self._publish(written)
+        self._note_published(write)
         return list(written)
 
     def unused_folders(self) -> list[str]:
@@ -142,22 +144,21 @@ class Table:
         return [f"{self.folder}/{write}" for write in self._files.find(self.folder, "write-*") if write not in used]
 
     def _open(self) -> None:
-        """Bring the catalog in line with the finished writes.
+        """Publish the finished writes that the catalog does not know yet. As a rule there are none.
 
-        It lags behind if it does not outlive a session, or if a job stopped between writing and publishing.
+        A catalog lags behind if it does not outlive a session, or if a job stopped between writing and publishing.
         """
         finished = [marker.split("/")[0] for marker in self._files.find(self.folder, "write-*/_SUCCESS")]
-        writes = [written for written in map(self._written_by, finished) if written]
-        stored = {partition: location for written in writes for partition, location in written.items()}
-        if not self._spark.catalog.tableExists(self.name):
+        if self._spark.catalog.tableExists(self.name):
+            self._published = self._own_properties().get("published", "")
+        else:
             self._create(finished)
-            self._publish(stored, registered=set())
-            return
-        self._require_own_table()
-        self._locations = stored
-        if writes:
-            self._add_partitions(writes[-1])
-            self._publish(writes[-1], registered=set(stored))
+        pending: dict[Partition, str] = {}
+        for write in finished:
+            (self._locations if write <= self._published else pending).update(self._written_by(write))
+        if pending:
+            self._publish(pending)
+            self._note_published(finished[-1])
 
     def _create(self, finished_writes: list[str]) -> None:
         """Declare the table. The newest data file holds every column that the table has gained so far."""
@@ -177,10 +178,11 @@ class Table:
             f"LOCATION {sql_text(self.folder)} TBLPROPERTIES (folder = {sql_text(self.folder)})"
         )
 
-    def _require_own_table(self) -> None:
-        folder = self._spark.sql(f"SHOW TBLPROPERTIES {self.name} (folder)").first()["value"]
-        if folder != self.folder:
+    def _own_properties(self) -> dict[str, str]:
+        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get("folder") != self.folder:
             raise ValueError(f"The catalog already has a table {self.name} that is not stored in {self.folder}.")
+        return properties
 
     def _fit(self, rows: DataFrame) -> DataFrame:
         """Check `rows` against the table, widen the table by their new columns and fill in those they lack."""
@@ -190,13 +192,12 @@ class Table:
         require_schema(rows, StructType([field for field in stored if field.name not in absent]))
         new = [field for field in rows.schema if field.name not in stored.names]
         if new:
-            self._spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_column_list(new)})")
+            self._alter(f"ADD COLUMNS ({_column_list(new)})")
         return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in absent.items()})
 
     def _next_write(self) -> str:
-        attempts = self._files.find(self.folder, "write-*")
-        number = int(attempts[-1].removeprefix("write-")) + 1 if attempts else 1
-        return f"write-{number:09d}"
+        latest = max([self._published, *self._files.find(self.folder, "write-*")])
+        return f"write-{int(latest.removeprefix('write-') or 0) + 1:09d}"
 
     def _written_by(self, write: str) -> dict[Partition, str]:
         """The partitions in a write's folder, each with its location."""
@@ -206,21 +207,23 @@ class Table:
         paths = self._files.find(folder, "/".join(f"{column}=*" for column in self.partition_by))
         return {_partition_of(path): f"{folder}/{path}" for path in paths}
 
-    def _publish(self, locations: dict[Partition, str], registered: set[Partition]) -> None:
-        """Point the table at new locations. `registered` are the partitions that the catalog has already."""
-        self._add_partitions({key: location for key, location in locations.items() if key not in registered})
-        for partition, location in locations.items():
-            if partition in registered or not partition:
-                self._move_partition(partition, location)
+    def _publish(self, locations: dict[Partition, str]) -> None:
+        """Point the table at new locations: all new partitions in one step, then the known ones one by one."""
+        new = {key: location for key, location in locations.items() if key and key not in self._locations}
+        if new:
+            clauses = (f"{self._clause(key)} LOCATION {sql_text(location)}" for key, location in new.items())
+            self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
+        for key, location in locations.items():
+            if key not in new:
+                self._alter(f"{self._clause(key)} SET LOCATION {sql_text(location)}")
         self._locations |= locations
 
-    def _add_partitions(self, locations: dict[Partition, str]) -> None:
-        if self.partition_by and locations:
-            clauses = (f"{self._clause(key)} LOCATION {sql_text(location)}" for key, location in locations.items())
-            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+    def _note_published(self, write: str) -> None:
+        self._alter(f"SET TBLPROPERTIES (published = {sql_text(write)})")
+        self._published = write
 
-    def _move_partition(self, partition: Partition, location: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.name} {self._clause(partition)} SET LOCATION {sql_text(location)}")
+    def _alter(self, change: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self.name} {change}")
 
     def _clause(self, partition: Partition) -> str:
         pairs = (f"{name} = {sql_text(value or _NULL_FOLDER)}" for name, value in zip(self.partition_by, partition))

@@ -25,8 +25,8 @@ def stop_while_publishing(table: Table, published: int = 0) -> Iterator[None]:
     """The block must stop once a write to `table` is complete and `published` of its partitions point at it."""
     publish = table._publish
 
-    def publish_some(locations: dict, registered: set) -> None:
-        publish(dict(list(locations.items())[:published]), registered)
+    def publish_some(locations: dict) -> None:
+        publish(dict(list(locations.items())[:published]))
         raise Stopped(table.name)
 
     with patch.object(table, "_publish", publish_some):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hirestrata.plans import extract, gold, medallion, reclassify
+from hirestrata.plans import extract, gold, medallion, reclassify, silver
 from hirestrata.plans.gold import GoldReport
 from hirestrata.plans.medallion import StageReport
 from hirestrata.schemas import TITLE_RULES
@@ -52,6 +52,13 @@ def test_a_refresh_recomputes_or_empties_only_the_given_months(spark, lake):
     assert_same_rows(lake.gold.read().select("year_month", "job_count"), [("2026-01", 1), (None, 2)])
 
 
+def test_a_load_refreshes_the_months_of_its_tech_postings(spark, lake):
+    silver.run_incremental(lake, "first", postings(spark, posting("1"), posting("2", created="2025-12-01")))
+    later = [posting("3", extracted="2026-02-01"), posting("4", "Nurse", "2026-02-01", "2025-12-01")]
+    silver.run_incremental(lake, "second", postings(spark, *later))
+    assert gold.refresh_load(lake, "second") == GoldReport(rows=1, companies=1, postings=2, months=["2026-01"])
+
+
 def test_new_rules_apply_from_the_chosen_month_on(spark, lake):
     history = [posting(str(day), "Retail Guard", created=day) for day in ("2025-12-31", "2026-01-01", None)]
     lake.bronze.append(postings(spark, *history), "history")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from hirestrata.schemas import LONG, TEXT, SchemaError, record
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.tables import LOAD_ID
+from hirestrata.sources.tables import LOAD_ID, Table
 from tests.compare import assert_same_rows, values
 from tests.faults import data_files, restarted, stop_while_publishing
 from tests.rows import frame, posting, postings
@@ -66,6 +68,17 @@ def test_a_stopped_publication_is_completed_on_opening(spark, lake, same_catalog
     assert_same_rows(monthly(restarted(lake, same_catalog)).read(), [("a", 2), ("b", 2), ("c", 2)])
 
 
+def test_a_catalog_catches_up_with_all_writes_and_is_then_left_alone(spark, lake):
+    monthly(lake).replace_partitions(figures(spark, ("a", 1), ("b", 1)))
+    elsewhere = monthly(restarted(lake, same_catalog=False))
+    elsewhere.replace_partitions(figures(spark, ("a", 2)))
+    elsewhere.replace_partitions(figures(spark, ("c", 3)))
+    assert_same_rows(monthly(restarted(lake)).read(), [("a", 2), ("b", 1), ("c", 3)])
+    with patch.object(Table, "_alter") as alter:
+        monthly(restarted(lake))
+    alter.assert_not_called()
+
+
 def test_a_load_is_appended_once(spark, lake):
     appended(lake).append(figures(spark, ("jan", 1)), "first")
     table = appended(restarted(lake))
