@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MAX_EDITS = 2
 
 # A name of n characters has about n * n / 2 deletion variants; longer names are matched by their thirds.
-LONGEST_BY_VARIANTS = 48
+LONGEST_BY_VARIANTS = 96
 
 
 def near_pairs(names: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from hirestrata.functions.text import WORD_CHARACTERS
-from hirestrata.operators.joins import join_null_safe
+from hirestrata.operators.joins import join_null_safe, keys_fit_broadcast
 
 MOST_COMPILED_TERMS = 1000
 _HEAD_LENGTH = 4
@@ -94,21 +94,29 @@ def _escaped(literal: str) -> str:
 
 
 def _joined_tags(rows: DataFrame, text: str, terms: DataFrame, tags: str) -> DataFrame:
-    """Meet each position of each distinct text with the terms that start with the same few characters."""
-    longest = terms.agg(F.max(F.length("term"))).first()[0]
+    """Meet each place where a term could start in a distinct text with the terms that start with its characters.
+
+    If the list is measured to be small enough, it is broadcast, and only matches are shuffled.
+    """
+    terms = terms.withColumn("head", F.substring("term", 1, _HEAD_LENGTH))
+    longest, head_lengths, only_words = terms.agg(
+        F.max(F.length("term")), F.collect_set(F.length("head")), F.bool_and("whole_word")
+    ).first()
+    entries = terms.select(F.to_json(F.struct("*")).alias("entry"))
+    terms = terms.hint("broadcast" if keys_fit_broadcast(entries, "entry") else "shuffle_hash")
+
     keyed = rows.withColumn("_text_key", F.sha2(text, 256))
     texts = keyed.where(F.col(text) != "").select("_text_key", F.concat(F.lit(" "), text).alias("padded")).distinct()
-    positions = texts.withColumn("at", F.explode(F.sequence(F.lit(2), F.length("padded")))).select(
-        "_text_key",
-        F.substring("padded", F.col("at") - 1, 1).alias("before"),
-        F.substring("padded", F.col("at"), longest + 1).alias("rest"),
-    )
-    heads = F.array_distinct(F.array(*(F.substring("rest", 1, length + 1) for length in range(_HEAD_LENGTH))))
-    neighbours = F.concat("before", F.substring("rest", F.length("term") + 1, 1))
+    # A place is the character before a possible term, then enough text for the longest term and its successor.
+    place = f"(?s)(?=({_OTHER_CHARACTER if only_words else '.'}.{{1,{longest + 1}}}))."
+    places = texts.select("_text_key", F.explode(F.regexp_extract_all("padded", F.lit(place), 1)).alias("place"))
+    heads = F.array(*(F.substring("place", 2, length) for length in head_lengths))
+    neighbours = F.concat(F.substring("place", 1, 1), F.substring("place", F.length("term") + 2, 1))
     found = (
-        positions.withColumn("head", F.explode(heads))
-        .join(terms.withColumn("head", F.substring("term", 1, _HEAD_LENGTH)).hint("shuffle_hash"), "head")
-        .where(F.startswith("rest", "term") & ~(F.col("whole_word") & neighbours.rlike(_WORD_CHARACTER)))
+        places.withColumn("head", F.explode(heads))
+        .join(terms, "head")
+        .where(F.substring("place", 2, F.length("term")) == F.col("term"))
+        .where(~(F.col("whole_word") & neighbours.rlike(_WORD_CHARACTER)))
         .groupBy("_text_key")
         .agg(F.collect_set("tag").alias(tags))
     )

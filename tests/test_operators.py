@@ -89,10 +89,11 @@ def test_no_close_name_is_missed_at_any_length(spark, chance):
             name = name[:place] + chance.choice(["", "", *letters]) + name[place + chance.randrange(2) :]
         return name
 
-    lengths = [1, 2, 3, 5, 9, 20, *range(LONGEST_BY_VARIANTS - 2, LONGEST_BY_VARIANTS + 4), 70]
+    lengths = [1, 2, 3, 5, 9, 20, *range(LONGEST_BY_VARIANTS - 2, LONGEST_BY_VARIANTS + 4), 70, 130]
     candidates = {"".join(chance.choices(letters, k=length)) for length in lengths}
     names = {edited(candidate) for candidate in sorted(candidates) for _ in range(15)}
-    distances = [(name, other, edit_distance(name, other)) for name in names for other in candidates]
+    of_like_length = (pair for pair in itertools.product(names, candidates) if abs(len(pair[0]) - len(pair[1])) <= 2)
+    distances = [(*pair, edit_distance(*pair)) for pair in of_like_length]
     found = near_pairs(frame(spark, [*zip(names)], "name string"), frame(spark, [*zip(candidates)], "candidate string"))
     assert_same_rows(found, [row for row in distances if row[2] <= 2])
 
@@ -141,17 +142,17 @@ def test_versions_carry_over_from_slice_to_slice(spark, chance):
     assert_same_rows(version_history(rows, "key", "time", ["title"]), expected)
 
 
-@pytest.mark.parametrize("most_compiled", [MOST_COMPILED_TERMS, 0])
-def test_terms_overlap_and_respect_word_boundaries(spark, chance, most_compiled):
+@pytest.mark.parametrize(("most_compiled", "whole_words"), [(MOST_COMPILED_TERMS, 0.5), (0, 0.5), (0, 1)])
+def test_terms_overlap_and_respect_word_boundaries(spark, chance, most_compiled, whole_words):
     def made_up(longest):
-        return "".join(chance.choices("aabé1²+. \n", k=chance.randrange(longest + 1)))
+        return "".join(chance.choices("aabé𝐚1²+😀. \n", k=chance.randrange(longest + 1)))
 
     def occurs(term, whole_word, text):
         places = [place for place in range(len(text)) if term and text.startswith(term, place)]
         neighbours = [text[:place][-1:] + text[place + len(term) :][:1] for place in places]
         return any(not (whole_word and any(c.isalpha() or c.isdecimal() for c in around)) for around in neighbours)
 
-    terms = [(made_up(5), chance.random() < 0.5, chance.randrange(150)) for _ in range(200)]
+    terms = [(made_up(5), chance.random() < whole_words, chance.randrange(150)) for _ in range(200)]
     texts = [None, "", *(made_up(30) for _ in range(80)), *(term for term, _, _ in terms[:20])]
     expected = [(text, sorted({tag for *term, tag in terms if occurs(*term, text or "")})) for text in texts]
     term_list = frame(spark, terms, "term string, whole_word boolean, tag int")
