@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestrata.functions.times import year_month_of
-from hirestrata.plans import bronze, gold, silver
+from hirestrata.plans import bronze, gold, reclassify, silver
 from hirestrata.schemas import TEXT, record
 from hirestrata.sources.inputs import small_frame
 from hirestrata.sources.lakehouse import LAYERS, Lakehouse
@@ -25,16 +25,26 @@ class StageReport:
     rows_written: int
 
 
-def run(lake: Lakehouse, pages: DataFrame, tracked: DataFrame, run_name: str) -> list[StageReport]:
+def run(
+    lake: Lakehouse,
+    pages: DataFrame,
+    tracked: DataFrame,
+    run_name: str,
+    rules: DataFrame | None = None,
+    from_month: str = "",
+) -> list[StageReport]:
     """Take newly landed `pages` through Bronze and Silver to the published Gold table.
 
     The stages hand over through the stored tables, and an error stops the run. To resume it, call this again with
     the same `run_name`. Bronze and Silver each store a run as one load under that name and skip it once it is
     finished; publishing Gold twice gives the same table.
+
+    Once `rules` have been rolled out, pass them here with their `from_month`, and Gold goes on following them.
     """
     ingested = bronze.ingest(lake, pages, tracked, run_name)
     refined = silver.run_incremental(lake, run_name)
-    published = gold.publish(lake)
+    relabelled = None if rules is None else reclassify.relabel_from(lake.silver.read(), rules, from_month)
+    published = gold.publish(lake, relabelled)
     stages = [
         StageReport("bronze", ingested.loaded + ingested.skipped, ingested.loaded),
         StageReport("silver", refined.rows_read, refined.rows_written),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestrata.plans import backfill, bronze, extract, gold, latest, medallion, reclassify, silver
+from hirestrata.plans import backfill, bronze, drill, extract, gold, latest, medallion, reclassify, silver
 from hirestrata.plans.trials import SILVER_LABELS, gold_inputs, landed_pages, run_number, silver_rows, trial_lakehouse
 from hirestrata.schemas import BRONZE, SILVER
 from hirestrata.sources import pages
@@ -140,3 +140,11 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     medallion.reprocess(lake)
     medallion.run(lake, landed_pages(spark, data_dir), read_input(spark, data_dir, "tracked_companies"), "scheduled")
     return lake.gold.read()
+
+
+def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the scheduled run with a stop and a restart in each layer; return the rows stored per layer and month."""
+    lake = trial_lakehouse(spark, data_dir)
+    medallion.reprocess(lake)
+    tracked = read_input(spark, data_dir, "tracked_companies")
+    return drill.run_with_stops(lake, landed_pages(spark, data_dir), tracked, "scheduled")

@@ -56,7 +56,17 @@ def relabel(postings: DataFrame, rules: DataFrame) -> DataFrame:
     return matched.withColumns(labels).drop("_matches")
 
 
+def relabel_from(postings: DataFrame, rules: DataFrame, from_month: str) -> DataFrame:
+    """Silver rows with the labels of `rules` from `from_month` on. Earlier and undated postings keep theirs."""
+    is_recent = F.col("year_month") >= from_month
+    kept = postings.where(F.isnull("year_month") | ~is_recent)
+    return kept.union(relabel(postings.where(is_recent), rules).select(postings.columns))
+
+
 def roll_out(lake: Lakehouse, rules: DataFrame, from_month: str) -> gold.GoldReport:
-    """Reprocess Bronze with `rules` and republish Gold from `from_month` on. Earlier history stays as published."""
+    """Reprocess Bronze with `rules` and republish Gold from `from_month` on. Earlier history stays as published.
+
+    Silver keeps the built-in labels, so later scheduled runs must be given the same rules and month.
+    """
     recent = silver.refine(lake.bronze.read()).where(F.col("year_month") >= from_month)
     return gold.publish(lake, relabel(recent, rules))

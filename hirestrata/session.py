@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every Column costs several JVM calls while a plan is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark renders the whole plan as text after every adaptive stage, whether or not anyone looks.
+    "spark.sql.ui.explainMode": "simple",
     # The jobs share most of their generated code. These two let every job and delivery reuse what was compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

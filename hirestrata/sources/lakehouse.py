@@ -38,6 +38,10 @@ class Lakehouse:
         """A new lakehouse in the shared scratch folder, whose files last as long as the application."""
         return cls(spark, new_folder(spark, "lakehouse"), f"trial_{uuid.uuid4().hex[:12]}", bronze_archive)
 
+    def reopened(self) -> Lakehouse:
+        """The lakehouse as a new application finds it. Use this to go on after a job has failed."""
+        return Lakehouse(self.spark, self.root, self.name, self.bronze_archive)
+
     @property
     def bronze(self) -> Table:
         """Postings as fetched. Rows are only ever appended."""
@@ -60,9 +64,13 @@ class Lakehouse:
         full_name = f"{self.name}_{layer}.{name}"
         if full_name not in self._tables:
             folder = f"{self.root}/{layer}/{name}"
-            self._tables[full_name] = Table(self.spark, full_name, folder, schema, partition_by, archive)
+            table_type = self._table_type(layer)
+            self._tables[full_name] = table_type(self.spark, full_name, folder, schema, partition_by, archive)
         return self._tables[full_name]
 
     def checkpoint_folder(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables, because neither is of use without the other."""
         return f"{self.root}/checkpoints/{stream}"
+
+    def _table_type(self, layer: str) -> type[Table]:
+        return Table

@@ -11,8 +11,8 @@ from hirestrata.session import build_session
 from hirestrata.sources.lakehouse import Lakehouse
 from tests.odd_tables import odd_tables, write_tables
 
-# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+# Thousands of tiny jobs compile a lot of code and make a lot of short-lived garbage.
+SHORT_JOBS_JVM = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")

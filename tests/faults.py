@@ -12,14 +12,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hirestrata.plans.drill import Stopped
 from hirestrata.sources.lakehouse import Lakehouse
 from hirestrata.sources.tables import Table
 
 
-class Stopped(Exception):
-    """Stands for the loss of the application."""
-
-
 @contextmanager
 def stop_while_publishing(table: Table, published: int = 0) -> Iterator[None]:
     """The block must stop once a write to `table` is complete and `published` of its partitions point at it."""

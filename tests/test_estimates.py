@@ -47,6 +47,18 @@ def test_salary_quantiles(spark, data_dir):
     assert not amounts
 
 
+def test_frequent_titles(spark, data_dir):
+    exact = """SELECT capability_domain, title_clean, count(*), sum(count(*)) OVER (PARTITION BY capability_domain)
+        FROM ({{silver_build}}) GROUP BY capability_domain, title_clean"""
+    found = {row[:2]: row[2:] for row in queries.approx_frequent_titles(spark, data_dir).collect()}
+    for domain, title, postings, domain_postings in sql_rows(data_dir, exact):
+        if (domain, title) in found:
+            assert postings >= 0.005 * domain_postings
+            assert found[domain, title] == (pytest.approx(postings, abs=0.005 * domain_postings), domain_postings)
+        else:
+            assert postings < 0.01 * domain_postings
+
+
 def test_frequent_titles_stand_out_from_more_rare_ones_than_a_summary_holds(spark):
     title = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 99 = 1 THEN 'notable' WHEN id % 201 = 2 THEN 'rare' ELSE"
     rows = spark.range(199_000).selectExpr("'other' AS capability_domain", f"{title} string(id) END AS title_clean")

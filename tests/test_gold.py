@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hirestrata.plans import extract, gold, medallion, reclassify, silver
+from hirestrata.plans import drill, extract, gold, medallion, reclassify, silver
 from hirestrata.plans.gold import GoldReport
 from hirestrata.plans.medallion import StageReport
 from hirestrata.schemas import TITLE_RULES
@@ -63,12 +63,19 @@ def test_new_rules_apply_from_the_chosen_month_on(spark, lake):
     history = [posting(str(day), "Retail Guard", created=day) for day in ("2025-12-31", "2026-01-01", None)]
     lake.bronze.append(postings(spark, *history), "history")
     medallion.reprocess(lake)
-    reclassify.roll_out(lake, frame(spark, [(1, "capability", "GUARD", True, "security")], TITLE_RULES), "2026-01")
+    rules = frame(spark, [(1, "capability", "GUARD", True, "security")], TITLE_RULES)
+    reclassify.roll_out(lake, rules, "2026-01")
     assert_same_rows(
         lake.gold.read().select("year_month", "capability_domain"),
         [("2025-12", "data_ai"), (None, "data_ai"), ("2026-01", "security")],
     )
 
+    medallion.run(lake, pages(spark, page([entry(1, "Night Guard")])), tracked(spark, "Acme"), "next", rules, "2026-01")
+    assert_same_rows(
+        lake.gold.read().select("year_month", "capability_domain", "job_count"),
+        [("2025-12", "data_ai", 1), (None, "data_ai", 1), ("2026-01", "security", 2)],
+    )
+
 
 def test_the_extract_is_replaced_whole(spark, lake):
     for company in ("gone", ' é, "x" '):
@@ -98,3 +105,12 @@ def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, lake):
     medallion.run(lake, *run)
     for layer in LAYERS:
         assert_same_rows(*(getattr(one, layer).read().drop("processed_at") for one in (lake, unbroken)))
+
+
+def test_the_drill_really_stops_in_each_layer(spark, lake, caplog):
+    with caplog.at_level("INFO", drill.__name__):
+        landed = pages(spark, page([entry("1"), entry(None, created=None)]))
+        census = drill.run_with_stops(lake, landed, tracked(spark, "Acme"), "april")
+    told = [record.getMessage() for record in caplog.records if record.name == drill.__name__]
+    assert told == [f"Run april was stopped in {layer}." for layer in LAYERS]
+    assert_same_rows(census.drop("postings"), [(layer, month, 1) for layer in LAYERS for month in ("2026-01", None)])
