@@ -53,8 +53,7 @@ def discover_themes(silver: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     counts = materialize(_word_counts(silver))
     is_other = F.col("capability_domain") == DEFAULT_CAPABILITY
     unclassified = counts.where(is_other)
-    overall = _rates(counts.withColumn("everything", F.lit(0)), "everything")
-    usual = materialize(overall.selectExpr("word", "rate AS usual"))
+    usual = materialize(_usual_rates(counts))
 
     assigned = _sizeable(_cluster(_profiles(unclassified.where("role IS NOT NULL"), "role", usual), clusters))
     themed = materialize(join_null_safe(unclassified, assigned, ["role"], "left").fillna(REST, ["theme"]))
@@ -95,6 +94,13 @@ def _word_counts(silver: DataFrame) -> DataFrame:
     )
 
 
+def _usual_rates(counts: DataFrame) -> DataFrame:
+    """Each word with `usual`, the share of all postings that have it."""
+    all_postings = counts.where("word IS NULL").agg(F.sum("postings")).scalar()
+    words = counts.where("word IS NOT NULL").groupBy("word").agg(F.sum("postings").alias("postings"))
+    return words.select("word", (F.col("postings") / all_postings).alias("usual"))
+
+
 def _rates(counts: DataFrame, group: str) -> DataFrame:
     """For each group and word: the `postings` with the word, the group's `size`, and their quotient `rate`."""
     totals = counts.groupBy(group, "word").agg(F.sum("postings").alias("postings"))

@@ -17,13 +17,14 @@ SHORT_JOBS_JVM = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone has daylight saving time, so that a result which depends on it fails a test."""
+    """A session in which a cross join fails a test, as does a result that depends on daylight saving time."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": SHORT_JOBS_JVM,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
