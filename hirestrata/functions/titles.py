@@ -50,7 +50,8 @@ LONGEST_JUNK_TITLE = 3
 def first_matching_label(column: str, rules: KeywordRules, default: str) -> Column:
     """The label of the first rule with a keyword in the named column, else `default`.
 
-    Substring tests work on Spark's UTF-8 bytes and run about four times as fast as a regular expression.
+    Substring tests work on Spark's UTF-8 bytes and run about four times as fast as a regular expression. The
+    CASE is written as SQL because building it from Columns takes hundreds of calls into the JVM.
     """
     if not rules:
         return F.lit(default)

@@ -62,12 +62,17 @@ def is_unreadable() -> Column:
 def follow_paging(pages: DataFrame, entry: StructType = RESULT_ENTRY) -> DataFrame:
     """One row per search with `started_at`, `stop_reason` and `used`, its unbroken run of good pages from page 1.
 
-    A search gathers ten pages at most, and copies of a page collapse before the only shuffle.
+    A search gathers ten pages at most, and copies of a page collapse before the only shuffle. If a run was
+    fetched twice, each page counts as it first came.
     """
     page = F.struct("page_no", "fetched_at", "page_state", "results")
     within_limit = F.when(F.col("page_no").between(1, PAGES_PER_SEARCH), page)
-    searches = parse_pages(pages, entry).groupBy(*SEARCH_KEY).agg(
-        F.sort_array(F.collect_set(within_limit)).alias("pages")
+    first_of_each = F.expr("filter(landed, (page, at) -> NOT page.page_no <=> get(landed, at - 1).page_no)")
+    searches = (
+        parse_pages(pages, entry)
+        .groupBy(*SEARCH_KEY)
+        .agg(F.sort_array(F.collect_set(within_limit)).alias("landed"))
+        .withColumn("pages", first_of_each)
     )
 
     def extend_run(length: Column, landed: Column) -> Column:

@@ -64,6 +64,9 @@ def test_a_search_ends_at_its_first_bad_page(spark):
         page(one, 1, "down", status=503),
         page("{", 1, "cut"),
         page(one, 11, "late"),
+        page(one, 1, "twice"),
+        page(one * 7, 1, "twice") | {"fetched_at": at("2026-04-09")},
+        page(one * 2, 2, "twice"),
     ]
     assert_same_rows(
         paging_cutoff(pages(spark, *landed)).drop("run_id"),
@@ -74,6 +77,7 @@ def test_a_search_ends_at_its_first_bad_page(spark):
             ("down", 0, 0, "failed"),
             ("cut", 0, 0, "malformed"),
             ("late", 0, 0, "missing"),
+            ("twice", 2, 3, "missing"),
         ],
     )
 
