@@ -45,6 +45,7 @@ class PayModel:
         return predicted.select(*postings.columns, F.exp(self.plausible(F.col("prediction"))).alias("estimated_pay"))
 
     def plausible(self, log_pay: Column) -> Column:
+        """`log_pay`, pulled into the plausible range."""
         return F.least(F.greatest(log_pay, F.lit(self.lowest)), F.lit(self.highest))
 
 

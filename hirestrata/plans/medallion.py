@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StageReport:
+    """The rows that one stage of a run took in and stored."""
+
     stage: str
     rows_read: int
     rows_written: int

@@ -39,10 +39,12 @@ class SilverReport:
 
     @property
     def rows_written(self) -> int:
+        """The rows written in all domains together."""
         return sum(self.domains.values())
 
 
 def extracted_after(mark: datetime | str) -> Column:
+    """Whether a row was fetched strictly after `mark`."""
     return F.col("extracted_at") > utc_time(mark)
 
 
@@ -174,8 +176,8 @@ def rejects(bronze: DataFrame) -> DataFrame:
         .when(F.col("job_title").isNull(), "null_title")
         .when(~has_usable_title(), "short_title")
     )
-    judged = join_null_safe(bronze, survivors, ["job_id"], "left").withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).select(*REJECT.names)
+    explained = join_null_safe(bronze, survivors, ["job_id"], "left").withColumn("reason", reason)
+    return explained.where(F.col("reason").isNotNull()).select(*REJECT.names)
 
 
 def quarantine_rejects(lake: Lakehouse) -> Table:

@@ -36,69 +36,69 @@ DEFAULT_DOMAIN = "data_ai"
 
 
 def primary_focus(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """What each company is investing in most in a month."""
+    """Each company's leading tech domain in a month: what it is investing in right now."""
     return serving.primary_focus(gold_rows(spark, data_dir), month)
 
 
 def company_focus_history(spark: SparkSession, data_dir: str, company: str = DEFAULT_COMPANY) -> DataFrame:
-    """How one company's tech focus has shifted over time."""
+    """One company's tech mix month by month, to see how its strategy has shifted."""
     return serving.company_focus_history(gold_rows(spark, data_dir), company)
 
 
 def domain_demand(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Which tech domains are most in demand in a month."""
+    """The tech domains by their postings in a month, to see which skills the market wants most."""
     return serving.domain_demand(gold_rows(spark, data_dir), month)
 
 
 def domain_leaders(
     spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN, month: str = DEFAULT_MONTH
 ) -> DataFrame:
-    """Who hires most in one domain in a month."""
+    """The companies that hire in one domain in a month, most postings first, to see who is pushing into it."""
     return serving.domain_leaders(gold_rows(spark, data_dir), domain, month)
 
 
 def domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time postings per tech domain."""
+    """All-time postings, share and rank per tech domain: the dashboard's headline figures."""
     return serving.domain_totals(gold_rows(spark, data_dir))
 
 
 def domain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings per tech domain, month by month."""
+    """Postings and hiring companies per tech domain and month: the dashboard's trend chart."""
     return serving.domain_trend(gold_rows(spark, data_dir))
 
 
 def strongest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten strongest companies in each tech domain."""
+    """The ten companies with the most postings in each tech domain: the dashboard's leader board."""
     return serving.strongest_companies(gold_rows(spark, data_dir))
 
 
 def gold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, months and companies that Gold covers."""
+    """The rows, months and companies that Gold covers, as a sanity check before it is published."""
     return serving.gold_profile(gold_rows(spark, data_dir))
 
 
 def capability_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver postings per capability domain, tech or not."""
+    """Silver postings per capability domain, tech or not, to watch how much the rules leave unclassified."""
     return silver.domain_breakdown(silver_rows(spark, data_dir))
 
 
 def focus_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which a company's dominant capability changes."""
+    """The months in which a company's dominant capability changes, an early sign of a new strategy."""
     return trends.focus_shifts(gold_rows(spark, data_dir))
 
 
 def domain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly and yearly growth of each tech domain."""
+    """Monthly and yearly growth of each tech domain, to tell a trend from a season."""
     return trends.domain_growth(gold_rows(spark, data_dir))
 
 
 def rolling_tech_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's tech mix, smoothed over three months."""
+    """Each company's tech mix over three months, since one month of a small company is mostly noise."""
     return trends.rolling_tech_mix(gold_rows(spark, data_dir))
 
 
 def hiring_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which a company's tech hiring jumps."""
+    """The months in which a company's tech hiring jumps far above its recent level, as for a new project."""
     return trends.hiring_surges(gold_rows(spark, data_dir))
 
 
@@ -108,17 +108,17 @@ def intensity_rank_movers(spark: SparkSession, data_dir: str, month: str = DEFAU
 
 
 def new_capability_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When companies enter a tech domain that is new to them."""
+    """When a company enters a tech domain that is new to it, and whether that was one hire or the start of a team."""
     return trends.new_capability_entries(gold_rows(spark, data_dir))
 
 
 def company_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's quarterly tech mix against the market's."""
+    """Each company's quarterly tech mix against the market's, to tell its own bets from what everyone does."""
     return trends.company_specialization(gold_rows(spark, data_dir))
 
 
 def domain_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of a domain's monthly demand comes from a few companies."""
+    """How much of a domain's monthly demand comes from a few companies, so that none is taken for the market."""
     return trends.domain_concentration(gold_rows(spark, data_dir))
 
 
@@ -129,62 +129,62 @@ def gold_restatements(spark: SparkSession, data_dir: str, cutoff: str = "2026-01
 
 
 def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row of hiring figures per company."""
+    """One wide row of hiring figures per company, to compare companies at a glance."""
     return workforce.company_scorecard(silver_rows(spark, data_dir))
 
 
 def seniority_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The levels at which each company hires in each domain."""
+    """The levels at which each company hires in each domain, to tell founding a team from filling one."""
     return workforce.seniority_mix(silver_rows(spark, data_dir))
 
 
 def remote_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of remote postings per domain and month."""
+    """The share of remote postings per domain and month, to see where remote work spreads or recedes."""
     return workforce.remote_share_trend(silver_rows(spark, data_dir))
 
 
 def city_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten leading cities for on-site hiring in each domain."""
+    """The ten leading cities for on-site hiring in each domain, and the employer that leads in each."""
     return workforce.city_hubs(silver_rows(spark, data_dir))
 
 
 def hiring_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtotals over domain, seniority, remote flag and type of employment."""
+    """Subtotals over domain, seniority, remote flag and type of employment, for a dashboard's filters."""
     return workforce.hiring_subtotals(silver_rows(spark, data_dir))
 
 
 def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact pay quartiles per domain and seniority."""
+    """Exact pay quartiles per domain and seniority, as a yardstick for offers."""
     return pay.salary_bands(silver_rows(spark, data_dir))
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings whose pay is far from that of similar jobs."""
+    """The postings whose pay is far from that of similar jobs, mostly hourly rates and typing errors."""
     return pay.salary_outliers(silver_rows(spark, data_dir))
 
 
 def company_pay_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each company pays above or below the market."""
+    """How far each company pays above or below the market, once its roles and cities are allowed for."""
     return pay.company_pay_index(silver_rows(spark, data_dir))
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand per skill and month."""
+    """The postings that ask for each of `skill_terms` per month: a finer signal than titles give."""
     return skills.skill_demand(silver_rows(spark, data_dir), read_input(spark, data_dir, "skill_terms"))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skills that are asked for together."""
+    """The skills that are asked for together, which shows the tool sets that employers use."""
     return skills.skill_pairs(silver_rows(spark, data_dir), read_input(spark, data_dir, "skill_terms"))
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How labels would move if `title_rules` replaced the built-in rules."""
+    """How labels would move if `title_rules` replaced the built-in rules, to weigh a rollout beforehand."""
     return rules.rule_change_impact(silver_rows(spark, data_dir), read_input(spark, data_dir, "title_rules"))
 
 
 def keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of `title_rules` are live, shadowed or unused."""
+    """Which of `title_rules` are live, shadowed or unused, to keep the list free of dead entries."""
     return rules.keyword_audit(silver_rows(spark, data_dir), read_input(spark, data_dir, "title_rules"))
 
 
@@ -194,22 +194,22 @@ def built_in_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The built-in rules and `title_rules`, scored against `title_labels`."""
+    """The built-in rules and `title_rules`, scored against `title_labels`, to see which are better."""
     return rules.rule_accuracy(read_input(spark, data_dir, "title_labels"), read_input(spark, data_dir, "title_rules"))
 
 
 def unclassified_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifty words most common in unclassified titles."""
+    """The fifty words most common in unclassified titles, as candidates for new rules."""
     return rules.unclassified_title_words(silver_rows(spark, data_dir))
 
 
 def classify_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seniority level of each raw title."""
+    """The seniority level that the built-in keywords give each raw title, to look a label up."""
     return derivations.title_seniorities(_bronze(spark, data_dir))
 
 
 def classify_capability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capability domain of each raw title."""
+    """The capability domain that the built-in keywords give each raw title, to look a label up."""
     return derivations.title_capabilities(_bronze(spark, data_dir))
 
 
@@ -219,12 +219,12 @@ def standardize_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_and_remote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city and remote flag of each raw title and location."""
+    """The city and remote flag that Silver derives from each raw title and location."""
     return derivations.cities_and_remote(_bronze(spark, data_dir))
 
 
 def paging_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages of each search count, and why it ended."""
+    """Which pages of each search count and why it ended, since a bad page hides all that follow it."""
     return extraction.paging_cutoff(_pages(spark, data_dir))
 
 
@@ -234,7 +234,7 @@ def searches_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings fetched, repeated, skipped and loaded per extraction run."""
+    """Postings fetched, repeated, skipped and loaded per extraction run, to see what each run was worth."""
     return extraction.ingest_run_metrics(_pages(spark, data_dir), _tracked(spark, data_dir), _bronze(spark, data_dir))
 
 
@@ -249,39 +249,39 @@ def tracked_company_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings that each company opened and closed between extraction days."""
+    """The postings that each company opened and closed between extraction days, which Bronze cannot tell."""
     return extraction.listing_churn(_pages(spark, data_dir))
 
 
 def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of searches that return the same postings."""
+    """The pairs of searches that return the same postings, where list order alone decides who gets the credit."""
     return extraction.search_overlap(_pages(spark, data_dir))
 
 
 def batch_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is missing in each column of `posting_batch`."""
+    """What is missing in each column of `posting_batch`, to look at before it is loaded."""
     return quality.batch_column_profile(read_input(spark, data_dir, "posting_batch"))
 
 
 def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze checked against its schema and eight expectations."""
+    """Bronze checked against its schema and eight expectations, since the loader refuses no row."""
     return quality.bronze_validation(read_as_delivered(spark, data_dir, "raw_job_postings"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Bronze row accounted for on its way to Gold, month by month."""
+    """Every Bronze row accounted for on its way to Gold, month by month. Fails if one is lost or doubled."""
     bronze = _bronze(spark, data_dir)
     postings = materialize(silver.refine(bronze).select(*gold.GRAIN))
     return quality.layer_reconciliation(bronze, silver.rejects(with_origin(bronze)), postings, gold.tech_mix(postings))
 
 
 def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change history of each posting."""
+    """The change history of each posting's title, location and pay, of which Silver keeps only the start."""
     return history.posting_versions(_bronze(spark, data_dir))
 
 
 def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vacancies that were advertised again under new ids."""
+    """Vacancies that were advertised again under new ids, and so inflate a company's hiring signal."""
     return history.repost_chains(silver_rows(spark, data_dir))
 
 
@@ -296,44 +296,44 @@ def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a company's postings name another employer."""
+    """How often a company's postings name another employer, which tells how far to trust its figures."""
     return employers.employer_mismatch(silver_rows(spark, data_dir))
 
 
 def employer_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Misspelt employer names with the nearest tracked company."""
+    """Misspelt employer names with the nearest tracked company, so that they can be credited to it."""
     return employers.employer_near_matches(silver_rows(spark, data_dir), _tracked(spark, data_dir))
 
 
 def employer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company names grouped into corporate families."""
+    """Searched and returned company names grouped into corporate families, to see a group's hiring as a whole."""
     return employers.employer_name_groups(silver_rows(spark, data_dir))
 
 
 def talent_rivals(spark: SparkSession, data_dir: str, company: str = DEFAULT_COMPANY) -> DataFrame:
-    """How closely each company competes with one company for staff."""
+    """How closely each company competes with `company` for the same staff in the same cities."""
     return rivals.talent_rivals(silver_rows(spark, data_dir), company)
 
 
 def company_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each company, the five others with the most similar hiring profile."""
+    """For each company, the five others with the most similar hiring profile, to compare it with."""
     return rivals.company_peers(silver_rows(spark, data_dir))
 
 
 def approx_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct companies and titles per domain, monthly and of all time."""
+    """Estimated distinct companies and titles per domain, from monthly sketches that add up to all time."""
     lake = Lakehouse.temporary(spark)
     sketches.store_breadth_summaries(lake, silver_rows(spark, data_dir))
     return sketches.market_breadth(lake)
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated low, median and high pay per domain and month."""
+    """Estimated low, median and high pay per domain and month, to follow pay without sorting it."""
     return sketches.salary_quantiles(silver_rows(spark, data_dir))
 
 
 def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that make up a notable share of their domain."""
+    """The titles that make up a notable share of their domain, to see what a domain consists of."""
     return sketches.frequent_titles(silver_rows(spark, data_dir))
 
 

@@ -13,6 +13,7 @@ from hirestrata.sources.lakehouse import LAYERS, Lakehouse
 
 
 def total_jobs() -> Column:
+    """The aggregate that adds up Gold's `job_count`."""
     return F.sum("job_count").alias("total_jobs")
 
 

@@ -15,6 +15,7 @@ SUBTOTAL_DIMENSIONS = ("capability_domain", "seniority", "is_remote", "contract_
 
 
 def postings() -> Column:
+    """The aggregate that counts Silver rows."""
     return F.count("*").alias("postings")
 
 

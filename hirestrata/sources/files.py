@@ -26,6 +26,7 @@ class Files:
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
     def make_temporary_folder(self, folder: str) -> None:

@@ -23,6 +23,7 @@ INPUT_SCHEMAS = {
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where the input table `name` lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

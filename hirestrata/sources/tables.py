@@ -133,6 +133,8 @@ class Table:
             self._files.make_folder(f"{self.folder}/{write}/{self._partition_path(partition)}")
         writer = rows.write.partitionBy(*self.partition_by).option(_MARK_SUCCESS, "true")
         writer.mode("append").parquet(f"{self.folder}/{write}")
+        if not self._files.find(f"{self.folder}/{write}", "_SUCCESS"):
+            raise OSError(f"The output committer left no _SUCCESS file in {self.folder}/{write}.")
         written = self._written_by(write)
         self._publish(written)
         self._note_published(write)
@@ -155,7 +157,10 @@ class Table:
             self._create(finished)
         pending: dict[Partition, str] = {}
         for write in finished:
-            (self._locations if write <= self._published else pending).update(self._written_by(write))
+            if write <= self._published:
+                self._locations |= self._written_by(write)
+            else:
+                pending |= self._written_by(write)
         if pending:
             self._publish(pending)
             self._note_published(finished[-1])

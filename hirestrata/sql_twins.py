@@ -22,4 +22,5 @@ def sql_twin(name: str) -> str:
 
 
 def has_twin(name: str) -> bool:
+    """Whether there is a statement called `name`."""
     return name in _FILES

@@ -79,6 +79,13 @@ def test_a_catalog_catches_up_with_all_writes_and_is_then_left_alone(spark, lake
     alter.assert_not_called()
 
 
+def test_a_write_is_found_again_where_the_cluster_turns_success_markers_off(spark, lake):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    monthly(Lakehouse(session, lake.root, lake.name)).replace_all(figures(session, ("jan", 1)))
+    assert_same_rows(monthly(restarted(lake, same_catalog=False)).read(), [("jan", 1)])
+
+
 def test_a_load_is_appended_once(spark, lake):
     appended(lake).append(figures(spark, ("jan", 1)), "first")
     table = appended(restarted(lake))
