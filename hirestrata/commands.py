@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from hirestrata.learning import forecast, roles, salary, segments, themes, titles
 from hirestrata.learning import queries as model_queries
-from hirestrata.plans import backfill, bronze, extract, gold, latest, medallion, reclassify, silver
+from hirestrata.plans import backfill, bronze, drill, extract, gold, latest, medallion, reclassify, silver
 from hirestrata.plans import queries as job_queries
 from hirestrata.reports import (
     derivations,
@@ -37,6 +37,7 @@ def _by_name(*functions: Callable) -> dict[str, Callable]:
 JOBS = {
     "fetch": search.fetch_run,
     "run": medallion.run,
+    "recovery_drill": drill.run_with_stops,
     "reprocess": medallion.reprocess,
     "inspect_pages": bronze.inspect_pages,
     "bronze_ingest": bronze.ingest,

@@ -9,10 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirestrata.session import unless_set
 from hirestrata.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a small batch is cached in as many parts as the cluster's largest job needs.
+_MERGE_SMALL_PARTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -50,7 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block uses them more than once. Lost parts are recomputed."""
-    rows.persist()
+    with unless_set(rows.sparkSession, _MERGE_SMALL_PARTS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hirestrata.session import unless_set
 from hirestrata.sources.lakehouse import Lakehouse
 
 # No row may be dropped for arriving late, so state never expires. RocksDB keeps it on disk and off the heap.
@@ -43,18 +43,5 @@ def start(
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", lake.checkpoint_folder(name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(lake.spark, _STATE_DEFAULTS):
+    with unless_set(lake.spark, _STATE_DEFAULTS):
         return writer.foreachBatch(deliver).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a starting stream to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

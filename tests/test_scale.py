@@ -6,6 +6,7 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirestrata.operators.dedup import absent_from
 from hirestrata.operators.joins import join_null_safe
@@ -13,6 +14,7 @@ from hirestrata.plans import gold, medallion, silver
 from hirestrata.plans.trials import gold_rows, silver_rows
 from hirestrata.reports import serving
 from hirestrata.schemas import SILVER
+from hirestrata.scratch import cached
 from hirestrata.sources.inputs import read_input
 from tests.compare import assert_same_rows
 from tests.faults import corrupt, data_files
@@ -76,6 +78,12 @@ def test_a_hot_key_is_split_when_figures_are_joined_back(spark, plan_of):
     assert "skew=true" in plan_of(total)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_batch_is_cached_in_one_part(spark):
+    with cached(spark.range(0, 100, numPartitions=2).groupBy(F.col("id") % 50).count()) as batch:
+        assert batch.select(F.spark_partition_id()).distinct().count() == 1
+
+
 def test_an_incremental_run_reads_only_the_new_loads_in_full(spark, lake):
     lake.bronze.append(postings(spark, posting("old")), "january")
     old_files = data_files(lake.bronze)
