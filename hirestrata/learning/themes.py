@@ -134,7 +134,7 @@ def _cluster(role_profiles: DataFrame, clusters: int) -> DataFrame:
     vectors = materialize(vectors).withColumn("features", array_to_vector(dense))
     count = vectors.count()
     if not count:
-        return vectors.select("role", "size", F.lit(0).alias("group"))
+        return vectors.select("role", "size", F.lit(0).alias("group")).limit(0)
     k_means = KMeans(k=clusters, distanceMeasure="cosine", weightCol="size", seed=SEED)
     with in_fixed_order(vectors, count, ["role"]) as arranged:
         model = k_means.fit(arranged)
