@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without this, a small batch is cached in as many parts as the cluster's largest job needs.
 _MERGE_SMALL_PARTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Once a result is stored, nothing reads the shuffles that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hirestrata-"))
     return context.getCheckpointDir()
@@ -45,10 +47,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and tells the optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for rows that only the block needs. Their files are removed as soon as it ends."""
+    folder = new_folder(spark, "stages")
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Files(spark, folder).remove_temporary_folder(folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    with unless_set(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

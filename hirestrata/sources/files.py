@@ -36,3 +36,9 @@ class Files:
             raise FileExistsError(folder)
         self._system.mkdirs(path)
         self._system.deleteOnExit(path)
+
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove a folder of `make_temporary_folder` ahead of time. Any other folder is left alone."""
+        path = self._path(folder)
+        if self._system.cancelDeleteOnExit(path):
+            self._system.delete(path, True)
