@@ -8,9 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hirestrata.llm.arrays import changes, cut_bytes, flat_bytes, ranges, run_bounds, true_runs
-
-SENTENCE_WORDS = 24
+from hirestrata.llm.arrays import changes, cut_bytes, flat_bytes, run_bounds, true_runs
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -35,7 +33,7 @@ class Sentences(NamedTuple):
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Split whole texts. Lone letters in a row ("s p a c e d") are one word, and a long sentence is cut in parts."""
+    """Split whole texts. Lone letters in a row ("s p a c e d") are one word."""
     data, bounds = flat_bytes(texts)
     starts, ends = true_runs(_IN_WORD[data], bounds)
     opens_text = np.zeros(len(starts) + 1, bool)
@@ -46,10 +44,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     opens_word = opens_text[:-1] | ~(lone & np.roll(lone, 1))
     starts = starts[opens_word]
     sentences = run_bounds((opens_text[:-1] | np.roll(closes, 1))[opens_word])
-    parts = (np.diff(sentences) - 1) // SENTENCE_WORDS + 1
-    firsts = np.repeat(sentences[:-1], parts) + ranges(0, parts) * SENTENCE_WORDS
     words = cut_bytes(data, np.append(starts, len(data)))
-    return Sentences(words, np.append(firsts, len(starts)), np.searchsorted(starts[firsts], bounds))
+    return Sentences(words, sentences, np.searchsorted(starts[sentences[:-1]], bounds))
 
 
 def undisguised(words: pa.Array) -> pa.Array:

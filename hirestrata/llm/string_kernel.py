@@ -1,8 +1,9 @@
 """The gap-weighted subsequence kernel (Lodhi et al., JMLR 2002) between words and a set of landmark words.
 
-A word is described by all its subsequences of three symbols, each weighted by `DECAY` to the power of the symbols
-that it skips. Its start and its end count as symbols. So a word keeps most of its description when a letter is put
-in, left out or replaced. The kernel is the cosine of two descriptions to the power `SHARPNESS`.
+A word is described by its subsequences of three symbols with at most `WIDEST_GAP` others between any two, each
+weighted by `DECAY` to the power of the symbols that it skips. Its start and its end count as symbols. So a word keeps
+most of its description when a letter is put in, left out or replaced. The kernel is the cosine of two descriptions
+to the power `SHARPNESS`.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ import pyarrow.compute as pc
 from hirestrata.llm.arrays import bounds_of, flat_bytes, ranges
 
 DECAY = 0.7
+WIDEST_GAP = 2
 SHARPNESS = 3
 WINDOW = 20
 _EDGE = ord(" ")
-_SUBSEQUENCES_AT_ONCE = 1 << 17
+_WORDS_AT_ONCE = 512
 
 
 class LandmarkKernel:
@@ -79,10 +81,16 @@ class LandmarkKernel:
             yield numbers, kernel
 
     def project(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
-        """Each word's kernel values times a vector or matrix of `weights`. The windows of a long word add up."""
-        projected = np.zeros((len(words), *weights.shape[1:]), np.float32)
+        """Each word's kernel values times a vector or matrix of `weights`.
+
+        A long word is represented by the window that is most like any landmark.
+        """
+        projected, likeness = np.zeros((len(words), *weights.shape[1:]), np.float32), np.zeros(len(words), np.float32)
         for numbers, kernel in self.similarities(words):
-            np.add.at(projected, numbers, kernel @ weights.astype(np.float32))
+            nearest = kernel.max(axis=1, initial=0)
+            np.maximum.at(likeness, numbers, nearest)
+            leading = nearest == likeness[numbers]
+            projected[numbers[leading]] = (kernel @ weights.astype(np.float32))[leading]
         return projected
 
 
@@ -96,8 +104,7 @@ def _windows(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     starts, lengths = bounds_of(sizes)[numbers] + skipped, np.minimum(sizes[numbers] - skipped, WINDOW)
     for length in np.flatnonzero(np.bincount(lengths)):
         chosen = np.flatnonzero(lengths == length)
-        at_once = min(2048, _SUBSEQUENCES_AT_ONCE * 6 // (length + 1) ** 3)
-        for chunk in np.split(chosen, range(at_once, len(chosen), at_once)):
+        for chunk in np.split(chosen, range(_WORDS_AT_ONCE, len(chosen), _WORDS_AT_ONCE)):
             symbols = np.full((length + 2, len(chunk)), _EDGE, np.int32)
             symbols[1:-1] = letters[starts[chunk] + np.arange(length)[:, None]]
             yield numbers[chunk], symbols
@@ -106,6 +113,7 @@ def _windows(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _subsequences(length: int) -> tuple[np.ndarray, np.ndarray]:
     """The three places of every subsequence of a string, and its weight."""
     places = np.array(list(combinations(range(length), 3))).T
+    places = places[:, np.diff(places, axis=0).max(axis=0) <= WIDEST_GAP + 1]
     return places, (DECAY ** (places[2] - places[0] - 2)).astype(np.float32)
 
 
@@ -113,7 +121,7 @@ def _lengths(symbols: np.ndarray) -> np.ndarray:
     """The length of each column's description, by dynamic programming over its matches with itself."""
     length = len(symbols)
     gaps = np.subtract.outer(np.arange(length), np.arange(length)) - 1
-    decay = np.where(gaps >= 0, DECAY ** np.abs(gaps), 0).astype(np.float32)
+    decay = np.where((gaps >= 0) & (gaps <= WIDEST_GAP), DECAY ** np.abs(gaps), 0).astype(np.float32)
     matches = equal = (symbols[:, None] == symbols).astype(np.float32)
     for _ in range(2):
         matches = equal * (decay @ (decay @ matches.reshape(length, -1)).reshape(equal.shape))

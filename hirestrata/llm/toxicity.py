@@ -1,8 +1,10 @@
 """Toxicity scores from a string-kernel support vector machine over sentences.
 
-The kernel of two sentences is the sum of the subsequence kernels of their words, so an insult still counts when its
-letters are spaced out or others are put between them. With Nyström landmarks (Williams and Seeger, NIPS 2000) the
-machine needs only each word's kernel with a few hundred landmark words. A text is as toxic as its worst sentence.
+A sentence is a bag of words and is as toxic as its worst word, which makes this a multiple-instance machine (Andrews
+et al., NIPS 2002). Words are compared by a subsequence kernel, so an insult still counts when its letters are spaced
+out or others are put between them. With Nyström landmarks (Williams and Seeger, NIPS 2000) the machine needs only a
+word's kernel with a few hundred landmark words. A text's margin is a weighted sum of those of its two worst words,
+however long it is. The labels decide the weights, and so whether one doubtful word is enough.
 
 Labels may be given for single sentences or for whole texts. Every sentence of a clean text is labelled clean. In a
 toxic text, those sentences are labelled toxic that hold a word which the labels tie to toxicity.
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirestrata.llm.arrays import WordMemo, bounded_batches, bounds_of, changes, ranges, scramble, single
+from hirestrata.llm.arrays import WordMemo, bounded_batches, changes, scramble
 from hirestrata.llm.frames import once_per_worker
 from hirestrata.llm.sentences import Sentences, split_sentences, undisguised
 from hirestrata.llm.string_kernel import WINDOW, LandmarkKernel
@@ -29,20 +31,24 @@ MOST_TEXTS = 6000
 MOST_BYTES = 16 << 20
 LANDMARKS = 256
 THRESHOLD = 0.5
-_PENALTY = 30.0
+_PENALTY = 10.0
 _STEM_LETTERS = 5
-_SENTENCES_PER_ROUND = 6000
-_MINING_ROUNDS = 3
+_CLEAN_WORDS = 6000
+_DISGUISES = 8
+_DISGUISE_WEIGHT = 0.25
+# What a toxic word has to reach if clean texts use its stem too.
+_DOUBTFUL_MARGIN = 0.2
 # A margin of 1 becomes a score of 0.95.
 _STEEPNESS = 3.0
 
 
 @dataclass
 class ToxicityModel:
-    """A sentence's margin is `bias` plus, for each of its words, the word's `kernel` values times the `weights`."""
+    """A word's margin is its `kernel` values times the `weights`. `pooling` and `bias` make a text's from those."""
 
     kernel: LandmarkKernel
     weights: np.ndarray
+    pooling: np.ndarray
     bias: float
     _memo: WordMemo | None = field(default=None, init=False, repr=False)
 
@@ -50,14 +56,12 @@ class ToxicityModel:
         """A score between 0 and 1 for each text. A text without words has the score of the bias."""
         self._memo = self._memo or WordMemo(self._word_margins)
         sentences = split_sentences(texts)
-        margins = np.add.reduceat(self._memo(sentences.words).to_numpy(), sentences.word_bounds[:-1], dtype=float)
-        worded = np.diff(sentences.text_bounds) > 0
-        worst = np.zeros(len(texts))
-        worst[worded] = np.maximum.reduceat(margins, sentences.text_bounds[:-1][worded])
-        return 0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * (worst + self.bias))
+        margins = _two_worst(self._memo(sentences.words).to_numpy(), sentences) @ self.pooling + self.bias
+        return 0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * margins)
 
     def _word_margins(self, words: pa.Array) -> pa.Array:
-        return pa.array(self.kernel.project(undisguised(words), self.weights))
+        plain = undisguised(words).dictionary_encode()
+        return pa.array(self.kernel.project(plain.dictionary, self.weights)).take(plain.indices)
 
 
 def fit_toxicity(
@@ -94,7 +98,17 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _harmless() -> ToxicityModel:
-    return ToxicityModel(LandmarkKernel([]), np.zeros(0), -1.0)
+    return ToxicityModel(LandmarkKernel([]), np.zeros(0), np.zeros(2), -1.0)
+
+
+def _two_worst(margins: np.ndarray, sentences: Sentences) -> np.ndarray:
+    """For each text, the two greatest different margins of its words. A text that lacks them has 0 instead."""
+    bounds = sentences.word_bounds[sentences.text_bounds]
+    worded, worst = np.diff(bounds) > 0, np.zeros((len(bounds) - 1, 2), np.float32)
+    worst[worded, 0] = np.maximum.reduceat(margins, bounds[:-1][worded])
+    others = np.where(margins < np.repeat(worst[:, 0], np.diff(bounds)), margins, 0)
+    worst[worded, 1] = np.maximum.reduceat(others, bounds[:-1][worded])
+    return worst
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
@@ -127,106 +141,119 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, most_texts: int, m
 
 
 def _train(sentences: Sentences, toxic: np.ndarray, landmarks: int) -> ToxicityModel:
-    """Choose landmarks, label sentences, and fit on the toxic ones and the clean ones that are hardest to tell."""
+    """Fit the worst word of each toxic sentence against the words of the clean ones, each weighted by its count.
+
+    Clean words unlike any toxic one all lie near the origin, so a random few can stand for them.
+    """
     written = sentences.words.dictionary_encode()
     plain = undisguised(written.dictionary).dictionary_encode()
     vocabulary, words = plain.dictionary, plain.indices.to_numpy()[written.indices.to_numpy()]
-    firsts = sentences.word_bounds[:-1]
-    sentence_texts = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(sentences.text_bounds))
-    word_texts = np.repeat(sentence_texts, np.diff(sentences.word_bounds))
-
-    evidence = _evidence(vocabulary, words, word_texts, toxic)
-    clean_counts = np.bincount(words[~toxic[word_texts]], minlength=len(vocabulary))
-    kernel = _choose_landmarks(vocabulary, evidence, clean_counts, landmarks)
-    whitening = _inverse_root(kernel.project(pa.array(kernel.landmarks, pa.string()), np.eye(len(kernel.landmarks))))
-
-    def features(chosen: np.ndarray) -> np.ndarray:
-        lengths = np.diff(sentences.word_bounds)[chosen]
-        distinct, places = np.unique(words[ranges(firsts[chosen], lengths)], return_inverse=True)
-        of_words, starts = kernel.project(vocabulary.take(distinct), whitening), bounds_of(lengths)[:-1]
-        summed = np.zeros((len(chosen), of_words.shape[1]), np.float32)
-        for place in range(lengths.max(initial=0)):
-            summed[lengths > place] += of_words[places[starts[lengths > place] + place]]
-        return summed
-
-    draw = np.random.default_rng(0).permutation
-    telling = np.maximum.reduceat(evidence[words], firsts) > 0
-    positives = draw(np.flatnonzero(telling & toxic[sentence_texts]))[:_SENTENCES_PER_ROUND]
-    unused = draw(np.flatnonzero(~toxic[sentence_texts]))
-    if not len(positives) or not len(unused):
+    sentence_of = np.repeat(np.arange(len(sentences.word_bounds) - 1, dtype=np.int32), np.diff(sentences.word_bounds))
+    text_of = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(sentences.text_bounds))[sentence_of]
+    stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
+    evidence = _evidence(stems, words, text_of, toxic)
+
+    suspects = np.flatnonzero((evidence > 0)[words] & toxic[text_of])
+    suspects = suspects[np.lexsort((-evidence[words[suspects]], sentence_of[suspects]))]
+    worst = np.bincount(words[suspects[changes(sentence_of[suspects])]], minlength=len(vocabulary))
+    clean = np.bincount(words[~toxic[text_of]], minlength=len(vocabulary))
+    short = np.isin(pc.utf8_length(vocabulary).to_numpy(), range(1, WINDOW + 1))
+    positives = _best(worst * short, _CLEAN_WORDS)
+    telling = vocabulary.take(positives[: landmarks // 2]).to_pylist()
+    if not telling or not clean.any():
         return _harmless()
-    examples = features(positives)
-    for round_number in range(_MINING_ROUNDS):
-        examples = np.vstack([examples, features(unused[:_SENTENCES_PER_ROUND])])
-        unused = unused[_SENTENCES_PER_ROUND:]
-        weights, bias = _fit_svm(examples, np.where(np.arange(len(examples)) < len(positives), 1.0, -1.0))
-        if round_number == _MINING_ROUNDS - 1 or not len(unused):
-            break
-        margins = np.add.reduceat(kernel.project(vocabulary, whitening @ weights)[words], firsts)
-        unused = unused[np.argsort(-margins[unused], kind="stable")]
-    return ToxicityModel(kernel, whitening @ weights, bias)
 
-
-def _evidence(vocabulary: pa.Array, words: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    resemblance = np.zeros(len(vocabulary))
+    for numbers, values in LandmarkKernel(telling).similarities(vocabulary):
+        np.maximum.at(resemblance, numbers, values.max(axis=1))
+    confusing = _best(resemblance * np.log1p(clean) * (short & (worst == 0)), landmarks - len(telling))
+    kernel = LandmarkKernel(telling + vocabulary.take(confusing).to_pylist())
+    whitening = _inverse_root(kernel.project(pa.array(kernel.landmarks), np.eye(len(kernel.landmarks))))
+
+    draw = np.random.default_rng(0)
+    nearest = _best(resemblance * (clean > 0), _CLEAN_WORDS)
+    negatives = np.union1d(nearest, _best(draw.random(len(clean)) * (clean > 0), _CLEAN_WORDS // 4))
+    disguises = _with_inserted_letters(telling, draw)
+    examples = pa.concat_arrays([vocabulary.take(positives), pa.array(disguises), vocabulary.take(negatives)])
+    votes = np.concatenate([worst[positives], np.full(len(disguises), _DISGUISE_WEIGHT), -clean[negatives]])
+    sure = np.where(np.bincount(stems, clean)[stems[positives]] > 0, _DOUBTFUL_MARGIN, 1)
+    margins = np.concatenate([sure, np.repeat(sure[: len(telling)], _DISGUISES), np.ones(len(negatives))])
+    weights, bias = _fit_svm(kernel.project(examples, whitening), votes, margins)
+    weights = whitening @ weights
+    worst_words = _two_worst(kernel.project(vocabulary, weights)[words], sentences)
+    return ToxicityModel(kernel, weights, *_fit_pooling(worst_words, toxic, bias))
+
+
+def _fit_pooling(worst_words: np.ndarray, toxic: np.ndarray, word_bias: float) -> tuple[np.ndarray, float]:
+    """Let the worst word decide alone, unless a machine on the two worst makes clearly fewer errors on the labels."""
+    rules = (np.array([1.0, 0.0]), word_bias), _fit_svm(worst_words, np.where(toxic, 1.0, -1.0), np.ones(len(toxic)))
+    alone, paired = (np.count_nonzero((worst_words @ pooling + bias >= 0) != toxic) for pooling, bias in rules)
+    return rules[int(alone - paired > 2 * np.sqrt(alone + paired))]
+
+
+def _best(merit: np.ndarray, count: int) -> np.ndarray:
+    """The places of the `count` greatest positive merits."""
+    eligible = np.flatnonzero(merit > 0)
+    return eligible[np.argsort(-merit[eligible], kind="stable")[:count]]
+
+
+def _with_inserted_letters(words: list[str], draw: np.random.Generator) -> list[str]:
+    """Disguised toxic words. They show the machine how far to reach wherever no clean word objects."""
+    letters = sorted(set("".join(words)))
+    places = ((word, draw.integers(1, max(len(word), 2))) for word in words for _ in range(_DISGUISES))
+    return [word[:place] + letters[draw.integers(len(letters))] + word[place:] for word, place in places]
+
+
+def _evidence(stems: np.ndarray, words: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """How strongly each word, by itself or by its stem, is tied to toxic texts; 0 if chance could explain it."""
-    stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
     contexts = scramble(np.roll(words, 1).astype(np.uint64) << 32 | np.roll(words, -1).astype(np.uint64)) >> 32
-    own, of_stems = (_surprise(keys, texts, contexts, toxic, len(vocabulary)) for keys in (words, stems[words]))
-    significant = min(np.log(len(vocabulary) + 1), own.max(initial=0) / 2)
+    own, of_stems = (_surprise(keys, texts, contexts, toxic, len(stems)) for keys in (words, stems[words]))
+    significant = min(np.log(len(stems) + 1), own.max(initial=0))
     return np.where(np.maximum(own, of_stems[stems]) >= significant, own, 0)
 
 
 def _surprise(keys: np.ndarray, texts: np.ndarray, contexts: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
     """The log-likelihood ratio of each key that stands mostly in toxic texts, against the overall share of those.
 
-    A key counts for no more toxic texts than it has different neighbours there. Otherwise every rare word of a text
-    with many near copies would look like an insult.
+    A key counts once for each different pair of neighbours, and at most twice for each text. Otherwise every rare
+    word of a text that has many near copies, or that dwells on one subject, would look like an insult.
     """
 
     def distinct(others: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         pairs = np.sort(keys[chosen].astype(np.int64) << 32 | others[chosen].astype(np.int64))
         return np.bincount(pairs[changes(pairs)] >> 32, minlength=size)
 
-    in_toxic, base = toxic[texts], toxic.mean()
-    hits, misses = np.minimum(distinct(texts, in_toxic), distinct(contexts, in_toxic)), distinct(texts, ~in_toxic)
+    in_toxic = toxic[texts]
+    hits, misses = (np.minimum(2 * distinct(texts, side), distinct(contexts, side)) for side in (in_toxic, ~in_toxic))
+    base = (hits.sum() + 1) / (hits.sum() + misses.sum() + 2)
     share = np.clip(hits / np.maximum(hits + misses, 1), 1e-9, 1 - 1e-9)
     ratio = hits * np.log(share / base) + misses * np.log((1 - share) / (1 - base))
     return np.where(share > (1 + base) / 2, ratio, 0)
 
 
-def _choose_landmarks(vocabulary: pa.Array, evidence: np.ndarray, clean: np.ndarray, count: int) -> LandmarkKernel:
-    """The most telling words, for up to half of the landmarks, and the clean words that most resemble them."""
-    letters = pc.utf8_length(vocabulary).to_numpy()
-
-    def best(merit: np.ndarray, count: int) -> list[str]:
-        eligible = np.flatnonzero((merit > 0) & (letters > 0) & (letters <= WINDOW))
-        return vocabulary.take(eligible[np.argsort(-merit[eligible], kind="stable")[:count]]).to_pylist()
-
-    telling = best(evidence, count // 2)
-    resemblance = np.zeros(len(vocabulary))
-    for numbers, kernel in LandmarkKernel(telling).similarities(vocabulary):
-        resemblance[numbers] = kernel.max(axis=1, initial=0)
-    return LandmarkKernel(telling + best(resemblance * np.log1p(clean) * (evidence == 0), count - len(telling)))
-
-
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
     """The Nyström map: kernel values times this are coordinates whose inner products approximate the kernel."""
     values, vectors = np.linalg.eigh(gram.astype(float))
     return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
 
-def _fit_svm(examples: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and bias of a linear machine with squared hinge loss, by Newton steps in the primal."""
-    rows = np.column_stack([examples, np.ones(len(examples))]) * signs[:, None]
+def _fit_svm(examples: np.ndarray, votes: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights and bias of a linear machine with squared hinge loss, by Newton steps in the primal.
+
+    The sign of a vote is its example's label, and its size the example's weight. Each example has to reach its margin.
+    """
+    rows = np.column_stack([examples, np.ones(len(examples))]) * np.sign(votes)[:, None]
+    costs = _PENALTY * np.abs(votes)
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + _PENALTY * np.square(np.maximum(1 - rows @ weights, 0)).sum()
+        return weights @ weights + costs @ np.square(np.maximum(margins - rows @ weights, 0))
 
     weights = np.zeros(rows.shape[1])
     for _ in range(50):
-        active = rows[rows @ weights < 1]
-        goal = np.linalg.solve(active.T @ active + np.eye(len(weights)) / _PENALTY, active.sum(axis=0))
-        stepped = min((weights + 0.5**halvings * (goal - weights) for halvings in range(6)), key=objective)
+        active = rows @ weights < margins
+        weighted = rows[active] * costs[active, None]
+        goal = np.linalg.solve(weighted.T @ rows[active] + np.eye(len(weights)), margins[active] @ weighted)
+        stepped = min((weights + 0.5**halvings * (goal - weights) for halvings in range(12)), key=objective)
         if objective(stepped) >= objective(weights) * (1 - 1e-4):
             break
         weights = stepped
