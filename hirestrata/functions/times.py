@@ -10,9 +10,15 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 date with an optional time and zone; the only capturing group is the zone.
-_ISO_8601 = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-_TIME_WITHOUT_SECONDS = r"^(.{10}[T ]\d\d:\d\d)(?![:\d])"
+# An ISO-8601 calendar date with an optional time and zone, with or without separators. The groups are year, month,
+# day, hour, minute, second, the decimal fraction of the last of those three, and the zone.
+_ISO_8601 = (
+    r"^(\d{4})(?=-..-|\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d))?)?(?:[.,](\d+))?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+_POSSIBLE_OFFSET = r"^[+-]((0\d|1[0-7])(:?[0-5]\d)?|18(:?00)?)$"
+# The form that nearly all times come in, which needs only a cast.
+_PLAIN_UTC = r"^\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\dZ?\z"
 
 
 def utc_time(value: datetime | str) -> Column:
@@ -22,10 +28,20 @@ def utc_time(value: datetime | str) -> Column:
 
 def parse_iso_time(text: Column | str) -> Column:
     """Read ISO-8601 text as UTC. No zone means UTC, no time means midnight, and anything else gives null."""
-    with_seconds = F.regexp_replace(text, _TIME_WITHOUT_SECONDS, "$1:00")
-    local_time = F.regexp_extract(with_seconds, _ISO_8601, 0).try_cast("timestamp_ntz")
-    zone = F.regexp_extract(with_seconds, _ISO_8601, 1)
-    return F.convert_timezone(F.when(zone != "", zone).otherwise("Z"), F.lit("Z"), local_time)
+    text = F.col(text) if isinstance(text, str) else text
+
+    def from_parts(parts: Column) -> Column:
+        hour, minute, second = (F.zeroifnull(parts[place].try_cast("int")) for place in (1, 2, 3))
+        unit = F.when(parts[3] != "", 1).when(parts[2] != "", 60).otherwise(3600)
+        seconds = hour * 3600 + minute * 60 + second + F.substring(parts[4], 1, 8).cast("decimal(7, 6)") * unit
+        on_the_clock = (minute < 60) & (second < 60) & (seconds <= 86_400)
+        midnight = F.when(on_the_clock, parts[0].try_cast("timestamp_ntz"))
+        zone = F.when(parts[5].rlike(_POSSIBLE_OFFSET), parts[5]).when(parts[5].isin("", "Z"), "Z")
+        return F.convert_timezone(zone, F.lit("Z"), midnight + seconds.cast("interval second"))
+
+    parts = F.split(F.regexp_replace(text, _ISO_8601, "$1-$2-$3|$4|$5|$6|0.$7|$8"), r"\|")
+    any_form = F.when(text.rlike(_ISO_8601), F.transform(F.array(parts), from_parts)[0])
+    return F.when(text.rlike(_PLAIN_UTC), text.try_cast("timestamp_ntz")).otherwise(any_form)
 
 
 def seconds_of(time: Column) -> Column:

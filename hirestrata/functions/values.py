@@ -24,6 +24,11 @@ def nullify_nan(rows: DataFrame) -> DataFrame:
     )
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, so that later filters use its value and do not repeat its work."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def parse_number(text: Column) -> Column:
     """Read a decimal number; words such as 'negotiable', 'nan' and 'Infinity' give null."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))

@@ -7,8 +7,10 @@ become paths, a broken body cannot damage its neighbours, and large files still
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirestrata.schemas import PAGE
+from hirestrata.functions.values import computed_once
+from hirestrata.schemas import PAGE, TEXT, record
 
 # The default format would cut times to milliseconds.
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -20,10 +22,25 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """All responses in a landing folder. A filter on `run_id` skips the other runs' files."""
-    return spark.read.schema(PAGE).json(folder).select(*PAGE.names)
+    """All responses in a landing folder. A filter on `run_id` skips the other runs' files.
+
+    A line that is cut off or lacks its request is kept: its text is the `body`, and `damaged_in` names its file.
+    """
+    return _responses(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def stream_landing(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The responses in a landing folder as a stream. `options` go to the file source."""
-    return spark.readStream.schema(PAGE).options(**options).json(folder).select(*PAGE.names)
+    return _responses(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+
+
+def _responses(lines: DataFrame) -> DataFrame:
+    response = F.from_json("value", record(PAGE, flaw=TEXT), {"columnNameOfCorruptRecord": "flaw"})
+    lines = computed_once(lines.where("value != ''").select("*", "_metadata.file_path"), "line", response)
+    request = " AND ".join(f"line.{name} IS NOT NULL" for name in ("company_name_searched", "page_no", "fetched_at"))
+    return lines.withColumn("sound", F.expr(f"line.flaw IS NULL AND {request}")).selectExpr(
+        "try_cast(regexp_extract(file_path, 'run_id=(-?[0-9]+)/[^/]+$') AS long) AS run_id",
+        *(f"IF(sound, line.{name}, NULL) AS {name}" for name in PAGE.names if name not in ("run_id", "body")),
+        "IF(sound, line.body, value) AS body",
+        "IF(sound, NULL, file_path) AS damaged_in",
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from hirestrata.functions.times import parse_iso_time
-from hirestrata.functions.values import parse_number
+from hirestrata.functions.values import computed_once, parse_number
 from hirestrata.operators.dedup import keep_first
 from hirestrata.schemas import FLAG, RESULT_ENTRY, TEXT, record
 
@@ -20,6 +22,8 @@ FIRST_ERROR_STATUS = 400
 ID_ONLY = record(id=TEXT)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+# The keys of the wrapper around a body. No body can hold them, so none can close the wrapper early.
+_PAGES_KEY, _END_KEY = (f"{name}_{uuid.uuid4().hex}" for name in ("pages", "end"))
 
 
 def parse_pages(pages: DataFrame, entry: StructType = RESULT_ENTRY) -> DataFrame:
@@ -29,9 +33,9 @@ def parse_pages(pages: DataFrame, entry: StructType = RESULT_ENTRY) -> DataFrame
     from a value of an unexpected type, which spoils nothing but itself.
     """
     answered = F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
-    parsed = _computed_once(pages, "_typed", F.when(answered, _read_body(ArrayType(entry))))
+    parsed = computed_once(pages, "_typed", F.when(answered, _read_body(ArrayType(entry))))
     page = F.when(F.col("_typed.flaw").isNull(), _only_page(F.col("_typed"))).otherwise(_read_by_entry(entry))
-    parsed = _computed_once(parsed, "_page", page)
+    parsed = computed_once(parsed, "_page", page)
     state = (
         F.when(~answered, "failed")
         .when(F.col("_page").isNull(), "malformed")
@@ -54,6 +58,11 @@ def with_entry_counts(parsed_pages: DataFrame) -> DataFrame:
     return parsed_pages.withColumns(sizes).drop("results")
 
 
+def has_request() -> Column:
+    """Whether it is known which page a row is. That is lost with a damaged line of the landing folder."""
+    return F.col("page_no").isNotNull()
+
+
 def is_unreadable() -> Column:
     """Whether a parsed page is failed or malformed, and so worth fetching again."""
     return F.col("page_state").isin("failed", "malformed")
@@ -69,7 +78,7 @@ def follow_paging(pages: DataFrame, entry: StructType = RESULT_ENTRY) -> DataFra
     within_limit = F.when(F.col("page_no").between(1, PAGES_PER_SEARCH), page)
     first_of_each = F.expr("filter(landed, (page, at) -> NOT page.page_no <=> get(landed, at - 1).page_no)")
     searches = (
-        parse_pages(pages, entry)
+        parse_pages(pages.where(has_request()), entry)
         .groupBy(*SEARCH_KEY)
         .agg(F.sort_array(F.collect_set(within_limit)).alias("landed"))
         .withColumn("pages", first_of_each)
@@ -121,26 +130,29 @@ def flatten(parsed_pages: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters use its value and do not repeat its work."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _read_body(results: DataType) -> Column:
     """Parse `body` inside a wrapper. Spark stops at the end of the first value and would miss text after it."""
-    wrapped = F.concat(F.lit('{"pages":['), F.col("body"), F.lit('],"closed":true}'))
-    wrapper = record(pages=ArrayType(record(results=results)), closed=FLAG, flaw=TEXT)
-    return F.from_json(wrapped, wrapper, _STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_PAGES_KEY}":['), F.col("body"), F.lit(f',{{"{_END_KEY}":true}}]}}'))
+    page = record(results=results, **{_END_KEY: FLAG})
+    return F.from_json(wrapped, record(flaw=TEXT, **{_PAGES_KEY: ArrayType(page)}), _STRICT_JSON)
 
 
 def _only_page(wrapper: Column) -> Column:
     """The page in a parsed wrapper; null unless the body was exactly one JSON object that fits the schema."""
-    sound = wrapper["flaw"].isNull() & wrapper["closed"] & (F.array_size(wrapper["pages"]) == 1)
-    return F.when(sound, F.get(wrapper["pages"], 0))
+    values = wrapper[_PAGES_KEY]
+    return F.when(wrapper["flaw"].isNull() & F.get(values, 1)[_END_KEY], F.get(values, 0).dropFields(_END_KEY))
 
 
 def _read_by_entry(entry: StructType) -> Column:
-    """The page with each entry parsed on its own; null if the body is not valid JSON."""
+    """The page with each entry parsed on its own; null if the body is not valid JSON.
+
+    Read as text, an object and a string that spells one look the same, so their kinds are looked up apart.
+    """
     is_valid = F.exists(F.array(_read_body(TEXT)), lambda wrapper: _only_page(wrapper).isNotNull())
-    entries = F.get(_read_body(ArrayType(TEXT))["pages"], 0)["results"]
-    return F.when(is_valid, F.struct(F.transform(entries, lambda text: F.from_json(text, entry)).alias("results")))
+    texts = F.get(_read_body(ArrayType(TEXT))[_PAGES_KEY], 0)["results"]
+    values = F.coalesce(F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>"), F.array())
+
+    def read_entry(text: Column, value: Column) -> Column:
+        return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), F.from_json(text, entry))
+
+    return F.when(is_valid, F.struct(F.zip_with(texts, values, read_entry).alias("results")))

@@ -28,6 +28,8 @@ def test_page_states(spark):
             for body in (None, "", "<html>", "null", f"[{good}]", good[:-1], good + "x", good + good, f"{good},{good}")
         ),
         (200, good.replace('"', "'"), "malformed", 0, 0),
+        (200, '{"results":[{"id":1}]}],"x":[1', "malformed", 0, 0),
+        (200, json.dumps({"results": ['{"id": 1}', {"id": 2}]}), "good", 2, 1),
         *((200, body, "empty", 0, 0) for body in ("{}", '{"results": []}', '{"results": "x"}', good.title())),
     ]
     landed = pages(spark, *(page(body, number, status=status) for number, (status, body, *_) in enumerate(cases)))
@@ -52,6 +54,21 @@ def test_a_bad_value_spoils_only_itself(spark):
     )
 
 
+def test_every_spelling_of_an_iso_time_is_read(spark):
+    times = {
+        "20260301T101500Z": "2026-03-01 10:15",
+        "20260301T1015-0130": "2026-03-01 11:45",
+        "20260301": "2026-03-01",
+        "2026-03-01T10:15:00,5Z": "2026-03-01 10:15:00.5",
+        "2026-03-01T10Z": "2026-03-01 10:00",
+        "2026-03-01T10.25+01": "2026-03-01 09:15",
+        "2026-02-28T24:00:00Z": "2026-03-01",
+        **dict.fromkeys(["2026-03-01T10:61Z", "2026-02-30T10Z", "2026-0301", "2026-03-01T10+25:00"]),
+    }
+    flat = flatten(parse_pages(pages(spark, page([entry(text, created=text) for text in times]))))
+    assert_same_rows(flat.select("job_id", "created"), [(text, time and at(time)) for text, time in times.items()])
+
+
 def test_a_search_ends_at_its_first_bad_page(spark):
     one = [entry(1)]
     landed = [
@@ -90,7 +107,7 @@ def test_landing_is_an_exact_round_trip(spark, tmp_path):
         page("", searched=" .. "),
     )
     land_pages(responses, str(tmp_path))
-    assert_same_rows(read_landing(spark, str(tmp_path)), responses)
+    assert_same_rows(read_landing(spark, str(tmp_path)), responses.selectExpr("*", "NULL AS damaged_in"))
 
 
 def test_each_name_is_searched_once_up_to_its_last_page(spark):
@@ -113,7 +130,8 @@ def test_a_fetched_run_is_landed(spark, tmp_path):
     landing = str(tmp_path / "landing")
     search.fetch_run(tracked(spark, "A&B é"), tmp_path.as_uri() + "/{company}-{page}.json", landing, 3, 1)
     assert_same_rows(
-        read_landing(spark, landing).drop("fetched_at"), [(3, "A&B é", 1, 200, body), (3, "A&B é", 2, None, None)]
+        read_landing(spark, landing).drop("fetched_at", "damaged_in"),
+        [(3, "A&B é", 1, 200, body), (3, "A&B é", 2, None, None)],
     )
 
 
