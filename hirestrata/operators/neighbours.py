@@ -1,14 +1,14 @@
-"""Nearest neighbours by cosine similarity, through an inverted file whose accuracy is measured as it runs.
+"""Nearest neighbours by cosine similarity, through an inverted file that skips a cell only on proof.
 
-The n points are divided among about sqrt(n) cells, and each point searches the cells nearest to it. How many is
-not fixed: an audit searches all cells for a sample of the points, and the fewest that meet the tolerance are used.
-Where nothing less will do, that is every cell, and the search is exact.
+The n points are divided among about sqrt(n) cells around fitted centres. Each point first searches its own cell. It
+then searches every other cell that could hold a point better than its last neighbour by more than the tolerance,
+judging by the cell's angular radius and by the border between the two cells. The method is the same at every size.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -20,35 +20,39 @@ from hirestrata.operators.joins import join_null_safe
 from hirestrata.operators.ranking import top_per_group
 from hirestrata.scratch import materialize
 
-MOST_CELLS = 32_768
+log = logging.getLogger(__name__)
+
+MOST_CELLS = 4096
 BLOCK_ROWS = 4096
-# Cells are not made smaller on average than this part of a block; smaller ones cost more to ship than to search.
-CELLS_PER_BLOCK = 8
-AUDITED_POINTS = 1000
-AUDIT_PASS_SHARE = 0.99
+# Centres are fitted on this many points per cell. They decide only how much is searched, never what is found.
+FITTED_PER_CELL = 32
+FITTING_STEPS = 8
 
 
 def nearest_neighbours(points: DataFrame, count: int, tolerance: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each point (`id` as text, non-zero `vector`), `count` others as `rank`, `neighbour` and `similarity`.
 
-    Similarities are true ones. For about 99% of the points, that of every rank is within `tolerance` of the best.
-    Points that fit in one block of `block_rows` are searched exactly.
+    Similarities are true ones, and for every point that of every rank is within `tolerance` of the best.
     """
     # A point finds itself too.
     wanted = count + 1
     unit = materialize(points.select("id", _of_length_one("vector").alias("vector")))
     # Of many points in one direction, any `wanted` make neighbours as good as all, and one can search for all.
     indexed = materialize(top_per_group(unit, ["vector"], ["id"], wanted, "copy"))
-    searchers = indexed.where("copy = 1").drop("copy")
+    centres = _centres(indexed.where("copy = 1"))
+    filed = materialize(indexed.select("*", _nearest_centre(centres).alias("home")).select("*", "home.*").drop("home"))
+    searchers = filed.where("copy = 1").select("id", "vector", "cell")
+    rims = dict(filed.groupBy("cell").min("closeness").collect())
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], wanted, "place")
 
-    index = _Index(indexed.drop("copy"), _centres(searchers, block_rows), block_rows)
-    probes = index.cells
-    if probes > CELLS_PER_BLOCK:
-        audited = _sample(unit, AUDITED_POINTS, "audit")
-        probes = max(_probes_needed(index, audited, wanted, tolerance), index.cells_sure_to_hold(wanted))
+    at_home = materialize(best(_search(searchers, filed, wanted, block_rows)))
+    bars = at_home.where(F.col("place") == wanted).select("id", (F.col("similarity") + tolerance).alias("bar"))
+    routes = materialize(searchers.join(bars, "id", "left").withColumn("cell", _promising_cells(centres, rims)))
+    abroad = _search(routes.select("id", "vector", F.explode("cell").alias("cell")), filed, wanted, block_rows)
 
-    best_first = [F.desc("similarity"), "neighbour"]
-    found = top_per_group(index.search(searchers, probes, wanted), ["id"], best_first, wanted, "place")
+    found = best(at_home.drop("place").union(abroad))
     lists = found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "similarity"))))
     others = F.slice(F.filter("best", lambda other: other["neighbour"] != F.col("id")), 1, count)
     return (
@@ -58,68 +62,74 @@ def nearest_neighbours(points: DataFrame, count: int, tolerance: float, block_ro
     )
 
 
-class _Index:
-    """Unit vectors, each filed under the nearest of at most `MOST_CELLS` centres."""
-
-    def __init__(self, points: DataFrame, centres: Broadcast, block_rows: int):
-        self.cells = len(centres.value)
-        self._centres = centres
-        self._block_rows = block_rows
-        self._filed = materialize(self._routed(points, probes=1).drop("probe"))
-
-    def cells_sure_to_hold(self, count: int) -> int:
-        """How many cells hold `count` points between them, even if they are the emptiest ones."""
-        sizes = np.zeros(self.cells, dtype=np.int64)
-        for cell, size in self._filed.groupBy("cell").count().collect():
-            sizes[cell] = size
-        return int(np.searchsorted(np.cumsum(np.sort(sizes)), count)) + 1
-
-    def search(self, searchers: DataFrame, probes: int, count: int) -> DataFrame:
-        """For each searcher, the best `count` of every block in its nearest `probes` cells.
-
-        Both sides of a crowded cell are cut into parts, so that a task multiplies two blocks of bounded size.
-        """
-        asking = materialize(self._routed(searchers, probes))
-        # One row per cell, so `MOST_CELLS` at most.
-        grid = F.broadcast(self._parts(asking, "rows").join(self._parts(self._filed, "columns"), "cell"))
-
-        def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
-            own_part = F.pmod(F.xxhash64("id"), own)
-            every_part = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-            return side.join(grid, "cell").withColumn(own, own_part).withColumn(other, every_part)
-
-        def best_in_block(askers: pa.Table, filed: pa.Table) -> pa.Table:
-            left, right = (
-                side["vector"].combine_chunks().flatten().to_numpy().reshape(len(side), -1) for side in (askers, filed)
-            )
-            similarities = left @ right.T
-            kept = min(count, len(filed))
-            columns = np.argpartition(similarities, -kept, axis=1)[:, -kept:].ravel()
-            rows = np.repeat(np.arange(len(askers)), kept)
-            found = askers.select(["id", "probe"]).take(rows).append_column("neighbour", filed["id"].take(columns))
-            return found.append_column("similarity", pa.array(np.minimum(similarities[rows, columns], 1.0)))
-
-        block = ["cell", "rows", "columns"]
-        blocks = in_blocks(asking, "rows", "columns").groupBy(*block)
-        blocks = blocks.cogroup(in_blocks(self._filed, "columns", "rows").groupBy(*block))
-        return blocks.applyInArrow(best_in_block, "id string, probe int, neighbour string, similarity double")
-
-    def _parts(self, side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / self._block_rows).alias(name))
-
-    def _routed(self, points: DataFrame, probes: int) -> DataFrame:
-        """Each point once for each of its nearest cells; `probe` counts those from 0."""
-        centres = self._centres
-
-        @F.arrow_udf("array<int>")
-        def nearest_cells(vectors: pa.Array) -> pa.Array:
-            matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-            slices = (matrix[start : start + 512] for start in range(0, len(matrix), 512))
-            nearest = np.vstack([np.argsort(-part @ centres.value.T, axis=1)[:, :probes] for part in slices])
-            offsets = np.arange(len(matrix) + 1, dtype=np.int32) * nearest.shape[1]
-            return pa.ListArray.from_arrays(offsets, nearest.ravel().astype(np.int32))
-
-        return points.select("id", "vector", F.posexplode(nearest_cells("vector")).alias("probe", "cell"))
+def _search(asking: DataFrame, filed: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """For each point that is `asking` in a cell, the best `count` of every block of the points `filed` there.
+
+    Both sides of a crowded cell are cut into parts, so that a task multiplies two blocks of bounded size.
+    """
+    # One row per cell, so `MOST_CELLS` at most.
+    sizes = asking.groupBy("cell").count().join(filed.groupBy("cell").count(), "cell")
+    sizes = materialize(sizes.toDF("cell", "rows", "columns"))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Comparing %s pairs.", sizes.selectExpr("sum(rows * columns)").first()[0] or 0)
+    grid = F.broadcast(sizes.withColumns({side: F.ceil(F.col(side) / block_rows) for side in ("rows", "columns")}))
+
+    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64("id"), own)
+        every_part = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        points = side.selectExpr("id AS id", "vector AS vector", "cell AS cell")
+        return points.join(grid, "cell").withColumn(own, own_part).withColumn(other, every_part)
+
+    def best_in_block(askers: pa.Table, filed: pa.Table) -> pa.Table:
+        left, right = (
+            side["vector"].combine_chunks().flatten().to_numpy().reshape(len(side), -1) for side in (askers, filed)
+        )
+        similarities = left @ right.T
+        kept = min(count, len(filed))
+        columns = np.argpartition(similarities, -kept, axis=1)[:, -kept:].ravel()
+        rows = np.repeat(np.arange(len(askers)), kept)
+        found = askers.select(["id"]).take(rows).append_column("neighbour", filed["id"].take(columns))
+        return found.append_column("similarity", pa.array(np.minimum(similarities[rows, columns], 1.0)))
+
+    block = ["cell", "rows", "columns"]
+    blocks = in_blocks(asking, "rows", "columns").groupBy(*block)
+    blocks = blocks.cogroup(in_blocks(filed, "columns", "rows").groupBy(*block))
+    return blocks.applyInArrow(best_in_block, "id string, neighbour string, similarity double")
+
+
+def _nearest_centre(centres: Broadcast) -> Column:
+    """A vector's `cell`, and its `closeness` to that cell's centre."""
+
+    @F.arrow_udf("cell int, closeness double")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        slices = np.array_split(matrix, len(matrix) // 512 + 1)
+        cells = np.concatenate([(part @ centres.value.T).argmax(axis=1) for part in slices]).astype(np.int32)
+        return pa.StructArray.from_arrays([cells, (matrix * centres.value[cells]).sum(axis=1)], ["cell", "closeness"])
+
+    return nearest("vector")
+
+
+def _promising_cells(centres: Broadcast, rims: dict[int, float]) -> Column:
+    """The other cells that could hold a point whose similarity exceeds `bar`; all of them if there is no bar."""
+    filled = np.array(sorted(rims), np.int32)
+    radii = np.arccos(np.clip([rims[cell] for cell in filled], -1, 1))
+
+    @F.arrow_udf("array<int>")
+    def promising(vectors: pa.Array, homes: pa.Array, bars: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        homes, bars, lists = homes.to_numpy(), bars.fill_null(-2.0).to_numpy(), []
+        for part in np.array_split(np.arange(len(matrix)), len(matrix) // 512 + 1):
+            own, others = centres.value[homes[part]], centres.value[filled].T
+            closeness = matrix[part] @ others
+            to_rim = np.arccos(np.clip(closeness, -1, 1)) - radii
+            lead = (matrix[part] * own).sum(axis=1, keepdims=True) - closeness
+            to_border = np.arcsin(np.clip(lead / np.sqrt(np.maximum(2 - 2 * own @ others, 1e-12)), 0, 1))
+            hopeful = np.cos(np.maximum(to_rim, to_border)) + 1e-7 > bars[part, None]
+            lists += (filled[row] for row in hopeful & (filled != homes[part, None]))
+        return pa.array(lists, pa.list_(pa.int32()))
+
+    return promising("vector", "cell", "bar")
 
 
 def _of_length_one(vector: str) -> Column:
@@ -129,32 +139,15 @@ def _of_length_one(vector: str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda squares, part: squares + part * part, scaled)
 
 
-def _centres(points: DataFrame, block_rows: int) -> Broadcast:
-    count = points.count()
-    cells = min(math.isqrt(count) + 1, math.ceil(count * CELLS_PER_BLOCK / block_rows), MOST_CELLS)
-    centres = [row.vector for row in _sample(points, cells, "centres").collect()]
-    return points.sparkSession.sparkContext.broadcast(np.array(centres))
-
-
-def _sample(points: DataFrame, size: int, purpose: str) -> DataFrame:
-    """The same `size` points on every run, however the rows are partitioned."""
-    return points.orderBy(F.xxhash64(F.lit(purpose), "id"), "id").limit(size)
-
-
-def _probes_needed(index: _Index, audited: DataFrame, count: int, tolerance: float) -> int:
-    """The least power of two of cells that brings enough audited points within `tolerance` of an exact search."""
-    doublings = F.ceil(F.log2(F.col("probe") + 1))
-    exact = index.search(audited, index.cells, count).withColumn("doublings", doublings)
-    found = defaultdict(list)
-    for row in top_per_group(exact, ["id", "doublings"], [F.desc("similarity")], count, "place").collect():
-        found[row.id].append((row.similarity, row.doublings))
-    needs = sorted(_doublings_needed(sorted(hits, reverse=True), count, tolerance) for hits in found.values())
-    return 2 ** needs[math.ceil(len(needs) * AUDIT_PASS_SHARE) - 1] if needs else 1
-
-
-def _doublings_needed(hits: list[tuple[float, int]], count: int, tolerance: float) -> int:
-    """Rank r is good enough once r hits within `tolerance` of the true one at that rank have been reached."""
-    return max(
-        sorted(doublings for similarity, doublings in hits if similarity >= best - tolerance)[rank]
-        for rank, (best, _) in enumerate(hits[:count])
-    )
+def _centres(points: DataFrame) -> Broadcast:
+    """Spherical k-means on a sample that is the same on every run, however the rows are partitioned."""
+    cells = min(math.isqrt(points.count()) + 1, MOST_CELLS)
+    drawn = points.orderBy(F.xxhash64("id"), "id").limit(cells * FITTED_PER_CELL)
+    sample = np.array([row.vector for row in drawn.collect()])
+    centres = sample[:cells]
+    for _ in range(FITTING_STEPS if len(sample) else 0):
+        sums = centres * 1e-9
+        for part in np.array_split(sample, len(sample) // 512 + 1):
+            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return points.sparkSession.sparkContext.broadcast(centres)

@@ -14,7 +14,7 @@ MARKET = ("capability_domain", "seniority", "city")
 RETURN_CHANCE = 0.15
 WALK_LENGTH = 10
 PEERS = 5
-PEER_TOLERANCE = 0.04
+PEER_TOLERANCE = 0.049
 
 
 def company_peers(silver: DataFrame, count: int = PEERS, tolerance: float = PEER_TOLERANCE) -> DataFrame:
