@@ -7,7 +7,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirestrata.functions.text import words_of
+from hirestrata.functions.text import WORD_CHARACTERS, words_of
 
 # Words that give a level, a way of working or only grammar, in English and French.
 FILLER_WORDS = (
@@ -15,6 +15,8 @@ FILLER_WORDS = (
     "intern stagiaire apprentice trainee graduate i ii iii iv remote hybrid teletravail "
     "a an and for in of the au aux d de des du en et l la le les"
 ).split()
+# The level words that name the job itself when they follow a single word, as in 'Sales Associate'.
+LEVELS_AS_NOUNS = ("associate", "lead", "principal", "staff")
 
 # Common French words in job titles, without accents, under their English counterparts.
 FRENCH_WORDS = {
@@ -51,6 +53,8 @@ FRENCH_WORDS = {
 _ACCENTED, _PLAIN = "àâäçéèêëîïôöùûü", "aaaceeeeiioouuu"
 # A requisition code is a word with three digits in a row.
 _CODE = r"\b\w*\d{3}\w*"
+# A word keeps the signs that tell 'C++' from 'C#'.
+_ROLE_WORD = f"[{WORD_CHARACTERS}]+(?:[+#]+(?![{WORD_CHARACTERS}]))?"
 _BRACKETED_REMARK = r"\([^()]*\)|\[[^\[\]]*\]"
 _SEPARATOR = r"[,|:;]|\h[-–—]\h"
 
@@ -63,17 +67,23 @@ def title_words(title: Column | str) -> Column:
 def title_parts(title: Column | str) -> Column:
     """The parts of a title between its commas and dashes, each as an array of telling words in English.
 
-    'Sr. Analyste de données, Billing (Remote) #R1234' gives [[analyst, data], [billing]].
+    'Sr. Analyste de données, Billing (Remote) #R1234' gives [[data, analyst], [billing]]. French puts the job first,
+    so a part with French words is turned round.
     """
     glossary = {french: english for english, words in FRENCH_WORDS.items() for french in words.split()}
     in_english = F.from_json(F.lit(json.dumps(glossary)), "map<string, string>")
     fillers = F.split(F.lit(" ".join(FILLER_WORDS)), " ")
 
     def telling_words(part: Column) -> Column:
-        return F.transform(F.array_except(words_of(part), fillers), lambda word: F.coalesce(in_english[word], word))
+        telling, last = F.array_except(part, fillers), F.try_element_at(part, F.lit(-1))
+        ends_in_noun = (F.size(telling) == 1) & last.isin(*LEVELS_AS_NOUNS)
+        telling = F.when(ends_in_noun, F.array_append(telling, last)).otherwise(telling)
+        english = F.transform(telling, lambda word: F.coalesce(in_english[word], word))
+        return F.when(F.arrays_overlap(part, F.map_keys(in_english)), F.reverse(english)).otherwise(english)
 
     plain = F.regexp_replace(F.translate(F.lower(title), _ACCENTED, _PLAIN), f"{_BRACKETED_REMARK}|{_CODE}", " ")
-    return F.filter(F.transform(F.split(plain, _SEPARATOR), telling_words), lambda words: F.array_size(words) > 0)
+    parts = F.transform(F.split(plain, _SEPARATOR), lambda part: F.regexp_extract_all(part, F.lit(_ROLE_WORD), 0))
+    return F.filter(F.transform(parts, telling_words), lambda words: F.array_size(words) > 0)
 
 
 def role_key(words: Column | str) -> Column:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestrata.functions.roles import role_key, title_parts
 from hirestrata.functions.text import standard_company
+from hirestrata.learning.profiles import of_length_one, typical_words, usual_rates, word_counts
 from hirestrata.operators.dedup import keep_first
 from hirestrata.operators.joins import join_null_safe
-from hirestrata.operators.ranking import most_frequent
+from hirestrata.operators.ranking import most_frequent, top_per_group
 from hirestrata.scratch import materialize
 
 # A wording is a standard role if this many companies use it. Team names and slips belong to one company.
@@ -17,23 +20,38 @@ FEWEST_COMPANIES = 2
 # A first part that is the whole title less often than this, such as 'Manager', needs the second part.
 STANDS_ALONE_SHARE = 0.1
 UNKNOWN_ROLE = "unknown"
+# A standard role is a short form of another only if that has this many times its rows. 'Java' is no 'JavaScript'.
+LONG_FORM_LEAD = 4
+# A foreign wording means the role whose descriptions are at least this similar, and by this much more than any other.
+TRANSLATION_SIMILARITY = 0.6
+TRANSLATION_LEAD = 0.2
 
 
 def canonical_roles(bronze: DataFrame) -> DataFrame:
     """Each distinct raw title with its `canonical_role`, its `row_count` and how it was `matched_by`.
 
     * 'wording': without level, team, remarks and codes, and put into English, it has a standard role's words;
-    * 'abbreviation': it does once initials are spelt out, as in 'ML Engineer';
+    * 'abbreviation': it does once initials or a short form are spelt out, as in 'ML Engineer' or 'Product Mgr';
+    * 'description': it is in another language, and its postings read like those of one standard role only;
     * 'contains': it has all words of a standard role, and more;
-    * 'unlisted': it fits no standard role and keeps its own words, or is 'unknown' if it has none.
+    * 'unlisted': it fits no standard role and keeps its own words, or is 'unknown' if it has none or is a
+      placeholder such as 'TBD'.
     """
     company = standard_company("company_name_searched").alias("company")
     uses = materialize(bronze.where("job_title IS NOT NULL").groupBy("job_title", company).count())
     titles = materialize(_worded(uses.groupBy("job_title").agg(F.sum("count").alias("row_count"))))
     wordings = materialize(_wordings(join_null_safe(uses, titles, ["job_title"])))
+    wordings = materialize(_without_placeholders(wordings))
     is_standard = F.col("companies") >= FEWEST_COMPANIES
     catalogue = materialize(_with_initials_spelt_out(wordings.where(is_standard)))
-    roles = catalogue.select("key", "role", "matched_by").unionByName(_nearest(wordings.where(~is_standard), catalogue))
+    proposals = (
+        _short_forms(wordings, catalogue),
+        _translations(wordings, catalogue, join_null_safe(bronze, titles.select("job_title", "key"), ["job_title"])),
+        catalogue,
+        _nearest(wordings.where(~is_standard), catalogue),
+    )
+    ranked = (rows.selectExpr("key", "role", "matched_by", f"{place} AS place") for place, rows in enumerate(proposals))
+    roles = keep_first(reduce(DataFrame.union, ranked), ["key"], ["place"])
     return join_null_safe(titles, roles, ["key"], "left").select(
         "job_title",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("canonical_role"),
@@ -55,11 +73,61 @@ def _worded(titles: DataFrame) -> DataFrame:
 
 
 def _wordings(uses: DataFrame) -> DataFrame:
-    """Each key with its most common word order as `role`, and the rows and companies that use it."""
+    """Each key with its most common word order as `role`, and the rows and companies that use it.
+
+    A key is `foreign` if most of its rows have letters beyond ASCII before the first comma.
+    """
     worded = uses.where("key <> ''")
     orders = worded.groupBy("key", "wording").agg(F.sum("count").alias("rows"))
     names = orders.groupBy("key").agg(most_frequent("wording", "rows").alias("role"), F.sum("rows").alias("rows"))
-    return names.join(worded.groupBy("key").agg(F.count_distinct("company").alias("companies")), "key")
+    foreign = F.expr(r"sum(if(job_title RLIKE '^[^,(]*[\\p{L}&&[^a-zA-Z]]', count, -count)) > 0 AS foreign")
+    return names.join(worded.groupBy("key").agg(F.count_distinct("company").alias("companies"), foreign), "key")
+
+
+def _without_placeholders(wordings: DataFrame) -> DataFrame:
+    """Drop the wordings of up to three letters that no longer title uses. 'QA' has 'QA Engineer'; 'TBD' has nothing."""
+    used = wordings.where("key LIKE '% %'").select(F.explode(F.split("key", " ")).alias("key")).distinct()
+    placeholders = wordings.where("key RLIKE '^[a-z0-9]{1,3}$'").join(used, "key", "left_anti")
+    return wordings.join(placeholders.select("key"), "key", "left_anti")
+
+
+def _short_forms(wordings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The wordings that equal a standard role but for one word, which is cut off or lacks its vowels."""
+
+    def by_other_words(rows: DataFrame) -> DataFrame:
+        words = rows.where("key LIKE '% %'").withColumn("word", F.explode(F.split("key", " ")))
+        return words.withColumn("frame", F.expr("concat_ws(' ', left(word, 1), array_remove(split(key, ' '), word))"))
+
+    short = by_other_words(wordings.drop("role")).where("word RLIKE '^[a-z]{2,5}$'")
+    full = by_other_words(catalogue).selectExpr("frame", "role", "word AS long_form", "rows AS long_rows")
+    without_vowels = "word NOT RLIKE '.[aeiou]' AND long_form LIKE regexp_replace(word, '(.)', '$1%')"
+    fitting = short.join(full, "frame").where(
+        f"""length(long_form) >= length(word) + 3 AND (startswith(long_form, word) OR {without_vowels})
+        AND (companies < {FEWEST_COMPANIES} OR long_rows >= {LONG_FORM_LEAD} * rows)"""
+    )
+    spelt_out = fitting.groupBy("key").agg(most_frequent("role", "long_rows").alias("role"))
+    return spelt_out.withColumn("matched_by", F.lit("abbreviation"))
+
+
+def _translations(wordings: DataFrame, catalogue: DataFrame, postings: DataFrame) -> DataFrame:
+    """The foreign wordings whose descriptions single out one role. Descriptions are read only if there are any."""
+    foreign = wordings.where("foreign").select("key")
+    if foreign.isEmpty():
+        return catalogue.limit(0)
+    counts = materialize(word_counts(postings, "key"))
+    usual = materialize(usual_rates(counts))
+    native = counts.join(catalogue.join(foreign, "key", "left_anti"), "key")
+    similarities = (
+        of_length_one(typical_words(counts.join(foreign, "key"), "key", usual), "key")
+        .join(of_length_one(typical_words(native, "role", usual), "role"), "word")
+        .groupBy("key", "role")
+        .agg(F.expr("round(sum(key_weight * role_weight), 6) AS similarity"))
+    )
+    nearest = top_per_group(similarities, ["key"], [F.desc("similarity"), "role"], 2, "place").groupBy("key")
+    lead = F.expr("sum(if(place = 1, similarity, -similarity))")
+    is_clear = (F.max("similarity") >= TRANSLATION_SIMILARITY) & (lead >= TRANSLATION_LEAD)
+    found = nearest.agg(F.when(is_clear, F.min_by("role", "place")).alias("role"))
+    return found.dropna().withColumn("matched_by", F.lit("description"))
 
 
 def _with_initials_spelt_out(standard: DataFrame) -> DataFrame:

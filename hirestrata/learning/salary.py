@@ -20,8 +20,7 @@ from hirestrata.scratch import materialize
 log = logging.getLogger(__name__)
 
 CATEGORIES = ("capability_domain", "seniority", "city", "company_clean", "is_remote", "contract_type", "contract_time")
-FEWEST_FEATURES = 2**12
-MOST_FEATURES = 2**22
+FEATURES = 2**17
 # Pay further from the mean than this many standard deviations, such as that with an extra digit, is pulled in.
 PLAUSIBLE_DEVIATIONS = 3
 # The weight of the L2 penalty, counted in postings.
@@ -49,8 +48,8 @@ class PayModel:
         return F.least(F.greatest(log_pay, F.lit(self.lowest)), F.lit(self.highest))
 
 
-def train(paid: DataFrame) -> PayModel:
-    """Fit a model of `stated_pay`."""
+def train(paid: DataFrame, features: int = FEATURES) -> PayModel:
+    """Fit a model of `stated_pay`, with all words and categories hashed to `features` slots."""
     log_pay = F.log("stated_pay")
     # Rounding hides the order in which the tasks' sums were added up, so that reruns agree.
     moments = F.round(F.avg(log_pay), 6), F.round(F.stddev_pop(log_pay), 6)
@@ -58,7 +57,6 @@ def train(paid: DataFrame) -> PayModel:
     if not deviation:
         return PayModel(mean, mean)
     bounds = PayModel(mean - PLAUSIBLE_DEVIATIONS * deviation, mean + PLAUSIBLE_DEVIATIONS * deviation)
-    features = min(max(2 ** count.bit_length(), FEWEST_FEATURES), MOST_FEATURES)
     examples = _with_features(paid, features).select("job_id", "features", bounds.plausible(log_pay).alias("label"))
     regression = LinearRegression(
         regParam=PENALTY / count, standardization=False, solver="l-bfgs", maxIter=MOST_ITERATIONS

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestrata.functions.roles import title_parts
-from hirestrata.functions.text import words_of
 from hirestrata.functions.titles import DEFAULT_CAPABILITY
+from hirestrata.learning.profiles import of_length_one, typical_words, usual_rates, word_counts
 from hirestrata.learning.training import SEED, in_fixed_order
 from hirestrata.operators.dedup import keep_first
 from hirestrata.operators.joins import join_null_safe
@@ -27,15 +27,10 @@ from hirestrata.scratch import materialize
 # More clusters are fitted than there will be themes, and those at least this similar are then merged.
 CLUSTERS = 32
 SAME_THEME_SIMILARITY = 0.5
-# A theme has several roles and at least this share of the clustered postings. All else goes to the theme REST.
-SMALLEST_THEME_SHARE = 0.02
+# The theme of the postings whose descriptions resemble no cluster.
 REST = 0
 LISTED_WORDS = 8
 DIMENSIONS = 1024
-# A word is typical of a group that uses it this many times as often as all postings do, and by so many standard
-# deviations more. That leaves out boilerplate and stop words, in any language.
-TYPICAL_LIFT = 1.5
-TYPICAL_DEVIATIONS = 3
 # A theme at least this similar to an existing domain is a gap in that domain's rules, not a new domain.
 SAME_DOMAIN_SIMILARITY = 0.5
 # A title word is a safe keyword if at least this share of the unclassified postings that have it are in the theme.
@@ -53,13 +48,14 @@ def discover_themes(silver: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     counts = materialize(_word_counts(silver))
     is_other = F.col("capability_domain") == DEFAULT_CAPABILITY
     unclassified = counts.where(is_other)
-    usual = materialize(_usual_rates(counts))
+    usual = materialize(usual_rates(counts))
 
-    assigned = _sizeable(_cluster(_profiles(unclassified.where("role IS NOT NULL"), "role", usual), clusters))
+    worded = unclassified.where("role IS NOT NULL")
+    assigned = _numbered(_with_rare_roles(_cluster(typical_words(worded, "role", usual), clusters), worded, usual))
     themed = materialize(join_null_safe(unclassified, assigned, ["role"], "left").fillna(REST, ["theme"]))
     is_theme = F.col("theme") != REST
-    theme_profiles = materialize(_profiles(themed.where(is_theme), "theme", usual))
-    domain_profiles = _profiles(counts.where(~is_other), "capability_domain", usual)
+    theme_profiles = materialize(typical_words(themed.where(is_theme), "theme", usual))
+    domain_profiles = typical_words(counts.where(~is_other), "capability_domain", usual)
 
     roles = themed.where("word IS NULL").select("theme", "role", "postings")
     summary = roles.groupBy("theme").agg(F.sum("postings").alias("postings"), F.count("*").alias("roles"))
@@ -78,47 +74,10 @@ def discover_themes(silver: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 
 def _word_counts(silver: DataFrame) -> DataFrame:
-    """Postings per domain, unclassified role and description word. The null word counts every posting.
-
-    Words that only repeat the posting's title or company say nothing of their own, and are left out.
-    """
-    first_part = F.array_join(F.get(title_parts("job_title"), 0), " ")
-    role = F.when(F.col("capability_domain") == DEFAULT_CAPABILITY, first_part)
-    echoed = words_of(F.lower(F.concat_ws(" ", "job_title", "company_name_searched", "company")))
-    own_words = F.array_except(words_of(F.lower(F.concat_ws("", "description"))), echoed)
-    return (
-        silver.select("capability_domain", role.alias("role"), F.array_append(own_words, F.lit(None)).alias("words"))
-        .select("capability_domain", "role", F.explode_outer("words").alias("word"))
-        .groupBy("capability_domain", "role", "word")
-        .agg(F.count("*").alias("postings"))
-    )
-
-
-def _usual_rates(counts: DataFrame) -> DataFrame:
-    """Each word with `usual`, the share of all postings that have it."""
-    all_postings = counts.where("word IS NULL").agg(F.sum("postings")).scalar()
-    words = counts.where("word IS NOT NULL").groupBy("word").agg(F.sum("postings").alias("postings"))
-    return words.select("word", (F.col("postings") / all_postings).alias("usual"))
-
-
-def _rates(counts: DataFrame, group: str) -> DataFrame:
-    """For each group and word: the `postings` with the word, the group's `size`, and their quotient `rate`."""
-    totals = counts.groupBy(group, "word").agg(F.sum("postings").alias("postings"))
-    sizes = totals.where("word IS NULL").select(group, F.col("postings").alias("size"))
-    sized = join_null_safe(totals.where("word IS NOT NULL"), sizes, [group])
-    return sized.withColumn("rate", F.expr("postings / size"))
-
-
-def _profiles(counts: DataFrame, group: str, usual: DataFrame) -> DataFrame:
-    """Each group's typical words, weighted by how much more often than usual it has them."""
-    excess = F.col("rate") - F.col("usual")
-    typical = (
-        (F.col("postings") > 1)
-        & (F.col("rate") >= F.col("usual") * TYPICAL_LIFT)
-        & (excess >= F.expr("sqrt(usual * (1 - usual) / size)") * TYPICAL_DEVIATIONS)
-    )
-    weight = (excess * F.log(F.col("rate") / F.col("usual"))).alias("weight")
-    return _rates(counts, group).join(usual, "word").where(typical).select(group, "size", "word", weight)
+    """The `word_counts` per domain and, for unclassified postings, per `role`: the whole wording of the title."""
+    wording = F.nullif(F.array_join(F.flatten(title_parts("job_title")), " "), F.lit(""))
+    role = F.when(F.col("capability_domain") == DEFAULT_CAPABILITY, wording)
+    return word_counts(silver.withColumn("role", role), "capability_domain", "role")
 
 
 def _cluster(role_profiles: DataFrame, clusters: int) -> DataFrame:
@@ -156,28 +115,29 @@ def _merged(centres: np.ndarray) -> list[int]:
     return [group_of[cluster] for cluster in range(len(centres))]
 
 
-def _sizeable(grouped_roles: DataFrame) -> DataFrame:
-    """The roles whose group is large enough to be a `theme`. The windows see one row per group."""
-    themes = (
-        grouped_roles.groupBy("group")
-        .agg(F.sum("size").alias("postings"), F.count("*").alias("roles"))
-        .withColumn("share", share_within("postings"))
-        .where((F.col("roles") > 1) & (F.col("share") >= SMALLEST_THEME_SHARE))
-        .withColumn("theme", F.row_number().over(Window.orderBy(F.desc("postings"), "group")))
-    )
+def _with_rare_roles(clustered: DataFrame, counts: DataFrame, usual: DataFrame) -> DataFrame:
+    """Add the roles with too few postings for a profile, each in the `group` whose typical words it uses most."""
+    groups = of_length_one(typical_words(counts.join(clustered.drop("size"), "role"), "group", usual), "group")
+    rare = counts.join(clustered, "role", "left_anti")
+    fit = F.expr("round(sum(postings * group_weight), 6) AS fit")
+    fits = rare.join(groups, "word").groupBy("role", "group").agg(fit)
+    best = keep_first(fits, ["role"], [F.desc("fit"), "group"]).join(rare.where("word IS NULL"), "role")
+    return clustered.union(best.select("role", "postings", "group"))
+
+
+def _numbered(grouped_roles: DataFrame) -> DataFrame:
+    """Each role's `theme`: the number of its group by falling size, however small. The window sees a row per group."""
+    grouped_roles = materialize(grouped_roles)
+    themes = grouped_roles.groupBy("group").agg(F.sum("size").alias("postings"))
+    themes = themes.withColumn("theme", F.row_number().over(Window.orderBy(F.desc("postings"), "group")))
     return grouped_roles.join(themes, "group").select("role", "theme")
 
 
 def _closest_domain(theme_profiles: DataFrame, domain_profiles: DataFrame) -> DataFrame:
     """Each theme's most similar domain, by the cosine of their profiles."""
-
-    def unit(profiles: DataFrame, group: str) -> DataFrame:
-        lengths = profiles.groupBy(group).agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-        return profiles.join(lengths, group).select(group, "word", F.expr(f"weight / length AS {group}_weight"))
-
     similarities = (
-        unit(theme_profiles, "theme")
-        .join(unit(domain_profiles, "capability_domain"), "word")
+        of_length_one(theme_profiles, "theme")
+        .join(of_length_one(domain_profiles, "capability_domain"), "word")
         .groupBy("theme", F.col("capability_domain").alias("closest_domain"))
         .agg(F.expr("round(sum(theme_weight * capability_domain_weight), 4) AS similarity"))
     )

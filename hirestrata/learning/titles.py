@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from hirestrata.learning.training import in_fixed_order
 
 log = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 2**17
+FEATURES = 2**15
 PIECE_LENGTH = 4
 # The weight of the L2 penalty, counted in examples, so that it fades as examples are added.
 PENALTY = 1.0
@@ -52,8 +52,11 @@ class TitleModel:
         return self.predict(labelled.select("job_title", label)).agg(F.avg(hits)).first()[0]
 
 
-def train(labelled: DataFrame, label: str) -> TitleModel:
-    """Fit a model of the column `label` from `job_title`. Repeated examples are folded into weights."""
+def train(labelled: DataFrame, label: str, features: int = FEATURES) -> TitleModel:
+    """Fit a model of the column `label` from `job_title`. Repeated examples are folded into weights.
+
+    Every term, however rare, is hashed to one of `features` slots.
+    """
     per_label = dict(labelled.groupBy(label).count().collect())
     labels = sorted(per_label)
     if len(labels) < 2:
@@ -62,7 +65,7 @@ def train(labelled: DataFrame, label: str) -> TitleModel:
     examples = labelled.groupBy(title_words("job_title").alias("words"), label_no).count()
     count = sum(per_label.values())
     steps = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
         LogisticRegression(weightCol="count", regParam=PENALTY / count, standardization=False, maxIter=MOST_ITERATIONS),
     ]
     with in_fixed_order(_with_terms(examples), count, ["words", "label"]) as arranged:

@@ -143,7 +143,7 @@ def test_words_keep_accents_and_other_scripts(spark):
 
 def test_title_parts_drop_level_remarks_and_codes(spark):
     cases = [
-        ("Sr. Analyste de données, Billing (Remote) #R1234", [["analyst", "data"], ["billing"]], "analyst data"),
+        ("Sr. Analyste de données, Billing (Remote) #R1234", [["data", "analyst"], ["billing"]], "analyst data"),
         ("Data Analyst II", [["data", "analyst"]], "analyst data"),
         ("Senior", [], None),
     ]

@@ -133,3 +133,36 @@ def test_titles_meet_in_standard_roles(spark):
     rows += [posting("2", title) for title in [*single, None]]
     expected = [(title, *role, 1 + (title in common)) for title, role in (common | single).items()]
     assert_same_rows(roles.canonical_roles(postings(spark, *rows)), expected)
+
+
+def test_short_forms_and_languages_are_learnt_and_different_roles_stay_apart(spark):
+    tasks = {
+        "Nurse": "patients clinic triage",
+        "Infirmière": "patients clinic triage",
+        "Software Developer": "commits reviews releases",
+        "Software Engineer": "commits reviews releases",
+        "Product Manager": "roadmaps interviews launches",
+        **dict.fromkeys(["C++ Developer", "C# Developer", "Sales Associate", "Sales Lead", "TBD", "N/A"]),
+        **dict.fromkeys(["Technicienne réseau", "QA", "QA Engineer"]),
+    }
+    rows = [posting("1", title, searched=name, description=text) for title, text in tasks.items() for name in "ABCD"]
+    rows += [posting("2", title) for title in ("Software Dev", "Software Eng", "Product Mgr")]
+    expected = {title: title.lower() for title in tasks} | {
+        "Infirmière": "nurse",
+        "Technicienne réseau": "network technician",
+        "Software Dev": "software developer",
+        "Software Eng": "software engineer",
+        "Product Mgr": "product manager",
+        "TBD": "unknown",
+        "N/A": "unknown",
+    }
+    found = roles.canonical_roles(postings(spark, *rows)).select("job_title", "canonical_role")
+    assert_same_rows(found, expected.items())
+
+
+def test_themes_read_the_whole_title_and_may_be_small(spark):
+    jobs = [("Manager, Kitchen", "ovens menus")] * 400 + [("Manager, Ward", "patients triage")] * 400
+    jobs += [("Beekeeper", "hives honey")] * 5 + [("Apiarist", "hives")]
+    rows = [posting(str(number), title, description=text) for number, (title, text) in enumerate(jobs)]
+    found = themes.discover_themes(silver.refine(postings(spark, *rows))).select("top_roles", "postings")
+    assert_same_rows(found, [("manager kitchen", 400), ("manager ward", 400), ("beekeeper, apiarist", 6)])
