@@ -68,7 +68,6 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     if any(map(_is_from_lake, parameters)):
         command.add_argument("--lake", required=True, metavar="FOLDER", help="the lakehouse's root folder")
         command.add_argument("--lake-name", default=DEFAULT_NAME, help="the prefix of its namespaces in the catalog")
-        command.add_argument("--bronze-archive", metavar="PATH", help="Parquet files that count as old Bronze rows")
     for parameter in parameters:
         if parameter.annotation is not SparkSession and not _is_from_lake(parameter):
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option_of(parameter))
@@ -93,7 +92,7 @@ def _option_of(parameter: Parameter) -> dict:
 
 
 def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
-    lake = options.lake and Lakehouse(spark, options.lake, options.lake_name, options.bronze_archive)
+    lake = options.lake and Lakehouse(spark, options.lake, options.lake_name)
 
     def value_of(parameter: Parameter) -> object:
         if parameter.annotation is SparkSession:

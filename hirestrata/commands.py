@@ -7,13 +7,27 @@ from collections.abc import Callable
 
 from hirestrata.learning import forecast, roles, salary, segments, themes, titles
 from hirestrata.learning import queries as model_queries
-from hirestrata.plans import backfill, bronze, drill, extract, gold, latest, medallion, reclassify, silver
+from hirestrata.plans import (
+    backfill,
+    bronze,
+    compaction,
+    drill,
+    extract,
+    gold,
+    latest,
+    medallion,
+    reclassify,
+    rollout,
+    silver,
+    withdrawal,
+)
 from hirestrata.plans import queries as job_queries
 from hirestrata.reports import (
     derivations,
     employers,
     extraction,
     history,
+    lifetimes,
     pay,
     quality,
     rivals,
@@ -38,8 +52,10 @@ JOBS = {
     "fetch": search.fetch_run,
     "run": medallion.run,
     "recovery_drill": drill.run_with_stops,
+    "publication_drill": drill.reprocess_with_stops,
     "reprocess": medallion.reprocess,
     "inspect_pages": bronze.inspect_pages,
+    "bronze_adopt": bronze.adopt_history,
     "bronze_ingest": bronze.ingest,
     "bronze_load_batch": bronze.load_batch,
     "silver_incremental": silver.run_incremental,
@@ -47,12 +63,15 @@ JOBS = {
     "silver_catch_up": silver.catch_up,
     "silver_backfill": backfill.backfill,
     "silver_rejects": silver.quarantine_rejects,
+    "silver_compact": compaction.compact_silver,
+    "withdraw": withdrawal.withdraw,
     "latest_start": latest.start_from,
     "latest_merge": latest.merge_batch,
     "gold_publish": gold.publish,
     "gold_refresh": gold.refresh_months,
     "gold_refresh_load": gold.refresh_load,
-    "gold_roll_out": reclassify.roll_out,
+    "gold_roll_out": rollout.roll_out,
+    "gold_roll_back": rollout.roll_back,
     "dashboard_extract": extract.refresh_extract,
     "breadth_summaries": sketches.store_breadth_summaries,
 }
@@ -100,6 +119,8 @@ REPORTS = _by_name(
     employers.employer_mismatch,
     employers.employer_near_matches,
     employers.employer_name_groups,
+    employers.family_tech_mix,
+    employers.companies_to_track,
     history.posting_versions,
     history.repost_chains,
     history.vacancy_tech_mix,
@@ -120,6 +141,7 @@ REPORTS = _by_name(
     extraction.extraction_profile,
     extraction.tracked_company_coverage,
     extraction.listing_churn,
+    lifetimes.posting_lifetimes,
     extraction.search_overlap,
     quality.batch_column_profile,
     quality.bronze_validation,

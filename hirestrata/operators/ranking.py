@@ -37,6 +37,13 @@ def with_dense_rank(rows: DataFrame, keys: Sequence[str], count: str, rank: str)
     return grouped.join(ranks, ["_group", count], "left").select(*rows.columns, rank)
 
 
+def with_rank(rows: DataFrame, count: str, rank: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater `count`. Only the distinct counts are sorted, as above."""
+    ahead = F.sum("_rows").over(Window.orderBy(F.desc(count))) - F.col("_rows")
+    ranks = rows.groupBy(count).agg(F.count("*").alias("_rows")).select(count, (ahead + 1).cast("int").alias(rank))
+    return rows.join(ranks, count).select(*rows.columns, rank)
+
+
 def share_within(count: str, *keys: str) -> Column:
     """A row's share of its group's total. Meant for aggregated rows, of which a group has only a handful."""
     return F.col(count) / F.sum(count).over(Window.partitionBy(*keys))

@@ -2,7 +2,7 @@
 
 Running the months one by one would scan Bronze once for each. Instead the high-water marks of all runs are
 worked out together from three narrow columns and written to the run log; with the marks known, the runs no longer
-depend on each other, and many are appended in one load.
+depend on each other, and one pass over Bronze gives the rows of all. Each run is still a load of its own.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from hirestrata.functions.titles import has_usable_title
 from hirestrata.operators.dedup import keep_first
 from hirestrata.plans import silver
 from hirestrata.schemas import LONG, TEXT, UTC_TIME, record
+from hirestrata.scratch import staging
 from hirestrata.sources.inputs import small_frame
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.tables import LOAD_ID, Table
+from hirestrata.sources.tables import LOAD_ID, Table, is_one_of
 
-MONTHS_PER_LOAD = 12
+MONTHS_PER_WRITE = 36
 
 RUN_LOG = record(run_month=TEXT, mark_before=UTC_TIME, rows_read=LONG, rows_appended=LONG, mark_after=UTC_TIME)
+_LOAD_PREFIX = "backfill-"
 _PLANNED_RUN = record(RUN_LOG, silver_load=TEXT)
 _RUN_READS = record(extracted_month=TEXT, run_month=TEXT, mark_before=UTC_TIME)
 
@@ -32,18 +34,26 @@ _RUN_READS = record(extracted_month=TEXT, run_month=TEXT, mark_before=UTC_TIME)
 Marks = dict[str, datetime]
 
 
-def backfill(lake: Lakehouse, months_per_load: int = MONTHS_PER_LOAD) -> None:
+def backfill(lake: Lakehouse, months_per_write: int = MONTHS_PER_WRITE) -> None:
     """Run every month that the log does not have yet. After a stop, only the unfinished loads are written."""
     logged = _log_table(lake).read().orderBy("run_month").collect()
     mark = logged[-1].mark_after if logged else silver.high_water_mark(lake)
-    planned = _plan(lake.bronze.read(), mark, logged[-1].run_month if logged else "", months_per_load)
+    planned = _plan(silver.bronze_after(lake, mark), mark, logged[-1].run_month if logged else "")
     if planned:
         _log_table(lake).append(small_frame(lake.spark, planned, _PLANNED_RUN), planned[0].silver_load)
-    runs = logged + planned
-    for load_id in _unfinished_loads(lake, runs):
-        marks = {run.run_month: run.mark_before for run in runs if run.silver_load == load_id}
-        firsts = keep_first(_rows_by_run(lake.bronze.read(), marks), ["run_month", "job_id"], ["extracted_at"])
-        lake.silver.append(silver.stamped(silver.label(firsts.drop("run_month"))), load_id)
+    loads = _unfinished_loads(lake, logged + planned)
+    if not loads:
+        return
+    marks = {run.run_month: run.mark_before for run in logged + planned if run.silver_load in loads}
+    read = _rows_by_run(silver.bronze_after(lake, min(marks.values())), marks)
+    firsts = keep_first(read, ["run_month", "job_id"], ["extracted_at"])
+    rows = silver.stamped(silver.label(firsts)).withColumn(LOAD_ID, F.concat(F.lit(_LOAD_PREFIX), "run_month"))
+    with staging(lake.spark) as stage:
+        if len(loads) > months_per_write:
+            rows = stage(rows.hint("rebalance", LOAD_ID).sortWithinPartitions(LOAD_ID))
+        for first in range(0, len(loads), months_per_write):
+            notes = {load_id: {} for load_id in loads[first : first + months_per_write]}
+            lake.silver.replace_partitions(rows.where(is_one_of(LOAD_ID, notes)).drop("run_month"), notes=notes)
 
 
 def run_log(lake: Lakehouse) -> DataFrame:
@@ -63,7 +73,7 @@ def _unfinished_loads(lake: Lakehouse, runs: Iterable[Row]) -> list[str]:
     return sorted({run.silver_load for run in runs if run.rows_appended} - lake.silver.loads())
 
 
-def _plan(bronze: DataFrame, mark: datetime, last_run: str, months_per_load: int) -> list[Row]:
+def _plan(bronze: DataFrame, mark: datetime, last_run: str) -> list[Row]:
     """The log rows of the runs after the month `last_run`.
 
     A run's mark is the latest row that the runs before it appended. The first guess is the latest row with a
@@ -84,9 +94,9 @@ def _plan(bronze: DataFrame, mark: datetime, last_run: str, months_per_load: int
             rows_read=outcomes[month].rows_read,
             rows_appended=outcomes[month].rows_appended,
             mark_after=outcomes[month].latest or marks[month],
-            silver_load=f"backfill-{months[position - position % months_per_load]}",
+            silver_load=_LOAD_PREFIX + month,
         )
-        for position, month in enumerate(months)
+        for month in months
     ]
 
 

@@ -3,34 +3,35 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestrata.functions.times import parse_iso_time
-from hirestrata.functions.values import nullify_nan
+from hirestrata.functions.values import is_nan_text, nullify_nan
 from hirestrata.operators.dedup import absent_from, keep_first
-from hirestrata.operators.joins import join_null_safe
+from hirestrata.operators.joins import join_null_safe, rows_with_keys
 from hirestrata.schemas import BATCH, BRONZE, PAGE, TEXT, record, require_schema
 from hirestrata.scratch import cached, materialize
 from hirestrata.sources.lakehouse import Lakehouse
 from hirestrata.sources.pages import (
     ID_ONLY,
     PAGE_KEY,
-    distinct_pages,
     flatten,
     follow_paging,
+    has_request,
     is_unreadable,
     parse_pages,
     used_pages,
     with_entry_counts,
 )
-from hirestrata.sources.tables import LOAD_ID, Table
+from hirestrata.sources.tables import LOAD_ID, LoadConflict, Table, fingerprint
 
 log = logging.getLogger(__name__)
 
-QUARANTINED_PAGE = record(PAGE, page_state=TEXT)
+QUARANTINED_PAGE = record(PAGE, page_state=TEXT, damaged_in=TEXT)
+HISTORY_LOAD = "history"
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,12 @@ def search_list(tracked: DataFrame) -> DataFrame:
 
 
 def tracked_postings(pages: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The postings on the used pages of tracked searches, with the name's first place in the search list."""
+    """The id and place of each posting on the used pages of tracked searches, with the name's `company_seq`."""
     places = search_list(tracked).withColumnRenamed("company_name", "company_name_searched")
-    searches = join_null_safe(follow_paging(pages), places, ["company_name_searched"])
-    return flatten(used_pages(searches), "company_seq")
+    searches = join_null_safe(follow_paging(pages, ID_ONLY), places, ["company_name_searched"])
+    entries = used_pages(searches).selectExpr("*", "posexplode(results.id) AS (position, job_id)")
+    place = "fetched_at AS extracted_at", "position + 1 AS result_no"
+    return entries.selectExpr(*PAGE_KEY, *place, "job_id", "company_seq")
 
 
 def first_sightings(postings: DataFrame) -> DataFrame:
@@ -59,14 +62,22 @@ def first_sightings(postings: DataFrame) -> DataFrame:
 
 
 def new_sightings(sightings: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The cleaned first sightings that loading the runs one after the other would append, found in one pass.
+    """The first sightings that loading the runs one after the other would append, found in one pass.
 
     An unseen id is loaded by the earliest run that has it. A row without an id is always new.
     """
-    cleaned = nullify_nan(sightings)
-    has_id = F.col("job_id").isNotNull()
-    unseen = keep_first(absent_from(cleaned.where(has_id), bronze, "job_id"), ["job_id"], ["run_id"])
-    return unseen.unionByName(cleaned.where(~has_id))
+    has_id = F.col("job_id").isNotNull() & ~is_nan_text("job_id")
+    unseen = keep_first(absent_from(sightings.where(has_id), bronze, "job_id"), ["job_id"], ["run_id"])
+    return unseen.unionByName(sightings.where(~has_id))
+
+
+def postings_at(pages: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The whole, cleaned postings of some cached sightings. No other page is parsed."""
+    page = F.to_json(F.struct(*PAGE_KEY)).alias("page")
+    holding = rows_with_keys(pages.select("*", page), sightings.select(page), "page")
+    place = F.to_json(F.struct(*PAGE_KEY, F.col("extracted_at").cast(TEXT), "result_no", "job_id")).alias("place")
+    postings = rows_with_keys(flatten(parse_pages(holding)).select("*", place), sightings.select(place), "place")
+    return nullify_nan(keep_first(postings, ["place"], ["result_no"]).select(*BRONZE.names))
 
 
 def clean_batch(batch: DataFrame) -> DataFrame:
@@ -75,12 +86,23 @@ def clean_batch(batch: DataFrame) -> DataFrame:
     return nullify_nan(first.withColumn("created", parse_iso_time("created")))
 
 
+def adopt_history(lake: Lakehouse, history: str, load_id: str = HISTORY_LOAD) -> None:
+    """Take over the Parquet files of earlier postings as a load of Bronze, unchanged and without copying them."""
+    lake.bronze.adopt(history, load_id)
+
+
 def ingest(lake: Lakehouse, pages: DataFrame, tracked: DataFrame, load_id: str) -> LoadReport:
-    """Append the unseen postings of landed responses to Bronze. Bad pages end their search, not the job."""
-    if load_id in lake.bronze.loads():
-        return _finished_before(load_id)
+    """Append the unseen postings of landed responses to Bronze. Bad pages end their search, not the job.
+
+    Paging, repeats and what Bronze knows are settled on ids alone, so only new postings are read in full and
+    shuffled. See `append_unseen` for a `load_id` that has been used.
+    """
     with cached(first_sightings(tracked_postings(pages, tracked))) as sightings:
-        return _append(lake, sightings, new_sightings(sightings, lake.bronze.read()), load_id)
+        offered = fingerprint(sightings.drop("company_seq"))
+        if load_id in lake.bronze.loads():
+            return _finished_before(lake, load_id, offered)
+        with cached(new_sightings(sightings, lake.bronze.read())) as new:
+            return _append(lake, postings_at(pages, new), new.count(), load_id, offered)
 
 
 def load_batch(lake: Lakehouse, batch: DataFrame, load_id: str) -> LoadReport:
@@ -89,22 +111,30 @@ def load_batch(lake: Lakehouse, batch: DataFrame, load_id: str) -> LoadReport:
 
 
 def append_unseen(lake: Lakehouse, postings: DataFrame, load_id: str) -> LoadReport:
-    """Append those of the cleaned, distinct `postings` whose id is null or not yet in Bronze."""
-    if load_id in lake.bronze.loads():
-        return _finished_before(load_id)
-    with cached(postings) as offered:
-        return _append(lake, offered, absent_from(offered, lake.bronze.read(), "job_id"), load_id)
+    """Append those of the cleaned, distinct `postings` whose id is null or not yet in Bronze.
+
+    Repeating a finished load appends nothing and reports its first counts. Other postings under its name are a
+    `LoadConflict`.
+    """
+    with cached(postings.select(*BRONZE.names)) as postings:
+        offered = fingerprint(postings)
+        if load_id in lake.bronze.loads():
+            return _finished_before(lake, load_id, offered)
+        with cached(absent_from(postings, lake.bronze.read(), "job_id")) as new:
+            return _append(lake, new, new.count(), load_id, offered)
 
 
 def page_quarantine(lake: Lakehouse) -> Table:
-    """Failed and malformed responses, with their raw text."""
+    """Failed and malformed responses and damaged lines of the landing folder, with their raw text."""
     return lake.table("bronze", "page_quarantine", QUARANTINED_PAGE, [LOAD_ID])
 
 
 def quarantine_pages(lake: Lakehouse, parsed_pages: DataFrame, load_id: str) -> None:
     """Set the unreadable responses aside, so that they can be inspected and fetched again."""
-    unreadable = parsed_pages.where(is_unreadable()).select(*QUARANTINED_PAGE.names)
-    page_quarantine(lake).append(distinct_pages(unreadable), load_id)
+    unreadable = parsed_pages.where(is_unreadable()).to(QUARANTINED_PAGE)
+    unreadable = unreadable.withColumn("page_state", F.when(has_request(), F.col("page_state")).otherwise("damaged"))
+    line = F.when(~has_request(), F.struct("damaged_in", "body"))
+    page_quarantine(lake).append(keep_first(unreadable, [*PAGE_KEY, line], ["fetched_at"]), load_id)
 
 
 def inspect_pages(lake: Lakehouse, pages: DataFrame, load_id: str) -> DataFrame:
@@ -115,19 +145,20 @@ def inspect_pages(lake: Lakehouse, pages: DataFrame, load_id: str) -> DataFrame:
     counted = with_entry_counts(parse_pages(pages, ID_ONLY))
     inspected = materialize(counted.withColumn("body", F.when(is_unreadable(), F.col("body"))))
     quarantine_pages(lake, inspected, load_id)
-    return inspected.select(*PAGE_KEY, "page_state", "postings", "missing_ids").distinct()
+    return inspected.where(has_request()).select(*PAGE_KEY, "page_state", "postings", "missing_ids").distinct()
 
 
-def _append(lake: Lakehouse, offered: DataFrame, new: DataFrame, load_id: str) -> LoadReport:
-    with cached(new.select(*BRONZE.names)) as rows:
-        loaded = rows.count()
-        report = LoadReport(loaded, offered.count() - loaded)
-        if loaded:
-            lake.bronze.append(rows, load_id)
+def _append(lake: Lakehouse, new: DataFrame, loaded: int, load_id: str, offered: list) -> LoadReport:
+    report = LoadReport(loaded, offered[0] - loaded)
+    if loaded:
+        lake.bronze.append(new.select(*BRONZE.names), load_id, offered=offered, report=asdict(report))
     log.info("Bronze load %s: %s", load_id, report)
     return report
 
 
-def _finished_before(load_id: str) -> LoadReport:
+def _finished_before(lake: Lakehouse, load_id: str, offered: list) -> LoadReport:
+    note = lake.bronze.note(load_id)
+    if note.get("offered") != offered:
+        raise LoadConflict(lake.bronze, load_id)
     log.info("Bronze load %s was finished before; nothing is appended again.", load_id)
-    return LoadReport(loaded=0, skipped=0)
+    return LoadReport(**note["report"])

@@ -1,14 +1,18 @@
-"""A recovery drill: evidence, on your own storage and data, that a stopped run loses and doubles nothing."""
+"""Recovery drills: evidence, on your own storage and data, that a stopped job loses and doubles nothing."""
 
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hirestrata.plans import medallion
+from hirestrata.plans import gold, medallion, silver
+from hirestrata.scratch import materialize
 from hirestrata.sources.lakehouse import LAYERS, Lakehouse
-from hirestrata.sources.tables import Partition, Table
+from hirestrata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -20,30 +24,52 @@ class Stopped(Exception):
 def run_with_stops(lake: Lakehouse, pages: DataFrame, tracked: DataFrame, run_name: str) -> DataFrame:
     """Do a scheduled run, but stop and restart it once in each layer; return the census of the final tables.
 
-    Each stop comes at the worst moment: the layer's files are written, only half of its partitions point at them,
-    and the stage has not reported success. Each restart has nothing to go by but what is stored.
+    Each stop comes at the worst moment: the layer's files are written and their publication has begun, but readers
+    do not see them yet. A stage with nothing to write is stopped just before it reports success. Each restart has
+    nothing to go by but what is stored.
     """
     for layer in LAYERS:
         try:
-            medallion.run(_StoppingLakehouse(lake, layer), pages, tracked, run_name)
+            for report in medallion.stages(_StoppingLakehouse(lake, layer), pages, tracked, run_name):
+                if report.stage == layer:
+                    raise Stopped(layer)
         except Stopped:
             log.info("Run %s was stopped in %s.", run_name, layer)
-        else:
-            log.warning("Run %s had nothing to write to %s, so it could not be stopped there.", run_name, layer)
     lake = lake.reopened()
     medallion.run(lake, pages, tracked, run_name)
     return medallion.layer_census(lake)
 
 
+def reprocess_with_stops(lake: Lakehouse) -> DataFrame:
+    """Rebuild Silver and republish Gold, failing each once; return what a plain SQL reader saw in each `phase`.
+
+    The phases are 'before', 'failed' and 'after'. The first two must agree: a table changes all at once or not at all.
+    """
+    seen = []
+
+    def look(layer: str, name: str, phase: str) -> None:
+        counts = medallion.census(layer, lake.spark.sql(f"SELECT * FROM {name}"))
+        seen.append(materialize(counts.select("layer", F.lit(phase).alias("phase"), *counts.columns[1:])))
+
+    for layer, publish in (("silver", silver.rebuild), ("gold", gold.publish)):
+        name = getattr(lake, layer).name
+        look(layer, name, "before")
+        with suppress(Stopped):
+            publish(_StoppingLakehouse(lake, layer))
+        look(layer, name, "failed")
+        publish(lake.reopened())
+        look(layer, name, "after")
+    return reduce(DataFrame.union, seen)
+
+
 class _StoppingTable(Table):
-    def _publish(self, locations: dict[Partition, str]) -> None:
-        super()._publish(dict(list(locations.items())[: len(locations) // 2]))
+    def _publish(self, statements: list[str]) -> None:
         raise Stopped(self.name)
 
 
 class _StoppingLakehouse(Lakehouse):
     def __init__(self, lake: Lakehouse, stopping_layer: str):
-        super().__init__(lake.spark, lake.root, lake.name, lake.bronze_archive)
+        super().__init__(lake.spark, lake.root, lake.name)
         self._stopping_layer = stopping_layer
 
     def _table_type(self, layer: str) -> type[Table]:

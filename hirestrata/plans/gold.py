@@ -1,4 +1,4 @@
-"""Gold: each company's tech hiring per capability domain and month, published month by month."""
+"""Gold: each company's tech hiring per capability domain and month, published in whole months."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from hirestrata.functions.titles import TECH_DOMAINS, is_tech
 from hirestrata.operators.ranking import with_dense_rank
+from hirestrata.plans.reclassify import as_published
 from hirestrata.schemas import GOLD
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.tables import is_one_of
+from hirestrata.sources.tables import Notes, is_one_of
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +35,8 @@ class GoldReport:
     months: list[Month]
 
 
-def tech_mix(silver: DataFrame) -> DataFrame:
-    """Count tech postings per company, domain and month, with shares and ranks.
+def tech_mix(silver: DataFrame, weight: str = "1") -> DataFrame:
+    """Count tech postings per company, domain and month, with shares and ranks. A row stands for `weight` postings.
 
     The five domain counts of a company's month are aggregated side by side in one row. Its total, shares and
     domain ranks then need no window, and a hot company or month is reduced before the shuffle. Tied domains
@@ -44,7 +45,7 @@ def tech_mix(silver: DataFrame) -> DataFrame:
     keys = ["company_clean", "year_month"]
     company_months = (
         silver.groupBy(*keys)
-        .agg(*(F.expr(f"count_if(capability_domain = '{domain}') AS {domain}") for domain in TECH_DOMAINS))
+        .agg(*(F.expr(f"sum(if(capability_domain = '{domain}', {weight}, 0)) AS {domain}") for domain in TECH_DOMAINS))
         .withColumn("total_tech_jobs", F.expr(" + ".join(TECH_DOMAINS)))
         .where("total_tech_jobs > 0")
     )
@@ -68,26 +69,29 @@ def tech_mix(silver: DataFrame) -> DataFrame:
 def publish(lake: Lakehouse, silver: DataFrame | None = None) -> GoldReport:
     """Compute Gold from the stored Silver table, or from `silver`, and replace the months that the result has.
 
-    Other months keep their rows, so an empty result changes nothing.
+    They all change at once. Other months keep their rows, so an empty result changes nothing. Like every job that
+    writes Gold, this follows the rules that have been rolled out.
     """
     return _replace_months(lake, tech_mix(_postings(lake, silver)))
 
 
-def refresh_months(lake: Lakehouse, months: Iterable[Month], silver: DataFrame | None = None) -> GoldReport:
+def refresh_months(
+    lake: Lakehouse, months: Iterable[Month], silver: DataFrame | None = None, load_id: str | None = None
+) -> GoldReport:
     """Recompute `months` from the stored Silver table, or from `silver`, and read no other month.
 
-    A month that has no postings any more is emptied.
+    A month that has no postings any more is emptied. With a `load_id`, the refresh is done only once.
     """
     months = list(months)
-    if not months:
+    if not months or load_id in lake.gold.loads():
         return GoldReport(rows=0, companies=0, postings=0, months=[])
     in_months = _postings(lake, silver).where(is_one_of("year_month", months))
-    return _replace_months(lake, tech_mix(in_months), also_empty=months)
+    return _replace_months(lake, tech_mix(in_months), months, {load_id: {}} if load_id else None)
 
 
 def refresh_load(lake: Lakehouse, load_id: str) -> GoldReport:
     """Recompute only the months into which the tech postings of one Silver load fall."""
-    return refresh_months(lake, touched_months(lake.silver.read_load(load_id)))
+    return refresh_months(lake, touched_months(as_published(lake, lake.silver.read_load(load_id))))
 
 
 def touched_months(new_silver: DataFrame) -> list[Month]:
@@ -97,11 +101,14 @@ def touched_months(new_silver: DataFrame) -> list[Month]:
 
 def _postings(lake: Lakehouse, silver: DataFrame | None) -> DataFrame:
     """On stored rows the filter reaches the Parquet reader; on rows yet to be labelled it would label them twice."""
-    return lake.silver.read().where(is_tech()) if silver is None else silver
+    return as_published(lake, lake.silver.read()).where(is_tech()) if silver is None else as_published(lake, silver)
 
 
-def _replace_months(lake: Lakehouse, gold: DataFrame, also_empty: Iterable[Month] = ()) -> GoldReport:
-    months = [month for (month,) in lake.gold.replace_partitions(gold, [(month,) for month in also_empty])]
+def _replace_months(
+    lake: Lakehouse, gold: DataFrame, also_empty: Iterable[Month] = (), notes: Notes | None = None
+) -> GoldReport:
+    replaced = lake.gold.replace_partitions(gold, [(month,) for month in also_empty], notes=notes)
+    months = [month for (month,) in replaced]
     written = lake.gold.read().where(is_one_of("year_month", months))
     rows, companies, postings = written.agg(F.count("*"), F.count_distinct("company_clean"), F.sum("job_count")).first()
     report = GoldReport(rows, companies, postings or 0, months)

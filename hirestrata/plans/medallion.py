@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestrata.functions.times import year_month_of
-from hirestrata.plans import bronze, gold, reclassify, silver
+from hirestrata.plans import bronze, gold, silver
 from hirestrata.schemas import TEXT, record
 from hirestrata.sources.inputs import small_frame
 from hirestrata.sources.lakehouse import LAYERS, Lakehouse
@@ -27,33 +28,26 @@ class StageReport:
     rows_written: int
 
 
-def run(
-    lake: Lakehouse,
-    pages: DataFrame,
-    tracked: DataFrame,
-    run_name: str,
-    rules: DataFrame | None = None,
-    from_month: str = "",
-) -> list[StageReport]:
+def run(lake: Lakehouse, pages: DataFrame, tracked: DataFrame, run_name: str) -> list[StageReport]:
     """Take newly landed `pages` through Bronze and Silver to the published Gold table.
 
     The stages hand over through the stored tables, and an error stops the run. To resume it, call this again with
-    the same `run_name`. Bronze and Silver each store a run as one load under that name and skip it once it is
-    finished; publishing Gold twice gives the same table.
-
-    Once `rules` have been rolled out, pass them here with their `from_month`, and Gold goes on following them.
+    the same pages and `run_name`. Bronze and Silver each store a run as one load under that name and skip it once it
+    is finished; publishing Gold twice gives the same table. Other pages under a used name are refused.
     """
+    reports = list(stages(lake, pages, tracked, run_name))
+    log.info("Run %s: %s", run_name, reports)
+    return reports
+
+
+def stages(lake: Lakehouse, pages: DataFrame, tracked: DataFrame, run_name: str) -> Iterator[StageReport]:
+    """The stages of `run`, each done only when its report is asked for."""
     ingested = bronze.ingest(lake, pages, tracked, run_name)
+    yield StageReport("bronze", ingested.loaded + ingested.skipped, ingested.loaded)
     refined = silver.run_incremental(lake, run_name)
-    relabelled = None if rules is None else reclassify.relabel_from(lake.silver.read(), rules, from_month)
-    published = gold.publish(lake, relabelled)
-    stages = [
-        StageReport("bronze", ingested.loaded + ingested.skipped, ingested.loaded),
-        StageReport("silver", refined.rows_read, refined.rows_written),
-        StageReport("gold", published.postings, published.rows),
-    ]
-    log.info("Run %s: %s", run_name, stages)
-    return stages
+    yield StageReport("silver", refined.rows_read, refined.rows_written)
+    published = gold.publish(lake)
+    yield StageReport("gold", published.postings, published.rows)
 
 
 def reprocess(lake: Lakehouse) -> gold.GoldReport:
@@ -64,14 +58,16 @@ def reprocess(lake: Lakehouse) -> gold.GoldReport:
 
 def layer_census(lake: Lakehouse) -> DataFrame:
     """Stored rows and distinct postings per layer and month: the figures that a restart must not change."""
-    rows = F.count("*").alias("row_count")
-    ids = F.count_distinct("job_id").alias("postings")
-    layers = {
-        "bronze": lake.bronze.read().groupBy(year_month_of("created").alias("year_month")).agg(rows, ids),
-        "silver": lake.silver.read().groupBy("year_month").agg(rows, ids),
-        "gold": lake.gold.read().groupBy("year_month").agg(rows, F.sum("job_count").alias("postings")),
-    }
-    return reduce(DataFrame.union, (counts.select(F.lit(name).alias("layer"), "*") for name, counts in layers.items()))
+    counts = (census(layer, getattr(lake, layer).read()) for layer in LAYERS)
+    return reduce(DataFrame.union, counts)
+
+
+def census(layer: str, rows: DataFrame) -> DataFrame:
+    """The rows and distinct postings per month in one layer's table."""
+    month = year_month_of("created") if layer == "bronze" else F.col("year_month")
+    postings = F.sum("job_count") if layer == "gold" else F.count_distinct("job_id")
+    counts = rows.groupBy(month.alias("year_month")).agg(F.count("*").alias("row_count"), postings.alias("postings"))
+    return counts.select(F.lit(layer).alias("layer"), "*")
 
 
 def unused_folders(lake: Lakehouse) -> DataFrame:

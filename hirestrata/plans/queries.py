@@ -6,14 +6,30 @@ and returns what the job stored. Where a job has earlier runs to build on, histo
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestrata.plans import backfill, bronze, drill, extract, gold, latest, medallion, reclassify, silver
+from hirestrata.plans import (
+    backfill,
+    bronze,
+    compaction,
+    drill,
+    extract,
+    gold,
+    latest,
+    medallion,
+    reclassify,
+    rollout,
+    silver,
+    withdrawal,
+)
 from hirestrata.plans.trials import SILVER_LABELS, gold_inputs, landed_pages, run_number, silver_rows, trial_lakehouse
 from hirestrata.schemas import BRONZE, SILVER
+from hirestrata.scratch import materialize
 from hirestrata.sources import pages
-from hirestrata.sources.inputs import read_as_delivered, read_input
+from hirestrata.sources.inputs import input_path, read_as_delivered, read_input
 from hirestrata.sources.lakehouse import Lakehouse
 from hirestrata.sources.tables import is_one_of
 
@@ -42,6 +58,26 @@ def bronze_load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze.read().select(*BRONZE.names)
 
 
+def bronze_adopt_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt the history, load the batch and ingest the pages; return what plain SQL counts after each stage."""
+    lake = Lakehouse.temporary(spark)
+    tracked = read_input(spark, data_dir, "tracked_companies")
+    stages = {
+        "history": (bronze.adopt_history, input_path(data_dir, "raw_job_postings")),
+        "batch": (bronze.load_batch, read_input(spark, data_dir, "posting_batch")),
+        "pages": (bronze.ingest, landed_pages(spark, data_dir), tracked),
+    }
+    census = f"""
+        SELECT :stage AS stage, left(string(date(extracted_at)), 7) AS extracted_month, count(*) AS row_count,
+            count(DISTINCT job_id) AS postings, count_if(job_id IS NULL) AS null_ids
+        FROM {lake.bronze.name} GROUP BY ALL"""
+    counts = []
+    for stage, (job, *inputs) in stages.items():
+        job(lake.reopened(), *inputs, stage)
+        counts.append(materialize(spark.sql(census, {"stage": stage})))
+    return reduce(DataFrame.union, counts)
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver from all of Bronze; return the stored table."""
     lake = trial_lakehouse(spark, data_dir)
@@ -73,6 +109,23 @@ def silver_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.run_log(lake)
 
 
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill Silver by monthly runs and merge their small files; return each month's figures and files."""
+    lake = trial_lakehouse(spark, data_dir)
+    backfill.backfill(lake)
+    # Nobody else reads a trial, so the replaced files can go at once.
+    return compaction.compact_silver(lake, grace_seconds=0)
+
+
+def withdraw_extraction(
+    spark: SparkSession, data_dir: str, start: str = "2026-02-01", end: str = "2026-03-01"
+) -> DataFrame:
+    """Build Silver and Gold, then withdraw a period of extraction; return the postings that this changed."""
+    lake = trial_lakehouse(spark, data_dir)
+    medallion.reprocess(lake)
+    return withdrawal.withdraw(lake, start, end)
+
+
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the Bronze rows that do not reach Silver; return each with its reason."""
     quarantine = silver.quarantine_rejects(trial_lakehouse(spark, data_dir))
@@ -123,7 +176,7 @@ def gold_rule_rollout(spark: SparkSession, data_dir: str, from_month: str = "202
     """Publish Gold, then republish it from `from_month` on under `title_rules`; return the table."""
     lake = trial_lakehouse(spark, data_dir)
     gold.publish(lake, silver_rows(spark, data_dir))
-    reclassify.roll_out(lake, read_input(spark, data_dir, "title_rules"), from_month)
+    rollout.roll_out(lake, read_input(spark, data_dir, "title_rules"), from_month)
     return lake.gold.read()
 
 
@@ -148,3 +201,11 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     medallion.reprocess(lake)
     tracked = read_input(spark, data_dir, "tracked_companies")
     return drill.run_with_stops(lake, landed_pages(spark, data_dir), tracked, "scheduled")
+
+
+def publish_all_at_once(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-15") -> DataFrame:
+    """Bring Silver and Gold from `cutoff` up to date, failing each once; return what a reader saw in between."""
+    lake = trial_lakehouse(spark, data_dir)
+    silver.run_incremental(lake, "at-cutoff", silver.as_of(lake.bronze.read(), cutoff))
+    gold.publish(lake)
+    return drill.reprocess_with_stops(lake)

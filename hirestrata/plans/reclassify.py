@@ -1,4 +1,4 @@
-"""Labelling postings by a rule list that is kept in a table, and rolling such a list out to Gold.
+"""Labelling postings by a rule list that is kept in a table, and by the lists that have been rolled out.
 
 A rule has a `rule_id`, a `rule_set`, a `keyword`, a `whole_word` flag and a `label`. Within a rule set the
 matching rule with the lowest id wins.
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from hirestrata.functions.titles import CAPABILITY_RULES, DEFAULT_CAPABILITY, DEFAULT_SENIORITY, SENIORITY_RULES
 from hirestrata.operators.terms import with_term_tags
-from hirestrata.plans import gold, silver
-from hirestrata.schemas import TITLE_RULES
+from hirestrata.schemas import TEXT, TITLE_RULES, record
 from hirestrata.sources.inputs import small_frame
 from hirestrata.sources.lakehouse import Lakehouse
+from hirestrata.sources.tables import Table
 
 # Each rule set, with the Silver column that it fills and the label for titles that no rule matches.
 RULE_SETS = {
@@ -56,17 +56,20 @@ def relabel(postings: DataFrame, rules: DataFrame) -> DataFrame:
     return matched.withColumns(labels).drop("_matches")
 
 
-def relabel_from(postings: DataFrame, rules: DataFrame, from_month: str) -> DataFrame:
-    """Silver rows with the labels of `rules` from `from_month` on. Earlier and undated postings keep theirs."""
-    is_recent = F.col("year_month") >= from_month
-    kept = postings.where(F.isnull("year_month") | ~is_recent)
-    return kept.union(relabel(postings.where(is_recent), rules).select(postings.columns))
+def rolled_out_rules(lake: Lakehouse) -> Table:
+    """The rule lists that Gold follows, each from its `from_month` until that of the next."""
+    return lake.table("gold", "rolled_out_rules", record(TITLE_RULES, from_month=TEXT), ["from_month"])
 
 
-def roll_out(lake: Lakehouse, rules: DataFrame, from_month: str) -> gold.GoldReport:
-    """Reprocess Bronze with `rules` and republish Gold from `from_month` on. Earlier history stays as published.
-
-    Silver keeps the built-in labels, so later scheduled runs must be given the same rules and month.
-    """
-    recent = silver.refine(lake.bronze.read()).where(F.col("year_month") >= from_month)
-    return gold.publish(lake, relabel(recent, rules))
+def as_published(lake: Lakehouse, postings: DataFrame) -> DataFrame:
+    """Silver rows with the labels by which Gold counts them. Undated ones, and those before any rollout, stay."""
+    starts = sorted(rolled_out_rules(lake).partitions()) if lake.has_table("gold", "rolled_out_rules") else []
+    if not starts:
+        return postings
+    month = F.col("year_month")
+    labelled = postings.where(month.isNull() | (month < starts[0][0]))
+    for start, end in zip(starts, [*starts[1:], None]):
+        ruled = postings.where((month >= start[0]) & (month < end[0] if end else True))
+        rules = rolled_out_rules(lake).read_partitions([start])
+        labelled = labelled.union(relabel(ruled, rules).select(postings.columns))
+    return labelled

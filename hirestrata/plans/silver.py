@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +16,10 @@ from hirestrata.functions.times import utc_time, year_month_of
 from hirestrata.functions.titles import capability_of, has_usable_title, seniority_of
 from hirestrata.operators.dedup import keep_first
 from hirestrata.operators.joins import join_null_safe, rows_with_keys
-from hirestrata.schemas import BRONZE, TEXT, record, require_schema
+from hirestrata.schemas import BRONZE, TEXT, UTC_TIME, record, require_schema
 from hirestrata.scratch import cached, materialize
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.tables import LOAD_ID, Table, is_one_of
+from hirestrata.sources.tables import LOAD_ID, LoadConflict, Table
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,7 @@ FIRST_MARK = datetime(2000, 1, 1)
 FULL_LOAD = "full"
 ROWS_THAT_FILL_MONTHLY_FILES = 500_000
 REJECT = record(BRONZE, reason=TEXT)
+PERIOD = record(start=UTC_TIME, end=UTC_TIME)
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,11 @@ def extracted_after(mark: datetime | str) -> Column:
     return F.col("extracted_at") > utc_time(mark)
 
 
+def extracted_within(start: datetime | str, end: datetime | str) -> Column:
+    """Whether a row was fetched from `start` until just before `end`."""
+    return (F.col("extracted_at") >= utc_time(start)) & (F.col("extracted_at") < utc_time(end))
+
+
 def as_of(postings: DataFrame, cutoff: datetime | str) -> DataFrame:
     """The rows that had been extracted by `cutoff`."""
     return postings.where(~extracted_after(cutoff))
@@ -86,55 +94,72 @@ def domain_breakdown(silver: DataFrame) -> DataFrame:
 
 
 def high_water_mark(lake: Lakehouse) -> datetime:
-    """The latest extraction stored in Silver. An error while reading stops the job; it is no first run."""
-    if not lake.silver.partitions():
-        return FIRST_MARK
-    return lake.silver.read().agg(F.max("extracted_at")).first()[0] or FIRST_MARK
+    """The latest extraction stored in Silver. A table that cannot be opened stops the job; it is no first run."""
+    return lake.silver.last_stamp() or FIRST_MARK
+
+
+def read_until(lake: Lakehouse) -> datetime:
+    """The latest extraction that any run has read. It lies above the mark if the latest rows were dropped."""
+    noted = (lake.silver.note(load_id).get("read_until") for load_id in lake.silver.loads())
+    return max([high_water_mark(lake), *map(datetime.fromisoformat, filter(None, noted))])
+
+
+def withdrawn_periods(lake: Lakehouse) -> Table:
+    """The periods of extraction, from `start` until before `end`, whose Bronze rows no job may use."""
+    return lake.table("silver", "withdrawn_periods", PERIOD, [LOAD_ID])
+
+
+def is_withdrawn(lake: Lakehouse) -> Column:
+    """Whether a row was extracted in one of the `withdrawn_periods`."""
+    periods = withdrawn_periods(lake).read().collect() if lake.has_table("silver", "withdrawn_periods") else []
+    return reduce(or_, (extracted_within(period.start, period.end) for period in periods), F.lit(False))
 
 
 def rebuild(lake: Lakehouse) -> SilverReport:
-    """Process all of Bronze and make the result the whole of Silver.
+    """Process all of Bronze and make the result the whole of Silver, which readers see all at once.
 
     Removing repeats spreads the rows evenly over the tasks. Where that gives each task enough rows to fill a file
     for every month, they are written from there, and a large history is shuffled only once.
     """
-    bronze = lake.bronze.read()
-    rows_read = bronze.count()
+    rows_read = lake.bronze.row_count()
     rows_per_task = rows_read / int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
-    postings = stamped(refine(bronze)).withColumn(LOAD_ID, F.lit(FULL_LOAD))
-    lake.silver.replace_all(postings, rebalance=rows_per_task < ROWS_THAT_FILL_MONTHLY_FILES)
+    postings = stamped(refine(lake.bronze.read().where(~is_withdrawn(lake)))).withColumn(LOAD_ID, F.lit(FULL_LOAD))
+    note = _note(FIRST_MARK, rows_read, lake.bronze.last_stamp())
+    lake.silver.replace_all(postings, rows_per_task < ROWS_THAT_FILL_MONTHLY_FILES, {FULL_LOAD: note})
     return _report(lake, FULL_LOAD, FIRST_MARK, rows_read)
 
 
 def run_incremental(lake: Lakehouse, load_id: str, delivery: DataFrame | None = None) -> SilverReport:
     """Append the rows of Bronze, or of `delivery`, that were extracted after Silver's high-water mark.
 
-    Repeats are removed within the run only. Column names may come in any case, and a column that Silver does
-    not know widens the table. A `load_id` that has finished is not run again.
+    No file of Silver or of an older Bronze load is read. Repeats are removed within the run only. Column names may
+    come in any case, and a column that Silver does not know widens the table. A finished `load_id` only reports its
+    counts again; if there are rows by now that no run has read, it is a `LoadConflict`.
     """
     mark = high_water_mark(lake)
-    if load_id in lake.silver.loads():
-        log.info("Silver load %s was finished before; nothing is appended again.", load_id)
-        return SilverReport(mark)
     if delivery is None:
-        new, rows_read = bronze_after(lake, mark)
+        new = bronze_after(lake, mark)
     else:
-        new = require_schema(delivery.toDF(*map(str.lower, delivery.columns)), BRONZE).where(extracted_after(mark))
-        rows_read = new.count()
+        delivery = require_schema(delivery.toDF(*map(str.lower, delivery.columns)), BRONZE)
+        new = delivery.where(extracted_after(mark) & ~is_withdrawn(lake))
+    rows_read, latest = new.agg(F.count("*"), F.max("extracted_at")).first()
+    if load_id in lake.silver.loads():
+        note = lake.silver.note(load_id)
+        if "mark" not in note or (latest and latest > read_until(lake)):
+            raise LoadConflict(lake.silver, load_id)
+        log.info("Silver load %s was finished before; nothing is appended again.", load_id)
+        return _report(lake, load_id, datetime.fromisoformat(note["mark"]), note["rows_read"])
     if rows_read:
-        lake.silver.append(stamped(refine(new, mark)), load_id)
+        lake.silver.append(stamped(refine(new, mark)), load_id, **_note(mark, rows_read, latest))
+    else:
+        lake.silver.widen(new)
     return _report(lake, load_id, mark, rows_read)
 
 
-def bronze_after(lake: Lakehouse, mark: datetime) -> tuple[DataFrame, int]:
-    """The Bronze rows extracted after `mark`, and their number.
-
-    Spark does not skip Parquet row groups by a `timestamp_ntz` filter. So the rows are counted per load from their
-    stamps alone, and only the loads that have any are then read in full.
-    """
-    new = lake.bronze.read().where(extracted_after(mark))
-    per_load = dict(new.groupBy(LOAD_ID).count().collect())
-    return new.where(is_one_of(LOAD_ID, per_load)), sum(per_load.values())
+def bronze_after(lake: Lakehouse, mark: datetime) -> DataFrame:
+    """The Bronze rows extracted after `mark` and not withdrawn. Only the loads that hold such stamps are read."""
+    loads = lake.bronze.stamped_between(mark + timedelta(microseconds=1))
+    return lake.bronze.read_partitions(loads).where(extracted_after(mark) & ~is_withdrawn(lake))
 
 
 def catch_up(lake: Lakehouse, load_id: str) -> SilverReport:
@@ -143,7 +168,7 @@ def catch_up(lake: Lakehouse, load_id: str) -> SilverReport:
     The two tables are compared by their ids alone; only the rows of missing ids are shuffled in full.
     """
     mark = high_water_mark(lake)
-    bronze = lake.bronze.read().where(extracted_after(FIRST_MARK))
+    bronze = bronze_after(lake, FIRST_MARK)
     stored_ids = lake.silver.read().select("job_id")
     sightings = bronze.select("job_id", F.lit(False).alias("stored")).unionByName(
         stored_ids.withColumn("stored", F.lit(True))
@@ -157,21 +182,23 @@ def catch_up(lake: Lakehouse, load_id: str) -> SilverReport:
     return _report(lake, load_id, mark, rows_read)
 
 
-def rejects(bronze: DataFrame) -> DataFrame:
+def rejects(bronze: DataFrame, withdrawn: Column | None = None) -> DataFrame:
     """The Bronze rows that `refine` does not keep, each with its `reason`. The rows must carry their `origin`.
 
     Numbering all copies of an id would put a hot id in one task. Instead an aggregate names the surviving copy
     of each repeated id, and a join that Spark can split or broadcast brings that name to the other copies.
     """
     in_time = extracted_after(FIRST_MARK)
+    withdrawn = F.lit(False) if withdrawn is None else withdrawn
     survivors = (
-        bronze.where(in_time)
+        bronze.where(in_time & ~withdrawn)
         .groupBy("job_id")
         .agg(F.min(F.struct("extracted_at", "origin"))["origin"].alias("survivor"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     reason = (
         F.when(~in_time, "too_old")
+        .when(withdrawn, "withdrawn")
         .when(F.col("origin") != F.col("survivor"), "repeat")
         .when(F.col("job_title").isNull(), "null_title")
         .when(~has_usable_title(), "short_title")
@@ -183,7 +210,7 @@ def rejects(bronze: DataFrame) -> DataFrame:
 def quarantine_rejects(lake: Lakehouse) -> Table:
     """Store the Bronze rows that do not reach Silver, replacing the previous quarantine, and return its table."""
     quarantine = lake.table("silver", "rejects", REJECT)
-    quarantine.replace_all(rejects(lake.bronze.read(origin=True)))
+    quarantine.replace_all(rejects(lake.bronze.read(origin=True), is_withdrawn(lake)))
     return quarantine
 
 
@@ -192,6 +219,10 @@ def stamped(silver: DataFrame) -> DataFrame:
     return silver.withColumn("processed_at", F.current_timestamp())
 
 
+def _note(mark: datetime, rows_read: int, latest: datetime | None) -> dict[str, object]:
+    return {"mark": str(mark), "rows_read": rows_read, "read_until": latest and str(latest)}
+
+
 def _report(lake: Lakehouse, load_id: str, mark: datetime, rows_read: int) -> SilverReport:
     counts = lake.silver.read_load(load_id).groupBy("capability_domain").count().collect()
     report = SilverReport(mark, rows_read, dict(sorted(counts, key=lambda row: -row["count"])))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestrata.plans import gold, silver
+from hirestrata.plans import bronze, gold, silver
 from hirestrata.scratch import materialize, new_folder
 from hirestrata.sources.inputs import input_path, read_input
 from hirestrata.sources.lakehouse import Lakehouse
@@ -43,7 +43,9 @@ def gold_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trial_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A temporary lakehouse whose Bronze starts as `raw_job_postings`."""
-    return Lakehouse.temporary(spark, bronze_archive=input_path(data_dir, "raw_job_postings"))
+    lake = Lakehouse.temporary(spark)
+    bronze.adopt_history(lake, input_path(data_dir, "raw_job_postings"))
+    return lake
 
 
 def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestrata.functions.text import standard_company
+from hirestrata.functions.titles import is_tech
 from hirestrata.operators.components import connected_components
 from hirestrata.operators.dedup import keep_first
 from hirestrata.operators.edit_distance import near_pairs
 from hirestrata.operators.joins import join_null_safe
-from hirestrata.operators.ranking import most_frequent
+from hirestrata.operators.ranking import most_frequent, with_rank
+from hirestrata.plans.gold import GRAIN, tech_mix
 from hirestrata.scratch import materialize
 
 # A company is linked with an employer name that at least 2 of its postings, and 1 in 10, carry.
@@ -64,6 +66,41 @@ def employer_name_groups(silver: DataFrame) -> DataFrame:
     return join_null_safe(names.drop("postings"), groups, ["group_name"])
 
 
+def family_tech_mix(silver: DataFrame) -> DataFrame:
+    """Gold's figures per corporate family, so that a group searched under several names is ranked as one."""
+    postings = materialize(silver.select("company", *GRAIN))
+    families = employer_name_groups(postings).selectExpr("company_name AS company_clean", "group_name")
+    counts = join_null_safe(postings.where(is_tech()).groupBy(*GRAIN).count(), families, ["company_clean"])
+    counts = materialize(
+        counts.groupBy(F.col("group_name").alias("company_clean"), *GRAIN[1:]).agg(
+            F.sum("count").alias("postings"), F.count("*").alias("companies")
+        )
+    )
+    mix = join_null_safe(tech_mix(counts, weight="postings"), counts.drop("postings"), GRAIN)
+    return mix.withColumnRenamed("company_clean", "group_name")
+
+
+def companies_to_track(silver: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Untracked employers with tech postings that are no misspelling of a tracked one, ranked by those postings."""
+    postings = materialize(silver.select("company", "company_clean", "created", is_tech().alias("tech")))
+    known = tracked.select(_named("company_name")).union(employer_near_matches(postings, tracked).select("employer"))
+    named = postings.withColumn("employer", _named("company")).dropna(subset=["employer"])
+    spellings = named.groupBy("employer", "company").agg(
+        F.count("*").alias("postings"), F.count_if("tech").alias("tech"), F.max("created").alias("created")
+    )
+    employers = spellings.groupBy("employer").agg(
+        most_frequent("company", "postings").alias("search_name"),
+        F.sum("postings").alias("postings"),
+        F.sum("tech").alias("tech_postings"),
+        F.max("created").alias("last_created"),
+    )
+    finders = named.groupBy("employer").agg(F.count_distinct("company_clean").alias("found_by"))
+    candidates = employers.where("tech_postings > 0").join(finders, "employer")
+    candidates = materialize(candidates.join(known.toDF("employer"), "employer", "left_anti"))
+    columns = "employer", "search_name", "postings", "tech_postings", "found_by", "last_created"
+    return with_rank(candidates.select(*columns), "tech_postings", "candidate_rank")
+
+
 def _named(company: str) -> Column:
     """The standard form of a name, or null if nothing is left of it."""
     return F.nullif(standard_company(company), F.lit(""))

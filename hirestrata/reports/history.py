@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirestrata.operators.sessions import sessions
 from hirestrata.operators.versions import version_history
 from hirestrata.plans.gold import GRAIN, tech_mix
+from hirestrata.scratch import materialize
 
 VERSIONED_COLUMNS = ("job_title", "location", "salary_min", "salary_max")
 VACANCY = ("company_clean", "title_clean", "city")
@@ -36,6 +37,7 @@ def repost_chains(silver: DataFrame, gap_days: int = REPOST_GAP_DAYS) -> DataFra
 def vacancy_tech_mix(silver: DataFrame, gap_days: int = REPOST_GAP_DAYS) -> DataFrame:
     """Gold's figures with each chain of reposts counted once, in the month of its first posting."""
     keys = [*VACANCY, "capability_domain"]
+    silver = materialize(silver.select("job_id", *keys, "created", "year_month"))
     chains = sessions(silver.where(_CAN_BE_CHAINED), keys, ["created", "year_month"], gap_days)
     unchained = silver.where(f"NOT ({_CAN_BE_CHAINED})").select(*GRAIN)
     return tech_mix(chains.withColumn("year_month", F.col("first.year_month")).select(*GRAIN).union(unchained))

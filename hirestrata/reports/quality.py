@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hirestrata.functions.times import year_month_of
 from hirestrata.functions.titles import has_usable_title, is_tech
 from hirestrata.functions.values import is_finite, is_nan_text
-from hirestrata.plans.silver import rejects
+from hirestrata.plans.reclassify import as_published
+from hirestrata.plans.silver import is_withdrawn, rejects
 from hirestrata.schemas import BATCH, BRONZE, DOUBLE, TEXT, require_schema
 from hirestrata.sources.inputs import small_frame
 from hirestrata.sources.lakehouse import Lakehouse
@@ -92,5 +93,5 @@ def layer_reconciliation(bronze: DataFrame, dropped: DataFrame, silver: DataFram
 
 def reconcile(lake: Lakehouse) -> DataFrame:
     """Account for every stored Bronze row, and fail if Silver or Gold differs from what reprocessing would count."""
-    dropped = rejects(lake.bronze.read(origin=True))
-    return layer_reconciliation(lake.bronze.read(), dropped, lake.silver.read(), lake.gold.read())
+    dropped = rejects(lake.bronze.read(origin=True), is_withdrawn(lake))
+    return layer_reconciliation(lake.bronze.read(), dropped, as_published(lake, lake.silver.read()), lake.gold.read())

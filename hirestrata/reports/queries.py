@@ -15,6 +15,7 @@ from hirestrata.reports import (
     employers,
     extraction,
     history,
+    lifetimes,
     pay,
     quality,
     rivals,
@@ -310,6 +311,21 @@ def employer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return employers.employer_name_groups(silver_rows(spark, data_dir))
 
 
+def family_tech_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corporate family's tech hiring per domain and month, ranked against other families."""
+    return employers.family_tech_mix(silver_rows(spark, data_dir))
+
+
+def companies_to_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employers whose tech postings turn up in other companies' searches, as additions to the search list."""
+    return employers.companies_to_track(silver_rows(spark, data_dir), _tracked(spark, data_dir))
+
+
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each company's postings stay listed, per domain, which tells what is hard to fill."""
+    return lifetimes.posting_lifetimes(read_input(spark, data_dir, "api_page_archive"))
+
+
 def talent_rivals(spark: SparkSession, data_dir: str, company: str = DEFAULT_COMPANY) -> DataFrame:
     """How closely each company competes with `company` for the same staff in the same cities."""
     return rivals.talent_rivals(silver_rows(spark, data_dir), company)

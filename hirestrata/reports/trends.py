@@ -15,6 +15,7 @@ from hirestrata.operators.joins import join_null_safe
 from hirestrata.operators.ranking import share_within
 from hirestrata.plans.gold import GRAIN
 from hirestrata.reports.serving import total_jobs
+from hirestrata.scratch import materialize
 
 ROLLING_MONTHS = 3
 FOLLOW_UP_MONTHS = 3
@@ -96,7 +97,7 @@ def rolling_tech_mix(gold: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame
 
 def hiring_surges(gold: DataFrame) -> DataFrame:
     """The months in which a company posts at least three times its mean of the six months before."""
-    monthly = dated(gold).select("company_clean", "year_month", "month_no", "total_tech_jobs").distinct()
+    monthly = materialize(dated(gold).select("company_clean", "year_month", "month_no", "total_tech_jobs").distinct())
     first_month = monthly.agg(F.min("month_no")).scalar()
     base = Window.partitionBy("company_clean").orderBy("month_no").rangeBetween(-SURGE_BASE_MONTHS, -1)
     jobs, prior = F.col("total_tech_jobs"), F.col("prior_jobs")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -20,10 +23,27 @@ class Files:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under `folder` that match a glob pattern, relative to it and sorted."""
-        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
         depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._path(f"{literal_folder}/{pattern}")) or ()
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        paths = (status.getPath().toString() for status in self._glob(folder, pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def last(self, folder: str, pattern: str) -> str:
+        """The greatest name in `folder` that matches a glob pattern, or ''. This takes one listing of the folder."""
+        found = self._glob(folder, pattern)
+        return found[len(found) - 1].getPath().getName() if found else ""
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return self._streams.toString(stream, "UTF-8")
+
+    def write_text(self, folder: str, name: str, text: str) -> None:
+        """Add a small file to `folder`. It is written under a hidden name, so that it appears whole or not at all."""
+        hidden = self._path(f"{folder}/_{name}")
+        with closing(self._system.create(hidden, True)) as stream:
+            stream.write(text.encode())
+        if not self._system.rename(hidden, self._path(f"{folder}/{name}")):
+            raise OSError(f"{folder}/{name} could not be written.")
 
     def make_folder(self, folder: str) -> None:
         """Make a folder and its parents, unless they exist."""
@@ -39,6 +59,14 @@ class Files:
 
     def remove_temporary_folder(self, folder: str) -> None:
         """Remove a folder of `make_temporary_folder` ahead of time. Any other folder is left alone."""
-        path = self._path(folder)
-        if self._system.cancelDeleteOnExit(path):
-            self._system.delete(path, True)
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self.remove_own_folder(folder)
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that the caller itself has made in this run."""
+        self._system.delete(self._path(folder), True)
+
+    def _glob(self, folder: str, pattern: str) -> Sequence:
+        """The matching entries, which Hadoop sorts by path."""
+        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+        return self._system.globStatus(self._path(f"{literal_folder}/{pattern}")) or ()

@@ -14,6 +14,7 @@ from hirestrata import schemas
 INPUT_SCHEMAS = {
     "raw_job_postings": schemas.BRONZE,
     "api_pages": schemas.PAGE,
+    "api_page_archive": schemas.PAGE,
     "posting_batch": schemas.BATCH,
     "tracked_companies": schemas.TRACKED_COMPANIES,
     "title_labels": schemas.TITLE_LABELS,

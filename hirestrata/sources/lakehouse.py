@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from hirestrata import schemas
 from hirestrata.scratch import new_folder
+from hirestrata.sources.files import Files
 from hirestrata.sources.tables import LOAD_ID, Table
 
 DEFAULT_NAME = "hiring"
@@ -18,56 +19,55 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 class Lakehouse:
-    """Tables stored in `root`/<layer>/<table> and known to the catalog as `name`_<layer>.<table>.
+    """Tables stored in `root`/<layer>/<table> and known to the catalog as `name`_<layer>.<table>."""
 
-    `bronze_archive` names Parquet files with postings from before this lakehouse. They are the oldest rows of
-    Bronze and are read in place, so taking over a large history copies nothing.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, name: str = DEFAULT_NAME, bronze_archive: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str = DEFAULT_NAME):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"{name!r} cannot start a namespace; use lower-case letters, digits and underscores.")
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
-        self.bronze_archive = bronze_archive
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession, bronze_archive: str | None = None) -> Lakehouse:
+    def temporary(cls, spark: SparkSession) -> Lakehouse:
         """A new lakehouse in the shared scratch folder, whose files last as long as the application."""
-        return cls(spark, new_folder(spark, "lakehouse"), f"trial_{uuid.uuid4().hex[:12]}", bronze_archive)
+        return cls(spark, new_folder(spark, "lakehouse"), f"trial_{uuid.uuid4().hex[:12]}")
 
     def reopened(self) -> Lakehouse:
         """The lakehouse as a new application finds it. Use this to go on after a job has failed."""
-        return Lakehouse(self.spark, self.root, self.name, self.bronze_archive)
+        return Lakehouse(self.spark, self.root, self.name)
 
     @property
     def bronze(self) -> Table:
         """Postings as fetched. Rows are only ever appended."""
-        return self.table("bronze", "postings", schemas.BRONZE, [LOAD_ID], self.bronze_archive)
+        return self.table("bronze", "postings", schemas.BRONZE, [LOAD_ID], stamp="extracted_at")
 
     @property
     def silver(self) -> Table:
         """Cleaned and labelled postings, by load and month of posting."""
-        return self.table("silver", "postings", schemas.STORED_SILVER, [LOAD_ID, "year_month"])
+        return self.table("silver", "postings", schemas.STORED_SILVER, [LOAD_ID, "year_month"], stamp="extracted_at")
 
     @property
     def gold(self) -> Table:
-        """Each company's tech hiring per domain and month. Months are replaced one by one."""
+        """Each company's tech hiring per domain and month. A publication replaces whole months."""
         return self.table("gold", "company_tech_mix", schemas.GOLD, ["year_month"])
 
     def table(
-        self, layer: str, name: str, schema: StructType, partition_by: Sequence[str] = (), archive: str | None = None
+        self, layer: str, name: str, schema: StructType, partition_by: Sequence[str] = (), stamp: str | None = None
     ) -> Table:
         """Open a table of a layer, creating it and its namespace on first use."""
         full_name = f"{self.name}_{layer}.{name}"
         if full_name not in self._tables:
             folder = f"{self.root}/{layer}/{name}"
             table_type = self._table_type(layer)
-            self._tables[full_name] = table_type(self.spark, full_name, folder, schema, partition_by, archive)
+            self._tables[full_name] = table_type(self.spark, full_name, folder, schema, partition_by, stamp)
         return self._tables[full_name]
 
+    def has_table(self, layer: str, name: str) -> bool:
+        """Whether a table has ever been opened in this root folder."""
+        return bool(Files(self.spark, self.root).find(f"{self.root}/{layer}", name))
+
     def checkpoint_folder(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables, because neither is of use without the other."""
         return f"{self.root}/checkpoints/{stream}"

@@ -1,17 +1,22 @@
-"""Parquet tables in Spark's catalog that are written first and published afterwards.
+"""Parquet tables that are written first and then published in Spark's catalog, each write all at once.
 
-Every write goes to a new numbered folder. Only when Spark has marked that folder with `_SUCCESS` are the
-table's partitions pointed at it, with `ALTER TABLE`. A failed write is therefore never seen, a partition changes
-in one step even on an object store, and a job may read the very partitions that it replaces. No file is ever
-overwritten or removed; `Table.unused_folders` tells a retention policy what can go.
+Every write goes to a new numbered folder and ends with a small manifest of what the table then consists of. The
+table's name is a view of one of two ordinary partitioned tables. New partitions are added to that one in a single
+statement. Any other change is laid out in the second, and the view is then turned to it. A failed write is therefore
+never seen, even on an object store, and a job may read the very partitions that it replaces.
 
 A table has one writer at a time, and after an error that writer opens the table anew.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
+from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,17 +31,33 @@ LOAD_ID = "load_id"
 
 # The values of a table's partition columns, in order.
 Partition = tuple[str | None, ...]
+# For each load, the facts that its job wants to find again, such as its counts.
+Notes = Mapping[str, Mapping[str, object]]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _PLAIN_VALUE = re.compile(r"[A-Za-z0-9_.+-]+")
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+class LoadConflict(ValueError):
+    """The name of a finished load was used again for other input, which would have been lost."""
+
+    def __init__(self, table: Table, load_id: str):
+        super().__init__(f"{table.name} already has a load {load_id!r} of other input. Give this one a new name.")
+
+
+class Stored(NamedTuple):
+    """Where a partition lies and, in a table with a stamp column, its rows and their first and last stamp."""
+
+    location: str
+    rows: int = 0
+    first: str | None = None
+    last: str | None = None
+    adopted: bool = False
 
 
 def is_one_of(column: str, values: Iterable[str | None]) -> Column:
     """A partition filter like `isin`, in which None stands for the null partition."""
-    values = set(values)
-    listed = F.col(column).isin(sorted(values - {None}))
-    return listed | F.col(column).isNull() if None in values else listed
+    return F.expr(_among([column], [(value,) for value in values]))
 
 
 def with_origin(file_rows: DataFrame) -> DataFrame:
@@ -45,11 +66,17 @@ def with_origin(file_rows: DataFrame) -> DataFrame:
     return file_rows.withColumn("origin", F.struct(file.alias("file"), row.alias("row")))
 
 
+def fingerprint(rows: DataFrame) -> list:
+    """The number of rows, and a checksum that depends on neither their order nor that of the columns."""
+    columns = ", ".join(map(_quoted, sorted(rows.columns)))
+    return list(rows.selectExpr("count(*)", f"string(sum(CAST(xxhash64({columns}) AS decimal(19))))").first())
+
+
 class Table:
     """Opens the table `namespace.name` stored in `folder`, creating what is missing and replacing nothing.
 
-    Partition columns hold text. A table that takes appends has `LOAD_ID` as its first one. `archive` names
-    existing Parquet files that count as the table's oldest rows; they are read where they are.
+    Partition columns hold text. A table that takes appends has `LOAD_ID` as its first one. If `stamp` names a time
+    column, its range is kept for each partition, since Spark skips no Parquet file by a time without a zone.
     """
 
     def __init__(
@@ -59,17 +86,22 @@ class Table:
         folder: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
-        archive: str | None = None,
+        stamp: str | None = None,
     ):
         self._spark = spark
         self._files = Files(spark, folder)
-        self._archive = archive
+        self._stamp = stamp
         self.name = name
         self.folder = self._files.absolute(folder)
         self.partition_by = tuple(partition_by)
-        self._declared = record(schema, **dict.fromkeys(self.partition_by, TEXT))
-        self._locations: dict[Partition, str] = {}
-        self._published = ""
+        self._declared = self._schema = record(schema, **dict.fromkeys(self.partition_by, TEXT))
+        self._stored: dict[Partition, Stored] = {}
+        self._notes: Notes = {}
+        self._write = ""
+        self._last_number: int | None = None
+        self._side: str | None = None
+        # The folders that this object wrote, each with the time at which it was replaced.
+        self._own_folders: dict[str, float] = {}
         self._open()
 
     def __repr__(self) -> str:
@@ -77,26 +109,42 @@ class Table:
 
     def read(self, origin: bool = False) -> DataFrame:
         """All rows: the declared columns first, then any that deliveries have added. See `with_origin`."""
-        parts = [self._spark.table(self.name)]
-        if self._archive:
-            parts.append(self._spark.read.schema(self._declared).parquet(self._archive))
-        if origin:
-            parts = [with_origin(part) for part in parts]
-        rows = parts[0].unionByName(parts[1], allowMissingColumns=True) if self._archive else parts[0]
-        return rows.select(*map(_quoted, dict.fromkeys(self._declared.names + rows.columns)))
+        if not origin:
+            return self._spark.table(self.name)
+        sources = self._sources(self._side).items()
+        parts = (with_origin(self._spark.table(source)).selectExpr(*columns, "origin") for source, columns in sources)
+        return reduce(DataFrame.union, parts)
 
     def partitions(self) -> list[Partition]:
-        """The partitions that finished writes have filled or emptied."""
-        return list(self._locations)
+        """The partitions that hold rows."""
+        return list(self._stored)
 
     def location(self, partition: Partition = ()) -> str:
         """The folder that now holds a partition, or all of a table that has none."""
-        return self._locations[partition]
+        stored = self._stored[partition]
+        return stored.location if stored.adopted else f"{self.folder}/{stored.location}"
 
     def loads(self) -> set[str]:
-        """The ids of the finished appends."""
-        position = self.partition_by.index(LOAD_ID)
-        return {partition[position] for partition in self._locations}
+        """The ids of the finished loads, also of those whose rows have been replaced since."""
+        return set(self._notes)
+
+    def note(self, load_id: str) -> Mapping[str, object]:
+        """What was noted with a finished load."""
+        return self._notes[load_id]
+
+    def row_count(self) -> int:
+        """The rows of a table with a stamp column. No file is read."""
+        return sum(stored.rows for stored in self._stored.values())
+
+    def last_stamp(self) -> datetime | None:
+        """The greatest stamp of any row. No file is read."""
+        stamps = [datetime.fromisoformat(stored.last) for stored in self._stored.values() if stored.last]
+        return max(stamps, default=None)
+
+    def stamped_between(self, first: datetime, last: datetime = datetime.max) -> list[Partition]:
+        """The partitions that may hold a stamp from `first` to `last`."""
+        stamped = ((key, stored) for key, stored in self._stored.items() if stored.last)
+        return [key for key, stored in stamped if stored.last >= str(first) and stored.first <= str(last)]
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one append."""
@@ -104,138 +152,226 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of the given partitions; no other files are listed or read."""
-        values = (F.coalesce(column, F.lit(_NULL_FOLDER)) for column in self.partition_by)
-        wanted = ["/".join(value or _NULL_FOLDER for value in partition) for partition in partitions]
-        return self.read().where(F.concat_ws("/", *values).isin(wanted))
-
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add `rows` as one load: all of them or none, and only once however often the call is repeated."""
-        if _plain(load_id) not in self.loads():
-            self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
-
-    def replace_all(self, rows: DataFrame, rebalance: bool = True) -> None:
+        return self.read().where(_among(self.partition_by, list(partitions)))
+
+    def data_files(self) -> DataFrame:
+        """The partition, `file_path` and `file_size` of each file with rows that was written to the table."""
+        rows = self._spark.table(f"{self.name}_{self._side}")
+        return rows.select(*self.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
+
+    def stream_folders(self) -> DataFrame:
+        """A stream of each `folder` of Parquet files that a finished write has added, past ones included."""
+        self._files.make_folder(f"{self.folder}/manifests")
+        manifests = self._spark.readStream.schema("added array<string>").json(f"{self.folder}/manifests")
+        return manifests.select(F.explode("added").alias("folder"))
+
+    def append(self, rows: DataFrame, load_id: str, **note: object) -> None:
+        """Add `rows` as one load, all or none. Repeating the call adds nothing, and other rows are a `LoadConflict`."""
+        if _plain(load_id) not in self._notes:
+            self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), notes={load_id: note})
+        elif fingerprint(rows) != fingerprint(self.read_load(load_id).select(*map(_quoted, rows.columns))):
+            raise LoadConflict(self, load_id)
+
+    def adopt(self, path: str, load_id: str) -> None:
+        """Make existing Parquet files a load of the table, where they lie. Adopting them again adds nothing."""
+        path = self._files.absolute(path)
+        if any(stored.location == path for stored in self._stored.values()):
+            return
+        if _plain(load_id) in self._notes:
+            raise LoadConflict(self, load_id)
+        rows = require_schema(self._spark.read.parquet(path).withColumn(LOAD_ID, F.lit(load_id)), self._declared)
+        adopted = Stored(path, *self._measure(rows).get((load_id,), ()), adopted=True)
+        self._commit(self._next_write(), {(load_id,): adopted}, [], {load_id: {}}, self._schema)
+
+    def widen(self, rows: DataFrame) -> None:
+        """Give the table the columns of `rows` that it lacks, null in all stored rows."""
+        schema = self._widened(rows)
+        if schema != self._schema:
+            self._commit(self._next_write(), {}, [], {}, schema)
+
+    def replace_all(self, rows: DataFrame, rebalance: bool = True, notes: Notes | None = None) -> None:
         """Make `rows` the whole table."""
-        self.replace_partitions(rows, self.partitions(), rebalance)
+        self.replace_partitions(rows, self.partitions(), rebalance, notes)
 
     def replace_partitions(
-        self, rows: DataFrame, also_empty: Iterable[Partition] = (), rebalance: bool = True
+        self, rows: DataFrame, also_empty: Iterable[Partition] = (), rebalance: bool = True, notes: Notes | None = None
     ) -> list[Partition]:
-        """Replace each partition that `rows` reach or that is in `also_empty`, and return them all.
+        """Replace each partition that `rows` reach or that is in `also_empty`, all at once, and return them all.
 
-        Rebalancing costs a shuffle and gives files of even size: it splits a huge partition over many tasks and
-        gathers a small one in a single file.
+        The loads in `notes` count as finished from the same moment on. Rebalancing costs a shuffle and gives files of
+        even size: it splits a huge partition over many tasks and gathers a small one in a single file.
         """
-        rows = self._fit(rows)
+        schema, write = self._widened(rows), self._next_write()
+        absent = [field for field in schema if field.name not in {*rows.columns, *self._declared.names}]
+        rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+        require_schema(rows, schema)
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        write = self._next_write()
-        for partition in also_empty:
-            self._files.make_folder(f"{self.folder}/{write}/{self._partition_path(partition)}")
-        writer = rows.write.partitionBy(*self.partition_by).option(_MARK_SUCCESS, "true")
-        writer.mode("append").parquet(f"{self.folder}/{write}")
-        if not self._files.find(f"{self.folder}/{write}", "_SUCCESS"):
-            raise OSError(f"The output committer left no _SUCCESS file in {self.folder}/{write}.")
-        written = self._written_by(write)
-        self._publish(written)
-        self._note_published(write)
-        return list(written)
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{write}")
+        written, emptied = self._written_by(write), list(also_empty)
+        self._own_folders |= {stored.location: float("inf") for stored in written.values()}
+        self._commit(write, written, emptied, notes or {}, schema)
+        return list(dict.fromkeys([*written, *emptied]))
+
+    def release_replaced(self, grace_seconds: float) -> None:
+        """Remove the folders that this very object wrote and that were replaced at least `grace_seconds` ago.
+
+        That should be longer than any reader takes. Folders of earlier runs are never touched; see `unused_folders`.
+        """
+        due = [folder for folder, since in self._own_folders.items() if since + grace_seconds <= time.monotonic()]
+        for folder in due:
+            self._files.remove_own_folder(f"{self.folder}/{folder}")
+            del self._own_folders[folder]
 
     def unused_folders(self) -> list[str]:
-        """The folders of failed or wholly replaced writes. Once no job is running, nothing reads them."""
-        used = {location.removeprefix(self.folder).split("/")[1] for location in self._locations.values()}
-        return [f"{self.folder}/{write}" for write in self._files.find(self.folder, "write-*") if write not in used]
+        """The folders of failed writes and replaced partitions. Once no job is running, nothing reads them."""
+        used = {stored.location for stored in self._stored.values()}
+        writes = {location.split("/")[0] for location in used}
+        written = self._files.find(self.folder, self._pattern("write-*"))
+        partly = [path for path in written if path.split("/")[0] in writes]
+        unused = {*self._files.find(self.folder, "write-*"), *partly} - used - writes
+        return [f"{self.folder}/{path}" for path in sorted(unused)]
 
     def _open(self) -> None:
-        """Publish the finished writes that the catalog does not know yet. As a rule there are none.
+        """Read the latest manifest, and publish it unless the catalog shows it already, as it does as a rule.
 
         A catalog lags behind if it does not outlive a session, or if a job stopped between writing and publishing.
         """
-        finished = [marker.split("/")[0] for marker in self._files.find(self.folder, "write-*/_SUCCESS")]
+        latest = self._files.last(f"{self.folder}/manifests", "write-*.json")
+        if latest:
+            manifest = json.loads(self._files.read_text(f"{self.folder}/manifests/{latest}"))
+            self._write, self._notes = latest.removesuffix(".json"), manifest["loads"]
+            self._schema = StructType.fromJson(manifest["schema"])
+            self._stored = {tuple(key): Stored(*stored) for key, stored in manifest["partitions"]}
+        shown = {}
         if self._spark.catalog.tableExists(self.name):
-            self._published = self._own_properties().get("published", "")
+            shown = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            if shown.get("folder") != self.folder:
+                raise ValueError(f"The catalog already has a table {self.name} that is not stored in {self.folder}.")
+            definition = self._spark.sql(f"SHOW CREATE TABLE {self.name}").collect()[0][0]
+            self._side = "b" if f"FROM {self.name}_b" in definition else "a"
         else:
-            self._create(finished)
-        pending: dict[Partition, str] = {}
-        for write in finished:
-            if write <= self._published:
-                self._locations |= self._written_by(write)
-            else:
-                pending |= self._written_by(write)
-        if pending:
-            self._publish(pending)
-            self._note_published(finished[-1])
-
-    def _create(self, finished_writes: list[str]) -> None:
-        """Declare the table. The newest data file holds every column that the table has gained so far."""
-        columns = {field.name: field for field in self._declared}
-        for write in reversed(finished_writes):
-            files = self._files.find(f"{self.folder}/{write}", "*/" * len(self.partition_by) + "*.parquet")
-            if files:
-                newest = self._spark.read.parquet(f"{self.folder}/{write}/{files[0]}").schema
-                columns |= {field.name: field for field in newest if field.name not in columns}
-                break
-        partitioned = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        namespace, namespace_folder = self.name.rpartition(".")[0], self.folder.rpartition("/")[0]
-        self._files.make_folder(self.folder)
-        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_text(namespace_folder)}")
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(columns.values())}) USING parquet {partitioned} "
-            f"LOCATION {sql_text(self.folder)} TBLPROPERTIES (folder = {sql_text(self.folder)})"
-        )
-
-    def _own_properties(self) -> dict[str, str]:
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get("folder") != self.folder:
-            raise ValueError(f"The catalog already has a table {self.name} that is not stored in {self.folder}.")
-        return properties
-
-    def _fit(self, rows: DataFrame) -> DataFrame:
-        """Check `rows` against the table, widen the table by their new columns and fill in those they lack."""
-        stored = self._spark.table(self.name).schema
-        given = set(rows.columns)
-        absent = {f.name: f.dataType for f in stored if f.name not in given and f.name not in self._declared.names}
-        require_schema(rows, StructType([field for field in stored if field.name not in absent]))
-        new = [field for field in rows.schema if field.name not in stored.names]
-        if new:
-            self._alter(f"ADD COLUMNS ({_column_list(new)})")
-        return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in absent.items()})
+            namespace, namespace_folder = self.name.rpartition(".")[0], self.folder.rpartition("/")[0]
+            self._files.make_folder(f"{self.folder}/empty")
+            self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_text(namespace_folder)}")
+        if shown.get("published") != self._write:
+            self._turn_view()
+
+    def _widened(self, rows: DataFrame) -> StructType:
+        return record(self._schema, **{f.name: f.dataType for f in rows.schema if f.name not in self._schema.names})
 
     def _next_write(self) -> str:
-        latest = max([self._published, *self._files.find(self.folder, "write-*")])
-        return f"write-{int(latest.removeprefix('write-') or 0) + 1:09d}"
-
-    def _written_by(self, write: str) -> dict[Partition, str]:
-        """The partitions in a write's folder, each with its location."""
-        folder = f"{self.folder}/{write}"
-        if not self.partition_by:
-            return {(): folder}
-        paths = self._files.find(folder, "/".join(f"{column}=*" for column in self.partition_by))
-        return {_partition_of(path): f"{folder}/{path}" for path in paths}
-
-    def _publish(self, locations: dict[Partition, str]) -> None:
-        """Point the table at new locations: all new partitions in one step, then the known ones one by one."""
-        new = {key: location for key, location in locations.items() if key and key not in self._locations}
-        if new:
-            clauses = (f"{self._clause(key)} LOCATION {sql_text(location)}" for key, location in new.items())
-            self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
-        for key, location in locations.items():
-            if key not in new:
-                self._alter(f"{self._clause(key)} SET LOCATION {sql_text(location)}")
-        self._locations |= locations
-
-    def _note_published(self, write: str) -> None:
-        self._alter(f"SET TBLPROPERTIES (published = {sql_text(write)})")
-        self._published = write
-
-    def _alter(self, change: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.name} {change}")
-
-    def _clause(self, partition: Partition) -> str:
-        pairs = (f"{name} = {sql_text(value or _NULL_FOLDER)}" for name, value in zip(self.partition_by, partition))
-        return f"PARTITION ({', '.join(pairs)})" if partition else ""
-
-    def _partition_path(self, partition: Partition) -> str:
-        return "/".join(f"{name}={_plain(value or _NULL_FOLDER)}" for name, value in zip(self.partition_by, partition))
+        if self._last_number is None:
+            latest = max(self._write, self._files.last(self.folder, "write-*"))
+            self._last_number = int(latest.removeprefix("write-") or 0)
+        self._last_number += 1
+        return f"write-{self._last_number:09d}"
+
+    def _pattern(self, write: str) -> str:
+        return "/".join([write, *(f"{column}=*" for column in self.partition_by)])
+
+    def _written_by(self, write: str) -> dict[Partition, Stored]:
+        paths = {_partition_of(path): path for path in self._files.find(self.folder, self._pattern(write))}
+        rows = self._spark.read.schema(self._declared).parquet(f"{self.folder}/{write}") if self._stamp else None
+        figures = self._measure(rows) if self._stamp and paths else {}
+        return {key: Stored(path, *figures.get(key, ())) for key, path in paths.items()}
+
+    def _measure(self, rows: DataFrame) -> dict[Partition, tuple]:
+        """The number of rows in each partition, and their first and last stamp."""
+        figures = rows.groupBy(*self.partition_by).agg(F.count("*"), F.min(self._stamp), F.max(self._stamp)).collect()
+        return {tuple(key): (count, first and str(first), last and str(last)) for *key, count, first, last in figures}
+
+    def _commit(
+        self, write: str, added: dict[Partition, Stored], emptied: list[Partition], notes: Notes, schema: StructType
+    ) -> None:
+        """Write the manifest, from when on the write counts as done, and then show it in the catalog."""
+        if self._files.last(f"{self.folder}/manifests", "write-*.json").removesuffix(".json") != self._write:
+            raise RuntimeError(f"Another job has written to {self.name} since it was opened. Open it anew.")
+        replaced = self._stored.keys() & {*added, *emptied}
+        stored = {key: held for key, held in self._stored.items() if key not in replaced} | added
+        notes = {**self._notes, **notes}
+        folders = [held.location if held.adopted else f"{self.folder}/{held.location}" for held in added.values()]
+        manifest = {"added": folders, "schema": schema.jsonValue(), "partitions": list(stored.items()), "loads": notes}
+        self._files.write_text(f"{self.folder}/manifests", f"{write}.json", json.dumps(manifest))
+
+        only_adds = self.partition_by and not replaced and schema == self._schema
+        retired = self._own_folders.keys() & {self._stored[key].location for key in replaced}
+        self._write, self._stored, self._notes, self._schema = write, stored, notes, schema
+        if only_adds and not any(held.adopted for held in added.values()):
+            self._publish(self._add_partitions(self._side, added))
+        else:
+            self._turn_view()
+        self._own_folders |= dict.fromkeys(retired, time.monotonic())
+
+    def _turn_view(self) -> None:
+        """Lay out all partitions on the side that the view does not show, and turn it there. No file is touched."""
+        side = "b" if self._side == "a" else "a"
+        location = self.location() if () in self._stored else f"{self.folder}/empty"
+        partitioned = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}_{side}")
+        self._declare(f"{self.name}_{side}", self._schema, location, partitioned)
+        for statement in self._add_partitions(side, self._stored):
+            self._spark.sql(statement)
+        for source, partition in self._adopted().items():
+            fields = (field for field in self._declared if field.name != LOAD_ID)
+            self._declare(source, fields, self.location(partition))
+        sources = self._sources(side).items()
+        query = " UNION ALL ".join(f"SELECT {', '.join(columns)} FROM {source}" for source, columns in sources)
+        if self._side:
+            self._publish([f"ALTER VIEW {self.name} AS {query}"])
+        else:
+            self._spark.sql(f"CREATE VIEW {self.name} TBLPROPERTIES ({self._properties()}) AS {query}")
+        self._side = side
+
+    def _publish(self, statements: list[str]) -> None:
+        """Run the one statement, if any, with which readers go from the old rows to the new."""
+        for statement in [*statements, f"ALTER VIEW {self.name} SET TBLPROPERTIES ({self._properties()})"]:
+            self._spark.sql(statement)
+
+    def _properties(self) -> str:
+        return f"folder = {sql_text(self.folder)}, published = {sql_text(self._write)}"
+
+    def _declare(self, name: str, fields: Iterable[StructField], location: str, partitioned: str = "") -> None:
+        columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+        storage = f"USING parquet {partitioned} LOCATION {sql_text(location)}"
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
+
+    def _add_partitions(self, side: str, stored: Mapping[Partition, Stored]) -> list[str]:
+        def clause(partition: Partition) -> str:
+            pairs = (f"{name} = {sql_text(value or _NULL_FOLDER)}" for name, value in zip(self.partition_by, partition))
+            return f"PARTITION ({', '.join(pairs)}) LOCATION {sql_text(self.location(partition))}"
+
+        clauses = [clause(key) for key, held in stored.items() if key and not held.adopted]
+        return [f"ALTER TABLE {self.name}_{side} ADD IF NOT EXISTS {' '.join(clauses)}"] if clauses else []
+
+    def _adopted(self) -> dict[str, Partition]:
+        """The catalog table of each adopted load. A partition could not point at a single file."""
+        adopted = [key for key, stored in self._stored.items() if stored.adopted]
+        return {f"{self.name}_adopted_{number}": key for number, key in enumerate(adopted, start=1)}
+
+    def _sources(self, side: str) -> dict[str, list[str]]:
+        """The catalog tables behind the view, each with the expressions that give the table's columns."""
+        sources = {f"{self.name}_{side}": [_quoted(name) for name in self._schema.names]}
+        for source, (load_id,) in self._adopted().items():
+            values = {name: _quoted(name) for name in self._declared.names} | {LOAD_ID: sql_text(load_id)}
+            sources[source] = [f"{values.get(name, 'NULL')} AS {_quoted(name)}" for name in self._schema.names]
+        return sources
+
+
+def _among(columns: Sequence[str], partitions: list[Partition]) -> str:
+    """A filter for exactly these partitions, on the plain columns, which a metastore can evaluate."""
+    rests: dict[str | None, set[Partition]] = {}
+    for first, *rest in partitions:
+        rests.setdefault(first, set()).add(tuple(rest))
+    firsts: dict[str, list[str | None]] = {}
+    for first, rest in rests.items():
+        firsts.setdefault(_among(columns[1:], list(rest)) if columns[1:] else "true", []).append(first)
+    terms = []
+    for condition, values in firsts.items():
+        listed = ", ".join(sql_text(value) for value in sorted(set(values) - {None}))
+        tests = [f"{columns[0]} IN ({listed})"] * bool(listed) + [f"{columns[0]} IS NULL"] * (None in values)
+        terms.append(f"({' OR '.join(tests)}) AND ({condition})")
+    return " OR ".join(terms) or "false"
 
 
 def _plain(value: str) -> str:
@@ -245,13 +381,9 @@ def _plain(value: str) -> str:
 
 
 def _partition_of(path: str) -> Partition:
-    values = (unquote(folder.partition("=")[2]) for folder in path.split("/"))
+    values = (unquote(folder.partition("=")[2]) for folder in path.split("/")[1:])
     return tuple(None if value == _NULL_FOLDER else value for value in values)
 
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
-
-
-def _column_list(fields: Iterable[StructField]) -> str:
-    return ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in fields)

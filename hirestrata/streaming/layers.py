@@ -6,6 +6,8 @@ the batch jobs, and no row is ever too late. See `deliveries.start` for `every`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from hirestrata.schemas import BRONZE, FLAG, TEXT, UTC_TIME, record
 from hirestrata.scratch import cached
 from hirestrata.sources.lakehouse import Lakehouse
 from hirestrata.sources.pages import PAGE_KEY, flatten, parse_pages
-from hirestrata.sources.tables import LOAD_ID, Partition, Table
+from hirestrata.sources.tables import LOAD_ID, Table
 from hirestrata.streaming import deliveries
 
 # The first copies that Silver alone does not tell of: those with a junk title, which block later copies of their id,
@@ -47,18 +49,21 @@ def unidentified_postings(lake: Lakehouse) -> Table:
     return lake.table("bronze", "unidentified_postings", BRONZE, [LOAD_ID])
 
 
-def start_silver(lake: Lakehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep Silver equal to a full rebuild over all Bronze rows streamed so far, in whatever order they came."""
-    return deliveries.start(lake, "silver", postings, lambda rows, load_id: absorb(lake, rows, load_id), every)
+def start_silver(lake: Lakehouse, postings: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
+    """Keep Silver equal to a full rebuild over all Bronze rows streamed so far, in whatever order they came.
+
+    Without a stream of `postings`, this follows the finished loads of the lakehouse's own Bronze table.
+    """
+    return _follow(lake, "silver", postings, lambda rows, load_id: absorb(lake, rows, load_id), every)
 
 
-def start_gold(lake: Lakehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_gold(lake: Lakehouse, postings: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
     """Like `start_silver`, and after each delivery replace the Gold months that gained or lost a Silver row."""
 
     def store(delivery: DataFrame, load_id: str) -> None:
         gold.refresh_months(lake, absorb(lake, delivery, load_id))
 
-    return deliveries.start(lake, "gold", postings, store, every)
+    return _follow(lake, "gold", postings, store, every)
 
 
 def absorb(lake: Lakehouse, delivery: DataFrame, load_id: str) -> set[gold.Month]:
@@ -67,21 +72,35 @@ def absorb(lake: Lakehouse, delivery: DataFrame, load_id: str) -> set[gold.Month
     New ids are appended. Only the partitions in which an earlier copy displaces a stored row are rewritten, in the
     same write. Calling this again for a load changes nothing and returns the same months.
     """
-    corrections = lake.table("silver", "stream_corrections", _CORRECTION, [LOAD_ID])
-    if load_id not in lake.silver.loads():
-        winners = _earliest_copies(lake, corrections, delivery, load_id)
-        noted = winners.withColumn("blocks", ~has_usable_title()).where("blocks OR stored_load IS NOT NULL")
-        corrections.append(noted.select(*_CORRECTION.names), load_id)
-    displacing = corrections.read_load(load_id).where("stored_load IS NOT NULL")
-    thinned: list[Partition] = list(map(tuple, displacing.select("stored_load", "stored_month").distinct().collect()))
     if load_id not in lake.silver.loads():
-        rows = silver.stamped(silver.label(winners.select(*BRONZE.names))).withColumn(LOAD_ID, F.lit(load_id))
-        if thinned:
-            remaining = rows_without_keys(lake.silver.read_partitions(thinned), displacing, "job_id")
-            rows = rows.unionByName(remaining, allowMissingColumns=True)
-        lake.silver.replace_partitions(rows, also_empty=thinned)
-    added = [partition for partition in lake.silver.partitions() if partition[0] == load_id]
-    return {month for _, month in added + thinned}
+        corrections = lake.table("silver", "stream_corrections", _CORRECTION, [LOAD_ID])
+        delivery = delivery.where(~silver.is_withdrawn(lake))
+        with cached(_earliest_copies(lake, corrections, delivery, load_id)) as winners:
+            noted = winners.withColumn("blocks", ~has_usable_title()).where("blocks OR stored_load IS NOT NULL")
+            corrections.replace_partitions(noted.select(*_CORRECTION.names, F.lit(load_id).alias(LOAD_ID)))
+            displacing = winners.where("stored_load IS NOT NULL")
+            thinned = list(map(tuple, displacing.select("stored_load", "stored_month").distinct().collect()))
+            rows = silver.stamped(silver.label(winners.select(*BRONZE.names))).withColumn(LOAD_ID, F.lit(load_id))
+            months = {month for *_, month in thinned + rows.select("year_month").distinct().collect()}
+            if thinned:
+                remaining = rows_without_keys(lake.silver.read_partitions(thinned), displacing, "job_id")
+                rows = rows.unionByName(remaining, allowMissingColumns=True)
+            lake.silver.replace_partitions(rows, also_empty=thinned, notes={load_id: {"months": list(months)}})
+    return set(lake.silver.note(load_id)["months"])
+
+
+def _follow(
+    lake: Lakehouse, name: str, postings: DataFrame | None, store: Callable[[DataFrame, str], object], every: str | None
+) -> StreamingQuery:
+    if postings is not None:
+        return deliveries.start(lake, name, postings, store, every)
+
+    def store_loads(finished: DataFrame, load_id: str) -> None:
+        folders = [row.folder for row in finished.collect()]
+        if folders:
+            store(lake.spark.read.schema(BRONZE).parquet(*folders, recursiveFileLookup=True), load_id)
+
+    return deliveries.start(lake, f"{name}-from-bronze", lake.bronze.stream_folders(), store_loads, every)
 
 
 def _earliest_copies(lake: Lakehouse, corrections: Table, delivery: DataFrame, load_id: str) -> DataFrame:

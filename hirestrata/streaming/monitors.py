@@ -21,10 +21,7 @@ from hirestrata.sources.pages import ID_ONLY, PAGE_KEY, parse_pages
 from hirestrata.sources.tables import LOAD_ID, Table
 from hirestrata.streaming import deliveries
 
-PERIOD = "28 days"
-PERIOD_STEP = "7 days"
-# Windows count from 1 January 1970, a Thursday.
-TO_MONDAY = "4 days"
+PERIOD_DAYS = 28
 QUIET_DAYS = 7
 HEALTH_INTERVAL = "10 minutes"
 PAGE_STATES = ("failed", "malformed", "empty", "good")
@@ -38,20 +35,36 @@ _BURST_PART = record(company_clean=TEXT, slot=LONG, first=_EVENT, last=_EVENT, e
 
 
 def start_sliding_demand(lake: Lakehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Count distinct postings per capability domain over four-week periods that start every Monday."""
+    """Count distinct postings per capability domain over four-week periods that start every Monday.
+
+    The state is one row per id and domain, with its weeks and the deliveries that brought them. Each delivery adds
+    to the stored counts the periods that an id has not been in before.
+    """
     usable = _identified_and_dated(postings).where(has_usable_title()).withColumn("title_clean", F.lower("job_title"))
-    domain = capability_of("title_clean").alias("capability_domain")
-    weekly = thin_copies(usable.select("job_id", week_start_of("created").alias("week"), domain))
-    in_periods = weekly.withColumn("period", F.window("week", PERIOD, PERIOD_STEP, TO_MONDAY)).selectExpr(
-        "period.start AS period_start", "capability_domain", "job_id"
-    )
-    counts = (
-        in_periods.dropDuplicates()
-        .groupBy("period_start", "capability_domain")
-        .agg(F.count("*").alias("postings"))
-        .withColumn("period_end", F.expr(f"period_start + INTERVAL {PERIOD}"))
-    )
-    return _keep_table(lake, "sliding-demand", counts, sliding_demand(lake), every)
+    # In a stream this is the time of the delivery, and it stays the same when a delivery is repeated.
+    delivered = F.current_timestamp().alias("delivery")
+    sighting = F.struct(week_start_of("created").cast("date").alias("week"), "delivery")
+    ids = usable.select("*", delivered).groupBy("job_id", capability_of("title_clean").alias("capability_domain"))
+    changed = ids.agg(F.collect_set(sighting).alias("seen")).select("*", delivered)
+
+    def periods_of(sightings: str) -> str:
+        starts = f"sequence(one.week - {PERIOD_DAYS - 7}, one.week, INTERVAL 7 DAYS)"
+        return f"flatten(transform({sightings}, one -> {starts}))"
+
+    def store(delivery: DataFrame, load_id: str) -> None:
+        table = sliding_demand(lake)
+        if load_id in table.loads():
+            return _drain(delivery)
+        earlier = periods_of("filter(seen, one -> one.delivery != delivery)")
+        entered = delivery.selectExpr("*", f"explode(array_except({periods_of('seen')}, {earlier})) AS start")
+        entered = entered.selectExpr(
+            "CAST(start AS timestamp_ntz)", f"CAST(start + {PERIOD_DAYS} AS timestamp_ntz)", "capability_domain", "1L"
+        )
+        periods = table.read().union(entered).groupBy("period_start", "period_end", "capability_domain")
+        counts = periods.agg(F.sum("postings").alias("postings"))
+        table.replace_all(counts, notes={load_id: {}})
+
+    return deliveries.start(lake, "sliding-demand", changed, store, every, output_mode="update")
 
 
 def sliding_demand(lake: Lakehouse) -> Table:
@@ -91,11 +104,9 @@ def start_hiring_bursts(lake: Lakehouse, postings: DataFrame, every: str | None
     events = thin_copies(_identified_and_dated(postings).select(company, "job_id", "created")).dropDuplicates()
 
     def store(delivery: DataFrame, load_id: str) -> None:
-        parts = session_slots(delivery, ["company_clean"], ["created"], QUIET_DAYS)
         if load_id in burst_parts(lake).loads():
-            # Stream state advances only as the delivery is read, so a repeated delivery must be read as well.
-            delivery.write.format("noop").mode("append").save()
-        burst_parts(lake).append(parts, load_id)
+            return _drain(delivery)
+        burst_parts(lake).append(session_slots(delivery, ["company_clean"], ["created"], QUIET_DAYS), load_id)
 
     return deliveries.start(lake, "hiring-bursts", events, store, every)
 
@@ -113,6 +124,11 @@ def burst_parts(lake: Lakehouse) -> Table:
     return lake.table("gold", "hiring_burst_parts", _BURST_PART, [LOAD_ID])
 
 
+def _drain(delivery: DataFrame) -> None:
+    """Stream state advances only as a delivery is read, so one that is already stored must be read as well."""
+    delivery.write.format("noop").mode("append").save()
+
+
 def _identified_and_dated(postings: DataFrame) -> DataFrame:
     return postings.where("job_id IS NOT NULL AND created IS NOT NULL")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirestrata.plans.bronze import HISTORY_LOAD
 from hirestrata.plans.trials import SILVER_LABELS, trial_lakehouse
 from hirestrata.schemas import BRONZE
 from hirestrata.sources.inputs import stream_input
@@ -23,7 +24,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load responses into Bronze as they arrive; return the appended rows."""
     lake = trial_lakehouse(spark, data_dir)
     layers.start_bronze(lake, _arriving(spark, data_dir, "api_pages")).awaitTermination()
-    return lake.bronze.read().where(F.col(LOAD_ID).isNotNull()).select(*BRONZE.names)
+    return lake.bronze.read().where(F.col(LOAD_ID) != HISTORY_LOAD).select(*BRONZE.names)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

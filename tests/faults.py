@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from hirestrata.plans.drill import Stopped
 from hirestrata.sources.lakehouse import Lakehouse
@@ -18,23 +19,31 @@ from hirestrata.sources.tables import Table
 
 
 @contextmanager
-def stop_while_publishing(table: Table, published: int = 0) -> Iterator[None]:
-    """The block must stop once a write to `table` is complete and `published` of its partitions point at it."""
-    publish = table._publish
-
-    def publish_some(locations: dict) -> None:
-        publish(dict(list(locations.items())[:published]))
-        raise Stopped(table.name)
-
-    with patch.object(table, "_publish", publish_some):
+def stop_while_publishing(table: Table) -> Iterator[None]:
+    """The block must stop once a write to `table` is complete, just before readers would see it."""
+    with patch.object(table, "_publish", side_effect=Stopped(table.name)):
         with pytest.raises((Stopped, StreamingQueryException), match=table.name):
             yield
 
 
+@contextmanager
+def watching(table: Table, spark: SparkSession) -> Iterator[list[int]]:
+    """The rows that a plain SQL reader counts in `table` after each catalog statement of the block."""
+    counts, run = [], spark.sql
+
+    def run_and_count(*arguments: object) -> object:
+        result = run(*arguments)
+        counts.append(run(f"SELECT count(*) FROM {table.name}").first()[0])
+        return result
+
+    with patch.object(spark, "sql", run_and_count):
+        yield counts
+
+
 def restarted(lake: Lakehouse, same_catalog: bool = True) -> Lakehouse:
     """The lakehouse as a new application finds it. Under another name, the catalog knows none of its tables."""
     name = lake.name if same_catalog else f"anew_{uuid.uuid4().hex}"
-    return Lakehouse(lake.spark, lake.root, name, lake.bronze_archive)
+    return Lakehouse(lake.spark, lake.root, name)
 
 
 def data_files(table: Table) -> set[Path]:

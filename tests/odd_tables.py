@@ -80,6 +80,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     return {
         "raw_job_postings": _bronze(chance),
         "api_pages": _pages(chance),
+        "api_page_archive": _pages(random.Random(seed + 1)),
         "posting_batch": [
             _posting(chance)
             | {

@@ -7,9 +7,11 @@ import pytest
 from hirestrata.plans import bronze
 from hirestrata.plans.bronze import LoadReport
 from hirestrata.schemas import BATCH, SchemaError
+from hirestrata.sources.landing import land_pages, read_landing
 from hirestrata.sources.pages import parse_pages
+from hirestrata.sources.tables import LoadConflict
 from tests.compare import assert_same_rows, values
-from tests.faults import data_files
+from tests.faults import data_files, restarted
 from tests.rows import at, entry, frame, page, pages, posting, postings, tracked
 
 
@@ -34,7 +36,7 @@ def test_ingest_credits_the_earliest_run_and_the_name_listed_first(spark, lake):
         lake.bronze.read_load("april").select("job_id", "company_name_searched"),
         [("own", "First"), ("shared", "First"), (None, "Second"), ("later", "Second"), (None, "Second")],
     )
-    assert bronze.ingest(lake, landed, names, "april") == LoadReport(loaded=0, skipped=0)
+    assert bronze.ingest(lake, landed, names, "april") == LoadReport(loaded=5, skipped=2)
     assert bronze.ingest(lake, landed, names, "again") == LoadReport(loaded=2, skipped=5)
     assert values(lake.bronze.read_load("again"), "job_id") == [None, None]
 
@@ -58,6 +60,16 @@ def test_nothing_is_written_when_nothing_is_new(spark, lake):
     assert data_files(lake.bronze) == files
 
 
+def test_other_postings_under_a_used_name_are_refused(spark, lake):
+    first = bronze.load_batch(lake, batch(spark, posting("1")), "daily")
+    lake = restarted(lake, same_catalog=False)
+    assert bronze.load_batch(lake, batch(spark, posting("1")), "daily") == first
+    with pytest.raises(LoadConflict, match="'daily'"):
+        bronze.load_batch(lake, batch(spark, posting("2")), "daily")
+    with pytest.raises(LoadConflict, match="'daily'"):
+        bronze.ingest(lake, pages(spark, page([entry(2)])), tracked(spark, "Acme"), "daily")
+
+
 def test_numeric_ids_are_refused(spark, lake):
     rows = batch(spark, posting("1"))
     with pytest.raises(SchemaError, match="job_id must be string"):
@@ -71,3 +83,16 @@ def test_unreadable_pages_are_quarantined_with_their_text(spark, lake):
         bronze.page_quarantine(lake).read().select("page_no", "page_state", "body"),
         [(3, "malformed", "<html>"), (4, "failed", "busy")],
     )
+
+
+def test_each_damaged_line_is_quarantined_with_its_file(spark, lake, tmp_path):
+    land_pages(pages(spark, page([entry(1)])), str(tmp_path))
+    # Made up for the test: two lines that were cut off, and a response without its request.
+    lines = ['{"company_name_searched":"Acme","page_no":2,"bo', '{"company_name_searched":"Acme","pa', '{"results":[]}']
+    damaged = tmp_path / "run_id=1" / "damaged.json"
+    damaged.write_text("\n".join(lines))
+    inspected = bronze.inspect_pages(lake, read_landing(spark, str(tmp_path)), "april")
+    assert_same_rows(inspected, [(1, "Acme", 1, "good", 1, 0)])
+    quarantined = bronze.page_quarantine(lake).read().collect()
+    assert sorted(row.body for row in quarantined) == sorted(lines)
+    assert all(row.page_state == "damaged" and row.damaged_in.endswith("/damaged.json") for row in quarantined)

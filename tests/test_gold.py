@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from hirestrata.plans import drill, extract, gold, medallion, reclassify, silver
+from hirestrata.plans import drill, extract, gold, medallion, rollout, silver
 from hirestrata.plans.gold import GoldReport
 from hirestrata.plans.medallion import StageReport
 from hirestrata.schemas import TITLE_RULES
 from hirestrata.sources.lakehouse import LAYERS, Lakehouse
+from hirestrata.streaming import layers
 from tests.compare import assert_same_rows
 from tests.faults import restarted, stop_while_publishing
 from tests.rows import entry, frame, page, pages, posting, postings, tracked
@@ -64,19 +65,40 @@ def test_new_rules_apply_from_the_chosen_month_on(spark, lake):
     lake.bronze.append(postings(spark, *history), "history")
     medallion.reprocess(lake)
     rules = frame(spark, [(1, "capability", "GUARD", True, "security")], TITLE_RULES)
-    reclassify.roll_out(lake, rules, "2026-01")
+    rollout.roll_out(lake, rules, "2026-01")
     assert_same_rows(
         lake.gold.read().select("year_month", "capability_domain"),
         [("2025-12", "data_ai"), (None, "data_ai"), ("2026-01", "security")],
     )
 
-    medallion.run(lake, pages(spark, page([entry(1, "Night Guard")])), tracked(spark, "Acme"), "next", rules, "2026-01")
+    lake = restarted(lake, same_catalog=False)
+    medallion.run(lake, pages(spark, page([entry(1, "Night Guard")])), tracked(spark, "Acme"), "next")
     assert_same_rows(
         lake.gold.read().select("year_month", "capability_domain", "job_count"),
         [("2025-12", "data_ai", 1), (None, "data_ai", 1), ("2026-01", "security", 2)],
     )
 
 
+def test_every_writer_keeps_a_rollout_until_it_is_rolled_back(spark, lake):
+    months = ["2025-12", "2026-01", "2026-02"]
+    history = [posting(month, "Retail Guard", created=f"{month}-01") for month in months]
+    lake.bronze.append(postings(spark, *history), "history")
+    medallion.reprocess(lake)
+    for month, label in (("2026-01", "security"), ("2026-02", "networking")):
+        rollout.roll_out(lake, frame(spark, [(1, "capability", "guard", True, label)], TITLE_RULES), month)
+
+    def domains():
+        return [row.capability_domain for row in lake.gold.read().orderBy("year_month").collect()]
+
+    gold.publish(lake)
+    gold.refresh_months(lake, layers.absorb(lake, postings(spark, posting("new", "Guard")), "streamed"))
+    assert domains() == ["data_ai", "security", "networking"]
+    rollout.roll_back(lake, "2026-02")
+    assert domains() == ["data_ai", "security", "security"]
+    rollout.roll_back(lake, "2026-01")
+    assert domains() == ["data_ai"] * 3
+
+
 def test_the_extract_is_replaced_whole(spark, lake):
     for company in ("gone", ' é, "x" '):
         gold.publish(lake, labelled(spark, (company, "security", None, 2), ("", "security", None, 1)))
@@ -98,7 +120,7 @@ def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, lake):
     ]
 
     for stage, layer in enumerate(LAYERS):
-        with stop_while_publishing(getattr(lake, layer), published=stage):
+        with stop_while_publishing(getattr(lake, layer)):
             medallion.run(lake, *run)
         assert not any(getattr(lake, later).partitions() for later in LAYERS[stage + 1 :])
         lake = restarted(lake)
@@ -114,3 +136,9 @@ def test_the_drill_really_stops_in_each_layer(spark, lake, caplog):
     told = [record.getMessage() for record in caplog.records if record.name == drill.__name__]
     assert told == [f"Run april was stopped in {layer}." for layer in LAYERS]
     assert_same_rows(census.drop("postings"), [(layer, month, 1) for layer in LAYERS for month in ("2026-01", None)])
+
+
+def test_the_drill_also_stops_a_stage_with_nothing_to_write(spark, lake, caplog):
+    with caplog.at_level("INFO", drill.__name__):
+        assert drill.run_with_stops(lake, pages(spark), tracked(spark, "Acme"), "april").isEmpty()
+    assert sum("was stopped" in record.getMessage() for record in caplog.records) == len(LAYERS)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from hirestrata.operators.dedup import absent_from
 from hirestrata.operators.joins import join_null_safe
-from hirestrata.plans import gold, medallion, silver
+from hirestrata.plans import bronze, gold, medallion, silver
 from hirestrata.plans.trials import gold_rows, silver_rows
 from hirestrata.reports import serving
 from hirestrata.schemas import SILVER
 from hirestrata.scratch import cached
 from hirestrata.sources.inputs import read_input
 from tests.compare import assert_same_rows
-from tests.faults import corrupt, data_files
+from tests.faults import corrupt, data_files, restarted
 from tests.rows import at, posting, postings
 
 # Thresholds at which a few thousand rows behave as a huge table would.
@@ -84,13 +84,19 @@ def test_a_small_batch_is_cached_in_one_part(spark):
         assert batch.select(F.spark_partition_id()).distinct().count() == 1
 
 
-def test_an_incremental_run_reads_only_the_new_loads_in_full(spark, lake):
+def test_an_incremental_run_reads_only_the_new_loads(spark, lake):
     lake.bronze.append(postings(spark, posting("old")), "january")
-    old_files = data_files(lake.bronze)
+    silver.run_incremental(lake, "january")
+    old_files = data_files(lake.bronze) | data_files(lake.silver)
     lake.bronze.append(postings(spark, posting("late"), posting("new", extracted="2026-02-01")), "february")
-    new, count = silver.bronze_after(lake, at("2026-01-10"))
     corrupt(old_files)
-    assert (count, [row.job_id for row in new.collect()]) == (1, ["new"])
+    report = silver.run_incremental(restarted(lake, same_catalog=False), "february")
+    assert (report.mark, report.rows_read, report.rows_written) == (at("2026-01-10"), 1, 1)
+
+
+def test_ingest_shuffles_no_description_to_find_what_is_new(spark, odd_dir, plan_of):
+    landed, names = read_input(spark, odd_dir, "api_pages"), read_input(spark, odd_dir, "tracked_companies")
+    assert "description" not in plan_of(bronze.first_sightings(bronze.tracked_postings(landed, names)))
 
 
 def test_one_month_is_refreshed_and_served_without_reading_another(spark, lake):

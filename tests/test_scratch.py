@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from hirestrata.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from hirestrata.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, staging
+from hirestrata.sources.files import Files
 from tests.compare import values
 
 
@@ -23,3 +26,12 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
+
+
+def test_staged_rows_go_with_their_block_and_nothing_else_does(spark, tmp_path):
+    with staging(spark) as stage:
+        files = [Path(urlparse(file).path) for file in stage(spark.range(3)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    Files(spark, str(tmp_path)).remove_temporary_folder(str(tmp_path))
+    assert tmp_path.exists()

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from hirestrata.plans import backfill, latest, silver
 from hirestrata.schemas import SILVER
 from hirestrata.sources.lakehouse import Lakehouse
+from hirestrata.sources.tables import LoadConflict
 from tests.compare import assert_same_rows, values
-from tests.faults import corrupt, data_files, restarted, stop_while_publishing
+from tests.faults import corrupt, data_files, restarted, stop_while_publishing, watching
 from tests.rows import at, posting, postings
 
 MIXED = [
@@ -68,10 +72,30 @@ def test_the_mark_misses_late_rows_and_catching_up_finds_them(spark, lake):
 
 def test_an_unreadable_table_is_no_first_run(spark, lake):
     silver.run_incremental(lake, "first", postings(spark, posting("a")))
-    corrupt(data_files(lake.silver))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        silver.run_incremental(lake, "second", postings(spark, posting("a")))
-    assert lake.silver.loads() == {"first"}
+    files = data_files(lake.silver)
+    corrupt(Path(urlparse(lake.silver.folder).path).glob("manifests/*.json"))
+    with pytest.raises(Exception, match="Checksum"):
+        silver.run_incremental(restarted(lake), "second", postings(spark, posting("a")))
+    assert data_files(lake.silver) == files
+
+
+def test_a_used_load_name_repeats_its_report_but_takes_no_new_rows(spark, lake):
+    lake.bronze.append(postings(spark, posting("a"), posting("junk", "QA", "2026-01-11")), "first")
+    report = silver.run_incremental(lake, "daily")
+    assert silver.run_incremental(restarted(lake), "daily") == report
+    lake.bronze.append(postings(spark, posting("b", extracted="2026-02-01")), "second")
+    with pytest.raises(LoadConflict, match="'daily'"):
+        silver.run_incremental(lake, "daily")
+
+
+def test_a_reader_sees_a_rebuild_all_at_once(spark, lake):
+    for number, month in enumerate(["2025-11", "2025-12", "2026-01"]):
+        sighting = {"extracted": f"{month}-20", "created": f"{month}-01"}
+        lake.bronze.append(postings(spark, posting("again", **sighting), posting(str(number), **sighting)), month)
+        silver.run_incremental(lake, month)
+    with watching(lake.silver, spark) as counts:
+        silver.rebuild(lake)
+    assert set(counts) == {6, 4} and counts == sorted(counts, reverse=True)
 
 
 def test_a_delivery_in_upper_case_with_a_new_field_widens_silver(spark, lake):
@@ -98,10 +122,10 @@ def test_a_stopped_backfill_ends_like_monthly_runs(spark, lake):
 
     lake.bronze.append(history, "history")
     with stop_while_publishing(lake.silver):
-        backfill.backfill(lake, months_per_load=1)
+        backfill.backfill(lake, months_per_write=1)
     lake = restarted(lake)
     assert values(backfill.run_log(lake), "run_month") == ["2026-01"]
-    backfill.backfill(lake, months_per_load=1)
+    backfill.backfill(lake, months_per_write=1)
     assert_same_rows(lake.silver.read().select(*SILVER.names), month_by_month.silver.read().select(*SILVER.names))
     assert_same_rows(
         backfill.run_log(lake),

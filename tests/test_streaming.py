@@ -12,10 +12,11 @@ from hirestrata.plans.queries import flatten_postings
 from hirestrata.plans.trials import trial_lakehouse
 from hirestrata.schemas import BRONZE, SILVER
 from hirestrata.sources.inputs import input_path, read_input, stream_input
+from hirestrata.sources.landing import land_pages, stream_landing
 from hirestrata.streaming import layers, monitors
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows, values
 from tests.faults import restarted, stop_while_publishing
-from tests.rows import posting, postings
+from tests.rows import entry, page, pages, posting, postings
 
 
 @pytest.fixture
@@ -43,7 +44,7 @@ def test_bronze_takes_one_whole_sighting_of_each_new_id(spark, odd_dir, rough_st
     lake = rough_stream(trial_lakehouse(spark, odd_dir), "api_pages", layers.start_bronze, lambda lake: lake.bronze)
     sightings = nullify_nan(flatten_postings(spark, odd_dir)).select(*BRONZE.names).collect()
     known = set(values(read_input(spark, odd_dir, "raw_job_postings"), "job_id"))
-    appended = lake.bronze.read().where("load_id IS NOT NULL").select(*BRONZE.names).collect()
+    appended = lake.bronze.read().where("load_id != 'history'").select(*BRONZE.names).collect()
     assert sorted(row.job_id for row in appended) == sorted({row.job_id for row in sightings} - known - {None})
     assert appended and set(appended) <= set(sightings)
 
@@ -61,6 +62,17 @@ def test_silver_and_gold_equal_a_full_rebuild(lake, odd_dir, rough_stream):
     assert_matches_sql(lake.gold.read(), odd_dir, "{{gold_company_tech_mix}}")
 
 
+def test_the_streams_chain_from_the_landing_folder_to_gold(spark, lake, tmp_path):
+    postings(spark, posting("old")).write.parquet(f"{tmp_path}/archive")
+    bronze.adopt_history(lake, f"{tmp_path}/archive")
+    for run, job_count in ((1, 3), (2, 4)):
+        land_pages(pages(spark, page([entry("old"), entry("both"), entry(run)], run=run)), f"{tmp_path}/landing")
+        layers.start_bronze(lake, stream_landing(spark, f"{tmp_path}/landing")).awaitTermination()
+        layers.start_gold(lake).awaitTermination()
+        assert values(lake.gold.read(), "job_count") == [job_count]
+        lake = restarted(lake)
+
+
 def test_an_earlier_copy_moves_or_removes_a_posting_of_the_batch_jobs(spark, lake):
     lake.bronze.append(postings(spark, posting("moved"), posting("removed", created="2026-02-01")), "history")
     medallion.reprocess(lake)
@@ -80,6 +92,15 @@ def test_sliding_demand(lake, odd_dir, rough_stream):
     assert_matches_sql(monitors.sliding_demand(lake).read(), odd_dir, "{{stream_sliding_demand}}")
 
 
+def test_sliding_demand_keeps_one_state_row_per_posting(spark, lake, tmp_path):
+    for created in ("2026-01-05", "2026-01-19"):
+        postings(spark, posting("1", created=created)).write.mode("append").parquet(str(tmp_path))
+        stream = monitors.start_sliding_demand(lake, spark.readStream.schema(BRONZE).parquet(str(tmp_path)))
+        stream.awaitTermination()
+        assert [operator.numRowsUpdated for operator in stream.lastProgress.stateOperators] == [1]
+    assert values(monitors.sliding_demand(lake).read(), "postings") == [1] * 6
+
+
 def test_fetch_health(lake, odd_dir, rough_stream):
     lake = rough_stream(lake, "api_pages", monitors.start_fetch_health, monitors.fetch_health)
     assert_matches_sql(monitors.fetch_health(lake).read(), odd_dir, "{{stream_fetch_health}}")

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirestrata.schemas import LONG, TEXT, SchemaError, record
+from hirestrata.sources.files import Files
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.tables import LOAD_ID, Table
+from hirestrata.sources.tables import LOAD_ID, LoadConflict, Table
 from tests.compare import assert_same_rows, values
 from tests.faults import data_files, restarted, stop_while_publishing
 from tests.rows import frame, posting, postings
@@ -62,9 +63,9 @@ def test_a_failed_write_is_never_seen(spark, lake):
 def test_a_stopped_publication_is_completed_on_opening(spark, lake, same_catalog):
     table = monthly(lake)
     table.replace_partitions(figures(spark, ("a", 1), ("b", 1)))
-    with stop_while_publishing(table, published=1):
+    with stop_while_publishing(table):
         table.replace_partitions(figures(spark, ("a", 2), ("b", 2), ("c", 2)))
-    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
+    assert_same_rows(table.read(), [("a", 1), ("b", 1)])
     assert_same_rows(monthly(restarted(lake, same_catalog)).read(), [("a", 2), ("b", 2), ("c", 2)])
 
 
@@ -74,9 +75,26 @@ def test_a_catalog_catches_up_with_all_writes_and_is_then_left_alone(spark, lake
     elsewhere.replace_partitions(figures(spark, ("a", 2)))
     elsewhere.replace_partitions(figures(spark, ("c", 3)))
     assert_same_rows(monthly(restarted(lake)).read(), [("a", 2), ("b", 1), ("c", 3)])
-    with patch.object(Table, "_alter") as alter:
+    with patch.object(Table, "_turn_view") as turn_view:
         monthly(restarted(lake))
-    alter.assert_not_called()
+    turn_view.assert_not_called()
+
+
+def test_opening_lists_no_past_write_and_emptied_partitions_leave_the_catalog(spark, lake):
+    for month in "abc":
+        monthly(lake).replace_all(figures(spark, (month, 1)))
+    with patch.object(Files, "find", side_effect=AssertionError):
+        table = monthly(restarted(lake, same_catalog=False))
+    assert table.partitions() == [("c",)]
+    assert spark.sql(f"SHOW PARTITIONS {table.name}_a").collect() == [("month=c",)]
+
+
+def test_a_writer_that_missed_a_write_is_refused(spark, lake):
+    outdated = monthly(lake)
+    monthly(restarted(lake)).replace_all(figures(spark, ("jan", 1)))
+    with pytest.raises(RuntimeError, match="Another job"):
+        outdated.replace_partitions(figures(spark, ("feb", 2)))
+    assert_same_rows(monthly(restarted(lake)).read(), [("jan", 1)])
 
 
 def test_a_write_is_found_again_where_the_cluster_turns_success_markers_off(spark, lake):
@@ -89,7 +107,9 @@ def test_a_write_is_found_again_where_the_cluster_turns_success_markers_off(spar
 def test_a_load_is_appended_once(spark, lake):
     appended(lake).append(figures(spark, ("jan", 1)), "first")
     table = appended(restarted(lake))
-    table.append(figures(spark, ("jan", 2)), "first")
+    table.append(figures(spark, ("jan", 1)), "first")
+    with pytest.raises(LoadConflict, match="'first'"):
+        table.append(figures(spark, ("jan", 2)), "first")
     table.append(figures(spark, ("jan", 3)), "second")
     assert_same_rows(table.read(), [("jan", 1, "first"), ("jan", 3, "second")])
 
@@ -125,10 +145,14 @@ def test_a_table_of_another_folder_is_left_alone(spark, lake, tmp_path):
         monthly(Lakehouse(spark, str(tmp_path), lake.name))
 
 
-def test_an_archive_is_read_in_place(spark, tmp_path):
+def test_adopted_files_stay_in_place_and_are_never_forgotten(spark, lake, tmp_path):
     archive = str(tmp_path / "archive")
     postings(spark, posting("old")).write.parquet(archive)
-    lake = Lakehouse.temporary(spark, archive)
+    lake.bronze.adopt(archive, "history")
     assert not data_files(lake.bronze)
+    lake = restarted(lake, same_catalog=False)
+    lake.bronze.adopt(archive, "again")
+    with pytest.raises(LoadConflict):
+        lake.bronze.adopt(str(tmp_path), "history")
     lake.bronze.append(postings(spark, posting("new")), "first")
-    assert values(lake.bronze.read(), "job_id") == ["new", "old"]
+    assert values(spark.sql(f"SELECT job_id FROM {lake.bronze.name}"), "job_id") == ["new", "old"]
