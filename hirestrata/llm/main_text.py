@@ -10,6 +10,7 @@ or a class such as "comments", that is believed.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,8 +23,11 @@ from hirestrata.llm.markup import HEADINGS, PROSE, Block, Element, read_blocks
 # The share of the best score that a path needs: beside the best path in the tree, and anywhere else.
 NEAR_THRESHOLD = 0.45
 FAR_THRESHOLD = 0.8
+# A path's score is multiplied by these inside an element marked as content, and under the page's headline.
 _CONTENT_BONUS = 3.0
-_MOSTLY_LINKS = 0.6
+_HEADLINE_BONUS = 5.0
+# A path with this many times more text inside links than outside is a list of links.
+_MOSTLY_LINKS = 1.5
 
 # The elements, and the words of classes, ids and roles, by which pages mark their parts.
 _CONTENT_MARKS = frozenset("article main content entry post story".split())
@@ -82,29 +86,35 @@ def main_text(page: str) -> str:
 
 
 def _paths(elements: list[Element]) -> list[_Path]:
-    """The path of each element. Numbers in names are ignored, so that "comment-1" and "comment-2" share one."""
-    wraps_article = [False] * len(elements)
+    """The path of each element.
+
+    Numbers in names are ignored, so that "comment-1" and "comment-2" share a path. A nameless box with several
+    children has only its place to be known by, and gets a path of its own.
+    """
+    wraps_article, children = [False] * len(elements), Counter(element.parent for element in elements)
     for number in range(len(elements) - 1, 0, -1):
         wraps_article[number] |= elements[number].tag in ("main", "h1")
         wraps_article[elements[number].parent] |= wraps_article[number]
     paths, known = [_Path("body", None)], {}
     paths[0].box = paths[0]
-    for element, wraps in zip(elements[1:], wraps_article[1:]):
-        key = paths[element.parent], element.tag, element.names and _NUMBER.sub("", element.names), element.hidden, wraps
+    for number, element in enumerate(elements[1:], start=1):
+        is_column = element.tag in ("div", "td") and children[number] > 1
+        names = _NUMBER.sub("", element.names) if element.names else is_column and number
+        key = paths[element.parent], element.tag, names, element.hidden, wraps_article[number]
         if key not in known:
-            known[key] = _extend(paths[element.parent], element, wraps)
+            known[key] = _extend(paths[element.parent], element, wraps_article[number], is_column)
         paths.append(known[key])
     return paths
 
 
-def _extend(parent: _Path, element: Element, wraps_article: bool) -> _Path:
+def _extend(parent: _Path, element: Element, wraps_article: bool, is_column: bool) -> _Path:
     """The path one element below `parent`. A name or a form that wraps the whole article does not condemn it."""
     marks = {element.tag, *map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", element.names)))}
     binding = {element.tag} - {"form"} if wraps_article else marks
     site_header = not parent.in_content and marks & _HEADER_MARKS and not marks & _CONTENT_MARKS - {"main"}
     furniture = parent.furniture or element.hidden or bool(site_header or binding & _FURNITURE_MARKS)
     path = _Path(element.tag, parent, bool(element.names), furniture, parent.in_content or bool(marks & _CONTENT_MARKS))
-    path.box = parent.box if element.tag in PROSE and not (wraps_article and element.tag == "td") else path
+    path.box = parent.box if element.tag in PROSE and not (element.tag == "td" and (wraps_article or is_column)) else path
     return path
 
 
@@ -120,7 +130,7 @@ def _add_up(blocks: list[Block], elements: list[Element], paths: list[_Path]) ->
             path.link_length += len(block.text) * block.linked
             path.punctuation += sum(map(block.text.count, _PUNCTUATION)) * (1 - block.linked)
             path.holders.add(block.element if path.box is path else elements[block.element].parent)
-    return [path for path in counted if path.tag == "h1" or path.link_length < _MOSTLY_LINKS * (path.length + path.link_length)]
+    return [path for path in counted if path.tag == "h1" or path.link_length < _MOSTLY_LINKS * path.length]
 
 
 def _fused(path: _Path) -> float:
@@ -140,12 +150,13 @@ def _select(paths: list[_Path]) -> set[_Path]:
     """
     if not paths:
         return set()
-    headlines = [path for path in paths if path.tag == "h1"]
+    headlines = [path for path in paths if path.tag == "h1"] or [path for path in paths if path.tag == "h2"]
     titled = {path.box for path in headlines} | {path.box.parent for path in headlines if path.box.tag == "header"}
     scores: dict[_Path, float] = {}
     for path in paths:
         under_headline = path.box in titled or (path.box.parent in titled and path.box.parent.parent is not None)
-        scores[path.box] = scores.get(path.box, 0) + _fused(path) * _CONTENT_BONUS ** (path.in_content + under_headline)
+        bonus = _CONTENT_BONUS**path.in_content * _HEADLINE_BONUS**under_headline
+        scores[path.box] = scores.get(path.box, 0) + _fused(path) * bonus
     best = max(scores, key=scores.get)
     article = best
     while article.parent and article.parent.in_content and _continues(article):
@@ -170,7 +181,7 @@ def _select(paths: list[_Path]) -> set[_Path]:
 
 def _continues(box: _Path) -> bool:
     """Whether a box only divides the text of the box around it."""
-    return box.tag in ("section", "header") or (box.tag in ("div", "center") and not box.named)
+    return box.tag in ("section", "header") or (box.tag in ("div", "center", "td") and not box.named)
 
 
 def _headline(article: _Path, paths: list[_Path]) -> set[_Path]:
