@@ -64,10 +64,13 @@ def domain_posteriors(documents: DataFrame, classifier: DomainClassifier) -> Dat
     words = words.select("doc_id", "text_hash", F.posexplode_outer(_words()).alias("place", "word"))
     words = words.withColumn("feature", _feature()).join(F.broadcast(classifier.log_likelihoods), "feature", "left")
     summed = words.groupBy("doc_id", "text_hash").agg(
-        F.expr("count_if(nvl(place, 0) = 0) AS rows"), F.count("word").alias("words"), *(F.sum(name).alias(name) for name in names)
+        F.expr("count_if(nvl(place, 0) = 0) AS rows"),
+        F.count("word").alias("words"),
+        *(F.sum(name).alias(name) for name in names),
     )
     odds = [
-        f"{prior}D + nvl({name}, 0) / sqrt(greatest(words, 1) * rows)" for name, prior in zip(names, classifier.log_priors)
+        f"{prior}D + nvl({name}, 0) / sqrt(greatest(words, 1) * rows)"
+        for name, prior in zip(names, classifier.log_priors)
     ]
     return (
         summed.selectExpr("*", f"CAST(array({', '.join(odds)}) AS array<double>) AS log_odds")

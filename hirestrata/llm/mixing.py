@@ -58,7 +58,8 @@ def fit_mixture(
         raise ValueError("Weights and size must not be negative, and the greatest rate must be positive.")
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains], float)
     with staging(documents.sparkSession) as stage:
-        rows = stage(domain_posteriors(documents, classifier)).withColumn("rate", F.lit(float(min(size, greatest_rate))))
+        rows = stage(domain_posteriors(documents, classifier))
+        rows = rows.withColumn("rate", F.lit(float(min(size, greatest_rate))))
         gram = _gram(rows, len(shares))
         supply = gram.sum(axis=1)
         target = size * (supply.sum() * shares / shares.sum() if shares.sum() else supply)

@@ -161,7 +161,9 @@ def _components(members: DataFrame, similarity: Fraction, tile_shingles: int, st
     if split.isEmpty():
         return components
     more_links = stage(links(_remaining_tiles(stage(_labelled(split, components)), tile_shingles)))
-    return components if more_links.isEmpty() else connected_components(components.union(more_links), "node", "component")
+    if more_links.isEmpty():
+        return components
+    return connected_components(components.union(more_links), "node", "component")
 
 
 def _place(members: DataFrame, similarity: Fraction, tile_shingles: int, stage: Store) -> DataFrame:

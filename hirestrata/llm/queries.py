@@ -133,5 +133,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dimensions = ["source", "lang", "n_chars"]
     return assign_shards(documents, dimensions, SHARDS, F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index", *dimensions
+        *("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"),
+        *("curve_index", *dimensions),
     )

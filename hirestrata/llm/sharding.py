@@ -48,12 +48,15 @@ def assign_shards(
         ordered = with_running_total(indexed, ["curve_index", "draw", "copy"], F.col("size"))
     placed = ordered.withColumn("shard", _part_of_middle(total, shards))
     firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))
-    return placed.join(F.broadcast(firsts), "shard").selectExpr("row.*", "curve_index", "shard", "position - first AS slot")
+    placed = placed.join(F.broadcast(firsts), "shard")
+    return placed.selectExpr("row.*", "curve_index", "shard", "position - first AS slot")
 
 
 def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """For each shard its `rows` and the `min` and `max` of each dimension: what a reader needs to skip it."""
-    spans = (F.struct(F.min(named(name)).alias("min"), F.max(named(name)).alias("max")).alias(name) for name in dimensions)
+    spans = (
+        F.struct(F.min(named(name)).alias("min"), F.max(named(name)).alias("max")).alias(name) for name in dimensions
+    )
     return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *spans)
 
 
@@ -112,7 +115,7 @@ def _cell(rows: DataFrame, axis: str, total: int, bits: int, stage: Store) -> Co
     floors = F.lit(list(floors)).cast(f"array<{rows.schema[axis].dataType.simpleString()}>")
     strides = F.lit([1 << level for level in range(bits, -1, -1)])
     found = F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(floors, at + stride) <= F.col(axis), at + stride).otherwise(at)
+        strides, F.lit(0), lambda at, step: F.when(F.get(floors, at + step) <= F.col(axis), at + step).otherwise(at)
     )
     return F.expr(f"array({', '.join(map(str, cells))})")[found]
 

@@ -37,7 +37,9 @@ _SLACK = 1e-6
 _LONG = np.iinfo(np.int64)
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, band_vectors: int = BAND_VECTORS) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, candidates: DataFrame, k: int, band_vectors: int = BAND_VECTORS
+) -> DataFrame:
     """Each query's `k` best candidates: `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller id.
 
     Both inputs have `vec_id` and `vector`; other columns are ignored. Integer vectors give exact long scores, which
@@ -66,8 +68,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, band_v
             )
             asked = wave.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
             found = asking.groupBy("block", "band").cogroup(asked.groupBy("block", "band"))
-            found = found.applyInArrow(partial(_search_band, k=k), f"query long, query_id long, vec_id long, score {kind}")
-            best = stage(top_per_group(found.union(best.drop("rank")), ["query"], [F.desc("score"), "vec_id"], k, "rank"))
+            best = best.drop("rank")
+            found = found.applyInArrow(partial(_search_band, k=k), best.schema.toNullable())
+            best = stage(top_per_group(found.union(best), ["query"], [F.desc("score"), "vec_id"], k, "rank"))
             first, last = last + 1, min(8 * (last + 1), bands) - 1
         return materialize(best.select("query_id", "rank", "vec_id", "score"))
 
@@ -132,7 +135,8 @@ def _search_band(asking: pa.Table, band: pa.Table, k: int) -> pa.Table:
         last = order[places == k - 1]
         bars[owners[last]], bar_ids[owners[last]] = scores[last], ids[last]
         owners, ids, scores = (column[order[places < k]] for column in (owners, ids, scores))
-    return pa.table({"query": asking["query"].take(owners), "query_id": queries.ids[owners], "vec_id": ids, "score": scores})
+    found = asking.select(["query", "query_id"]).take(owners)
+    return found.append_column("vec_id", pa.array(ids)).append_column("score", pa.array(scores))
 
 
 def _search_bucket(queries: _Vectors, bars: np.ndarray, bucket: _Vectors, k: int) -> tuple[np.ndarray, ...]:

@@ -47,7 +47,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     days = entries.groupBy(*_KEY, "day").agg(F.min("valid_from").alias("day_from"))
     days = days.withColumn("day_to", F.lead("day_from", 1, _NEVER).over(Window.partitionBy(*_KEY).orderBy("day")))
     following = F.lead("valid_from").over(Window.partitionBy(*_KEY, "day").orderBy("valid_from"))
-    return entries.join(days, [*_KEY, "day"]).withColumn("valid_to", F.least(following, "day_to", "expiry")).drop("expiry")
+    valid_to = F.least(following, "day_to", "expiry")
+    return entries.join(days, [*_KEY, "day"]).withColumn("valid_to", valid_to).drop("expiry")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("*", r"explode(sequence(1, size(split(site.host, '\\.')))) AS labels")
         .selectExpr("*", "explode(sequence(1, size(split(site.path, '/')))) AS segments")
-        .selectExpr("*", "substring_index(site.host, '.', -labels) host", "substring_index(site.path, '/', segments) path")
+        .withColumn("host", F.expr("substring_index(site.host, '.', -labels)"))
+        .withColumn("path", F.expr("substring_index(site.path, '/', segments)"))
     )
     days = intervals.where("valid_from = day_from").select(*_KEY, "day", "day_from", "day_to")
     in_force = intervals.where("action != 'remove'").select(*_KEY, "day", "action", "valid_from", "valid_to")

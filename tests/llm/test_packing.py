@@ -24,7 +24,8 @@ def vocabulary(name=queries.VOCABULARY):
 
 
 def plain_ids(texts, name=queries.VOCABULARY):
-    encodings = Tokenizer.from_file(vocabulary(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(vocabulary(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 

@@ -54,7 +54,8 @@ def test_odd_documents_and_a_passage_that_most_share(spark, sizes):
     footer, passage, long = prose(draw, 20), prose(draw, 60), prose(draw, 9000)
     rows = [(100 + number, f"{prose(draw, 12)} {footer} {prose(draw, number % 5)}") for number in range(300)]
     rows += [(1, None), (2, ""), (3, "short"), (4, "short"), (9, passage), (-5, passage[20:200]), (None, passage)]
-    rows += [(10, "x" * 49), (11, "x" * 50), (12, "x" * 49), (13, "x" * 20_000), (14, "é" * 40), (15, "è" + "é" * 30 + "ê")]
+    rows += [(10, "x" * 49), (11, "x" * 50), (12, "x" * 49), (13, "x" * 20_000)]
+    rows += [(14, "é" * 40), (15, "è" + "é" * 30 + "ê")]
     rows += [(20, long), (21, long[:30_000] + "?" + long[30_000:]), (30, "y" * 80), (30, "y" * 80), (31, "\0" * 70)]
     rows += [(40, "p" * 30), (41, "q" * 30), (42, "p" * 30 + "q" * 30), (2**63 - 1, footer)]
     assert_same_rows(removal(with_clashing_columns(table(spark, rows)), **sizes), brute_force(rows, 50))

@@ -74,7 +74,7 @@ def test_disguised_insults_are_caught(model, written):
 
 def test_whole_texts_are_scored_and_odd_rows_survive(spark, model):
     long = prose(random.Random(7), 200_000)
-    clean = [(1, None), (2, ""), (3, " .\n"), (4, long), (5, "z" * 50_000), (None, "block the head"), (6, "猫"), (6, "猫")]
+    clean = [(1, None), (2, ""), (3, " .\n"), (4, long), (5, "z" * 50_000), (None, "block the head"), *[(6, "猫")] * 2]
     toxic = [(7, f"{long} dimwit"), (8, f"{long.replace('.', '')} halfwit"), (9, "numbskull")]
     documents = with_clashing_columns(table(spark, clean + toxic))
     scored = with_toxicity(documents, model, "score").collect()

@@ -42,7 +42,8 @@ def test_long_histories_of_few_patterns(spark):
         (draw.choice(places), draw.choice(ACTIONS), hour(start), draw.choice([None, hour(start + draw.randint(-1, 9))]))
         for start in draw.choices(range(200), k=300)
     ]
-    captures = [(f"http://{draw.choice(places)}{draw.choice(['', '/z'])}", hour(draw.randint(-5, 230))) for _ in range(900)]
+    urls = [f"http://{place}{deeper}" for place in places for deeper in ("", "/z")]
+    captures = [(url, hour(draw.randint(-5, 230))) for url in draw.choices(urls, k=900)]
     judged = judge_captures(table(spark, captures, CAPTURES), table(spark, entries, ENTRIES))
     assert_same_rows(judged, [(*capture, *replay(*capture, entries)) for capture in captures])
 
