@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ LANDMARKS = 256
 THRESHOLD = 0.5
 _PENALTY = 10.0
 _STEM_LETTERS = 5
-_CLEAN_WORDS = 6000
+_FITTED_WORDS = 6000
 _DISGUISES = 8
 _DISGUISE_WEIGHT = 0.25
 # What a toxic word has to reach if clean texts use its stem too.
@@ -106,7 +107,8 @@ def _two_worst(margins: np.ndarray, sentences: Sentences) -> np.ndarray:
     bounds = sentences.word_bounds[sentences.text_bounds]
     worded, worst = np.diff(bounds) > 0, np.zeros((len(bounds) - 1, 2), np.float32)
     worst[worded, 0] = np.maximum.reduceat(margins, bounds[:-1][worded])
-    others = np.where(margins < np.repeat(worst[:, 0], np.diff(bounds)), margins, 0)
+    # Two spellings of one word may have been rounded differently.
+    others = np.where(margins < np.repeat(worst[:, 0] - 1e-4, np.diff(bounds)), margins, 0)
     worst[worded, 1] = np.maximum.reduceat(others, bounds[:-1][worded])
     return worst
 
@@ -140,11 +142,20 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, most_texts: int, m
         return chosen.toArrow().sort_by([("key", "ascending"), ("toxic", "ascending")])
 
 
-def _train(sentences: Sentences, toxic: np.ndarray, landmarks: int) -> ToxicityModel:
-    """Fit the worst word of each toxic sentence against the words of the clean ones, each weighted by its count.
+class _LabelledWords(NamedTuple):
+    """The sample's `words` as places in its `vocabulary`, and what the labels say about each entry of that.
 
-    Clean words unlike any toxic one all lie near the origin, so a random few can stand for them.
+    `worst` counts the toxic sentences whose worst word it is, and `clean` its uses in clean sentences.
     """
+
+    words: np.ndarray
+    vocabulary: pa.Array
+    stems: np.ndarray
+    worst: np.ndarray
+    clean: np.ndarray
+
+
+def _label_words(sentences: Sentences, toxic: np.ndarray) -> _LabelledWords:
     written = sentences.words.dictionary_encode()
     plain = undisguised(written.dictionary).dictionary_encode()
     vocabulary, words = plain.dictionary, plain.indices.to_numpy()[written.indices.to_numpy()]
@@ -157,8 +168,18 @@ def _train(sentences: Sentences, toxic: np.ndarray, landmarks: int) -> ToxicityM
     suspects = suspects[np.lexsort((-evidence[words[suspects]], sentence_of[suspects]))]
     worst = np.bincount(words[suspects[changes(sentence_of[suspects])]], minlength=len(vocabulary))
     clean = np.bincount(words[~toxic[text_of]], minlength=len(vocabulary))
+    return _LabelledWords(words, vocabulary, stems, worst, clean)
+
+
+def _train(sentences: Sentences, toxic: np.ndarray, landmarks: int) -> ToxicityModel:
+    """Fit the worst word of each toxic sentence against the words of the clean ones, each weighted by its count.
+
+    The landmarks are the most common of those worst words and the clean words that most resemble them. Clean words
+    unlike any toxic one all lie near the origin, so a random few can stand for them.
+    """
+    words, vocabulary, stems, worst, clean = _label_words(sentences, toxic)
     short = np.isin(pc.utf8_length(vocabulary).to_numpy(), range(1, WINDOW + 1))
-    positives = _best(worst * short, _CLEAN_WORDS)
+    positives = _best(worst * short, _FITTED_WORDS)
     telling = vocabulary.take(positives[: landmarks // 2]).to_pylist()
     if not telling or not clean.any():
         return _harmless()
@@ -171,8 +192,8 @@ def _train(sentences: Sentences, toxic: np.ndarray, landmarks: int) -> ToxicityM
     whitening = _inverse_root(kernel.project(pa.array(kernel.landmarks), np.eye(len(kernel.landmarks))))
 
     draw = np.random.default_rng(0)
-    nearest = _best(resemblance * (clean > 0), _CLEAN_WORDS)
-    negatives = np.union1d(nearest, _best(draw.random(len(clean)) * (clean > 0), _CLEAN_WORDS // 4))
+    nearest = _best(resemblance * (clean > 0), _FITTED_WORDS)
+    negatives = np.union1d(nearest, _best(draw.random(len(clean)) * (clean > 0), _FITTED_WORDS // 4))
     disguises = _with_inserted_letters(telling, draw)
     examples = pa.concat_arrays([vocabulary.take(positives), pa.array(disguises), vocabulary.take(negatives)])
     votes = np.concatenate([worst[positives], np.full(len(disguises), _DISGUISE_WEIGHT), -clean[negatives]])
