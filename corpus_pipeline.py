@@ -1,6 +1,7 @@
 """From raw documents to training sequences: filter, deduplicate twice, mix and pack.
 
-Each stage takes all that the one before it kept. All but the last return the columns that they were given.
+Each stage takes all that the one before it kept. All but the last return the columns that they were given. The
+models are learnt from the `documents` and `labels` tables, whatever a stage is given.
 """
 
 from __future__ import annotations
@@ -8,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirestrata.llm.exact_copies import drop_exact_copies
-from hirestrata.llm.mixing import draw_mixture
+from hirestrata.llm.mixing import draw_mixture, fit_mixture
 from hirestrata.llm.near_copies import drop_near_copies
-from hirestrata.llm.queries import language_mixture, on_all_cores, read_table, toxicity_model, training_sequences
+from hirestrata.llm.queries import (
+    DOMAIN_WEIGHTS,
+    domain_classifier,
+    on_all_cores,
+    read_table,
+    toxicity_model,
+    training_sequences,
+)
 from hirestrata.llm.toxicity import drop_toxic
 from hirestrata.scratch import materialize
 
@@ -20,7 +28,7 @@ MIX_SIZE = 0.65
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the `labels` table calls toxic."""
-    return drop_toxic(on_all_cores(docs), toxicity_model(spark, docs, sf_dir))
+    return drop_toxic(on_all_cores(docs), toxicity_model(spark, sf_dir))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +43,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents so that the domains have their target shares of the tokens."""
-    return draw_mixture(docs, language_mixture(spark, docs, sf_dir, size=MIX_SIZE, greatest_rate=1.0))
+    classifier = domain_classifier(spark, sf_dir)
+    return draw_mixture(docs, fit_mixture(docs, classifier, DOMAIN_WEIGHTS, MIX_SIZE, greatest_rate=1.0))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestrata.llm.domains import fit_domains
+from hirestrata.llm.domains import DomainClassifier, fit_domains
 from hirestrata.llm.exact_copies import find_exact_copies
 from hirestrata.llm.main_text import with_main_text
-from hirestrata.llm.mixing import Mixture, fit_mixture
+from hirestrata.llm.mixing import fit_mixture
 from hirestrata.llm.near_copies import find_near_copies
 from hirestrata.llm.packing import pack_sequences
 from hirestrata.llm.repeated_passages import remove_repeated_passages
@@ -51,16 +51,19 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of the documents whose labels are not held out."""
-    return fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def language_mixture(spark: SparkSession, documents: DataFrame, data_dir: str, **limits: float) -> Mixture:
-    """Rates for `DOMAIN_WEIGHTS`. A labelled document is an example of its language or else of low quality."""
-    labels = read_table(spark, data_dir, "labels").join(documents.select("doc_id", "lang").distinct(), "doc_id")
-    labels = labels.selectExpr("doc_id", "CASE quality WHEN 1 THEN lang WHEN 0 THEN 'low_quality' END AS domain")
-    return fit_mixture(documents, fit_domains(documents, labels), DOMAIN_WEIGHTS, **limits)
+def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
+    """The classifier for `DOMAIN_WEIGHTS`. A labelled document is an example of its language or of low quality."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    labels = labels.join(documents.select("doc_id", "lang").distinct(), "doc_id")
+    domain = "CASE quality WHEN 1 THEN lang WHEN 0 THEN 'low_quality' END AS domain"
+    return fit_domains(documents, labels.selectExpr("doc_id", domain))
 
 
 def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -73,7 +76,7 @@ def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and whether its label was held out from training."""
     documents = read_table(spark, data_dir, "documents")
-    scored = with_toxicity(on_all_cores(documents), toxicity_model(spark, documents, data_dir), "score")
+    scored = with_toxicity(on_all_cores(documents), toxicity_model(spark, data_dir), "score")
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
@@ -115,7 +118,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's domain posteriors, and its rate and copies in an equally large corpus of the target mix."""
-    mixture = language_mixture(spark, read_table(spark, data_dir, "documents"), data_dir)
+    mixture = fit_mixture(read_table(spark, data_dir, "documents"), domain_classifier(spark, data_dir), DOMAIN_WEIGHTS)
     posteriors = F.map_from_arrays(F.lit(list(mixture.target)).cast("array<string>"), "posteriors")
     rates = mixture.rates.selectExpr("*", "explode(sequence(1, rows))")
     return rates.select("doc_id", "n_tokens", posteriors.alias("posteriors"), "rate", "copies")
@@ -132,7 +135,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_chars",
     )
     dimensions = ["source", "lang", "n_chars"]
-    return assign_shards(documents, dimensions, SHARDS, F.col("size")).selectExpr(
-        *("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"),
-        *("curve_index", *dimensions),
-    )
+    sharded = assign_shards(documents, dimensions, SHARDS, F.col("size"))
+    place = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *place, "curve_index", *dimensions)
