@@ -6,6 +6,7 @@ every dimension, so each run of the curve spans a narrow range of all of them, a
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,8 @@ def assign_shards(
     with staging(rows.sparkSession) as stage:
         rows = stage(rows.withColumn("draw", F.xxhash64(F.col("row").cast("string"))))
         total = rows.agg(F.sum("size")).first()[0] or 1
-        index = hilbert_index([_cell(rows, axis, total, bits, stage) for axis in axes], bits)
+        floors = _cell_floors(rows, axes, total, bits, stage)
+        index = hilbert_index([_cell(rows, axis, floors[axis]) for axis in axes], bits)
         indexed = rows.select("row", "size", "draw", "copy", index.alias("curve_index"))
         ordered = with_running_total(indexed, ["curve_index", "draw", "copy"], F.col("size"))
     placed = ordered.withColumn("shard", _part_of_middle(total, shards))
@@ -106,14 +108,24 @@ def _moves(width: int) -> list[int]:
     return moves
 
 
-def _cell(rows: DataFrame, axis: str, total: int, bits: int, stage: Store) -> Column:
-    """The cell of a value by its exact quantile, as a binary search among the smallest values of the cells."""
-    values = stage(rows.groupBy(axis).agg(F.sum("size").alias("size")))
-    values = with_running_total(values, [axis], F.col("size"), stage).dropna(subset=[axis])
-    floors = values.groupBy(_part_of_middle(total, 1 << bits)).agg(F.min(axis).cast("string")).collect()
-    cells, floors = zip((0, None), *sorted(floors))
-    floors = F.lit(list(floors)).cast(f"array<{rows.schema[axis].dataType.simpleString()}>")
-    strides = F.lit([1 << level for level in range(bits, -1, -1)])
+def _cell_floors(rows: DataFrame, axes: list[str], total: int, bits: int, stage: Store) -> dict[str, dict[int, str]]:
+    """The smallest value of each cell of each axis, as text, by exact quantiles. All axes are ranked in one sort."""
+    spread = rows.select("size", *axes, F.posexplode(F.lit(axes)).alias("place", "axis"))
+    own_values = (F.when(F.col("axis") == axis, F.col(axis)).alias(axis) for axis in axes)
+    values = stage(spread.groupBy("place", "axis", *own_values).agg(F.sum("size").alias("size")))
+    values = with_running_total(values, ["place", *axes], F.col("size"), stage).dropna("all", subset=axes)
+    values = values.withColumn("before", F.col("before") - F.col("place").cast("long") * total)
+    smallest = F.coalesce(*(F.min(axis).cast("string") for axis in axes))
+    found = sorted(values.groupBy("axis", _part_of_middle(total, 1 << bits)).agg(smallest).collect())
+    return {axis: {cell: floor for own, cell, floor in found if own == axis} for axis in axes}
+
+
+def _cell(rows: DataFrame, axis: str, cell_floors: dict[int, str]) -> Column:
+    """The cell of a value, by a binary search among the smallest values of the cells. Null is in cell 0."""
+    cells = [0, *cell_floors]
+    floors = F.from_json(F.lit(json.dumps([None, *cell_floors.values()])), "array<string>")
+    floors = floors.cast(f"array<{rows.schema[axis].dataType.simpleString()}>")
+    strides = F.lit([1 << level for level in reversed(range(len(cells).bit_length()))])
     found = F.aggregate(
         strides, F.lit(0), lambda at, step: F.when(F.get(floors, at + step) <= F.col(axis), at + step).otherwise(at)
     )
