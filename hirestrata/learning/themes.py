@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestrata.functions.roles import title_parts
@@ -27,6 +27,8 @@ from hirestrata.scratch import materialize
 # More clusters are fitted than there will be themes, and those at least this similar are then merged.
 CLUSTERS = 32
 SAME_THEME_SIMILARITY = 0.5
+# A role of fewer companies forms no cluster, since its typical words would be what they say about themselves.
+COMMON_COMPANIES = 20
 # The theme of the postings whose descriptions resemble no cluster.
 REST = 0
 LISTED_WORDS = 8
@@ -45,13 +47,15 @@ def discover_themes(silver: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     `top_roles` the most common roles, each as a comma-separated list. Themes are numbered from 1 by size, and
     the postings that fit none stay 'other' in theme 0.
     """
-    counts = materialize(_word_counts(silver))
+    silver = silver.withColumn("role", _unclassified_role())
+    counts = materialize(word_counts(silver, "capability_domain", "role"))
     is_other = F.col("capability_domain") == DEFAULT_CAPABILITY
     unclassified = counts.where(is_other)
     usual = materialize(usual_rates(counts))
 
     worded = unclassified.where("role IS NOT NULL")
-    assigned = _numbered(_with_rare_roles(_cluster(typical_words(worded, "role", usual), clusters), worded, usual))
+    common = worded.join(_common_roles(silver), "role", "left_semi")
+    assigned = _numbered(_with_rare_roles(_cluster(typical_words(common, "role", usual), clusters), worded, usual))
     themed = materialize(join_null_safe(unclassified, assigned, ["role"], "left").fillna(REST, ["theme"]))
     is_theme = F.col("theme") != REST
     theme_profiles = materialize(typical_words(themed.where(is_theme), "theme", usual))
@@ -73,11 +77,17 @@ def discover_themes(silver: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     return summary.select("theme", *verdict, *summary.columns[1:]).orderBy("theme")
 
 
-def _word_counts(silver: DataFrame) -> DataFrame:
-    """The `word_counts` per domain and, for unclassified postings, per `role`: the whole wording of the title."""
+def _unclassified_role() -> Column:
+    """The whole wording of an unclassified posting's title; null for the other postings."""
     wording = F.nullif(F.array_join(F.flatten(title_parts("job_title")), " "), F.lit(""))
-    role = F.when(F.col("capability_domain") == DEFAULT_CAPABILITY, wording)
-    return word_counts(silver.withColumn("role", role), "capability_domain", "role")
+    return F.when(F.col("capability_domain") == DEFAULT_CAPABILITY, wording)
+
+
+def _common_roles(silver: DataFrame) -> DataFrame:
+    """The roles that many companies advertise. In a small market, an eighth of those of the commonest will do."""
+    roles = materialize(silver.groupBy("role").agg(F.count_distinct("company_clean").alias("companies"))).dropna()
+    enough = F.least(F.lit(COMMON_COMPANIES), roles.agg(F.max("companies") / 8).scalar())
+    return roles.where(F.col("companies") >= enough)
 
 
 def _cluster(role_profiles: DataFrame, clusters: int) -> DataFrame:
@@ -116,7 +126,7 @@ def _merged(centres: np.ndarray) -> list[int]:
 
 
 def _with_rare_roles(clustered: DataFrame, counts: DataFrame, usual: DataFrame) -> DataFrame:
-    """Add the roles with too few postings for a profile, each in the `group` whose typical words it uses most."""
+    """Add the roles that were not clustered, each in the `group` whose typical words it uses most."""
     groups = of_length_one(typical_words(counts.join(clustered.drop("size"), "role"), "group", usual), "group")
     rare = counts.join(clustered, "role", "left_anti")
     fit = F.expr("round(sum(postings * group_weight), 6) AS fit")

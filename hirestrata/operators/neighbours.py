@@ -1,4 +1,4 @@
-"""Nearest neighbours by cosine similarity, through an inverted file that skips a cell only on proof.
+"""Nearest neighbours by cosine similarity, through an inverted file.
 
 The n points are divided among about sqrt(n) cells around fitted centres. Each point first searches its own cell. It
 then searches every other cell that could hold a point better than its last neighbour by more than the tolerance,
@@ -24,15 +24,20 @@ log = logging.getLogger(__name__)
 
 MOST_CELLS = 4096
 BLOCK_ROWS = 4096
-# Centres are fitted on this many points per cell. They decide only how much is searched, never what is found.
+# Centres are fitted on this many points per cell.
 FITTED_PER_CELL = 32
 FITTING_STEPS = 8
 
 
-def nearest_neighbours(points: DataFrame, count: int, tolerance: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, count: int, tolerance: float, detour: float = 1.0, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """For each point (`id` as text, non-zero `vector`), `count` others as `rank`, `neighbour` and `similarity`.
 
-    Similarities are true ones, and for every point that of every rank is within `tolerance` of the best.
+    Similarities are true ones. The points of another cell are taken to be `detour` times as far away as its border.
+    At 1 that is certain, and for every point the similarity of every rank is within `tolerance` of the best. In many
+    dimensions, though, nearly every border is near and hardly a point lies straight behind it, so a larger value
+    saves most of the search and seldom misses the tolerance.
     """
     # A point finds itself too.
     wanted = count + 1
@@ -49,7 +54,8 @@ def nearest_neighbours(points: DataFrame, count: int, tolerance: float, block_ro
 
     at_home = materialize(best(_search(searchers, filed, wanted, block_rows)))
     bars = at_home.where(F.col("place") == wanted).select("id", (F.col("similarity") + tolerance).alias("bar"))
-    routes = materialize(searchers.join(bars, "id", "left").withColumn("cell", _promising_cells(centres, rims)))
+    promising = _promising_cells(centres, rims, detour)
+    routes = materialize(searchers.join(bars, "id", "left").withColumn("cell", promising))
     abroad = _search(routes.select("id", "vector", F.explode("cell").alias("cell")), filed, wanted, block_rows)
 
     found = best(at_home.drop("place").union(abroad))
@@ -110,7 +116,7 @@ def _nearest_centre(centres: Broadcast) -> Column:
     return nearest("vector")
 
 
-def _promising_cells(centres: Broadcast, rims: dict[int, float]) -> Column:
+def _promising_cells(centres: Broadcast, rims: dict[int, float], detour: float) -> Column:
     """The other cells that could hold a point whose similarity exceeds `bar`; all of them if there is no bar."""
     filled = np.array(sorted(rims), np.int32)
     radii = np.arccos(np.clip([rims[cell] for cell in filled], -1, 1))
@@ -125,7 +131,7 @@ def _promising_cells(centres: Broadcast, rims: dict[int, float]) -> Column:
             to_rim = np.arccos(np.clip(closeness, -1, 1)) - radii
             lead = (matrix[part] * own).sum(axis=1, keepdims=True) - closeness
             to_border = np.arcsin(np.clip(lead / np.sqrt(np.maximum(2 - 2 * own @ others, 1e-12)), 0, 1))
-            hopeful = np.cos(np.maximum(to_rim, to_border)) + 1e-7 > bars[part, None]
+            hopeful = np.cos(np.clip(detour * to_border, to_rim, np.pi)) + 1e-7 > bars[part, None]
             lists += (filled[row] for row in hopeful & (filled != homes[part, None]))
         return pa.array(lists, pa.list_(pa.int32()))
 
@@ -141,7 +147,8 @@ def _of_length_one(vector: str) -> Column:
 
 def _centres(points: DataFrame) -> Broadcast:
     """Spherical k-means on a sample that is the same on every run, however the rows are partitioned."""
-    cells = min(math.isqrt(points.count()) + 1, MOST_CELLS)
+    count = points.count()
+    cells = min(math.isqrt(count) + 1, count // FITTED_PER_CELL + 1, MOST_CELLS)
     drawn = points.orderBy(F.xxhash64("id"), "id").limit(cells * FITTED_PER_CELL)
     sample = np.array([row.vector for row in drawn.collect()])
     centres = sample[:cells]

@@ -15,6 +15,8 @@ RETURN_CHANCE = 0.15
 WALK_LENGTH = 10
 PEERS = 5
 PEER_TOLERANCE = 0.049
+# With this, about 99 in 100 companies get peers within the tolerance; see `nearest_neighbours`.
+PEER_DETOUR = 2.5
 
 
 def company_peers(silver: DataFrame, count: int = PEERS, tolerance: float = PEER_TOLERANCE) -> DataFrame:
@@ -24,7 +26,8 @@ def company_peers(silver: DataFrame, count: int = PEERS, tolerance: float = PEER
     profiles = counts.groupBy("company_clean").pivot("role").sum("count")
     vector = F.array(*(F.zeroifnull(f"`{name}`") for name in profiles.columns[1:])).cast("array<double>")
     points = profiles.select(F.col("company_clean").alias("id"), vector.alias("vector"))
-    return nearest_neighbours(points, count, tolerance).toDF("company_clean", "peer_rank", "peer", "similarity")
+    peers = nearest_neighbours(points, count, tolerance, PEER_DETOUR)
+    return peers.toDF("company_clean", "peer_rank", "peer", "similarity")
 
 
 def talent_rivals(silver: DataFrame, company: str, walk_length: int = WALK_LENGTH) -> DataFrame:
