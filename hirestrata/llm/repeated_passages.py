@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestrata.llm.arrays import (
@@ -41,7 +41,6 @@ from hirestrata.llm.arrays import (
 from hirestrata.llm.blocks import BLOCK_BYTES, Blocks, Pieces, Repeats
 from hirestrata.llm.burrows_wheeler import common_prefixes, sort_suffixes
 from hirestrata.llm.frames import Store
-from hirestrata.operators.joins import join_null_safe
 from hirestrata.scratch import materialize, staging
 
 MINIMUM_BYTES = 50
@@ -75,7 +74,7 @@ def remove_repeated_passages(
             stage,
         )
         tiled = _tile(regions, tile_bytes, stage)
-        witnesses = _witnesses(tiled.where("split"), length, stage)
+        witnesses = _witnesses(tiled.where("split"), length)
         searched = tiled.drop("split").unionByName(witnesses)
         spans = _by_tile(searched).mapInArrow(partial(_late_spans, length=length), "address long, start long, end long")
         spans = materialize(spans.select("*", corpus.block_of("address")))
@@ -103,12 +102,15 @@ def _by_tile(regions: DataFrame) -> DataFrame:
     return regions.repartition("tile").sortWithinPartitions("tile")
 
 
-def _witnesses(split: DataFrame, length: int, stage: Store) -> DataFrame:
-    """Regions of one window each, which show a tile that a document in another tile had that window earlier."""
+def _witnesses(split: DataFrame, length: int) -> DataFrame:
+    """Regions of one window each, which show a tile that a document in another tile had that window earlier.
+
+    However often a window occurs, each tile reports it once.
+    """
     report = partial(_distinct_windows, length=length)
-    windows = stage(_by_tile(split).mapInArrow(report, "tile long, doc_id long, bytes binary"))
-    earliest = windows.groupBy("bytes").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    beaten = join_null_safe(windows, earliest.where("earliest < latest"), ["bytes"]).where("earliest < doc_id")
+    windows = _by_tile(split).mapInArrow(report, "tile long, doc_id long, bytes binary")
+    earliest = F.min("doc_id").over(Window.partitionBy("bytes"))
+    beaten = windows.withColumn("earliest", earliest).where("earliest < doc_id")
     return beaten.selectExpr("tile", "-1L AS address", "earliest AS doc_id", "0L AS start", "bytes")
 
 
