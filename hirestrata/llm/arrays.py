@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 8 << 20
-MEMO_BYTES = 64 << 20
+BATCH_BYTES = 2 << 20
+MEMO_BYTES = 32 << 20
 
 
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +89,7 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[
         before = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_bounds(changes(before // BATCH_BYTES))):
             yield batch[start:end]
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -42,6 +43,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them. A null counts as empty."""
+        # A task has one core, and every further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, bounds = flat_bytes(texts)
         if not self._by_word:
             return self._encode_strings(data, bounds)
