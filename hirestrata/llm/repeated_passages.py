@@ -41,6 +41,7 @@ from hirestrata.llm.arrays import (
 from hirestrata.llm.blocks import BLOCK_BYTES, Blocks, Pieces, Repeats
 from hirestrata.llm.burrows_wheeler import common_prefixes, sort_suffixes
 from hirestrata.llm.frames import Store
+from hirestrata.operators.joins import BROADCAST_LIMIT_BYTES, HASH_ENTRY_BYTES
 from hirestrata.scratch import materialize, staging
 
 MINIMUM_BYTES = 50
@@ -86,7 +87,9 @@ def _tile(regions: DataFrame, tile_bytes: int, stage: Store) -> DataFrame:
     """Deal regions to tiles of about `tile_bytes`. Small pages share a tile, and a large one is `split`."""
     pages = stage(regions.groupBy("page").agg(F.sum("size").alias("load")))
     shared_tiles = (pages.where(f"load <= {tile_bytes}").agg(F.sum("load")).first()[0] or 0) // tile_bytes + 1
-    large = pages.where(f"load > {tile_bytes}").selectExpr("page", f"ceil(load / {tile_bytes}) AS parts")
+    large = stage(pages.where(f"load > {tile_bytes}").selectExpr("page", f"ceil(load / {tile_bytes}) AS parts"))
+    if large.count() * HASH_ENTRY_BYTES <= BROADCAST_LIMIT_BYTES:
+        large = F.broadcast(large)
     return regions.join(large, "page", "left").selectExpr(
         "parts IS NOT NULL AS split",
         f"""CASE WHEN parts IS NULL THEN pmod(xxhash64(page), {shared_tiles})
