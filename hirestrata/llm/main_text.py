@@ -114,7 +114,8 @@ def _extend(parent: _Path, element: Element, wraps_article: bool, is_column: boo
     site_header = not parent.in_content and marks & _HEADER_MARKS and not marks & _CONTENT_MARKS - {"main"}
     furniture = parent.furniture or element.hidden or bool(site_header or binding & _FURNITURE_MARKS)
     path = _Path(element.tag, parent, bool(element.names), furniture, parent.in_content or bool(marks & _CONTENT_MARKS))
-    path.box = parent.box if element.tag in PROSE and not (element.tag == "td" and (wraps_article or is_column)) else path
+    lays_out_page = element.tag == "td" and (wraps_article or is_column)
+    path.box = parent.box if element.tag in PROSE and not lays_out_page else path
     return path
 
 

@@ -13,7 +13,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption hgroup address".split())
 PROSE |= set("table caption thead tbody tfoot tr th td details summary".split())
 _BOXES = frozenset("div center section article main header footer nav aside menu dialog form fieldset".split())
-_NOT_SHOWN = frozenset("script style title textarea noscript template iframe svg select button".split())
+_CODE = frozenset({"script", "style"})
+_NOT_SHOWN = _CODE | set("title textarea noscript template iframe svg select button".split())
 _BREAKS = frozenset({"br", "hr"})
 # The open elements that a start tag ends, beside a paragraph.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -50,7 +51,7 @@ class Block(NamedTuple):
 def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
     """The elements, parents before their children and the page itself first, and the blocks in page order."""
     elements, blocks = [Element("body", "", False, 0)], []
-    opened, open_tags = [0], Counter()
+    opened, open_tags, skipped = [0], Counter(), _NOT_SHOWN
     parts, link_length, in_link, place = [], 0, False, 0
 
     def close() -> str:
@@ -76,9 +77,13 @@ def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
         place = markup.end()
         if tag == "a":
             in_link = not ending and "href" in attributes.lower()
-        elif tag in _NOT_SHOWN and not ending and not attributes.endswith("/"):
-            end_tag = _END_TAGS[tag].search(page, place)
-            place = end_tag.end() if end_tag else len(page)
+        elif tag in skipped and not ending and not attributes.endswith("/"):
+            if end_tag := _END_TAGS[tag].search(page, place):
+                place = end_tag.end()
+            elif tag in _CODE:
+                place = len(page)
+            else:
+                skipped -= {tag}
         elif boxed and ending:
             in_link = False
             while open_tags[tag] and close() != tag:

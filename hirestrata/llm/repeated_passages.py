@@ -137,8 +137,8 @@ def _anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Pieces:
     runs = np.flatnonzero(opens)
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(runs, bounds)))
     whole = np.flatnonzero(runs[:-1] < window_ends[rows])
-    rows = rows[whole]
-    return Pieces(scramble(np.concatenate(keys)[whole]), rows, runs[whole] - bounds[rows], runs[whole + 1] - bounds[rows])
+    keys, rows = scramble(np.concatenate(keys)[whole]), rows[whole]
+    return Pieces(keys, rows, runs[whole] - bounds[rows], runs[whole + 1] - bounds[rows])
 
 
 def _widen(values: np.ndarray, width: int, target: int, combine: Callable) -> np.ndarray:

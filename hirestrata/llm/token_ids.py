@@ -88,7 +88,7 @@ def _splits_at_words(settings: dict) -> bool:
     )
     return (
         settings["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and tuple(map(splitter.get, ("type", "use_regex", "add_prefix_space"))) == ("ByteLevel", True, False)
         and model["type"] == "BPE"
         and not any(model[name] for name in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(reaching)

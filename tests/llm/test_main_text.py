@@ -40,6 +40,8 @@ LAYOUTS = {
         <div class="c3"><h1>Title</h1>{PARAGRAPHS}</div><div class="c4"><p>{ASIDE}</p></div>""",
     "no names": f"""<div><ul>{LINKS}</ul></div><div><p>{ASIDE}</p></div><div><h1>Title</h1>{PARAGRAPHS}</div>
         <div>{remarks('<div><p>{text}</p></div>')}</div><div>{ASIDE}</div>""",
+    "no names and no h1": f"""<div><p>{ASIDE}</p></div><div><h2>Title</h2>{PARAGRAPHS}</div>
+        <div><h3>More</h3><p>{ASIDE}</p></div>""",
     "table": f"""<table><tr><td>{ASIDE}<tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{PARAGRAPHS}<td>{ASIDE}</table>""",
     "line breaks in a form": f"""<form><div class="menu">{ASIDE}</div><div class="x"><h1>Title</h1>
         {"<br><br>".join(STORY)}</div><div class="y">{ASIDE}</div></form>""",
@@ -64,6 +66,7 @@ def test_only_the_article_is_left(layout):
         ('<p title="a>b">x<script>var t="</p>";</script><!-- <p>no</p> -->y<style>p{}</style>', "xy"),
         ("<article><h2>A</h2><ul><li>b<li>c</ul><pre>d\n e</pre><p hidden>f</p></article>", "A\nb\nc\nd e"),
         ("<nav>Menu</nav><div class=ad>Buy now.</div><article></article><footer>Legal.</footer>", ""),
+        ("<nav><button>Menu</nav><p>kept<script>cut(", "kept"),
         ("no markup at all", "no markup at all"),
         ('<p>cut off</p><div class="unfinished', "cut off"),
         (f"<p>&#{'9' * 5000};", "�"),

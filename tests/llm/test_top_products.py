@@ -67,5 +67,11 @@ def test_an_empty_side_gives_no_rows(spark):
     assert top_inner_products(some, none, 3).isEmpty() and top_inner_products(none, some, 3).isEmpty()
 
 
+def test_query_rounds_down_and_skips_unusable_embeddings(spark, tmp_path):
+    rows = [(20, [-0.001, 0.5]), (1, [1.0, 0.999]), (2, [math.nan, 1.0]), (3, None), (4, [None, 1.0]), (40, [math.inf])]
+    table(spark, rows, queries.TABLES["embeddings"]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert_same_rows(queries.nearest_vectors(spark, str(tmp_path)), [(20, 1, 1, -1 * 64 + 32 * 63)])
+
+
 def test_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.nearest_vectors(spark, sample_dir), twin_rows(sample_dir, "nearest_vectors"))
