@@ -86,5 +86,9 @@ def _merge(lake: Lakehouse, due: Layout, target_bytes: int) -> None:
     tasks = len(wanted) + 4 * (sum(wanted.values()) - len(wanted))
     load_id = f"compacted-{len(lake.silver.loads())}"
     rows = rows.repartition(tasks, "year_month", file).drop("_files").withColumn(LOAD_ID, F.lit(load_id))
-    lake.silver.replace_partitions(rows, merged, rebalance=False, notes={load_id: {}})
+    notes = {load_id: {}}
+    for old_load, month in merged:
+        note = notes.setdefault(old_load, dict(lake.silver.note(old_load)))
+        note["merged_months"] = list({*note.get("merged_months", ()), month})
+    lake.silver.replace_partitions(rows, merged, rebalance=False, notes=notes)
     log.info("Merged %s partitions of %s months into %s.", len(merged), len(wanted), load_id)

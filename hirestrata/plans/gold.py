@@ -90,8 +90,12 @@ def refresh_months(
 
 
 def refresh_load(lake: Lakehouse, load_id: str) -> GoldReport:
-    """Recompute only the months into which the tech postings of one Silver load fall."""
-    return refresh_months(lake, touched_months(as_published(lake, lake.silver.read_load(load_id))))
+    """Recompute only the months into which the tech postings of one Silver load fall.
+
+    Where compaction has merged the load's rows with others, their month counts as touched.
+    """
+    merged = lake.silver.note(load_id).get("merged_months", ()) if load_id in lake.silver.loads() else ()
+    return refresh_months(lake, {*touched_months(as_published(lake, lake.silver.read_load(load_id))), *merged})
 
 
 def touched_months(new_silver: DataFrame) -> list[Month]:

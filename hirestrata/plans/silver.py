@@ -145,7 +145,8 @@ def run_incremental(lake: Lakehouse, load_id: str, delivery: DataFrame | None =
     rows_read, latest = new.agg(F.count("*"), F.max("extracted_at")).first()
     if load_id in lake.silver.loads():
         note = lake.silver.note(load_id)
-        if "mark" not in note or (latest and latest > read_until(lake)):
+        unread = latest and (latest > read_until(lake) if delivery is None else str(latest) != note.get("read_until"))
+        if unread or "mark" not in note:
             raise LoadConflict(lake.silver, load_id)
         log.info("Silver load %s was finished before; nothing is appended again.", load_id)
         return _report(lake, load_id, datetime.fromisoformat(note["mark"]), note["rows_read"])

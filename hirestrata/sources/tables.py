@@ -243,6 +243,8 @@ class Table:
             self._write, self._notes = latest.removesuffix(".json"), manifest["loads"]
             self._schema = StructType.fromJson(manifest["schema"])
             self._stored = {tuple(key): Stored(*stored) for key, stored in manifest["partitions"]}
+        elif self._files.last(self.folder, "write-*") and not self._files.last(self.folder, "empty"):
+            raise ValueError(f"{self.folder} was written without manifests. Adopt its rows into a new lakehouse.")
         shown = {}
         if self._spark.catalog.tableExists(self.name):
             shown = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())

@@ -46,6 +46,7 @@ def test_compaction_merges_small_months_and_frees_its_own_files(spark, lake):
     compaction.compact_silver(lake, grace_seconds=0)
     run_daily(spark, lake, ["13"])
     assert data_files(lake.silver) == files and silver.high_water_mark(lake) == last
+    assert gold.refresh_load(lake, "13").postings == 6
 
 
 def test_a_stopped_compaction_loses_nothing_and_spares_files_of_earlier_runs(spark, lake):

@@ -145,6 +145,12 @@ def test_a_table_of_another_folder_is_left_alone(spark, lake, tmp_path):
         monthly(Lakehouse(spark, str(tmp_path), lake.name))
 
 
+def test_files_without_a_manifest_are_not_taken_for_an_empty_table(spark, lake):
+    figures(spark, ("jan", 1)).write.parquet(f"{lake.root}/gold/figures/write-000000001")
+    with pytest.raises(ValueError, match="without manifests"):
+        monthly(lake)
+
+
 def test_adopted_files_stay_in_place_and_are_never_forgotten(spark, lake, tmp_path):
     archive = str(tmp_path / "archive")
     postings(spark, posting("old")).write.parquet(archive)
