@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 MOST_CELLS = 4096
 BLOCK_ROWS = 4096
+# Cells are not made smaller on average than this part of a block; smaller ones cost more to ship than to search.
+CELLS_PER_BLOCK = 16
 # Centres are fitted on this many points per cell.
 FITTED_PER_CELL = 32
 FITTING_STEPS = 8
@@ -44,7 +46,7 @@ def nearest_neighbours(
     unit = materialize(points.select("id", _of_length_one("vector").alias("vector")))
     # Of many points in one direction, any `wanted` make neighbours as good as all, and one can search for all.
     indexed = materialize(top_per_group(unit, ["vector"], ["id"], wanted, "copy"))
-    centres = _centres(indexed.where("copy = 1"))
+    centres = _centres(indexed.where("copy = 1"), block_rows)
     filed = materialize(indexed.select("*", _nearest_centre(centres).alias("home")).select("*", "home.*").drop("home"))
     searchers = filed.where("copy = 1").select("id", "vector", "cell")
     rims = dict(filed.groupBy("cell").min("closeness").collect())
@@ -145,10 +147,10 @@ def _of_length_one(vector: str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda squares, part: squares + part * part, scaled)
 
 
-def _centres(points: DataFrame) -> Broadcast:
+def _centres(points: DataFrame, block_rows: int) -> Broadcast:
     """Spherical k-means on a sample that is the same on every run, however the rows are partitioned."""
     count = points.count()
-    cells = min(math.isqrt(count) + 1, count // FITTED_PER_CELL + 1, MOST_CELLS)
+    cells = min(math.isqrt(count) + 1, count * CELLS_PER_BLOCK // block_rows + 1, MOST_CELLS)
     drawn = points.orderBy(F.xxhash64("id"), "id").limit(cells * FITTED_PER_CELL)
     sample = np.array([row.vector for row in drawn.collect()])
     centres = sample[:cells]
