@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestrata.llm.arrays import WordMemo, bounded_batches, changes, scramble
-from hirestrata.llm.frames import once_per_worker
+from hirestrata.llm.frames import Store, once_per_worker
 from hirestrata.llm.sentences import Sentences, split_sentences, undisguised
 from hirestrata.llm.string_kernel import WINDOW, LandmarkKernel
 from hirestrata.scratch import staging
@@ -74,15 +75,18 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the `text` of the documents whose `doc_id` has a `toxic` label of 0 or 1 in `labels`.
 
-    The fit sees a repeatable sample of at most `most_texts` whole texts and `most_bytes` bytes, up to a third of
-    each toxic. Null ids, labels and texts teach nothing, repeated rows count once, and of conflicting labels toxic
-    wins. Without examples of both kinds, or without any, the model calls every text clean.
+    The fit runs in one task, on a repeatable sample of at most `most_texts` whole texts and `most_bytes` bytes, up
+    to a third of each toxic. Null ids, labels and texts teach nothing, repeated rows count once, and of conflicting
+    labels toxic wins. Without examples of both kinds, or without any, the model calls every text clean.
     """
-    sample = _labelled_sample(documents, labels, most_texts, most_bytes)
-    toxic = sample["toxic"].to_numpy() == 1
-    if toxic.all() or not toxic.any():
+    with staging(documents.sparkSession) as stage:
+        sample = _labelled_sample(documents, labels, most_texts, most_bytes, stage).repartition(1)
+        schema = "landmarks array<string>, weights array<double>, pooling array<double>, bias double"
+        fitted = sample.mapInArrow(partial(_fit_sample, landmarks=landmarks), schema).collect()
+    if not fitted:
         return _harmless()
-    return _train(split_sentences(sample["text"]), toxic, landmarks)
+    words, weights, pooling, bias = fitted[0]
+    return ToxicityModel(LandmarkKernel(words), np.array(weights), np.array(pooling), bias)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
@@ -124,7 +128,9 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     return F.arrow_udf(score, "double")(F.make_valid_utf8("text"))
 
 
-def _labelled_sample(documents: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int) -> pa.Table:
+def _labelled_sample(
+    documents: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int, stage: Store
+) -> DataFrame:
     """Distinct labelled texts in the order of their hashes, as far as the bounds allow."""
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     verdicts = verdicts.join(documents.select("doc_id"), "doc_id", "left_semi")
@@ -135,11 +141,22 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, most_texts: int, m
     texts = documents.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     texts = texts.selectExpr("toxic", "xxhash64(text) AS key", "make_valid_utf8(text) AS text")
     allowance = f"{most_bytes} * (2 - toxic) / 3"
-    with staging(documents.sparkSession) as stage:
-        texts = stage(texts.withColumn("size", F.octet_length("text")).where(f"size <= {allowance}").distinct())
-        sizes = texts.selectExpr("toxic", "key", "sum(size) OVER (PARTITION BY toxic ORDER BY key) AS so_far")
-        chosen = texts.join(F.broadcast(sizes.where(f"so_far <= {allowance}")), ["toxic", "key"])
-        return chosen.toArrow().sort_by([("key", "ascending"), ("toxic", "ascending")])
+    texts = stage(texts.withColumn("size", F.octet_length("text")).where(f"size <= {allowance}").distinct())
+    sizes = texts.selectExpr("toxic", "key", "sum(size) OVER (PARTITION BY toxic ORDER BY key) AS so_far")
+    return texts.join(F.broadcast(sizes.where(f"so_far <= {allowance}")), ["toxic", "key"])
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch], landmarks: int) -> Iterator[pa.RecordBatch]:
+    """The model as one row, or no row if the sample lacks toxic or clean texts."""
+    batches = list(batches)
+    if not batches:
+        return
+    sample = pa.Table.from_batches(batches).sort_by([("key", "ascending"), ("toxic", "ascending")])
+    toxic = sample["toxic"].to_numpy() == 1
+    if toxic.any() and not toxic.all():
+        model = _train(split_sentences(sample["text"]), toxic, landmarks)
+        numbers = {"weights": [model.weights], "pooling": [model.pooling], "bias": [model.bias]}
+        yield pa.record_batch({"landmarks": pa.array([model.kernel.landmarks], pa.list_(pa.string())), **numbers})
 
 
 class _LabelledWords(NamedTuple):
