@@ -35,6 +35,7 @@ LANDMARKS = 256
 THRESHOLD = 0.5
 _PENALTY = 10.0
 _STEM_LETTERS = 5
+_FEWEST_STEM_HITS = 5
 _FITTED_WORDS = 6000
 _DISGUISES = 8
 _DISGUISE_WEIGHT = 0.25
@@ -243,15 +244,29 @@ def _with_inserted_letters(words: list[str], draw: np.random.Generator) -> list[
 
 
 def _evidence(stems: np.ndarray, words: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """How strongly each word, by itself or by its stem, is tied to toxic texts; 0 if chance could explain it."""
+    """How strongly each word, by itself or by its stem, is tied to toxic texts; 0 if chance could explain it.
+
+    The toxic texts that no such word explains, such as the few of a rare language, are then looked at on their own.
+    """
     contexts = scramble(np.roll(words, 1).astype(np.uint64) << 32 | np.roll(words, -1).astype(np.uint64)) >> 32
-    own, of_stems = (_surprise(keys, texts, contexts, toxic, len(stems)) for keys in (words, stems[words]))
-    significant = min(np.log(len(stems) + 1), own.max(initial=0))
-    return np.where(np.maximum(own, of_stems[stems]) >= significant, own, 0)
+    chance = np.log(len(stems) + 1)
+
+    def measure(chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        sample = texts[chosen], contexts[chosen], toxic, len(stems)
+        of_stems, hits = _surprise(stems[words[chosen]], *sample)
+        return _surprise(words[chosen], *sample)[0], (of_stems * (hits >= _FEWEST_STEM_HITS))[stems]
+
+    own, by_stem = measure(slice(None))
+    evidence = np.where(np.maximum(own, by_stem) >= min(chance, own.max(initial=0)), own, 0)
+    explained = toxic & (np.bincount(texts, evidence[words], len(toxic)) > 0)
+    own, by_stem = measure(~explained[texts])
+    return np.where(by_stem >= chance, np.maximum(own, evidence), evidence)
 
 
-def _surprise(keys: np.ndarray, texts: np.ndarray, contexts: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
-    """The log-likelihood ratio of each key that stands mostly in toxic texts, against the overall share of those.
+def _surprise(
+    keys: np.ndarray, texts: np.ndarray, contexts: np.ndarray, toxic: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihood ratio of each key that stands mostly in toxic texts, and its count there.
 
     A key counts once for each different pair of neighbours, and at most twice for each text. Otherwise every rare
     word of a text that has many near copies, or that dwells on one subject, would look like an insult.
@@ -266,7 +281,7 @@ def _surprise(keys: np.ndarray, texts: np.ndarray, contexts: np.ndarray, toxic:
     base = (hits.sum() + 1) / (hits.sum() + misses.sum() + 2)
     share = np.clip(hits / np.maximum(hits + misses, 1), 1e-9, 1 - 1e-9)
     ratio = hits * np.log(share / base) + misses * np.log((1 - share) / (1 - base))
-    return np.where(share > (1 + base) / 2, ratio, 0)
+    return np.where(share > (1 + base) / 2, ratio, 0), hits
 
 
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
