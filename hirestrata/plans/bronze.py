@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestrata.functions.times import parse_iso_time
 from hirestrata.functions.values import is_nan_text, nullify_nan
 from hirestrata.operators.dedup import absent_from, keep_first
-from hirestrata.operators.joins import join_null_safe, rows_with_keys
+from hirestrata.operators.joins import join_null_safe, keys_fit_broadcast
 from hirestrata.schemas import BATCH, BRONZE, PAGE, TEXT, record, require_schema
 from hirestrata.scratch import cached, materialize
 from hirestrata.sources.lakehouse import Lakehouse
@@ -73,11 +73,16 @@ def new_sightings(sightings: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def postings_at(pages: DataFrame, sightings: DataFrame) -> DataFrame:
     """The whole, cleaned postings of some cached sightings. No other page is parsed."""
-    page = F.to_json(F.struct(*PAGE_KEY)).alias("page")
-    holding = rows_with_keys(pages.select("*", page), sightings.select(page), "page")
-    place = F.to_json(F.struct(*PAGE_KEY, F.col("extracted_at").cast(TEXT), "result_no", "job_id")).alias("place")
-    postings = rows_with_keys(flatten(parse_pages(holding)).select("*", place), sightings.select(place), "place")
-    return nullify_nan(keep_first(postings, ["place"], ["result_no"]).select(*BRONZE.names))
+
+    def page(stamp: str) -> Column:
+        return F.expr(f"concat_ws('/', run_id, page_no, string({stamp}), company_name_searched) AS page")
+
+    wanted = sightings.select(page("extracted_at"), "result_no")
+    strategy = "broadcast" if keys_fit_broadcast(wanted, "page") else "merge"
+    wanted = wanted.groupBy("page").agg(F.collect_list("result_no").alias("wanted")).hint(strategy)
+    holding = pages.select("*", page("fetched_at")).join(wanted, "page")
+    postings = flatten(parse_pages(holding), "wanted").where("array_contains(wanted, result_no)")
+    return nullify_nan(keep_first(postings, [*PAGE_KEY, "result_no"], ["job_id"]).select(*BRONZE.names))
 
 
 def clean_batch(batch: DataFrame) -> DataFrame:
