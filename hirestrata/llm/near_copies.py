@@ -1,14 +1,15 @@
-"""Classes of near copies, by an exact Jaccard join on word shingles.
+"""Classes and pairs of near copies, by an exact Jaccard join on word shingles.
 
 This is the grouped prefix join of Bouros, Ge and Mamoulis (PVLDB 2012). Shingles are ordered from rare to frequent
 over the whole corpus, and two similar sets must share one among their first few, their *prefix*. Sets of the same
 size and prefix form a *group*. Pairs of groups are filtered by size and by the place of the shared shingle, and only
 the members of the remaining pairs are compared. Shingles that occur once can match nothing and are only counted.
 
-No pair ever becomes a row. Each prefix shingle names a *cell*, after the smallest group that has it, so a group
-travels to a few cells rather than once per shingle, and a task joins the groups of a cell and returns a spanning
-forest. A cell too large for one task, such as that of a text with thousands of variants, is first joined in random
-parts, which connects most of it. What then lies outside its largest class is compared with all of it, tile by tile.
+No candidate pair ever becomes a row. Each prefix shingle names a *cell*, after the smallest group that has it, so a
+group travels to a few cells rather than once per shingle, and a task joins the groups of a cell. For classes it
+returns only a spanning forest. A cell too large for one task, such as that of a text with thousands of variants, is
+first joined in random parts, which connects most of it. What then lies outside its largest class is compared with all
+of it, tile by tile. For pairs, every part meets every other.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,18 @@ _MEMBER_LOAD = 1024
 _FIRST_WAVE = 16
 
 
+class SimilarSets(NamedTuple):
+    """All links of a corpus, without expanding copies into pairs.
+
+    `members` has `doc_id`, `n_shingles` and `set_id` for every row. Rows with the same shingles, if they have any,
+    share a `set_id` and are linked with each other. `pairs` has `set_id`, a greater `other_set_id` and their
+    `similarity`, once for every two different sets that are linked. The ids mean nothing outside this result.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def find_near_copies(
     documents: DataFrame,
     similarity: float = SIMILARITY,
@@ -67,13 +81,15 @@ def find_near_copies(
         return materialize(classes.select(*columns).union(alone.select(*columns)))
 
 
-def drop_near_copies(documents: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_copies(
+    documents: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """One row of each class of `find_near_copies`, with all its columns whatever their names.
 
     The row with the smallest id stays, a null id last; of tied rows, any one.
     """
     others = packed(documents, without=["text"])
-    corpus = Blocks.of(documents.select(F.col("doc_id").cast("long"), "text", others), materialize)
+    corpus = Blocks.of(documents.select(F.col("doc_id").cast("long"), "text", others), materialize, block_bytes)
     with staging(documents.sparkSession) as stage:
         sets = _describe(corpus, words, _exactly(similarity), stage)
         classes = _classes(sets, _exactly(similarity), TILE_SHINGLES, stage)
@@ -82,6 +98,42 @@ def drop_near_copies(documents: DataFrame, similarity: float = SIMILARITY, words
     return kept.select(*map(named, documents.columns))
 
 
+def join_similar(
+    documents: DataFrame,
+    similarity: float = SIMILARITY,
+    words: int = SHINGLE_WORDS,
+    tile_shingles: int = TILE_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
+) -> SimilarSets:
+    """The links behind the classes of `find_near_copies`, which also says what becomes of odd rows.
+
+    A text with n slightly different variants has some n * n / 2 links. They are found in bounded tiles, but the
+    classes alone are far cheaper.
+    """
+    texts, threshold = documents.select(F.col("doc_id").cast("long"), "text"), _exactly(similarity)
+    with staging(documents.sparkSession) as stage:
+        with staging(documents.sparkSession) as stage_texts:
+            sets = _describe(Blocks.of(texts, stage_texts, block_bytes), words, threshold, stage)
+        linkable = sets.where("digest IS NOT NULL")
+        distinct = stage(_distinct_sets(linkable))
+        tiled = _all_tiles(_place(distinct, threshold, tile_shingles, stage))
+        pairs = _in_tile_order(tiled.join(distinct.select("node", "size", "shared", "prefix"), "node")).mapInArrow(
+            partial(_all_links, similarity=threshold), "set_id long, other_set_id long, similarity double"
+        )
+        shared = linkable.join(distinct.select("digest", "node"), "digest").select("doc_id", "size", "node")
+        members = shared.union(sets.where("digest IS NULL").select("doc_id", "size", "address"))
+        return SimilarSets(materialize(members.toDF("doc_id", "n_shingles", "set_id")), materialize(pairs))
+
+
+def count_links(joined: SimilarSets) -> DataFrame:
+    """The `members` with `n_links`, the number of other rows that each is linked with, its copies included."""
+    copies = joined.members.groupBy("set_id").count()
+    both_ways = joined.pairs.selectExpr("stack(2, set_id, other_set_id, other_set_id, set_id) AS (own, set_id)")
+    partners = join_null_safe(both_ways, copies, ["set_id"]).select("own", "count")
+    totals = copies.union(partners).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+    return join_null_safe(joined.members, totals, ["set_id"])
+
+
 def _exactly(similarity: float) -> Fraction:
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
@@ -127,10 +179,15 @@ def _digest(numbers: np.ndarray) -> bytes:
     return hashlib.sha256(numbers).digest()[:16]
 
 
+def _distinct_sets(linkable: DataFrame) -> DataFrame:
+    """One row for each set, with the address of its first holder as `node`."""
+    return keep_first(linkable, ["digest"], ["address"]).drop("doc_id").withColumnRenamed("address", "node")
+
+
 def _classes(sets: DataFrame, similarity: Fraction, tile_shingles: int, stage: Store) -> DataFrame:
     """The rows that may have links, each with the `component_id` and the address of the `winner` of its class."""
     linkable = sets.where("digest IS NOT NULL")
-    members = stage(keep_first(linkable, ["digest"], ["address"]).drop("doc_id").withColumnRenamed("address", "node"))
+    members = stage(_distinct_sets(linkable))
     components = _components(members, similarity, tile_shingles, stage)
     labels = _labelled(members.select("digest", "node"), components).drop("node")
     rows = stage(linkable.select("address", "doc_id", "size", "digest").join(labels, "digest").drop("digest"))
@@ -148,9 +205,8 @@ def _components(members: DataFrame, similarity: Fraction, tile_shingles: int, st
     sets = members.select("node", "size", "shared")
 
     def links(tiled: DataFrame) -> DataFrame:
-        rows = tiled.select("tile", "side", "group", "node", "label", "postings").join(sets, "node")
-        ordered = rows.repartition("tile").sortWithinPartitions("tile", "side", "group")
-        return ordered.mapInArrow(partial(_spanning_links, similarity=similarity), "node long, component long")
+        rows = _in_tile_order(tiled.select("tile", "side", "group", "node", "label", "postings").join(sets, "node"))
+        return rows.mapInArrow(partial(_spanning_links, similarity=similarity), "node long, component long")
 
     # Two independent deals overlap, so the parts of a split cell are connected with each other too.
     deals = placed.withColumn("deal", F.explode(F.expr("IF(parts = 1, array(0), array(0, 1))")))
@@ -219,6 +275,17 @@ def _remaining_tiles(split: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
+def _all_tiles(placed: DataFrame) -> DataFrame:
+    """Tiles in which each part of a cell meets itself (side 0) and, as side -1, each later part (side 1)."""
+    met = placed.selectExpr("*", "pmod(xxhash64(node), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
+    tile = "xxhash64(cell, least(part, other), greatest(part, other)) AS tile"
+    return met.selectExpr(tile, "int(sign(part - other)) AS side", "group", "node", "postings")
+
+
+def _in_tile_order(rows: DataFrame) -> DataFrame:
+    return rows.repartition("tile").sortWithinPartitions("tile", "side", "group")
+
+
 def _reaches(overlap, sizes, similarity: Fraction):
     """Whether two sets whose sizes add up to `sizes` are similar at this `overlap`. For columns and arrays."""
     return overlap * (similarity.numerator + similarity.denominator) >= sizes * similarity.numerator
@@ -234,6 +301,15 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], similarity: Fraction) ->
             yield pa.record_batch({"node": names[moved], "component": names[roots[moved]]})
 
 
+def _all_links(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, "tile"):
+        found = list(_Tile(rows, similarity).own_links(single(rows["prefix"])))
+        if found:
+            members, others, similarities = map(np.concatenate, zip(*found))
+            low, high = np.sort(rows["node"].to_numpy()[np.stack([members, others])], axis=0)
+            yield pa.record_batch({"set_id": low, "other_set_id": high, "similarity": similarities})
+
+
 class _Tile:
     """The grouped prefix join of the members of one tile, which come sorted by side and group."""
 
@@ -244,12 +320,12 @@ class _Tile:
         self._groups = run_bounds(changes(group_codes) | changes(self._sides))
 
         postings = single(rows["postings"]).take(self._groups[:-1])
-        shingles, self._rests = (field.to_numpy() for field in postings.flatten().flatten())
+        self._posted, self._rests = (field.to_numpy() for field in postings.flatten().flatten())
         self._posting_bounds = postings.offsets.to_numpy()
         holders = np.repeat(np.arange(len(postings)), np.diff(self._posting_bounds))
         # A group is paired with itself and the groups before it or, in a tile with two sides, with the other side.
         listed = np.flatnonzero(self._sides[self._groups[holders]] <= 0)
-        keys = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.int64) * len(postings) + holders
+        keys = pa.array(self._posted).dictionary_encode().indices.to_numpy().astype(np.int64) * len(postings) + holders
         listed = listed[np.argsort(keys[listed])]
         self._list_starts = np.searchsorted(keys[listed], keys - holders)
         self._list_lengths = np.searchsorted(keys[listed], keys, "right") - self._list_starts
@@ -266,19 +342,41 @@ class _Tile:
         Candidates are verified in growing waves, and those that are already connected drop out between the waves.
         """
         roots = np.arange(labels.max() + 1)
+        for member, waiting in self._candidates():
+            wave = _FIRST_WAVE
+            while len(waiting := waiting[roots[labels[waiting]] != roots[labels[member]]]):
+                similar, _ = self._verify(member, waiting[:wave])
+                if len(similar):
+                    joined = np.zeros(len(roots), bool)
+                    joined[roots[labels[similar]]] = joined[roots[labels[member]]] = True
+                    roots[joined[roots]] = joined.argmax()
+                waiting, wave = waiting[wave:], wave * 4
+        return roots
+
+    def own_links(self, prefixes: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Both members and the similarity of each link whose first common shingle belongs to this cell.
+
+        Two sets may meet in several cells, and by this rule exactly one of them verifies the pair.
+        """
+        encoded = prefixes.flatten().dictionary_encode()
+        codes, bounds = encoded.indices.to_numpy(), bounds_of(prefixes.value_lengths().to_numpy())
+        of_this_cell = np.isin(encoded.dictionary.to_numpy(), self._posted)
+        for member, others in self._candidates():
+            lengths = bounds[others + 1] - bounds[others]
+            theirs = codes[ranges(bounds[others], lengths)]
+            common = np.flatnonzero(np.isin(theirs, codes[bounds[member] : bounds[member + 1]]))
+            first_common = theirs[common[np.searchsorted(common, bounds_of(lengths)[:-1])]]
+            similar, overlap = self._verify(member, others[of_this_cell[first_common]])
+            union = self._sizes[member] + self._sizes[similar] - overlap
+            yield np.full(len(similar), member), similar, overlap / union
+
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each member with the earlier members of the groups that its own group is paired with."""
         for group in np.flatnonzero(self._sides[self._groups[:-1]] >= 0):
             partners = self._partners(group)
             expanded = ranges(self._groups[partners], self._groups[partners + 1] - self._groups[partners])
             for member in range(self._groups[group], self._groups[group + 1]):
-                waiting, wave = expanded[expanded < member], _FIRST_WAVE
-                while len(waiting := waiting[roots[labels[waiting]] != roots[labels[member]]]):
-                    similar = self._verify(member, waiting[:wave])
-                    if len(similar):
-                        joined = np.zeros(len(roots), bool)
-                        joined[roots[labels[similar]]] = joined[roots[labels[member]]] = True
-                        roots[joined[roots]] = joined.argmax()
-                    waiting, wave = waiting[wave:], wave * 4
-        return roots
+                yield member, expanded[expanded < member]
 
     def _partners(self, group: int) -> np.ndarray:
         """The groups that share a prefix shingle with `group`, early enough for their sizes."""
@@ -289,12 +387,13 @@ class _Tile:
         sizes = self._sizes[self._groups[group]] + self._sizes[self._groups[others]]
         return np.flatnonzero(np.bincount(others[_reaches(overlap, sizes, self._similarity)]))
 
-    def _verify(self, member: int, others: np.ndarray) -> np.ndarray:
-        """Those of the `others` that are similar to `member`."""
+    def _verify(self, member: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the `others` that are similar to `member`, and how many shingles each shares with it."""
         own = self._shingles[self._set_bounds[member] : self._set_bounds[member + 1]]
         lengths = self._set_bounds[others + 1] - self._set_bounds[others]
         self._marks[own] = True
         common = self._marks[self._shingles[ranges(self._set_bounds[others], lengths)]]
         self._marks[own] = False
         overlap = np.add.reduceat(common, bounds_of(lengths)[:-1], dtype=np.int64)
-        return others[_reaches(overlap, self._sizes[member] + self._sizes[others], self._similarity)]
+        similar = _reaches(overlap, self._sizes[member] + self._sizes[others], self._similarity)
+        return others[similar], overlap[similar]

@@ -10,20 +10,32 @@ from itertools import combinations
 import pytest
 
 from hirestrata.llm import queries
-from hirestrata.llm.near_copies import drop_near_copies, find_near_copies
+from hirestrata.llm.near_copies import count_links, drop_near_copies, find_near_copies, join_similar
 from tests.compare import assert_same_rows
 from tests.llm.corpora import CLASHING, made_up_words, table, with_clashing_columns, words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def shingles_of(text, width=5):
+    words = words_of((text or "").translate(LOWER))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(" ".join(words[start : start + width]) for start in starts)
+
+
+def linked(first, second, percent=75):
+    return bool(first) and 100 * len(first & second) >= percent * len(first | second)
+
+
+def link_counts(rows, percent=75, width=5):
+    sets = [shingles_of(text, width) for _, text in rows]
+    counts = (sum(linked(own, other, percent) for other in sets) - bool(own) for own in sets)
+    return [(doc_id, len(own), count) for (doc_id, _), own, count in zip(rows, sets, counts)]
+
+
 def classes(rows, percent=75, width=5):
     """The classes, each as a list of ids and set sizes."""
-    sets = []
-    for _, text in rows:
-        words = words_of((text or "").translate(LOWER))
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({" ".join(words[start : start + width]) for start in starts})
+    sets = [shingles_of(text, width) for _, text in rows]
     labels = list(range(len(rows)))
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         sizes = sorted([len(first), len(second)])
@@ -63,22 +75,48 @@ def odd_rows():
     return [*enumerate(texts), (4, "one"), (4, "other text"), (None, "one two"), (None, "no id"), (None, "no id")]
 
 
+def cloud_and_chain(seed):
+    draw = random.Random(seed)
+    cloud, link = made_up_words(draw, 70), made_up_words(draw, 80)
+    texts = [edited(draw, cloud, draw.randint(1, 7)) for _ in range(250)]
+    texts += [[*cloud[:40], f"tail{number}"] for number in range(40)]
+    texts += [link := edited(draw, link, 1) for _ in range(40)]
+    return list(enumerate(map(" ".join, draw.sample(texts, len(texts)))))
+
+
 def test_odd_rows(spark):
     assert_same_rows(find_near_copies(with_clashing_columns(table(spark, odd_rows()))), brute_force(odd_rows()))
 
 
 @pytest.mark.parametrize("percent, width, tile_shingles", [(75, 5, 1 << 20), (75, 5, 8000), (80, 2, 3000)])
 def test_a_loose_cloud_and_a_chain_lose_no_link_however_they_are_tiled(spark, percent, width, tile_shingles):
-    draw = random.Random(percent)
-    cloud, link = made_up_words(draw, 70), made_up_words(draw, 80)
-    texts = [edited(draw, cloud, draw.randint(1, 7)) for _ in range(250)]
-    texts += [[*cloud[:40], f"tail{number}"] for number in range(40)]
-    texts += [link := edited(draw, link, 1) for _ in range(40)]
-    rows = list(enumerate(map(" ".join, draw.sample(texts, len(texts)))))
+    rows = cloud_and_chain(percent)
     result = find_near_copies(table(spark, rows), percent / 100, width, tile_shingles, block_bytes=20_000)
     assert_same_rows(result, brute_force(rows, percent=percent, width=width))
 
 
+@pytest.mark.parametrize("percent, width, tile_shingles", [(75, 5, 1 << 20), (80, 2, 30_000)])
+def test_every_link_between_different_sets_is_listed_once(spark, percent, width, tile_shingles):
+    rows = cloud_and_chain(percent)
+    rows += [(1000 + number, rows[number % 3][1]) for number in range(30)]
+    joined = join_similar(table(spark, rows), percent / 100, width, tile_shingles, block_bytes=20_000)
+    sets = {row.set_id: shingles_of(dict(rows)[row.doc_id], width) for row in joined.members.collect()}
+    assert Counter(sets.values()) == Counter({shingles_of(text, width) for _, text in rows})
+    expected = [
+        (one, other, len(first & second) / len(first | second))
+        for (one, first), (other, second) in combinations(sorted(sets.items()), 2)
+        if linked(first, second, percent)
+    ]
+    assert_same_rows(joined.pairs, expected)
+    assert_same_rows(count_links(joined).drop("set_id"), link_counts(rows, percent, width))
+
+
+@pytest.mark.parametrize("rows", [odd_rows, list], ids=["odd", "empty"])
+def test_links_of_odd_rows(spark, rows):
+    joined = join_similar(with_clashing_columns(table(spark, rows())))
+    assert_same_rows(count_links(joined).drop("set_id"), link_counts(rows()))
+
+
 def test_dropping_keeps_one_row_per_class_with_its_columns(spark):
     kept = drop_near_copies(with_clashing_columns(table(spark, odd_rows())))
     assert kept.columns == ["doc_id", "text", *CLASHING]
