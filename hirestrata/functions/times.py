@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 calendar date with an optional time and zone, with or without separators. The groups are year, month,
-# day, hour, minute, second, the decimal fraction of the last of those three, and the zone.
+# An ISO-8601 calendar, week or ordinal date with an optional time and zone, with or without separators. The groups are
+# year, the rest of the date, hour, minute, second, the decimal fraction of the last of those three, and the zone.
 _ISO_8601 = (
-    r"^(\d{4})(?=-..-|\d{4})-?(\d\d)-?(\d\d)"
+    r"^(\d{4})(-\d\d-\d\d|\d{4}|-W\d\d-[1-7]|W\d\d[1-7]|-?\d{3})"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d))?)?(?:[.,](\d+))?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 _POSSIBLE_OFFSET = r"^[+-]((0\d|1[0-7])(:?[0-5]\d)?|18(:?00)?)$"
@@ -31,15 +31,15 @@ def parse_iso_time(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
 
     def from_parts(parts: Column) -> Column:
-        hour, minute, second = (F.zeroifnull(parts[place].try_cast("int")) for place in (1, 2, 3))
-        unit = F.when(parts[3] != "", 1).when(parts[2] != "", 60).otherwise(3600)
-        seconds = hour * 3600 + minute * 60 + second + F.substring(parts[4], 1, 8).cast("decimal(7, 6)") * unit
+        hour, minute, second = (F.zeroifnull(parts[place].try_cast("int")) for place in (2, 3, 4))
+        unit = F.when(parts[4] != "", 1).when(parts[3] != "", 60).otherwise(3600)
+        seconds = hour * 3600 + minute * 60 + second + F.substring(parts[5], 1, 8).cast("decimal(7, 6)") * unit
         on_the_clock = (minute < 60) & (second < 60) & (seconds <= 86_400)
-        midnight = F.when(on_the_clock, parts[0].try_cast("timestamp_ntz"))
-        zone = F.when(parts[5].rlike(_POSSIBLE_OFFSET), parts[5]).when(parts[5].isin("", "Z"), "Z")
+        midnight = F.when(on_the_clock, _date_in(parts[0], F.translate(parts[1], "-", "")).cast("timestamp_ntz"))
+        zone = F.when(parts[6].rlike(_POSSIBLE_OFFSET), parts[6]).when(parts[6].isin("", "Z"), "Z")
         return F.convert_timezone(zone, F.lit("Z"), midnight + seconds.cast("interval second"))
 
-    parts = F.split(F.regexp_replace(text, _ISO_8601, "$1-$2-$3|$4|$5|$6|0.$7|$8"), r"\|")
+    parts = F.split(F.regexp_replace(text, _ISO_8601, "$1|$2|$3|$4|$5|0.$6|$7"), r"\|")
     any_form = F.when(text.rlike(_ISO_8601), F.transform(F.array(parts), from_parts)[0])
     return F.when(text.rlike(_PLAIN_UTC), text.try_cast("timestamp_ntz")).otherwise(any_form)
 
@@ -86,6 +86,20 @@ def month_range(first: str, last: str) -> list[str]:
     return [shift_month(first, step) for step in range(_number_of(last) - _number_of(first) + 1)]
 
 
+def _date_in(year: Column, day: Column) -> Column:
+    """The date that 'MMDD', 'WwwD' or 'DDD' names in a year; null if the year has no such day."""
+    new_year, number = year.try_cast("date"), F.substring(day, -3, 3).try_cast("int")
+    # The first week of a year is the one that holds the fourth of January.
+    fourth, week = F.date_add(new_year, 3), (number / 10).cast("int")
+    by_week = F.date_add(fourth, (week - 1) * 7 + number % 10 - 1 - F.weekday(fourth))
+    by_number = F.date_add(new_year, number - 1)
+    return (
+        F.when(day.startswith("W"), F.when(F.weekofyear(by_week) == week, by_week))
+        .when(F.length(day) == 3, F.when(F.dayofyear(by_number) == number, by_number))
+        .otherwise(F.concat_ws("-", year, day.substr(1, 2), day.substr(3, 2)).try_cast("date"))
+    )
+
+
 def _number_of(year_month: str) -> int:
     year, month = year_month.split("-")
     return int(year) * 12 + int(month) - 1

@@ -112,6 +112,20 @@ def test_iso_times_become_utc_whatever_the_session_zone(spark):
     check(spark, "text string", cases, parse_iso_time("text"), year_month_of(parse_iso_time("text")))
 
 
+def test_week_dates_and_ordinal_dates_are_read(spark):
+    cases = [
+        ("2026-W09-7T10:15:00Z", at("2026-03-01 10:15")),
+        ("2026W097T1015+0100", at("2026-03-01 09:15")),
+        ("2026-W01-1", at("2025-12-29")),
+        ("2026-W53-7", at("2027-01-03")),
+        ("2026-060T10:15", at("2026-03-01 10:15")),
+        ("2024366", at("2024-12-31")),
+        ("20260301T101500Z", at("2026-03-01 10:15")),
+        *((text, None) for text in ("2025-W53-1", "2026-W00-1", "2026-W09-8", "2026-W09", "2026-366", "2026-000")),
+    ]
+    check(spark, "text string", cases, parse_iso_time("text"))
+
+
 def test_month_arithmetic(spark):
     cases = [("2025-12", "2026-01", "2025-Q4"), ("2026-01", "2026-02", "2026-Q1"), ("2026-04", "2026-05", "2026-Q2")]
     check(spark, "month string", cases, month_label(month_number("month") + 1), quarter_label("month"))
