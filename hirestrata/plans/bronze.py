@@ -99,15 +99,16 @@ def adopt_history(lake: Lakehouse, history: str, load_id: str = HISTORY_LOAD) ->
 def ingest(lake: Lakehouse, pages: DataFrame, tracked: DataFrame, load_id: str) -> LoadReport:
     """Append the unseen postings of landed responses to Bronze. Bad pages end their search, not the job.
 
-    Paging, repeats and what Bronze knows are settled on ids alone, so only new postings are read in full and
-    shuffled. See `append_unseen` for a `load_id` that has been used.
+    Paging, repeats and what Bronze knows are settled on ids alone, so only new postings are read in full. They
+    are shuffled once, which drops repeated pages and spreads the rest evenly over the files. See `append_unseen` for
+    a `load_id` that has been used.
     """
     with cached(first_sightings(tracked_postings(pages, tracked))) as sightings:
         offered = fingerprint(sightings.drop("company_seq"))
         if load_id in lake.bronze.loads():
             return _finished_before(lake, load_id, offered)
         with cached(new_sightings(sightings, lake.bronze.read())) as new:
-            return _append(lake, postings_at(pages, new), new.count(), load_id, offered)
+            return _append(lake, postings_at(pages, new), new.count(), load_id, offered, rebalance=False)
 
 
 def load_batch(lake: Lakehouse, batch: DataFrame, load_id: str) -> LoadReport:
@@ -125,8 +126,8 @@ def append_unseen(lake: Lakehouse, postings: DataFrame, load_id: str) -> LoadRep
         offered = fingerprint(postings)
         if load_id in lake.bronze.loads():
             return _finished_before(lake, load_id, offered)
-        with cached(absent_from(postings, lake.bronze.read(), "job_id")) as new:
-            return _append(lake, new, new.count(), load_id, offered)
+        with cached(absent_from(postings, lake.bronze.read(), "job_id").select(*BRONZE.names)) as new:
+            return _append(lake, new, new.count(), load_id, offered, rebalance=True)
 
 
 def page_quarantine(lake: Lakehouse) -> Table:
@@ -153,10 +154,10 @@ def inspect_pages(lake: Lakehouse, pages: DataFrame, load_id: str) -> DataFrame:
     return inspected.where(has_request()).select(*PAGE_KEY, "page_state", "postings", "missing_ids").distinct()
 
 
-def _append(lake: Lakehouse, new: DataFrame, loaded: int, load_id: str, offered: list) -> LoadReport:
+def _append(lake: Lakehouse, new: DataFrame, loaded: int, load_id: str, offered: list, rebalance: bool) -> LoadReport:
     report = LoadReport(loaded, offered[0] - loaded)
     if loaded:
-        lake.bronze.append(new.select(*BRONZE.names), load_id, offered=offered, report=asdict(report))
+        lake.bronze.append(new, load_id, rebalance=rebalance, offered=offered, report=asdict(report))
     log.info("Bronze load %s: %s", load_id, report)
     return report
 

@@ -165,10 +165,10 @@ class Table:
         manifests = self._spark.readStream.schema("added array<string>").json(f"{self.folder}/manifests")
         return manifests.select(F.explode("added").alias("folder"))
 
-    def append(self, rows: DataFrame, load_id: str, **note: object) -> None:
+    def append(self, rows: DataFrame, load_id: str, *, rebalance: bool = True, **note: object) -> None:
         """Add `rows` as one load, all or none. Repeating the call adds nothing, and other rows are a `LoadConflict`."""
         if _plain(load_id) not in self._notes:
-            self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), notes={load_id: note})
+            self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), (), rebalance, {load_id: note})
         elif fingerprint(rows) != fingerprint(self.read_load(load_id).select(*map(_quoted, rows.columns))):
             raise LoadConflict(self, load_id)
 
