@@ -2,7 +2,8 @@
 
 Titles tell the roles apart, and descriptions tell which roles belong together: a 'UX Researcher' and a 'Roadmap
 Planner' share no word, but are asked for the same tools. So each role is described by the words that are typical of
-its postings, the roles are clustered, and each cluster is compared with the domains that exist.
+its postings, less what its companies say about themselves. The roles are clustered, however few companies advertise
+them, and each cluster is compared with the domains that exist.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hirestrata.functions.roles import title_parts
 from hirestrata.functions.titles import DEFAULT_CAPABILITY
-from hirestrata.learning.profiles import of_length_one, typical_words, usual_rates, word_counts
+from hirestrata.learning.profiles import TYPICAL_LIFT, of_length_one, typical_words, usual_rates, word_counts
 from hirestrata.learning.training import SEED, in_fixed_order
 from hirestrata.operators.dedup import keep_first
 from hirestrata.operators.joins import join_null_safe
@@ -27,8 +28,12 @@ from hirestrata.scratch import materialize
 # More clusters are fitted than there will be themes, and those at least this similar are then merged.
 CLUSTERS = 32
 SAME_THEME_SIMILARITY = 0.5
-# A role of fewer companies forms no cluster, since its typical words would be what they say about themselves.
-COMMON_COMPANIES = 20
+# A word is a company's boilerplate if its rate there exceeds that in other companies' like postings by more than this.
+BOILERPLATE_EXCESS = 0.5
+# A word's weight times its group's postings is about its squared deviation from the usual rate. This much is no chance.
+BEYOND_CHANCE = 25
+# A role joins a group only if its words, projected on the group's profile of length one, come to this much.
+LEAST_FIT = 0.1
 # The theme of the postings whose descriptions resemble no cluster.
 REST = 0
 LISTED_WORDS = 8
@@ -37,6 +42,8 @@ DIMENSIONS = 1024
 SAME_DOMAIN_SIMILARITY = 0.5
 # A title word is a safe keyword if at least this share of the unclassified postings that have it are in the theme.
 KEYWORD_PRECISION = 0.8
+# Postings are alike if they are of one domain and, if unclassified, of one role.
+_KIND = ["capability_domain", "role"]
 
 
 def discover_themes(silver: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
@@ -48,14 +55,17 @@ def discover_themes(silver: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     the postings that fit none stay 'other' in theme 0.
     """
     silver = silver.withColumn("role", _unclassified_role())
-    counts = materialize(word_counts(silver, "capability_domain", "role"))
+    by_company = materialize(word_counts(silver, *_KIND, "company_clean"))
+    counts = materialize(_without_boilerplate(by_company))
     is_other = F.col("capability_domain") == DEFAULT_CAPABILITY
     unclassified = counts.where(is_other)
-    usual = materialize(usual_rates(counts))
+    usual = materialize(usual_rates(by_company))
 
     worded = unclassified.where("role IS NOT NULL")
-    common = worded.join(_common_roles(silver), "role", "left_semi")
-    assigned = _numbered(_with_rare_roles(_cluster(typical_words(common, "role", usual), clusters), worded, usual))
+    stock = materialize(_stock_words(counts, usual))
+    profiles = materialize(_role_profiles(worded, usual, stock))
+    grouped = materialize(_with_misfits_apart(_cluster(profiles, clusters), profiles))
+    assigned = _numbered(_with_rare_roles(grouped, profiles, worded, usual, stock))
     themed = materialize(join_null_safe(unclassified, assigned, ["role"], "left").fillna(REST, ["theme"]))
     is_theme = F.col("theme") != REST
     theme_profiles = materialize(typical_words(themed.where(is_theme), "theme", usual))
@@ -83,11 +93,44 @@ def _unclassified_role() -> Column:
     return F.when(F.col("capability_domain") == DEFAULT_CAPABILITY, wording)
 
 
-def _common_roles(silver: DataFrame) -> DataFrame:
-    """The roles that many companies advertise. In a small market, an eighth of those of the commonest will do."""
-    roles = materialize(silver.groupBy("role").agg(F.count_distinct("company_clean").alias("companies"))).dropna()
-    enough = F.least(F.lit(COMMON_COMPANIES), roles.agg(F.max("companies") / 8).scalar())
-    return roles.where(F.col("companies") >= enough)
+def _without_boilerplate(by_company: DataFrame) -> DataFrame:
+    """The word counts per kind of posting, less the words that a company uses whatever it advertises.
+
+    Such a word shows where other companies advertise the same kind without it. A kind that is one company's alone
+    proves nothing, so the words of a capability that nobody else asks for are kept.
+    """
+    keys = [*_KIND, "company_clean"]
+    sizes = by_company.where("word IS NULL").selectExpr(*keys, "postings AS size")
+    shared = sizes.groupBy(*_KIND).agg(F.expr("count(*) - 1 AS peers")).where("peers > 0")
+    sizes = materialize(join_null_safe(sizes, shared, _KIND))
+    rates = join_null_safe(by_company.where("word IS NOT NULL"), sizes, keys)
+    totals = rates.groupBy(*_KIND, "word").agg(F.expr("sum(postings / size) AS summed_rates"))
+    surplus = F.expr("sum(postings - size * (summed_rates - postings / size) / peers) AS surplus")
+    habits = join_null_safe(rates, totals, [*_KIND, "word"]).groupBy("company_clean", "word").agg(surplus)
+    # One posting is added, so that a single use makes no habit.
+    compared = sizes.groupBy("company_clean").agg(F.expr("sum(size) + 1 AS compared"))
+    habits = join_null_safe(habits, compared, ["company_clean"])
+    boilerplate = habits.where(F.expr("round(surplus / compared, 6)") > BOILERPLATE_EXCESS)
+    kept = join_null_safe(by_company, boilerplate, ["company_clean", "word"], "left_anti")
+    return kept.groupBy(*_KIND, "word").agg(F.sum("postings").alias("postings"))
+
+
+def _stock_words(counts: DataFrame, usual: DataFrame) -> DataFrame:
+    """The words of stock phrases: one posting having them makes them hardly likelier in another of its kind."""
+    sizes = counts.where("word IS NULL AND postings > 1").selectExpr(*_KIND, "postings AS size")
+    repeated = F.expr("round(sum(postings * ((postings - 1) / (size - 1))) / sum(postings), 9) AS repeated")
+    words = join_null_safe(counts, sizes, _KIND).groupBy("word").agg(repeated).join(usual, "word")
+    return words.where(F.col("repeated") < F.col("usual") * TYPICAL_LIFT).select("word", F.lit(True).alias("stock"))
+
+
+def _is_beyond_chance() -> Column:
+    return F.expr("size * weight") >= BEYOND_CHANCE
+
+
+def _role_profiles(counts: DataFrame, usual: DataFrame, stock: DataFrame) -> DataFrame:
+    """Each role's typical words, less the stock words that a few of its postings happen to share."""
+    profiles = typical_words(counts, "role", usual).join(stock, "word", "left")
+    return profiles.where(F.isnull("stock") | _is_beyond_chance()).drop("stock")
 
 
 def _cluster(role_profiles: DataFrame, clusters: int) -> DataFrame:
@@ -125,19 +168,66 @@ def _merged(centres: np.ndarray) -> list[int]:
     return [group_of[cluster] for cluster in range(len(centres))]
 
 
-def _with_rare_roles(clustered: DataFrame, counts: DataFrame, usual: DataFrame) -> DataFrame:
-    """Add the roles that were not clustered, each in the `group` whose typical words it uses most."""
-    groups = of_length_one(typical_words(counts.join(clustered.drop("size"), "role"), "group", usual), "group")
-    rare = counts.join(clustered, "role", "left_anti")
-    fit = F.expr("round(sum(postings * group_weight), 6) AS fit")
-    fits = rare.join(groups, "word").groupBy("role", "group").agg(fit)
-    best = keep_first(fits, ["role"], [F.desc("fit"), "group"]).join(rare.where("word IS NULL"), "role")
-    return clustered.union(best.select("role", "postings", "group"))
+def _with_misfits_apart(clustered: DataFrame, role_profiles: DataFrame) -> DataFrame:
+    """Give the roles that are unlike the core of their `group` new ones, as k-means has to put every role somewhere.
+
+    The core are the roles with the group's heaviest word. The misfits gather under the word of theirs that weighs
+    most among them all, in as many groups as that takes.
+    """
+    words = materialize(of_length_one(role_profiles, "role").join(clustered, "role"))
+    summed = F.expr("round(sum(size * role_weight), 6) AS weight")
+    heaviest = keep_first(words.groupBy("group", "word").agg(summed), ["group"], [F.desc("weight"), "word"])
+    core = words.join(heaviest, ["group", "word"], "left_semi").select("role")
+    centres = materialize(words.join(core, "role").groupBy("group", "word").agg(summed))
+    misfits = (
+        join_null_safe(words, of_length_one(centres, "group"), ["group", "word"], "left")
+        .groupBy("role")
+        .agg(F.expr("round(sum(role_weight * coalesce(group_weight, 0)), 6) AS fit"))
+        .where(F.col("fit") < LEAST_FIT)
+    )
+    words = materialize(words.join(misfits, "role", "left_semi"))
+    weighed = join_null_safe(words, words.groupBy("word").agg(summed), ["word"])
+    leading = keep_first(weighed, ["role"], [F.expr("round(role_weight * weight, 6)").desc(), "word"])
+    group = F.expr("coalesce(concat('word ', word), concat('cluster ', group)) AS group")
+    return clustered.join(leading.select("role", "word"), "role", "left").select("role", "size", group)
+
+
+def _with_rare_roles(
+    clustered: DataFrame, role_profiles: DataFrame, counts: DataFrame, usual: DataFrame, stock: DataFrame
+) -> DataFrame:
+    """Place each role whose profile is missing or may be chance in the `group` whose typical words it uses most.
+
+    Small roles that happen to stress one skill of a theme form a splinter of it. So groups that lead in the use of
+    some word come first, and keep their roles. A role that fits no group stays where it is, or without one.
+    """
+    uses = counts.join(clustered.drop("size"), "role").groupBy("group", "word").agg(F.sum("postings").alias("postings"))
+    uses = materialize(uses)
+    groups = materialize(typical_words(uses, "group", usual))
+    leaders = keep_first(uses, ["word"], [F.desc("postings"), "group"])
+    leading = groups.where(_is_beyond_chance()).join(leaders, ["group", "word"], "left_semi")
+    leading = materialize(leading.select("group", F.lit(True).alias("leads")).distinct())
+    settled = clustered.join(leading, "group").select("role")
+    settled = settled.union(role_profiles.where(_is_beyond_chance()).select("role"))
+
+    sizes = counts.where("word IS NULL").selectExpr("role", "postings AS size")
+    fits = (
+        counts.join(settled, "role", "left_anti")
+        .join(of_length_one(groups, "group").join(stock, "word", "left_anti"), "word")
+        .groupBy("role", "group")
+        .agg(F.expr("round(sum(postings * group_weight), 6) AS fit"))
+        .join(sizes, "role")
+        .where(F.expr("fit / size") >= LEAST_FIT)
+        .join(leading, "group", "left")
+    )
+    choices = fits.unionByName(clustered, allowMissingColumns=True).fillna({"leads": False, "fit": 0})
+    placed = keep_first(choices, ["role"], [F.desc("leads"), F.desc("fit"), "group"])
+    placed = materialize(placed.select(*clustered.columns))
+    # A splinter that all roles with a profile have left is no group any more.
+    return placed.join(placed.join(clustered, "role", "left_semi").select("group").distinct(), "group")
 
 
 def _numbered(grouped_roles: DataFrame) -> DataFrame:
     """Each role's `theme`: the number of its group by falling size, however small. The window sees a row per group."""
-    grouped_roles = materialize(grouped_roles)
     themes = grouped_roles.groupBy("group").agg(F.sum("size").alias("postings"))
     themes = themes.withColumn("theme", F.row_number().over(Window.orderBy(F.desc("postings"), "group")))
     return grouped_roles.join(themes, "group").select("role", "theme")

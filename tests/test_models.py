@@ -166,3 +166,35 @@ def test_themes_read_the_whole_title_and_may_be_small(spark):
     rows = [posting(str(number), title, description=text) for number, (title, text) in enumerate(jobs)]
     found = themes.discover_themes(silver.refine(postings(spark, *rows))).select("top_roles", "postings")
     assert_same_rows(found, [("manager kitchen", 400), ("manager ward", 400), ("beekeeper, apiarist", 6)])
+
+
+def themes_of(spark, jobs, **options):
+    """The themes of made-up jobs, each given as company, title and description."""
+    rows = [posting(str(n), title, searched=name, description=text) for n, (name, title, text) in enumerate(jobs)]
+    return themes.discover_themes(silver.refine(postings(spark, *rows)), **options)
+
+
+def test_one_company_forms_themes_beside_a_role_of_200_and_its_boilerplate_does_not(spark):
+    about = "proud family firm since 1920 beside the lake"
+    jobs = [(f"Clinic {number}", "Nurse", "patients triage") for number in range(200)]
+    tasks = {"Beekeeper": "hives honey", "Apiarist": "hives honey", "Glassblower": "furnace vases"}
+    jobs += [("Manor", title, f"{about} {text}") for title, text in tasks.items()] * 30
+    jobs += [("Manor", "Nurse", f"{about} patients triage")] * 4 + [("Forge", "Farrier", "anvil hooves")] * 20
+    found = themes_of(spark, jobs).select("keywords", "description_terms", "postings", "is_new")
+    expected = [
+        ("nurse", "patients, triage", 204, True),
+        ("apiarist, beekeeper", "hives, honey", 60, True),
+        ("glassblower", "furnace, vases", 30, True),
+        ("farrier", "anvil, hooves", 20, True),
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_no_role_is_forced_into_a_theme_that_it_does_not_resemble(spark):
+    jobs = [("Inn", title, "ovens menus") for title in ("Cook", "Baker")] * 60
+    jobs += [("Clinic", title, "patients triage") for title in ("Nurse", "Midwife")] * 40
+    jobs += [("Clinic", "Nurse", "patients triage parking")] * 8 + [("Circus", "Juggler", "clubs parking")]
+    jobs += [("Manor", "Beekeeper", "hives honey")] * 5 + [("Forge", "Farrier", "anvil hooves")] * 4
+    found = themes_of(spark, jobs, clusters=3).selectExpr("top_roles", "postings", f"theme = {themes.REST} AS is_rest")
+    themed = [("baker, cook", 120), ("nurse, midwife", 88), ("beekeeper", 5), ("farrier", 4)]
+    assert_same_rows(found, [("juggler", 1, True), *((*theme, False) for theme in themed)])
