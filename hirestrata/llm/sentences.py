@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hirestrata.llm.arrays import changes, cut_bytes, flat_bytes, run_bounds, true_runs
+from hirestrata.llm.arrays import bounds_of, changes, cut_bytes, eight_bytes, flat_bytes, ranges, run_bounds, true_runs
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -22,14 +24,21 @@ _PUNCTUATION = _byte_set(b".!?\"')")
 _CHARACTER_BYTES = (np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right") + 1).astype(np.int8)
 # Digits and signs that stand in for letters.
 _LOOKALIKES = np.frombuffer(bytes.maketrans(b"013457@$", b"oieastas"), np.uint8)
+_HEAD_BYTES = 3
+_JOINS_AT_ONCE = 1 << 19
 
 
 class Sentences(NamedTuple):
-    """All `words` as written, the bounds of each sentence among them, and of each text among the sentences."""
+    """All `words` as written, the bounds of each sentence among them, and of each text among the sentences.
+
+    `pieces` are the words with their lone letters still apart, and `piece_bounds` the bounds of each word among them.
+    """
 
     words: pa.Array
     word_bounds: np.ndarray
     text_bounds: np.ndarray
+    pieces: pa.Array
+    piece_bounds: np.ndarray
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
@@ -42,10 +51,50 @@ def split_sentences(texts: pa.Array) -> Sentences:
     lone = ends - starts - _PUNCTUATION[last] == _CHARACTER_BYTES[data[starts]]
     closes = _ENDS_SENTENCE[last] | _ENDS_SENTENCE[data.take(ends, mode="clip")]
     opens_word = opens_text[:-1] | ~(lone & np.roll(lone, 1))
+    pieces = cut_bytes(data, np.append(starts, len(data)))
     starts = starts[opens_word]
     sentences = run_bounds((opens_text[:-1] | np.roll(closes, 1))[opens_word])
     words = cut_bytes(data, np.append(starts, len(data)))
-    return Sentences(words, sentences, np.searchsorted(starts[sentences[:-1]], bounds))
+    return Sentences(words, sentences, np.searchsorted(starts[sentences[:-1]], bounds), pieces, run_bounds(opens_word))
+
+
+def joins(sentences: Sentences, sought: Sequence[str]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """In chunks: neighbouring pieces of a sentence read as one word, and the first and last word that each touches.
+
+    Every two neighbours are joined. More are if they begin as a `sought` word does and are at most a letter longer.
+    """
+    written = sentences.pieces.dictionary_encode()
+    data, bounds = flat_bytes(undisguised(written.dictionary).take(written.indices))
+    lettered = np.flatnonzero(np.diff(bounds))
+    bounds = np.append(bounds[lettered], len(data))
+    word_of = _owners(sentences.piece_bounds)[lettered]
+    sentence_of = np.append(_owners(sentences.word_bounds)[word_of], -1)
+    openings = eight_bytes(data)
+    heads, reaches = _reaches(sought)
+    for start in range(0, len(lettered), _JOINS_AT_ONCE):
+        first = np.arange(start, min(start + _JOINS_AT_ONCE, len(lettered)))
+        known = pc.index_in(pa.array(openings[bounds[first]] & (256**_HEAD_BYTES - 1)), heads)
+        reach = reaches.take(known).fill_null(0).to_numpy()
+        for span in count(2):
+            first = first[sentence_of[first + span - 1] == sentence_of[first]]
+            if span > 2:
+                first = first[bounds[first + span] - bounds[first] <= reach[first - start]]
+            if not len(first):
+                break
+            sizes = bounds[first + span] - bounds[first]
+            joined = cut_bytes(data[ranges(bounds[first], sizes)], bounds_of(sizes))
+            yield joined, word_of[first], word_of[first + span - 1]
+
+
+def _owners(bounds: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+
+
+def _reaches(sought: Sequence[str]) -> tuple[pa.Array, pa.Array]:
+    """The first bytes of the words as numbers, and for each the bytes of the longest such word and one more."""
+    spellings = sorted((word.encode() for word in sought), key=len)
+    reaches = {int.from_bytes(word[:_HEAD_BYTES], "little"): len(word) + 1 for word in spellings}
+    return pa.array(list(reaches), pa.uint64()), pa.array(list(reaches.values()), pa.int64())
 
 
 def undisguised(words: pa.Array) -> pa.Array:

@@ -23,6 +23,8 @@ SHARPNESS = 3
 WINDOW = 20
 _EDGE = ord(" ")
 _WORDS_AT_ONCE = 512
+_BUNDLES = 8
+_ROUNDING = 1e-3
 
 
 class LandmarkKernel:
@@ -57,15 +59,8 @@ class LandmarkKernel:
     def similarities(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In chunks: the number of a word for each of its windows, and the kernel of that with every landmark."""
         width = len(self.landmarks)
-        layouts = {}
-        for numbers, symbols in _windows(words):
-            length, count = symbols.shape
-            if length not in layouts:
-                layouts[length] = _subsequences(length)
-            (first, second, third), gap_weights = layouts[length]
-            codes = self._letter_codes.take(symbols, mode="clip")
-            slots = self._pair_rows[codes[:, None] * self._base + codes][first, second]
-            slots += codes[third]
+        for numbers, symbols, slots, gap_weights in self._looked_up(words):
+            count = len(numbers)
             hits = np.flatnonzero(self._held.take(slots))
             slots = slots.take(hits)
             subsequence = hits // count
@@ -93,6 +88,40 @@ class LandmarkKernel:
             projected[numbers[leading]] = (kernel @ weights.astype(np.float32))[leading]
         return projected
 
+    def ceilings(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """For each word, a number that `project` cannot exceed with this vector of `weights`, at far less cost.
+
+        Landmarks that begin alike are bundled. By Minkowski's inequality each subsequence adds at most a fixed amount
+        to the root of a bundle's share, and a description is shortest if no subsequence repeats.
+        """
+        raising = sorted(np.flatnonzero(weights > 0), key=self.landmarks.__getitem__)
+        bundle_of = np.zeros(len(weights), np.int64)
+        bundle_of[raising] = np.arange(len(raising)) * _BUNDLES // max(len(raising), 1)
+        rows = np.cumsum(self._held) * self._held
+        amounts = np.zeros((rows.max() + 1, _BUNDLES), np.float32)
+        powers = np.maximum(weights, 0)[self._holders] * self._weights**SHARPNESS
+        np.add.at(amounts, (np.repeat(rows, self._holder_counts), bundle_of[self._holders]), powers)
+        amounts **= 1 / SHARPNESS
+        ceilings = np.zeros(len(words), np.float32)
+        for numbers, _, slots, gap_weights in self._looked_up(words):
+            added = amounts.take(rows.take(slots), axis=0).reshape(len(slots), -1)
+            roots = (gap_weights / np.linalg.norm(gap_weights) @ added).reshape(-1, _BUNDLES)
+            np.maximum.at(ceilings, numbers, (roots**SHARPNESS).sum(axis=1))
+        return ceilings + _ROUNDING
+
+    def _looked_up(self, words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """The chunks of `_windows`, with the slot of every subsequence in the index and the weights of their gaps."""
+        layouts = {}
+        for numbers, symbols in _windows(words):
+            length = len(symbols)
+            if length not in layouts:
+                layouts[length] = _subsequences(length)
+            (first, second, third), gap_weights = layouts[length]
+            codes = self._letter_codes.take(symbols, mode="clip")
+            slots = self._pair_rows[codes[:, None] * self._base + codes][first, second]
+            slots += codes[third]
+            yield numbers, symbols, slots, gap_weights
+
 
 def _windows(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of equally long windows: the word of each, and its symbols as a column. An empty word has none."""

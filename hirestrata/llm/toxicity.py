@@ -6,6 +6,9 @@ out or others are put between them. With Nyström landmarks (Williams and Seeger
 word's kernel with a few hundred landmark words. A text's margin is a weighted sum of those of its two worst words,
 however long it is. The labels decide the weights, and so whether one doubtful word is enough.
 
+An insult may also be cut apart ("dim wit"), so the joins of a sentence's neighbouring words go through the same
+kernel. Harmless neighbours can spell something like an insult too; a second machine learns those from the clean texts.
+
 Labels may be given for single sentences or for whole texts. Every sentence of a clean text is labelled clean. In a
 toxic text, those sentences are labelled toxic that hold a word which the labels tie to toxicity.
 """
@@ -23,9 +26,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirestrata.llm.arrays import WordMemo, bounded_batches, changes, scramble
+from hirestrata.llm.arrays import WordMemo, bounded_batches, changes, ranges, scramble
 from hirestrata.llm.frames import Store, once_per_worker
-from hirestrata.llm.sentences import Sentences, split_sentences, undisguised
+from hirestrata.llm.sentences import Sentences, joins, split_sentences, undisguised
 from hirestrata.llm.string_kernel import WINDOW, LandmarkKernel
 from hirestrata.scratch import staging
 
@@ -47,21 +50,40 @@ _STEEPNESS = 3.0
 
 @dataclass
 class ToxicityModel:
-    """A word's margin is its `kernel` values times the `weights`. `pooling` and `bias` make a text's from those."""
+    """A word's margin is its `kernel` values times the `weights`. `pooling` and `bias` make a text's from those.
+
+    A join of words counts if its margin makes up for `word_bias`, and that by `join_weights` for `join_bias`.
+    """
 
     kernel: LandmarkKernel
     weights: np.ndarray
     pooling: np.ndarray
     bias: float
+    word_bias: float
+    join_weights: np.ndarray
+    join_bias: float
     _memo: WordMemo | None = field(default=None, init=False, repr=False)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A score between 0 and 1 for each text. A text without words has the score of the bias."""
         self._memo = self._memo or WordMemo(self._word_margins)
         sentences = split_sentences(texts)
-        margins = _two_worst(self._memo(sentences.words).to_numpy(), sentences) @ self.pooling + self.bias
+        of_words = self._with_joins(self._memo(sentences.words).to_numpy(), sentences)
+        margins = _two_worst(of_words, sentences) @ self.pooling + self.bias
         return 0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * margins)
 
+    def _with_joins(self, of_words: np.ndarray, sentences: Sentences) -> np.ndarray:
+        """Give the words of each toxic join its margin. Of overlapping joins the worst counts, as one word."""
+        joined, margins, first, last = _suspect_joins(self.kernel, self.weights, -self.word_bias, sentences, of_words)
+        toxic = np.flatnonzero(self.kernel.project(joined, self.join_weights) + self.join_bias >= 0)
+        spans = (last - first + 1)[toxic]
+        words, join_of = ranges(first[toxic], spans), np.repeat(toxic, spans)
+        worst, raised = of_words.copy(), of_words.copy()
+        np.maximum.at(worst, words, margins[join_of])
+        unbeaten = ~np.isin(join_of, join_of[worst[words] > margins[join_of]])
+        raised[words[unbeaten]] = margins[join_of[unbeaten]]
+        return raised
+
     def _word_margins(self, words: pa.Array) -> pa.Array:
         plain = undisguised(words).dictionary_encode()
         return pa.array(self.kernel.project(plain.dictionary, self.weights)).take(plain.indices)
@@ -82,12 +104,16 @@ def fit_toxicity(
     """
     with staging(documents.sparkSession) as stage:
         sample = _labelled_sample(documents, labels, most_texts, most_bytes, stage).repartition(1)
-        schema = "landmarks array<string>, weights array<double>, pooling array<double>, bias double"
+        schema = (
+            "landmarks array<string>, weights array<double>, pooling array<double>, bias double, "
+            "word_bias double, join_weights array<double>, join_bias double"
+        )
         fitted = sample.mapInArrow(partial(_fit_sample, landmarks=landmarks), schema).collect()
     if not fitted:
         return _harmless()
-    words, weights, pooling, bias = fitted[0]
-    return ToxicityModel(LandmarkKernel(words), np.array(weights), np.array(pooling), bias)
+    words, *numbers = fitted[0]
+    numbers = (np.array(value) if isinstance(value, list) else value for value in numbers)
+    return ToxicityModel(LandmarkKernel(words), *numbers)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
@@ -104,7 +130,30 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _harmless() -> ToxicityModel:
-    return ToxicityModel(LandmarkKernel([]), np.zeros(0), np.zeros(2), -1.0)
+    return ToxicityModel(LandmarkKernel([]), np.zeros(0), np.zeros(2), -1.0, -1.0, np.zeros(0), -1.0)
+
+
+def _suspect_joins(
+    kernel: LandmarkKernel, weights: np.ndarray, least: float, sentences: Sentences, of_words: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The joins that reach the margin `least` and are worse than their words, with margin and first and last word."""
+    landmarks = pa.array(kernel.landmarks, pa.string())
+    sought = landmarks.filter(kernel.project(landmarks, weights) >= least).to_pylist()
+    found = [(landmarks[:0], np.zeros(0, np.float32), np.zeros(0, int), np.zeros(0, int))]
+    for joined, first, last in joins(sentences, sought):
+        encoded = joined.dictionary_encode()
+        distinct, places = encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
+        possible = np.flatnonzero(kernel.ceilings(distinct, weights) >= least)
+        margins = np.full(len(distinct), -np.inf, np.float32)
+        margins[possible] = kernel.project(distinct.take(possible), weights)
+        margins = margins[places]
+        chosen = np.flatnonzero(margins >= least)
+        spans = last[chosen] - first[chosen] + 1
+        join_of = np.repeat(chosen, spans)
+        chosen = np.setdiff1d(chosen, join_of[of_words[ranges(first[chosen], spans)] >= margins[join_of]])
+        found.append((distinct.take(places[chosen]), margins[chosen], first[chosen], last[chosen]))
+    spellings, *numbers = zip(*found)
+    return pa.concat_arrays(spellings), *map(np.concatenate, numbers)
 
 
 def _two_worst(margins: np.ndarray, sentences: Sentences) -> np.ndarray:
@@ -155,8 +204,9 @@ def _fit_sample(batches: Iterator[pa.RecordBatch], landmarks: int) -> Iterator[p
     sample = pa.Table.from_batches(batches).sort_by([("key", "ascending"), ("toxic", "ascending")])
     toxic = sample["toxic"].to_numpy() == 1
     if toxic.any() and not toxic.all():
-        model = _train(split_sentences(sample["text"]), toxic, landmarks)
-        numbers = {"weights": [model.weights], "pooling": [model.pooling], "bias": [model.bias]}
+        model = _train(sample["text"], toxic, landmarks)
+        names = "weights", "pooling", "bias", "word_bias", "join_weights", "join_bias"
+        numbers = {name: [getattr(model, name)] for name in names}
         yield pa.record_batch({"landmarks": pa.array([model.kernel.landmarks], pa.list_(pa.string())), **numbers})
 
 
@@ -189,12 +239,13 @@ def _label_words(sentences: Sentences, toxic: np.ndarray) -> _LabelledWords:
     return _LabelledWords(words, vocabulary, stems, worst, clean)
 
 
-def _train(sentences: Sentences, toxic: np.ndarray, landmarks: int) -> ToxicityModel:
+def _train(texts: pa.ChunkedArray, toxic: np.ndarray, landmarks: int) -> ToxicityModel:
     """Fit the worst word of each toxic sentence against the words of the clean ones, each weighted by its count.
 
     The landmarks are the most common of those worst words and the clean words that most resemble them. Clean words
     unlike any toxic one all lie near the origin, so a random few can stand for them.
     """
+    sentences = split_sentences(texts)
     words, vocabulary, stems, worst, clean = _label_words(sentences, toxic)
     short = np.isin(pc.utf8_length(vocabulary).to_numpy(), range(1, WINDOW + 1))
     positives = _best(worst * short, _FITTED_WORDS)
@@ -217,10 +268,30 @@ def _train(sentences: Sentences, toxic: np.ndarray, landmarks: int) -> ToxicityM
     votes = np.concatenate([worst[positives], np.full(len(disguises), _DISGUISE_WEIGHT), -clean[negatives]])
     sure = np.where(np.bincount(stems, clean)[stems[positives]] > 0, _DOUBTFUL_MARGIN, 1)
     margins = np.concatenate([sure, np.repeat(sure[: len(telling)], _DISGUISES), np.ones(len(negatives))])
-    weights, bias = _fit_svm(kernel.project(examples, whitening), votes, margins)
+    coordinates = kernel.project(examples, whitening)
+    weights, bias = _fit_svm(coordinates, votes, margins)
     weights = whitening @ weights
-    worst_words = _two_worst(kernel.project(vocabulary, weights)[words], sentences)
-    return ToxicityModel(kernel, weights, *_fit_pooling(worst_words, toxic, bias))
+    of_words = kernel.project(vocabulary, weights)[words]
+    pooling = _fit_pooling(_two_worst(of_words, sentences), toxic, bias)
+
+    in_clean = np.repeat(~toxic, np.diff(sentences.word_bounds[sentences.text_bounds]))
+    harmless, uses = _harmless_joins(kernel, weights, bias, texts.filter(~toxic), of_words[in_clean])
+    coordinates = np.concatenate([coordinates, kernel.project(harmless, whitening)])
+    join_weights, join_bias = _fit_svm(coordinates, np.append(votes, -uses), np.append(margins, np.ones(len(uses))))
+    return ToxicityModel(kernel, weights, *pooling, bias, whitening @ join_weights, join_bias)
+
+
+def _harmless_joins(
+    kernel: LandmarkKernel, weights: np.ndarray, bias: float, clean: pa.ChunkedArray, of_words: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """The joins in `clean` texts that come at least half way to being taken for toxic words, and their counts."""
+    found = [pa.array([], pa.string())]
+    for part in bounded_batches(pa.table({"text": clean}).to_batches(), "text"):
+        sentences = split_sentences(part["text"])
+        own, of_words = np.split(of_words, [len(sentences.words)])
+        found.append(_suspect_joins(kernel, weights, -bias / 2, sentences, own)[0])
+    spellings, uses = pa.concat_arrays(found).sort().value_counts().flatten()
+    return spellings, uses.to_numpy()
 
 
 def _fit_pooling(worst_words: np.ndarray, toxic: np.ndarray, word_bias: float) -> tuple[np.ndarray, float]:

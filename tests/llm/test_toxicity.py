@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ from hirestrata.llm import queries
 from hirestrata.llm.sentences import split_sentences, undisguised
 from hirestrata.llm.string_kernel import DECAY, SHARPNESS, WIDEST_GAP, LandmarkKernel
 from hirestrata.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
-from tests.llm.corpora import CLASHING, plan_of, prose, table, with_clashing_columns
+from tests.llm.corpora import CLASHING, made_up_words, plan_of, prose, table, with_clashing_columns
 
 # The insults and the texts around them are made up for the test.
 INSULTS = ["blockhead", "numbskull", "dimwit", "halfwit"]
@@ -68,6 +69,29 @@ def test_disguised_insults_are_caught(model, written):
     assert model.scores(pa.array([f"{prose(draw, 40)} {written} {prose(draw, 40)}"]))[0] >= 0.5
 
 
+# These insults are made up and cut apart for the test.
+@pytest.mark.parametrize(
+    "written",
+    ["dim wit", "hal/fwit", "dim,wit", "dim|wit", "D1M - w1t", "nu mb sk ull", "numbs qkull", "u r a d i m w i t o k"],
+)
+def test_insults_with_gaps_are_caught(model, written):
+    draw = random.Random(6)
+    assert model.scores(pa.array([f"{prose(draw, 40)} {written} {prose(draw, 40)}"]))[0] >= 0.5
+
+
+def test_a_join_counts_as_one_word_and_stays_in_its_sentence(model):
+    whole, cut = replace(model, pooling=np.array([0.3, 0.3])).scores(pa.array(["dimwit", "dim wit"]))
+    assert cut == pytest.approx(whole, abs=1e-4)
+    assert model.scores(pa.array(["so dim. Wit helps", "so dim\nwit helps", "so dim", "wit helps"])).max() < 0.5
+
+
+def test_no_projection_exceeds_its_ceiling(model):
+    draw = random.Random(8)
+    words = [draw.choice(INSULTS)[draw.randrange(9) :] + word * draw.randrange(5) for word in made_up_words(draw, 2000)]
+    words = pa.array([*words, *INSULTS, "", "猫"])
+    assert (model.kernel.project(words, model.weights) <= model.kernel.ceilings(words, model.weights)).all()
+
+
 def test_whole_texts_are_scored_and_odd_rows_survive(spark, model):
     long = prose(random.Random(7), 200_000)
     clean = [(1, None), (2, ""), (3, " .\n"), (4, long), (5, "z" * 50_000), (None, "block the head"), *[(6, "猫")] * 2]
