@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestrata.functions.text import words_of
@@ -14,15 +14,19 @@ TYPICAL_LIFT = 1.5
 TYPICAL_DEVIATIONS = 3
 
 
-def word_counts(postings: DataFrame, *groups: str) -> DataFrame:
-    """The `postings` per group and description `word`. The null word counts every posting.
+def own_words() -> Column:
+    """The distinct words of a posting's description.
 
     Words that only repeat the posting's title or company say nothing of their own, and are left out.
     """
     echoed = words_of(F.lower(F.concat_ws(" ", "job_title", "company_name_searched", "company")))
-    own_words = F.array_except(words_of(F.lower(F.concat_ws("", "description"))), echoed)
+    return F.array_except(words_of(F.lower(F.concat_ws("", "description"))), echoed)
+
+
+def word_counts(postings: DataFrame, *groups: str) -> DataFrame:
+    """The `postings` per group and `word` of their `own_words`. The null word counts every posting."""
     return (
-        postings.select(*groups, F.array_append(own_words, F.lit(None)).alias("words"))
+        postings.select(*groups, F.array_append(own_words(), F.lit(None)).alias("words"))
         .select(*groups, F.explode_outer("words").alias("word"))
         .groupBy(*groups, "word")
         .agg(F.count("*").alias("postings"))

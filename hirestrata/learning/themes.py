@@ -12,14 +12,15 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestrata.functions.roles import title_parts
 from hirestrata.functions.titles import DEFAULT_CAPABILITY
-from hirestrata.learning.profiles import TYPICAL_LIFT, of_length_one, typical_words, usual_rates, word_counts
+from hirestrata.learning.profiles import TYPICAL_LIFT, of_length_one, own_words, typical_words, usual_rates
 from hirestrata.learning.training import SEED, in_fixed_order
+from hirestrata.operators.bags import add_up, bags_of, with_summed_rates, word_totals
 from hirestrata.operators.dedup import keep_first
 from hirestrata.operators.joins import join_null_safe
 from hirestrata.operators.ranking import share_within, top_per_group
@@ -55,11 +56,11 @@ def discover_themes(silver: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     the postings that fit none stay 'other' in theme 0.
     """
     silver = silver.withColumn("role", _unclassified_role())
-    by_company = materialize(word_counts(silver, *_KIND, "company_clean"))
+    by_company = materialize(bags_of(silver, [*_KIND, "company_clean"], own_words()))
     counts = materialize(_without_boilerplate(by_company))
     is_other = F.col("capability_domain") == DEFAULT_CAPABILITY
     unclassified = counts.where(is_other)
-    usual = materialize(usual_rates(by_company))
+    usual = materialize(usual_rates(word_totals(by_company, []).selectExpr("word", "bigint(amount) AS postings")))
 
     worded = unclassified.where("role IS NOT NULL")
     stock = materialize(_stock_words(counts, usual))
@@ -99,20 +100,23 @@ def _without_boilerplate(by_company: DataFrame) -> DataFrame:
     Such a word shows where other companies advertise the same kind without it. A kind that is one company's alone
     proves nothing, so the words of a capability that nobody else asks for are kept.
     """
-    keys = [*_KIND, "company_clean"]
-    sizes = by_company.where("word IS NULL").selectExpr(*keys, "postings AS size")
-    shared = sizes.groupBy(*_KIND).agg(F.expr("count(*) - 1 AS peers")).where("peers > 0")
-    sizes = materialize(join_null_safe(sizes, shared, _KIND))
-    rates = join_null_safe(by_company.where("word IS NOT NULL"), sizes, keys)
-    totals = rates.groupBy(*_KIND, "word").agg(F.expr("sum(postings / size) AS summed_rates"))
-    surplus = F.expr("sum(postings - size * (summed_rates - postings / size) / peers) AS surplus")
-    habits = join_null_safe(rates, totals, [*_KIND, "word"]).groupBy("company_clean", "word").agg(surplus)
-    # One posting is added, so that a single use makes no habit.
-    compared = sizes.groupBy("company_clean").agg(F.expr("sum(size) + 1 AS compared"))
-    habits = join_null_safe(habits, compared, ["company_clean"])
-    boilerplate = habits.where(F.expr("round(surplus / compared, 6)") > BOILERPLATE_EXCESS)
-    kept = join_null_safe(by_company, boilerplate, ["company_clean", "word"], "left_anti")
-    return kept.groupBy(*_KIND, "word").agg(F.sum("postings").alias("postings"))
+    size, peers = F.col("amounts")[0], F.col("summed_rates")[0] - 1
+
+    def surplus(postings: Column, at: Column) -> Column:
+        expected = size * (F.col("summed_rates")[at] - postings / size) / peers
+        return F.when(at == 0, size).otherwise(postings - expected)
+
+    def is_boilerplate(word: Column, at: Column) -> Column:
+        # One posting is added, so that a single use makes no habit. Rounding is slow, so it comes last.
+        excess = F.col("amounts")[at] / (size + 1)
+        return (word != "") & (excess > BOILERPLATE_EXCESS) & (F.round(excess, 6) > BOILERPLATE_EXCESS)
+
+    shared = with_summed_rates(by_company, _KIND, "company_clean").where(peers > 0)
+    surpluses = shared.select("company_clean", "words", F.transform("amounts", surplus).alias("amounts"))
+    habits = add_up(surpluses, ["company_clean"])
+    boilerplate = habits.select("company_clean", F.filter(F.split("words", " "), is_boilerplate).alias("boilerplate"))
+    marked = join_null_safe(by_company, boilerplate, ["company_clean"], "left")
+    return word_totals(marked, _KIND, "boilerplate").selectExpr(*_KIND, "word", "bigint(amount) AS postings")
 
 
 def _stock_words(counts: DataFrame, usual: DataFrame) -> DataFrame:
@@ -142,8 +146,7 @@ def _cluster(role_profiles: DataFrame, clusters: int) -> DataFrame:
         .groupBy("role", "size")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("slots"))
     )
-    dense = F.expr(f"transform(sequence(0L, {DIMENSIONS - 1}L), slot -> coalesce(slots[slot], 0))")
-    vectors = materialize(vectors).withColumn("features", array_to_vector(dense))
+    vectors = materialize(vectors.select("role", "size", _sparse_vector("slots").alias("features")))
     count = vectors.count()
     if not count:
         return vectors.select("role", "size", F.lit(0).alias("group")).limit(0)
@@ -154,6 +157,11 @@ def _cluster(role_profiles: DataFrame, clusters: int) -> DataFrame:
     return materialize(model.transform(vectors).select("role", "size", group.alias("group")))
 
 
+def _sparse_vector(slots: str) -> Column:
+    """A role fills few slots, and k-means then spends neither time nor memory on the others."""
+    return F.udf(lambda weights: SparseVector(DIMENSIONS, weights), VectorUDT(), useArrow=False)(slots)
+
+
 def _merged(centres: np.ndarray) -> list[int]:
     """Each cluster's group. The two groups with the most similar centres, on average, merge while they are alike."""
     similarities = centres @ centres.T

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from hirestrata.learning import forecast, queries, roles, salary, segments, themes, titles
@@ -198,3 +200,13 @@ def test_no_role_is_forced_into_a_theme_that_it_does_not_resemble(spark):
     found = themes_of(spark, jobs, clusters=3).selectExpr("top_roles", "postings", f"theme = {themes.REST} AS is_rest")
     themed = [("baker, cook", 120), ("nurse, midwife", 88), ("beekeeper", 5), ("farrier", 4)]
     assert_same_rows(found, [("juggler", 1, True), *((*theme, False) for theme in themed)])
+
+
+def test_roles_are_clustered_on_the_slots_that_they_fill(spark):
+    weights = [("cook", 9, "ovens", 2.0), ("baker", 4, "ovens", 1.0), ("nurse", 7, "triage", 3.0)]
+    with patch.object(themes, "in_fixed_order", wraps=themes.in_fixed_order) as arrange:
+        clustered = themes._cluster(frame(spark, weights, "role string, size long, word string, weight double"), 2)
+    group = {row.role: row.group for row in clustered.collect()}
+    assert group["cook"] == group["baker"] != group["nurse"]
+    fitted = [row.features for row in arrange.call_args.args[0].collect()]
+    assert [(type(vector), len(vector.values)) for vector in fitted] == [(SparseVector, 1)] * 3
