@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirestrata.operators.components import connected_components
-from hirestrata.operators.dedup import absent_from, keep_first, thin_copies
+from hirestrata.operators.dedup import absent_from, keep_first, keep_first_in_place, thin_copies
 from hirestrata.operators.edit_distance import LONGEST_BY_VARIANTS, near_pairs
 from hirestrata.operators.joins import BROADCAST_LIMIT_BYTES, rows_with_keys, rows_without_keys
 from hirestrata.operators.linear import iterate_linear
@@ -202,3 +202,9 @@ def test_neighbours_are_exact_without_tolerance(spark):
     for row in found:
         assert row.similarity == pytest.approx(cosines[int(row.id), int(row.neighbour)])
         assert row.similarity == pytest.approx(np.sort(cosines[int(row.id)])[-row.rank])
+
+
+@pytest.mark.parametrize("slots", [1, 4096])
+def test_first_rows_found_in_place_are_exact_however_full_the_bitmap_is(spark, slots):
+    rows = spark.range(0, 1000, numPartitions=4).selectExpr("id", "string(nullif(id % 900, 7)) AS key")
+    assert_same_rows(keep_first_in_place(rows, ["key"], [F.desc("id")], slots), rows.where("id >= 100"))
