@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -76,16 +77,16 @@ def _to_merge(partitions: list[Row], target_bytes: int) -> list[Row]:
 
 
 def _merge(lake: Lakehouse, due: Layout, target_bytes: int) -> None:
-    """Rewrite the partitions that are `due`. Each new file is one shuffle key, so a large month is shared out."""
+    """Rewrite the partitions that are `due`. Each new file has a task of its own, through which its rows stream."""
     wanted = {month: max(_full_files(partitions, target_bytes), 1) for month, partitions in due.items()}
     merged = [(partition[LOAD_ID], month) for month, partitions in due.items() for partition in partitions]
-    plan = F.broadcast(small_frame(lake.spark, wanted.items(), record(year_month=TEXT, _files=LONG)))
+    *firsts, tasks = accumulate(wanted.values(), initial=0)
+    numbering = zip(wanted, wanted.values(), firsts)
+    plan = F.broadcast(small_frame(lake.spark, numbering, record(year_month=TEXT, _files=LONG, _first=LONG)))
     rows = join_null_safe(lake.silver.read_partitions(merged), plan, ["year_month"])
-    file = F.pmod(F.xxhash64("job_id", "extracted_at"), "_files")
-    # With more tasks than files, two files of one month seldom meet in a task and become one.
-    tasks = len(wanted) + 4 * (sum(wanted.values()) - len(wanted))
+    file = (F.col("_first") + F.pmod(F.xxhash64("job_id", "extracted_at"), "_files")).cast("int")
     load_id = f"compacted-{len(lake.silver.loads())}"
-    rows = rows.repartition(tasks, "year_month", file).drop("_files").withColumn(LOAD_ID, F.lit(load_id))
+    rows = rows.repartitionById(tasks, file).drop("_files", "_first").withColumn(LOAD_ID, F.lit(load_id))
     notes = {load_id: {}}
     for old_load, month in merged:
         note = notes.setdefault(old_load, dict(lake.silver.note(old_load)))

@@ -98,3 +98,11 @@ def test_a_withdrawal_survives_a_stop_and_every_later_job(spark, lake):
     assert_same_rows(lake.silver.read().select(*SILVER.names), remaining)
     silver.rebuild(lake)
     assert_same_rows(lake.silver.read().select(*SILVER.names), remaining)
+
+
+def test_no_task_writes_two_merged_files(spark, lake):
+    for day in ("11", "12"):
+        rows = [posting(f"{day}-{n}", extracted=f"2026-01-{day}", created=f"2025-{n:02d}-01") for n in range(1, 13)]
+        silver.run_incremental(lake, day, postings(spark, *rows))
+    compaction.compact_silver(lake, grace_seconds=0)
+    assert sorted(int(file.name.split("-")[1]) for file in data_files(lake.silver)) == list(range(12))
