@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hirestrata.schemas import LONG, TEXT, SchemaError, record
+from hirestrata.session import unless_set
 from hirestrata.sources.files import Files
 from hirestrata.sources.lakehouse import Lakehouse
 from hirestrata.sources.tables import LOAD_ID, LoadConflict, Table
@@ -162,3 +164,11 @@ def test_adopted_files_stay_in_place_and_are_never_forgotten(spark, lake, tmp_pa
         lake.bronze.adopt(str(tmp_path), "history")
     lake.bronze.append(postings(spark, posting("new")), "first")
     assert values(spark.sql(f"SELECT job_id FROM {lake.bronze.name}"), "job_id") == ["new", "old"]
+
+
+@pytest.mark.parametrize("settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_files_are_written_with_zstd_unless_the_session_names_a_codec(spark, lake, settings, codec):
+    with unless_set(spark, settings):
+        lake.bronze.append(postings(spark, posting("1")), "first")
+    (file,) = data_files(lake.bronze)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
