@@ -18,9 +18,9 @@ from hirestrata.operators.dedup import keep_first
 from hirestrata.operators.joins import join_null_safe, rows_with_keys, rows_without_keys
 from hirestrata.plans import bronze, gold, silver
 from hirestrata.schemas import BRONZE, FLAG, TEXT, UTC_TIME, record
-from hirestrata.scratch import cached
+from hirestrata.scratch import cached, staging
 from hirestrata.sources.lakehouse import Lakehouse
-from hirestrata.sources.pages import PAGE_KEY, flatten, parse_pages
+from hirestrata.sources.pages import PAGE_KEY, flatten, is_unreadable, parse_pages
 from hirestrata.sources.tables import LOAD_ID, Table
 from hirestrata.streaming import deliveries
 
@@ -33,7 +33,9 @@ def start_bronze(lake: Lakehouse, pages: DataFrame, every: str | None = None) ->
     """Append each unseen posting in a stream of responses once. Unreadable pages and rows without id are set aside."""
 
     def store(delivery: DataFrame, load_id: str) -> None:
-        with cached(parse_pages(delivery)) as parsed:
+        with staging(lake.spark) as stage:
+            # Parsed pages are many times the size of their files. Stored, they are compressed and split anew for tasks.
+            parsed = stage(parse_pages(delivery).withColumn("body", F.when(is_unreadable(), F.col("body"))))
             postings = nullify_nan(flatten(parsed))
             has_id = F.col("job_id").isNotNull()
             bronze.quarantine_pages(lake, parsed, load_id)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -109,3 +111,17 @@ def test_fetch_health(lake, odd_dir, rough_stream):
 def test_late_postings_unite_hiring_bursts(lake, odd_dir, rough_stream):
     lake = rough_stream(lake, "raw_job_postings", monitors.start_hiring_bursts, monitors.burst_parts)
     assert_matches_sql(monitors.hiring_bursts(lake), odd_dir, "{{stream_hiring_bursts}}")
+
+
+def test_parsed_pages_are_read_from_files_that_keep_only_unreadable_bodies(spark, lake, tmp_path):
+    # The cut-off body is made up for the test.
+    land_pages(pages(spark, page([entry("new")]), page('{"results": [', page_no=2)), str(tmp_path))
+    seen = []
+
+    def look(_lake, parsed, _load_id):
+        seen.append((parsed.is_cached, dict(parsed.select("page_no", "body").collect())))
+
+    with patch.object(bronze, "quarantine_pages", look):
+        layers.start_bronze(lake, stream_landing(spark, str(tmp_path))).awaitTermination()
+    assert seen == [(False, {1: None, 2: '{"results": ['})]
+    assert values(lake.bronze.read(), "job_id") == ["new"]
